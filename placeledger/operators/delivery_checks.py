@@ -49,6 +49,7 @@ def file_quality(
     sums = [F.sum(F.when(hit, F.col("count")).otherwise(0)).alias(n) for n, hit in tallies.items()]
     return (
         headers.join(shapes, "file_name", "left")
+        .fillna({"count": 0})
         .groupBy("file_name", "missing_columns")
         .agg(*sums)
         .select("file_name", *tallies, "missing_columns")

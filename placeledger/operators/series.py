@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeledger.functions.dates import is_open, next_among, utc_day
+from placeledger.functions.dates import day_literal, is_open, next_among, utc_day
 from placeledger.functions.labels import first_label
 from placeledger.model import HISTORY_COLUMNS, OPEN_END, TRACKED_COLUMNS, UNIT_COLUMNS
 from placeledger.operators.scd2 import splice
@@ -102,7 +102,7 @@ def upsert_master(master: DataFrame | None, units: DataFrame, latest: date) -> D
             "first_seen",
             "last.last_seen",
             "n_deliveries",
-            (F.col("last.last_seen") == F.lit(latest)).alias("is_active"),
+            (F.col("last.last_seen") == day_literal(latest)).alias("is_active"),
         )
     )
 
