@@ -5,7 +5,13 @@ import sys
 
 from placeledger.cli import main
 
-if __name__ == "__main__":
+
+def run() -> None:
+    """Run the command on the process's arguments, with progress logged to standard error."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("placeledger").setLevel(logging.INFO)
     sys.exit(main())
+
+
+if __name__ == "__main__":
+    run()

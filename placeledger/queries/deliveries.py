@@ -187,7 +187,7 @@ def approx_similar_siblings(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_siblings(units.stack_levels(todays_delivery(spark, data_dir)))
 
 
-SIMILAR_SIBLINGS_SQL = f"""
+APPROX_SIMILAR_SIBLINGS_SQL = f"""
     WITH names AS (SELECT par_osm_id, {sql.name_key("name")} AS key FROM ({UNION_LEVELS_SQL})),
     grams AS (
         SELECT *, count(*) OVER (PARTITION BY par_osm_id, key) AS size

@@ -165,6 +165,18 @@ REPARENTING_FLOWS_SQL = f"""
 """
 
 
+def approx_version_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long versions last at each level, to choose how often to refresh."""
+    return trends.lifetime_quantiles(stored_history(spark, data_dir))
+
+
+SORTED_LIFETIMES_SQL = f"""
+    WITH {sql.VERSIONS}
+    SELECT level, list_sort(list(valid_to - valid_from + 1)) AS lifetimes
+    FROM versions WHERE valid_to <> {sql.OPEN} GROUP BY level
+"""
+
+
 def id_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link ids that were reissued for the same place, and follow them to the latest."""
     return lineage.reissued_ids(stored_history(spark, data_dir))

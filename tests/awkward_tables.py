@@ -6,13 +6,8 @@ from small pools, so that ties, overlaps, adjoining days, cycles and repeats occ
 
 import random
 from datetime import UTC, date, datetime, timedelta
-from pathlib import Path
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 
 from placeledger.model import ALL_LEVELS, OPEN_END, ancestor_column
-from placeledger.sources.tables import SCHEMAS
 
 NAMES = [
     None,
@@ -59,23 +54,6 @@ HISTORY_DAYS = [
 DELIVERY_DAYS = [date(2024, 7, day) for day in (1, 2, 3, 10, 11, 20)]
 BAD_DATES = ["31-12-9999 ", "9999-12-31", "2021-02-30", "15.03.2021", "2021-3-1", "0000-01-01", ""]
 
-_ARROW_TYPES = {
-    "string": pa.string(),
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "date": pa.date32(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
-
-
-def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
-    """Write every input table to `folder`; those not given are empty."""
-    for name, schema in SCHEMAS.items():
-        fields = [(c, _ARROW_TYPES[kind]) for c, kind in map(str.split, schema.split(","))]
-        rows = pa.Table.from_pylist(tables.get(name, []), pa.schema(fields))
-        pq.write_table(rows, folder / f"{name}.parquet")
-    return str(folder)
-
 
 class AwkwardTables(random.Random):
     """Draws the tables; the same seed gives the same rows."""
