@@ -17,8 +17,7 @@ from placeledger.errors import InputError, LedgerError
 from placeledger.functions.text import name_key
 from placeledger.model import DELIVERY_COLUMNS, LOADED_LEVELS, TRACKED_COLUMNS
 from placeledger.operators.delivery_checks import file_quality
-from placeledger.operators.scd2 import MergeRules, classify, summarize_changes
-from placeledger.operators.units import delivered_units
+from placeledger.operators.scd2 import MergeRules, summarize_changes
 from placeledger.plans import maintenance
 from placeledger.plans.refresh import Refresh
 from placeledger.plans.workspace import Workspace
@@ -47,27 +46,27 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _refresh(work: Workspace, arguments: argparse.Namespace) -> None:
+    of_loaded_level = F.col("level").try_cast("int").isin(arguments.levels)
     rules = MergeRules(
         tracked=tuple(dict.fromkeys((*TRACKED_COLUMNS, *arguments.track))),
         compare_as={"name": name_key} if arguments.ignore_cosmetic else {},
-        closable=F.col("level").try_cast("int").isin(arguments.levels) if arguments.partial else None,
+        closable=of_loaded_level if arguments.partial else None,
     )
     columns = tuple(dict.fromkeys((*DELIVERY_COLUMNS, *rules.extra_columns)))
     delivery = read_level_files(work.spark, arguments.input or work.root, arguments.levels, columns)
-    store = _store(work, arguments)
-    if arguments.dry_run:
-        units = delivered_units(delivery, arguments.levels, extra=rules.extra_columns)
-        summary = summarize_changes(classify(store.begin(arguments.run_date).stored, units, rules))
-        summary.orderBy(*summary.columns).show(_PRINTED_ROWS, truncate=False)
-        return
-    Refresh(
-        store,
+    refresh = Refresh(
+        _store(work, arguments),
         work.journal,
         levels=arguments.levels,
         rules=rules,
         strict=arguments.strict,
         max_vanished_share=arguments.max_vanished_share,
-    ).run(delivery, arguments.run_date)
+    )
+    if arguments.dry_run:
+        summary = summarize_changes(refresh.preview(delivery, arguments.run_date))
+        summary.orderBy(*summary.columns).show(_PRINTED_ROWS, truncate=False)
+    else:
+        refresh.run(delivery, arguments.run_date)
 
 
 def _store(work: Workspace, arguments: argparse.Namespace) -> HistoryStore:

@@ -35,11 +35,16 @@ def days_spanned(first: str, last: str) -> Column:
     return F.datediff(last, first) + 1
 
 
-def utc_day(instant: str) -> Column:
+def utc_day(instant: Column | str) -> Column:
     """The UTC day of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_week(instant: Column | str) -> Column:
+    """The Monday on which the UTC week of a timestamp begins."""
+    return F.trunc(utc_day(instant), "week")
+
+
 def next_among(day: str, days: Sequence[date]) -> Column:
     """The entry of `days` that comes after the value of `day`; null after the last."""
     steps = ", ".join(f"date'{one}', date'{following}'" for one, following in pairwise(days))

@@ -11,8 +11,9 @@ from placeledger.functions.dates import SECONDS_PER_HOUR
 from placeledger.functions.text import edit_similarity, name_key
 from placeledger.learning.classifier import Classifier, numeric_features, split_of
 from placeledger.model import OPEN_END
-from placeledger.operators.feed import DELETE, last_changes
-from placeledger.operators.skew import HotKeys, lookup, with_neighbours
+from placeledger.operators.feed import DELETE, last_changes, valid_changes
+from placeledger.operators.groups import Groups, per_key
+from placeledger.operators.skew import HotKeys, lookup
 from placeledger.operators.views import as_of
 from placeledger.scratch import materialize
 
@@ -44,7 +45,7 @@ def score(feed: DataFrame, history: DataFrame, model_folder: str) -> DataFrame:
 
 def edit_features(feed: DataFrame, history: DataFrame) -> DataFrame:
     """One row of features per `change_id`, for malformed rows of the feed too."""
-    edits = _in_context(feed, history)
+    edits = _in_context(feed, history).withColumns(_comparisons())
     hour = F.floor(F.unix_seconds("changed_at") / SECONDS_PER_HOUR).alias("hour")
     described = edits.select("change_id", "editor_id", hour, *numeric_features(_describe_edit()))
     return _with_editor_record(materialize(described)).drop("editor_id", "hour")
@@ -52,9 +53,13 @@ def edit_features(feed: DataFrame, history: DataFrame) -> DataFrame:
 
 def _in_context(feed: DataFrame, history: DataFrame) -> DataFrame:
     """Each edit with the `previous` change of its id, the `stored` unit, and the new `parent`."""
-    hot = HotKeys.find(feed, ["osm_id"])
-    instants = last_changes(feed, F.col("changed_at").alias("instant"))
-    previous = with_neighbours(instants, hot, ["changed_at"], ["is_absent", *_VALUES])
+
+    def with_previous(part: DataFrame, groups: Groups) -> DataFrame:
+        instants = last_changes(part, F.col("changed_at").alias("instant"))
+        return groups.with_neighbours(instants, ["instant"], ["is_absent", *_VALUES])
+
+    changes = valid_changes(feed)
+    previous = per_key(changes, HotKeys.find(changes, ["osm_id"]), with_previous)
     stored = as_of(history, OPEN_END).select("osm_id", F.struct(*_VALUES).alias("stored"))
     edits = feed.distinct()
     for table, keys in (
@@ -66,23 +71,32 @@ def _in_context(feed: DataFrame, history: DataFrame) -> DataFrame:
     return edits
 
 
-def _describe_edit() -> dict[str, Column]:
-    def before(column: str) -> Column:
-        is_first = F.isnull("previous")
-        return F.when(is_first, F.col(f"stored.{column}")).otherwise(F.col(f"previous.{column}"))
+def _comparisons() -> dict[str, Column]:
+    """For each value: what it was before, and whether the edit changes or restores it."""
+    columns = {}
+    for column in _VALUES:
+        value, stored = F.col(column), F.col(f"stored.{column}")
+        before = F.when(F.isnull("previous"), stored).otherwise(F.col(f"previous.{column}"))
+        changes = ~F.col("op").eqNullSafe(DELETE) & ~value.eqNullSafe(before)
+        columns[f"old_{column}"] = before
+        columns[f"changes_{column}"] = changes
+        columns[f"restores_{column}"] = changes & (value == stored).eqNullSafe(True)
+    return columns
 
+
+def _describe_edit() -> dict[str, Column]:
     def changes(column: str) -> Column:
-        return writes & ~F.col(column).eqNullSafe(before(column))
+        return F.col(f"changes_{column}")
 
     def restores(column: str) -> Column:
-        return changes(column) & (F.col(column) == F.col(f"stored.{column}"))
+        return F.col(f"restores_{column}")
 
     writes = ~F.col("op").eqNullSafe(DELETE)
     existed = F.coalesce(~F.col("previous.is_absent"), F.isnotnull("stored"))
-    name, old_name = F.col("name"), before("name")
-    renames = existed & changes("name") & name.isNotNull() & ~restores("name").eqNullSafe(True)
-    moves = existed & changes("par_osm_id") & ~restores("par_osm_id").eqNullSafe(True)
-    pause = F.unix_seconds("changed_at") - F.unix_seconds("previous.changed_at")
+    name, old_name = F.col("name"), F.col("old_name")
+    renames = existed & changes("name") & name.isNotNull() & ~restores("name")
+    moves = existed & changes("par_osm_id") & ~restores("par_osm_id")
+    pause = F.unix_seconds("changed_at") - F.unix_seconds("previous.instant")
     growth = F.length(name) - F.length(old_name)
 
     features = {

@@ -1,19 +1,32 @@
 """Checks on a stored history: broken rules, and differences between two copies."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeledger.functions.dates import is_open
 from placeledger.model import HISTORY_COLUMNS
+from placeledger.operators.groups import per_key
+from placeledger.operators.skew import HotKeys
 
 
 def find_violations(history: DataFrame) -> DataFrame:
     """Per id and rule, the number of rows that break it; a sound history gives no rows.
 
     Rows without an id are 'null_id'. Others may have a 'null_level' or 'null_date', be 'inverted'
-    or 'repeated', be one of 'many_open', or 'overlap' another row of their id. Counts are reduced
-    to one row per id and start day before any id's rows are brought together.
+    or 'repeated', be one of 'many_open', or 'overlap' another row of their id.
     """
+    rows = history.select(*HISTORY_COLUMNS)
+    per_id = per_key(rows, HotKeys.find(rows, ["osm_id"]), lambda part, _: _count_faults(part))
+    applies = F.isnull("osm_id") == (F.col("violation") == "null_id")
+    return per_id.unpivot("osm_id", None, "violation", "n_rows").where(
+        applies & F.isnotnull("n_rows")
+    )
+
+
+def _count_faults(history: DataFrame) -> DataFrame:
+    """One row per id and a column per rule. The windows see one row per id and start day."""
     copies = F.col("copies")
     covering = F.col("valid_from") <= F.col("valid_to")
     row_faults = {
@@ -33,26 +46,23 @@ def find_violations(history: DataFrame) -> DataFrame:
         )
     )
 
-    in_order = Window.partitionBy("osm_id").orderBy("valid_from")
+    in_order = Window.partitionBy("osm_id", "is_void").orderBy("valid_from")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    covering_in_order = Window.partitionBy("osm_id", F.isnull("covering")).orderBy("valid_from")
     overlaps = (
         (F.col("covering") > 1)
-        | (F.col("covered_until") >= F.col("valid_from"))
-        | (F.lead("valid_from").over(covering_in_order) <= F.col("last_day"))
+        | (F.max("last_day").over(earlier) >= F.col("valid_from"))
+        | (F.lead("valid_from").over(in_order) <= F.col("last_day"))
     )
-    per_id = (
-        per_start.withColumn("covered_until", F.max("last_day").over(earlier))
+    n_open = F.sum("open")
+    return (
+        per_start.withColumn("is_void", F.isnull("covering"))
         .withColumn("overlap", F.when(overlaps, F.col("covering")))
         .groupBy("osm_id")
-        .agg(*[F.sum(name).alias(name) for name in (*tallies, "overlap")])
-        .withColumn("null_id", F.col("any"))
-        .withColumn("many_open", F.when(F.col("open") > 1, F.col("open")))
-    )
-    rules = ["null_id", *row_faults, "many_open", "overlap"]
-    applies = F.isnull("osm_id") == (F.col("violation") == "null_id")
-    return per_id.unpivot("osm_id", rules, "violation", "n_rows").where(
-        applies & F.isnotnull("n_rows")
+        .agg(
+            F.sum("any").alias("null_id"),
+            F.when(n_open > 1, n_open).alias("many_open"),
+            *[F.sum(rule).alias(rule) for rule in (*row_faults, "overlap")],
+        )
     )
 
 
@@ -68,6 +78,13 @@ def reconcile(left: DataFrame, right: DataFrame, left_count: str, right_count: s
     )
 
 
+def count_each(*tables: DataFrame) -> list[int]:
+    """The row counts of several tables, from one job."""
+    tagged = [table.select(F.lit(index).alias("table")) for index, table in enumerate(tables)]
+    counts = dict(reduce(DataFrame.union, tagged).groupBy("table").count().collect())
+    return [counts.get(index, 0) for index in range(len(tables))]
+
+
 def fingerprint(history: DataFrame) -> DataFrame:
     """One row that tells copies of a history apart without shuffling them.
 
@@ -75,7 +92,7 @@ def fingerprint(history: DataFrame) -> DataFrame:
     not matter, while a lost, doubled or altered row all but certainly changes it.
     """
 
-    def checksum(*columns: str):
+    def checksum(*columns: str) -> Column:
         row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
         return F.sum(row_hash.cast("decimal(38,0)")).cast("string")
 

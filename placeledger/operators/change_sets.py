@@ -6,41 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeledger.functions.dates import is_open
+from placeledger.operators import scd2
+from placeledger.operators.groups import Groups, per_key
 from placeledger.operators.history import open_rows
-from placeledger.operators.scd2 import (
-    ADDING,
-    DEFAULT_RULES,
-    ENDING,
-    MergeRules,
-    merge_with_actions,
-)
-from placeledger.operators.skew import lookup
+from placeledger.operators.skew import HotKeys
 
 
 def change_set(
-    history: DataFrame, units: DataFrame, run_date: date, rules: MergeRules = DEFAULT_RULES
+    history: DataFrame,
+    delivered: DataFrame,
+    run_date: date,
+    rules: scd2.MergeRules = scd2.DEFAULT_RULES,
 ) -> DataFrame:
     """The rows that a merge ends ('close', 'supersede') or adds ('insert', 'replace')."""
     if rules.overwritten:
         raise ValueError("a change set cannot carry values that are overwritten in place")
-    merged = merge_with_actions(open_rows(history), units, run_date, rules)
-    changed = merged.where(F.col("action").isin(*ENDING, *ADDING))
-    return changed.select("action", *merged.drop("action").columns)
+    outcomes = scd2.merge_with_outcomes(open_rows(history), delivered, run_date, rules)
+    changed = outcomes.where(F.col("action").isin(*scd2.ENDING, *scd2.ADDING))
+    return changed.select("action", *outcomes.drop(*scd2.OUTCOME_COLUMNS).columns)
 
 
 def apply_change_set(copy: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert a change set into a typed history. Applying it again changes nothing."""
-    version = F.struct(*copy.drop("valid_to").columns).alias("version")
-    still_open = copy.where(is_open()).select("*", version)
-    others = copy.where(~F.coalesce(is_open(), F.lit(False)))
-
-    ends = changes.where(F.col("action").isin(*ENDING))
-    ends = ends.groupBy(version).agg(F.min("valid_to").alias("ends_on"))
-    updated = lookup(still_open, ends, ["version"])
-    updated = updated.withColumn("valid_to", F.coalesce("ends_on", "valid_to"))
-
-    added = changes.where(F.col("action").isin(*ADDING)).select("*", version)
-    missing = added.join(still_open.select("version").distinct(), "version", "anti")
-    return others.unionByName(updated.select(*copy.columns)).unionByName(
-        missing.select(*copy.columns)
+    """Upsert a change set into a typed history. Applying it again changes nothing.
+
+    A change refers to the open rows that equal it in everything but their end.
+    """
+    rows = copy.where(is_open()).unionByName(changes, allowMissingColumns=True)
+    others = copy.where(F.isnull("valid_to") | ~is_open())
+    action = F.col("action")
+    is_stored = action.isNull()
+
+    def pair(part: DataFrame, groups: Groups) -> DataFrame:
+        ends_on = F.min(F.when(action.isin(*scd2.ENDING), F.col("valid_to")))
+        return groups.with_totals(part, ends_on=ends_on, is_present=F.max(is_stored))
+
+    hot = HotKeys.find(rows, rows.drop("valid_to", "action").columns)
+    return (
+        per_key(rows, hot, pair)
+        .where(is_stored | (action.isin(*scd2.ADDING) & ~F.col("is_present")))
+        .withColumn("valid_to", F.coalesce("ends_on", "valid_to"))
+        .drop("action", "ends_on", "is_present")
+        .unionByName(others, allowMissingColumns=True)
     )

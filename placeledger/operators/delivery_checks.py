@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from placeledger.functions.labels import first_label
 from placeledger.functions.text import name_key
 from placeledger.model import ALL_LEVELS, DELIVERY_COLUMNS, TOP_LEVEL, ancestor_column
+from placeledger.operators.series import dated_rows
 from placeledger.operators.skew import lookup
-from placeledger.operators.units import stack_levels
 from placeledger.scratch import materialize
 from placeledger.sources.delimited import SEPARATOR, field_outline
 
@@ -26,9 +26,8 @@ def file_quality(
     those counts meet the headers, so a file with most of the lines burdens no single task.
     """
     is_empty = F.transform(field_outline(F.col("line")), lambda field: field == "")
-    shapes = lines.select(
-        "file_name", F.when(F.trim("line") != "", is_empty).alias("is_empty")
-    ).groupBy("file_name", "is_empty").count()
+    shape = F.when(F.trim("line") != "", is_empty).alias("is_empty")
+    shapes = lines.select("file_name", shape).groupBy("file_name", "is_empty").count()
 
     names = F.split("header", SEPARATOR)
     needed = F.array(*[F.lit(column.upper()) for column in columns])
@@ -87,7 +86,7 @@ def estimate_delivery_counts(series: DataFrame) -> DataFrame:
 
     ids_so_far = F.hll_union_agg("osm_id").over(Window.orderBy("extract_date"))
     return (
-        stack_levels(series)
+        dated_rows(series)
         .groupBy("extract_date")
         .agg(F.count("*").alias("n_rows"), sketch("osm_id"), sketch("name"), sketch("par_osm_id"))
         .select(

@@ -1,7 +1,8 @@
 """Looking up registrations in the history by their own date.
 
-Registrations far outnumber versions, and one town may hold a large share of them. Wherever only
-totals are wanted they are reduced to one row per id and day before they meet the history.
+Registrations far outnumber versions. They are shuffled by id once, which serves both to drop
+resent copies and to meet the history. One town may hold a large share of them, so those of a
+crowded id meet the history as one row per day.
 """
 
 from datetime import date
@@ -12,71 +13,59 @@ from pyspark.sql import functions as F
 from placeledger.functions.dates import covers
 from placeledger.functions.labels import first_label
 from placeledger.functions.text import name_key
-from placeledger.model import PERIOD_COLUMNS
+from placeledger.operators.groups import per_key
 from placeledger.operators.hierarchy import dated_chains
 from placeledger.operators.history import versions
 from placeledger.operators.skew import HotKeys, lookup
-from placeledger.operators.timeline import pad_periods, timeline
-from placeledger.operators.views import as_of
+from placeledger.operators.timeline import timeline
 
-
-def without_resends(registrations: DataFrame, *columns: str) -> DataFrame:
-    """One row per registration, with the given columns; a resent registration is an exact copy."""
-    return registrations.select("registration_id", *columns).distinct()
-
-
-def daily_totals(registrations: DataFrame) -> DataFrame:
-    """Registrations and persons per id and day. Undated ones are left out; null is an id."""
-    return (
-        without_resends(registrations, "osm_id", "event_date", "persons")
-        .where(F.isnotnull("event_date"))
-        .groupBy("osm_id", "event_date")
-        .agg(F.count("*").alias("n_registrations"), F.sum(F.zeroifnull("persons")).alias("persons"))
-    )
-
-
-def _on_their_day(totals: DataFrame, periods: DataFrame, how: str) -> DataFrame:
-    """Join daily totals to the period that covers them; both have a row per id and day at most."""
-    periods = periods.withColumnRenamed("osm_id", "period_id")
-    condition = (F.col("osm_id") == F.col("period_id")) & covers(F.col("event_date"))
-    return totals.join(periods, condition, how).drop("period_id")
+_PLACE_AND_DAY = ("osm_id", "event_date")
+_MEASURES = ("n_registrations", "persons")
 
 
 def attach_versions(registrations: DataFrame, history: DataFrame) -> DataFrame:
     """Each registration with its unit's version on its date, or a `status` that tells why not."""
-    facts = without_resends(registrations, "osm_id", "event_date")
-    states = pad_periods(timeline(history), "osm_id", "state")
-    hot = HotKeys.find(registrations, ["osm_id"])
+    facts = registrations.select("registration_id", *_PLACE_AND_DAY)
+    states = timeline(history)
+    version = F.struct("par_osm_id", "name", "level", F.col("version_from").alias("valid_from"))
+    hot = HotKeys.find(facts, ["osm_id"])
+
+    def look_up(rows: DataFrame) -> DataFrame:
+        return _join_nearest(rows.repartition("osm_id").distinct(), states).select(
+            *rows.columns,
+            F.isnotnull("valid_from").alias("is_known"),
+            F.when(covers(F.col("event_date")), version).alias("version"),
+        )
+
+    def look_up_by_day(rows: DataFrame) -> DataFrame:
+        answers = look_up(rows.select(*_PLACE_AND_DAY).distinct())
+        busy_days = HotKeys.find(rows, _PLACE_AND_DAY)
+        return lookup(rows.distinct(), answers, _PLACE_AND_DAY, hot=busy_days)
+
     statuses = {
         "no_key": F.isnull("osm_id") | F.isnull("event_date"),
-        "unknown_id": F.isnull("valid_from"),
-        "not_valid": F.isnull("state"),
+        "unknown_id": ~F.col("is_known"),
+        "not_valid": F.isnull("version"),
     }
-    return lookup(facts, states, hot.keys, where=covers(F.col("event_date")), hot=hot).select(
-        *facts.columns,
-        first_label(statuses, "matched").alias("status"),
-        "state.par_osm_id",
-        "state.name",
-        "state.level",
-        F.col("state.version_from").alias("valid_from"),
+    return hot.route(facts, ordinary=look_up, crowded=look_up_by_day).select(
+        *facts.columns, first_label(statuses, "matched").alias("status"), "version.*"
     )
 
 
 def restate(registrations: DataFrame, history: DataFrame, today: date) -> DataFrame:
     """Totals per year and parent, by each fact's parent on its own day and on `today`."""
-    parents_then = timeline(history).select("osm_id", "par_osm_id", *PERIOD_COLUMNS)
-    parents_now = as_of(history, today).select("osm_id", F.col("par_osm_id").alias("now"))
+    parent = F.col("par_osm_id")
+    parent_today = F.max(F.when(covers(today), parent)).over(Window.partitionBy("osm_id"))
     views = ("then", "now")
     totals = [
         F.sum(F.when(F.col("view") == view, F.col(measure)).otherwise(0)).alias(f"{prefix}_{view}")
-        for prefix, measure in (("n", "n_registrations"), ("persons", "persons"))
+        for prefix, measure in zip(("n", "persons"), _MEASURES, strict=True)
         for view in views
     ]
     return (
-        _on_their_day(daily_totals(registrations), parents_then, "left")
-        .withColumnRenamed("par_osm_id", "then")
-        .join(parents_now, "osm_id", "left")
-        .unpivot(["event_date", "n_registrations", "persons"], views, "view", "par_osm_id")
+        _join_nearest(_tallies(registrations), timeline(history).withColumn("now", parent_today))
+        .withColumn("then", F.when(covers(F.col("event_date")), parent))
+        .unpivot(["event_date", *_MEASURES], views, "view", "par_osm_id")
         .groupBy(F.year("event_date").alias("year"), "par_osm_id")
         .agg(*totals)
     )
@@ -84,29 +73,76 @@ def restate(registrations: DataFrame, history: DataFrame, today: date) -> DataFr
 
 def roll_up(registrations: DataFrame, history: DataFrame) -> DataFrame:
     """Totals per year for every unit and all that lay below it on each fact's date."""
-    sums = [F.sum(measure).alias(measure) for measure in ("n_registrations", "persons")]
     return (
-        _on_their_day(daily_totals(registrations), dated_chains(history), "inner")
-        .groupBy("osm_id", "ids", F.year("event_date").alias("year"))
-        .agg(*sums)
+        _join_periods(_tallies(registrations), dated_chains(history), covers(F.col("event_date")))
         .withColumn("osm_id", F.explode("ids"))
-        .groupBy("osm_id", "year")
-        .agg(*sums)
+        .groupBy("osm_id", F.year("event_date").alias("year"))
+        .agg(*_sums())
     )
 
 
+def daily_totals(distinct_registrations: DataFrame) -> DataFrame:
+    """Registrations and persons per id and day. Undated ones are left out; null is an id."""
+    return _measured(distinct_registrations).groupBy(*_PLACE_AND_DAY).agg(*_sums())
+
+
 def monthly_parent_totals(totals: DataFrame, states: DataFrame) -> DataFrame:
     """Sum `daily_totals` per month and per parent that the timeline `states` gives their day."""
     unmatched = F.when(F.isnull("valid_from"), F.col("n_registrations")).otherwise(0)
+    n_registrations, persons = _sums()
     return (
-        _on_their_day(totals, states, "left")
+        _join_periods(totals, states, covers(F.col("event_date")))
         .groupBy(F.trunc("event_date", "month").alias("month_start"), "par_osm_id")
-        .agg(
-            F.sum("n_registrations").alias("n_registrations"),
-            F.sum(unmatched).alias("n_unmatched"),
-            F.sum("persons").alias("persons"),
-        )
+        .agg(n_registrations, F.sum(unmatched).alias("n_unmatched"), persons)
+    )
+
+
+def _measured(registrations: DataFrame) -> DataFrame:
+    return registrations.where(F.isnotnull("event_date")).select(
+        "registration_id",
+        *_PLACE_AND_DAY,
+        F.lit(1).alias("n_registrations"),
+        F.zeroifnull("persons").alias("persons"),
+    )
+
+
+def _sums() -> list[Column]:
+    return [F.sum(measure).alias(measure) for measure in _MEASURES]
+
+
+def _tallies(registrations: DataFrame) -> DataFrame:
+    """Rows whose measures add up to those of the distinct dated registrations, partitioned by id.
+
+    A resent registration is an exact copy. A crowded id has one row per day.
+    """
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        return daily_totals(rows.distinct()).withColumn("registration_id", F.lit(None))
+
+    facts = _measured(registrations)
+    thinned = HotKeys.find(facts, ["osm_id"]).route(facts, crowded=per_day)
+    return thinned.repartition("osm_id").distinct().drop("registration_id")
+
+
+def _join_periods(facts: DataFrame, periods: DataFrame, applies: Column) -> DataFrame:
+    """Left join on the id. Neither side may have a crowded id."""
+    periods = periods.withColumnRenamed("osm_id", "period_id")
+    same_id = F.col("osm_id") == F.col("period_id")
+    return facts.join(periods, same_id & applies, "left").drop("period_id")
+
+
+def _join_nearest(facts: DataFrame, states: DataFrame) -> DataFrame:
+    """Give each dated fact of a known id one period: the last begun by its day, or the first."""
+    in_order = Window.partitionBy("osm_id").orderBy("valid_from")
+    reaching = states.select(
+        "*",
+        (F.row_number().over(in_order) == 1).alias("is_first"),
+        F.lead("valid_from").over(in_order).alias("next_start"),
     )
+    day = F.col("event_date")
+    has_begun = F.col("is_first") | (day >= F.col("valid_from"))
+    is_latest = F.isnull("next_start") | (day < F.col("next_start"))
+    return _join_periods(facts, reaching, has_begun & is_latest)
 
 
 def resolve_names(registrations: DataFrame, history: DataFrame) -> DataFrame:
@@ -115,59 +151,53 @@ def resolve_names(registrations: DataFrame, history: DataFrame) -> DataFrame:
     `osm_id` is set if there was exactly one. Facts are never paired with the bearers of a name,
     of which there may be thousands; they are paired with one count per name and day.
     """
-    unplaced = registrations.where(F.isnull("osm_id")).withColumn("key", name_key("place_name"))
+    unplaced = registrations.where(F.isnull("osm_id")).select(
+        "registration_id", name_key("place_name").alias("key"), "event_date"
+    )
+    named = versions(history).where(F.trim("name") != "")
+    periods = named.select(name_key("name").alias("key"), "osm_id", "valid_from", "valid_to")
+    questions = unplaced.select("key", F.col("event_date").alias("valid_from")).dropna()
+    rows = periods.unionByName(questions, allowMissingColumns=True)
+    answers = per_key(rows, HotKeys.find(rows, ["key"]), lambda part, _: _count_bearers(part))
+
     hot = HotKeys.find(unplaced, ["key", "event_date"])
-    bearers = _bearers_on(unplaced.select(*hot.keys).dropna(), history)
-    return lookup(without_resends(unplaced, *hot.keys), bearers, hot.keys, hot=hot).select(
+    return lookup(unplaced.distinct(), answers, hot.keys, hot=hot).select(
         "registration_id", F.zeroifnull("n_candidates").alias("n_candidates"), "osm_id"
     )
 
 
-def _bearers_on(asked: DataFrame, history: DataFrame) -> DataFrame:
-    """Count the ids that bear each asked name on the asked day, by a sweep over the days.
+def _count_bearers(rows: DataFrame) -> DataFrame:
+    """Sweep over each name's days; a row without an id asks for the count on its `valid_from`.
 
-    While just one id bears a name, it is the one whose period ends last among those begun.
+    An id's periods are first trimmed so that they count no day twice. While just one id bears a
+    name, it is the one whose period ends last among those begun. Each window has a row per day.
     """
 
     def step(day: Column, change: int, holder: Column) -> Column:
-        return F.struct(day.alias("event_date"), F.lit(change).alias("change"), holder.alias("holder"))
-
-    steps = F.array(
-        step(F.col("valid_from"), 1, F.struct("valid_to", "osm_id")),
-        step(F.date_add("valid_to", 1), -1, F.lit(None)),
+        fields = {"event_date": day, "change": F.lit(change), "holder": holder}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    first_day, nobody = F.col("valid_from"), F.lit(None)
+    comes = step(first_day, 1, F.struct("valid_to", "osm_id"))
+    goes = step(F.date_add("valid_to", 1), -1, nobody)
+    steps = F.when(F.isnull("osm_id"), F.array(step(first_day, 0, nobody))).when(
+        first_day <= F.col("valid_to"), F.array(comes, goes)
     )
+    per_bearer = Window.partitionBy("key", "osm_id").orderBy("valid_from")
+    counted_until = F.max("valid_to").over(per_bearer.rowsBetween(Window.unboundedPreceding, -1))
     so_far = Window.partitionBy("key").orderBy("event_date")
-    n_bearers = F.sum("change").over(so_far)
-    sole_bearer = F.when(n_bearers == 1, F.max("holder").over(so_far)["osm_id"])
     return (
-        _name_periods(history)
+        rows.groupBy("key", "osm_id", "valid_from")
+        .agg(F.max("valid_to").alias("valid_to"))
+        .withColumn("valid_from", F.greatest(first_day, F.date_add(counted_until, 1)))
         .select("key", F.inline(steps))
-        .unionByName(asked.withColumn("is_asked", F.lit(True)), allowMissingColumns=True)
         .groupBy("key", "event_date")
         .agg(
-            F.sum("change").alias("change"),
-            F.max("holder").alias("holder"),
-            F.bool_or("is_asked").alias("is_asked"),
+            F.bool_or(F.col("change") == 0).alias("is_asked"),
+            F.sum(F.sum("change")).over(so_far).alias("n_candidates"),
+            F.max(F.max("holder")).over(so_far).alias("holder"),
         )
-        .withColumns({"n_candidates": n_bearers, "osm_id": sole_bearer})
         .where("is_asked")
+        .withColumn("osm_id", F.when(F.col("n_candidates") == 1, F.col("holder.osm_id")))
         .select("key", "event_date", "n_candidates", "osm_id")
     )
-
-
-def _name_periods(history: DataFrame) -> DataFrame:
-    """The days on which each id bore each name key, as periods that do not overlap."""
-    earlier = (
-        Window.partitionBy("key", "osm_id")
-        .orderBy("valid_from")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    first_new_day = F.greatest("valid_from", F.date_add(F.max("valid_to").over(earlier), 1))
-    return (
-        versions(history)
-        .where(F.trim("name") != "")
-        .groupBy(name_key("name").alias("key"), "osm_id", "valid_from")
-        .agg(F.max("valid_to").alias("valid_to"))
-        .withColumn("valid_from", first_new_day)
-        .where(F.col("valid_from") <= F.col("valid_to"))
-    )

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeledger.functions.dates import MICROS_PER_SECOND, utc_day
+from placeledger.functions.dates import MICROS_PER_SECOND, utc_day, utc_week
 from placeledger.functions.labels import first_label
 from placeledger.model import OPEN_END, TRACKED_COLUMNS, UNIT_COLUMNS
+from placeledger.operators.groups import Groups, per_key
 from placeledger.operators.scd2 import splice
-from placeledger.operators.skew import HotKeys, lookup, with_neighbours
+from placeledger.operators.skew import HotKeys, lookup
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -33,11 +34,12 @@ def faulty_edits(feed: DataFrame) -> DataFrame:
 
 def valid_changes(feed: DataFrame) -> DataFrame:
     """The upserts and deletes that have an id and a time, resent copies included."""
-    return feed.where(edit_fault().isNull())
+    is_placed = F.isnotnull("osm_id") & F.isnotnull("changed_at")
+    return feed.where(is_placed & F.col("op").isin(UPSERT, DELETE))
 
 
-def last_changes(feed: DataFrame, *within: Column) -> DataFrame:
-    """The state in which each id's last change, overall or `within` a span, leaves it.
+def last_changes(changes: DataFrame, *within: Column) -> DataFrame:
+    """The state in which each id's last valid change, overall or `within` a span, leaves it.
 
     The last is that with the latest `changed_at` and then the greatest `change_id`, so resent
     copies need no step of their own. After a delete, `is_absent` is true and the values are null.
@@ -45,8 +47,8 @@ def last_changes(feed: DataFrame, *within: Column) -> DataFrame:
     is_absent = F.col("op") == DELETE
     values = [F.when(~is_absent, F.col(c)).alias(c) for c in (*TRACKED_COLUMNS, "level")]
     change = F.struct("changed_at", "change_id", is_absent.alias("is_absent"), *values)
-    last = valid_changes(feed).groupBy("osm_id", *within).agg(F.max(change).alias("last"))
-    return last.select(*last.drop("last").columns, "last.*")
+    last = changes.groupBy("osm_id", *within).agg(F.max(change).alias("last"))
+    return last.select(*last.columns[:-1], "last.*")
 
 
 def merge_feed(history: DataFrame, feed: DataFrame) -> DataFrame:
@@ -57,74 +59,125 @@ def merge_feed(history: DataFrame, feed: DataFrame) -> DataFrame:
     last_day = F.when(F.lead("is_absent").over(in_order), next_start).otherwise(
         F.coalesce(F.date_sub(next_start, 1), F.lit(OPEN_END))
     )
-    periods = (
-        last_changes(feed, utc_day("changed_at").alias("valid_from"))
-        .withColumn("previous", F.lag(state).over(in_order))
-        .where(~F.col("previous").eqNullSafe(state))
-        .select(
-            *UNIT_COLUMNS,
-            "valid_from",
-            last_day.alias("valid_to"),
-            "is_absent",
-            F.isnull("previous").alias("is_first"),
+
+    def to_periods(part: DataFrame, _: Groups) -> DataFrame:
+        return (
+            last_changes(part, utc_day("changed_at").alias("valid_from"))
+            .withColumn("previous", F.lag(state).over(in_order))
+            .where(~F.col("previous").eqNullSafe(state))
+            .select(
+                *UNIT_COLUMNS,
+                "valid_from",
+                last_day.alias("valid_to"),
+                "is_absent",
+                F.isnull("previous").alias("is_first"),
+            )
         )
-    )
+
+    changes = valid_changes(feed)
+    periods = per_key(changes, HotKeys.find(changes, ["osm_id"]), to_periods)
     return splice(history, periods, unmentioned_until=OPEN_END)
 
 
-def timed_states(feed: DataFrame) -> DataFrame:
-    """Each id's successive states, from `valid_from` up to but not including `valid_until`.
+def timed_versions(feed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each id's versions, from the instant `valid_from` up to but not including `valid_until`.
 
-    Changes that alter nothing are skipped. The periods after deletes are kept, marked
-    `is_absent`, so that every id of the feed has at least one row.
+    An upsert that alters neither name nor parent starts no version. Versions in `earlier`, which
+    began before any change of `feed`, are continued.
     """
-    hot = HotKeys.find(valid_changes(feed), ["osm_id"])
-    columns = (*UNIT_COLUMNS, "is_absent", "valid_from")
-    instants = last_changes(feed, F.col("changed_at").alias("valid_from")).select(*columns)
-    previous = F.struct(*[f"previous.{column}" for column in _STATE])
-    turns = with_neighbours(instants, hot, ["valid_from"], _STATE).where(
-        previous != F.struct(*_STATE)
-    )
-    return with_neighbours(turns.select(*columns), hot, ["valid_from"]).select(
-        *columns, F.col("following.valid_from").alias("valid_until")
+    changes = valid_changes(feed).select(*UNIT_COLUMNS, "op", "changed_at", "change_id")
+    if earlier is not None:
+        starts = F.col("valid_from").alias("changed_at")
+        upserts = earlier.select(*UNIT_COLUMNS, F.lit(UPSERT).alias("op"), starts)
+        changes = changes.unionByName(upserts, allowMissingColumns=True)
+    alters = F.struct(*[f"previous.{column}" for column in _STATE]) != F.struct(*_STATE)
+
+    def scan(part: DataFrame, groups: Groups) -> DataFrame:
+        instants = last_changes(part, F.col("changed_at").alias("valid_from"))
+        instants = instants.drop("changed_at", "change_id")
+        turns = groups.with_neighbours(instants, ["valid_from"], _STATE).where(alters)
+        return groups.with_neighbours(turns, ["valid_from"])
+
+    return (
+        per_key(changes, HotKeys.find(changes, ["osm_id"]), scan)
+        .where(~F.col("is_absent"))
+        .select(*UNIT_COLUMNS, "valid_from", F.col("following.valid_from").alias("valid_until"))
     )
 
 
-def edit_bursts(feed: DataFrame, max_pause_seconds: int = 1800, min_changes: int = 3) -> DataFrame:
-    """Runs of at least `min_changes` changes to one id, with no longer pause between any two.
+def burst_shares(
+    feed: DataFrame, max_pause_seconds: int = 1800, earlier: DataFrame | None = None
+) -> DataFrame:
+    """What each editor did in each week of each burst, with the burst's bounds and size.
+
+    A burst is a run of changes to one id with no longer pause between any two. Shares in `earlier`,
+    from weeks before any change of `feed`, are continued.
 
-    Time is cut into cells as long as the pause, so that all changes in a cell share a burst. Only
-    one row per id and cell is then put in order, however often the id is edited.
+    A crowded id's time is cut into cells as long as the pause. All that starts in one cell shares
+    a burst, so only one row per cell is put in order, however often the id is edited.
     """
     pause = max_pause_seconds * MICROS_PER_SECOND
-    micros = F.unix_micros("changed_at")
-    changes = valid_changes(feed).select(
+    rows = valid_changes(feed).select(
         "change_id",
         "osm_id",
-        "op",
         "editor_id",
-        "changed_at",
-        (micros - F.pmod(micros, F.lit(pause))).alias("cell"),
+        utc_week("changed_at").alias("week"),
+        F.col("changed_at").alias("first_at"),
+        F.col("changed_at").alias("last_at"),
+        F.lit(1).alias("n_changes"),
+        (F.col("op") == DELETE).cast("int").alias("n_deletes"),
     )
-    in_order = Window.partitionBy("osm_id").orderBy("cell")
-    continues = F.col("earliest") - F.lag("latest").over(in_order) <= pause
-    cells = (
-        changes.groupBy("osm_id", "cell")
-        .agg(F.min(micros).alias("earliest"), F.max(micros).alias("latest"))
-        .withColumn("opener", F.when(~F.coalesce(continues, F.lit(False)), F.col("cell")))
-        .select("osm_id", "cell", F.max("opener").over(in_order).alias("burst"))
-    )
-    hot = HotKeys.find(changes, ["osm_id", "cell"])
+    if earlier is not None:
+        rows = rows.unionByName(earlier.drop("burst_size"), allowMissingColumns=True)
+    n_changes, n_deletes = (F.sum(column).alias(column) for column in ("n_changes", "n_deletes"))
+
+    def shares(placed: DataFrame) -> DataFrame:
+        burst = [F.col(f"burst.{c}").alias(c) for c in ("first_at", "last_at", "burst_size")]
+        return placed.groupBy("osm_id", *burst, "editor_id", "week").agg(n_changes, n_deletes)
+
+    def row_by_row(part: DataFrame) -> DataFrame:
+        return shares(_with_burst(part.repartition("osm_id").distinct(), pause))
+
+    def cell_by_cell(part: DataFrame) -> DataFrame:
+        start = F.unix_micros("first_at")
+        part = part.withColumn("cell", start - F.pmod(start, F.lit(pause)))
+        hot = HotKeys.find(part, ["osm_id", "cell"])
+        part = part.distinct()
+        cells = part.groupBy(*hot.keys).agg(
+            F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), n_changes
+        )
+        bursts = _with_burst(cells, pause).select(*hot.keys, "burst")
+        return shares(lookup(part, bursts, hot.keys, "inner", hot=hot))
+
+    return HotKeys.find(rows, ["osm_id"]).route(rows, ordinary=row_by_row, crowded=cell_by_cell)
+
+
+def summarize_bursts(shares: DataFrame, min_changes: int = 3) -> DataFrame:
+    """One row for each burst in `burst_shares` that has at least `min_changes` changes."""
     return (
-        lookup(changes.distinct(), cells, hot.keys, "inner", hot=hot)
-        .groupBy("osm_id", "burst")
+        shares.where(F.col("burst_size") >= min_changes)
+        .groupBy("osm_id", "first_at", "last_at")
         .agg(
-            F.min("changed_at").alias("first_at"),
-            F.max("changed_at").alias("last_at"),
-            F.count("*").alias("n_changes"),
-            F.count_if(F.col("op") == DELETE).alias("n_deletes"),
+            F.sum("n_changes").alias("n_changes"),
+            F.sum("n_deletes").alias("n_deletes"),
             F.count_distinct("editor_id").alias("n_editors"),
         )
-        .where(F.col("n_changes") >= min_changes)
-        .drop("burst")
+    )
+
+
+def _with_burst(spans: DataFrame, pause_micros: int) -> DataFrame:
+    """Add the `burst` that each span from `first_at` to `last_at` lies in."""
+    in_order = Window.partitionBy("osm_id").orderBy("first_at")
+    reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.unix_micros("first_at") - F.unix_micros(reach) <= pause_micros
+    whole_burst = Window.partitionBy("osm_id", "opened_at")
+    burst = F.struct(
+        F.col("opened_at").alias("first_at"),
+        F.max("last_at").over(whole_burst).alias("last_at"),
+        F.sum("n_changes").over(whole_burst).alias("burst_size"),
+    )
+    return (
+        spans.withColumn("opens_at", F.when(~continues.eqNullSafe(True), F.col("first_at")))
+        .withColumn("opened_at", F.max("opens_at").over(in_order))
+        .withColumn("burst", burst)
     )

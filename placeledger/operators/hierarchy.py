@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from placeledger.model import PERIOD_COLUMNS, TRACKED_COLUMNS
 from placeledger.operators.history import open_rows
 from placeledger.operators.links import complete_walks
-from placeledger.operators.skew import lookup
+from placeledger.operators.skew import HotKeys, lookup
 from placeledger.operators.timeline import fuse, join_periods, pad_periods, spells, timeline
 from placeledger.scratch import materialize
 
@@ -28,7 +28,8 @@ def chains(units: DataFrame, carry: Mapping[str, Column] | None = None) -> DataF
     values = [F.array(value).alias(name) for name, value in carry.items()]
     steps = materialize(units.select(*_first_step(), *values))
     extend = partial(_extend, carried=tuple(carry), dated=False)
-    return extend(steps, complete_walks(_of_parents(steps), extend)).drop("next_id")
+    upper = complete_walks(_of_parents(steps), extend)
+    return extend(steps, upper, HotKeys.find(steps, ["next_id"])).drop("next_id")
 
 
 def dated_chains(history: DataFrame) -> DataFrame:
@@ -38,7 +39,8 @@ def dated_chains(history: DataFrame) -> DataFrame:
     padded = pad_periods(_of_parents(steps), "osm_id", "step")
     extend = partial(_extend, carried=(), dated=True)
     upper = complete_walks(padded.select("osm_id", "step.*", *PERIOD_COLUMNS), extend)
-    return extend(steps, upper).select("osm_id", "ids", *PERIOD_COLUMNS)
+    whole = extend(steps, upper, HotKeys.find(steps, ["next_id"]))
+    return whole.select("osm_id", "ids", *PERIOD_COLUMNS)
 
 
 def _first_step() -> list[Column]:
@@ -55,7 +57,9 @@ def _of_parents(steps: DataFrame) -> DataFrame:
     return steps.join(steps.select(F.col("next_id").alias("osm_id")).distinct(), "osm_id", "semi")
 
 
-def _extend(walks: DataFrame, upper: DataFrame, carried: tuple[str, ...], dated: bool) -> DataFrame:
+def _extend(
+    walks: DataFrame, upper: DataFrame, hot: HotKeys, carried: tuple[str, ...], dated: bool
+) -> DataFrame:
     """Append to each walk the walk in `upper` that starts at its `next_id`.
 
     Once a walk meets one of its own members it only repeats itself, so dropping repeated ids
@@ -67,7 +71,7 @@ def _extend(walks: DataFrame, upper: DataFrame, carried: tuple[str, ...], dated:
         F.struct("ids", "next_id", "ending", *carried).alias("onward"),
         *period,
     )
-    joined = join_periods(walks, onward, "next_id") if dated else lookup(walks, onward, ["next_id"])
+    joined = join_periods(walks, onward, hot) if dated else lookup(walks, onward, hot.keys, hot=hot)
     length = F.array_size("longer")
     repeats = length < F.array_size("ids") + F.array_size("onward.ids")
     ending = (
@@ -153,7 +157,8 @@ def change_impact(history: DataFrame, units: DataFrame) -> DataFrame:
 
 def bridge(history: DataFrame) -> DataFrame:
     """Every id's ancestors, itself included, with their distance and the periods they hold in."""
-    members = dated_chains(history).select(
+    by_id = dated_chains(history).repartition("osm_id")
+    members = by_id.select(
         "osm_id", F.posexplode("ids").alias("distance", "ancestor_id"), *PERIOD_COLUMNS
     )
     fused = fuse(members, ["distance"], keys=["osm_id", "ancestor_id"])

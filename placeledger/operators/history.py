@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from placeledger.functions.dates import date_to_text, is_open, text_to_date
+from placeledger.functions.dates import date_to_text, day_literal, is_open, text_to_date
 from placeledger.functions.labels import first_label
 from placeledger.model import OPEN_END, OPEN_END_TEXT, PERIOD_COLUMNS
 
@@ -21,31 +21,33 @@ def is_text(history: DataFrame) -> bool:
 
 def stored_day(history: DataFrame, day: date) -> Column:
     """`day` in the form that this history stores its dates in."""
-    return date_to_text(F.lit(day)) if is_text(history) else F.lit(day)
+    if not is_text(history):
+        return day_literal(day)
+    return F.lit(OPEN_END_TEXT if day == OPEN_END else day.isoformat())
 
 
-def reject_reason(history: DataFrame) -> Column:
-    """Why a row cannot take part in a merge, or null if it can.
+def is_rejected(history: DataFrame) -> Column:
+    """Whether a row lacks the id or a date that it needs to take part in a merge.
 
     The starts in a text history are carried along unread, so a missing one is no fault there.
     """
-    undated = F.isnull("valid_to")
-    if not is_text(history):
-        undated |= F.isnull("valid_from")
-    return first_label({"null_id": F.isnull("osm_id"), "null_date": undated})
+    rejected = F.isnull("osm_id") | F.isnull("valid_to")
+    return rejected if is_text(history) else rejected | F.isnull("valid_from")
+
+
+def reject_reason(history: DataFrame) -> Column:
+    """Why a row is rejected, or null if it is not."""
+    return first_label({"null_id": F.isnull("osm_id"), "null_date": is_rejected(history)})
 
 
 def rejected_rows(history: DataFrame) -> DataFrame:
     """The rows that a merge leaves out, with their `reason`."""
-    return history.withColumn("reason", reject_reason(history)).where(F.isnotnull("reason"))
+    return history.where(is_rejected(history)).withColumn("reason", reject_reason(history))
 
 
 def accepted_rows(history: DataFrame) -> DataFrame:
     """The rows that a merge works on or carries over."""
-    needed = ["osm_id", "valid_to"] if is_text(history) else ["osm_id", *PERIOD_COLUMNS]
-    for column in needed:
-        history = history.where(F.isnotnull(column))
-    return history
+    return history.where(~is_rejected(history))
 
 
 def open_rows(history: DataFrame) -> DataFrame:
@@ -63,9 +65,9 @@ def versions(history: DataFrame) -> DataFrame:
     return history.where(F.isnotnull("osm_id") & (F.col("valid_from") <= F.col("valid_to")))
 
 
-def last_per_id(rows: DataFrame) -> DataFrame:
-    """Each id's last row in `VERSION_ORDER`."""
-    last = rows.groupBy("osm_id").agg(F.max(F.struct(*VERSION_ORDER)).alias("last"))
+def last_versions(rows: DataFrame, *per: str) -> DataFrame:
+    """The last row in `VERSION_ORDER` of each id, or of each id and value of the columns `per`."""
+    last = rows.groupBy("osm_id", *per).agg(F.max(F.struct(*VERSION_ORDER)).alias("last"))
     return last.select(
         "osm_id", "last.par_osm_id", "last.name", "last.level", "last.valid_from", "last.valid_to"
     )

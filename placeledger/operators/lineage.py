@@ -7,10 +7,10 @@ from placeledger.functions.labels import first_label
 from placeledger.model import OPEN_END
 from placeledger.operators.history import VERSION_ORDER, versions
 from placeledger.operators.links import follow_to_end, label_components
-from placeledger.operators.skew import lookup
+from placeledger.operators.skew import HotKeys, lookup
 from placeledger.operators.trends import MOVES
 from placeledger.operators.views import change_log
-from placeledger.scratch import materialize
+from placeledger.scratch import materialize, materialize_and_measure
 
 PREDECESSOR = "predecessor"
 SUCCESSOR = "successor"
@@ -91,13 +91,15 @@ def reorganisations(history: DataFrame) -> DataFrame:
             "taker": F.when(is_structural, node(SUCCESSOR)).otherwise(own_event),
         }
     )
-    members = materialize(
+    members = (
         label_components(edges, "giver", "taker")
         .select("*", F.inline(F.array(PREDECESSOR, SUCCESSOR)))
         .groupBy(F.col("component").alias("event_id"), "event_date", "role", "osm_id", "fate")
         .agg(F.sum("n_moved").alias("n_moved"))
     )
-    return lookup(members, _kinds(members), ["event_id"], "inner").select(
+    members, (n_members,) = materialize_and_measure(members, F.count("*"))
+    hot = HotKeys.find(members, ["event_id"], n_members)
+    return lookup(members, _kinds(members), hot.keys, "inner", hot=hot).select(
         "event_id", "event_date", "kind", "role", "osm_id", "fate", "n_moved"
     )
 
@@ -111,6 +113,7 @@ def _flows(events: DataFrame) -> DataFrame:
         .groupBy(day, "old_par_osm_id", "new_par_osm_id")
         .agg(F.count("*").alias("n_moved"))
     )
+    flows, (n_flows,) = materialize_and_measure(flows, F.count("*"))
     # A vanished unit's last day is that of the run that moves its children, or the day before.
     closures = events.where(F.col("event") == "vanished").select(
         F.explode(F.array(day, F.date_sub(day, 1))).alias("event_date"),
@@ -120,8 +123,10 @@ def _flows(events: DataFrame) -> DataFrame:
     foundings = events.where(F.col("event").isin("created", "returned")).select(
         day, F.col("osm_id").alias("new_par_osm_id"), F.lit("new").alias("new_fate")
     )
-    flows = lookup(flows, closures, ["event_date", "old_par_osm_id"])
-    flows = lookup(flows, foundings, ["event_date", "new_par_osm_id"])
+    with_fates = flows
+    for fates, parent in ((closures, "old_par_osm_id"), (foundings, "new_par_osm_id")):
+        hot = HotKeys.find(flows, ["event_date", parent], n_flows)
+        with_fates = lookup(with_fates, fates, hot.keys, hot=hot)
 
     def member(role: str, side: str) -> Column:
         return F.struct(
@@ -130,7 +135,7 @@ def _flows(events: DataFrame) -> DataFrame:
             F.coalesce(f"{side}_fate", F.lit("lasting")).alias("fate"),
         ).alias(role)
 
-    return flows.select(day, "n_moved", member(PREDECESSOR, "old"), member(SUCCESSOR, "new"))
+    return with_fates.select(day, "n_moved", member(PREDECESSOR, "old"), member(SUCCESSOR, "new"))
 
 
 def _kinds(members: DataFrame) -> DataFrame:

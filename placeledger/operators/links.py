@@ -7,26 +7,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeledger.operators.skew import HotKeys, lookup
-from placeledger.scratch import materialize
+from placeledger.scratch import materialize_and_measure
 
 
 def complete_walks(
-    walks: DataFrame, extend: Callable[[DataFrame, DataFrame], DataFrame]
+    walks: DataFrame, extend: Callable[[DataFrame, DataFrame, HotKeys], DataFrame]
 ) -> DataFrame:
     """Extend walks until none has a `next_id` left.
 
-    `extend(unfinished, all_walks)` appends to each unfinished walk the walk that starts at its
-    `next_id`, so lengths double with every pass. Finished walks are not written again.
+    `extend(unfinished, all_walks, hot)` appends to each unfinished walk the walk that starts at
+    its `next_id`, so lengths double with every pass. Walks run together as they climb, so the
+    crowded values of `next_id` are found anew each time. Finished walks are not written again.
     """
+    goes_on = F.isnotnull("next_id")
     finished = []
-    walks = materialize(walks)
     while True:
+        walks, (n_unfinished,) = materialize_and_measure(walks, F.count("next_id"))
         all_walks = reduce(DataFrame.unionByName, finished, walks)
-        unfinished = walks.where(F.isnotnull("next_id"))
-        if unfinished.isEmpty():
+        if not n_unfinished:
             return all_walks
-        finished.append(walks.where(F.isnull("next_id")))
-        walks = materialize(extend(unfinished, all_walks))
+        finished.append(walks.where(~goes_on))
+        unfinished = walks.where(goes_on)
+        walks = extend(unfinished, all_walks, HotKeys.find(unfinished, ["next_id"], n_unfinished))
 
 
 def follow_to_end(links: DataFrame) -> DataFrame:
@@ -35,14 +37,14 @@ def follow_to_end(links: DataFrame) -> DataFrame:
     Returns `source`, `target` and the number of `hops` between them.
     """
 
-    def extend(walks: DataFrame, all_walks: DataFrame) -> DataFrame:
+    def extend(walks: DataFrame, all_walks: DataFrame, hot: HotKeys) -> DataFrame:
         onward = all_walks.select(
             F.col("source").alias("next_id"), F.struct("target", "hops", "next_id").alias("onward")
         )
-        return lookup(walks, onward, ["next_id"]).select(
+        return lookup(walks, onward, hot.keys, hot=hot).select(
             "source",
             F.coalesce("onward.target", "target").alias("target"),
-            (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
+            (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
             "onward.next_id",
         )
 
@@ -59,16 +61,19 @@ def label_components(edges: DataFrame, one_end: str, other_end: str) -> DataFram
     The number of nodes in a component at least halves every second pass.
     """
     ends = (one_end, other_end)
-    edges = materialize(edges)
-    while not (apart := edges.where(F.col(one_end) != F.col(other_end))).isEmpty():
-        links = apart.groupBy(F.greatest(*ends).alias("source")).agg(
-            F.min(F.least(*ends)).alias("target")
+    is_apart = F.col(one_end) != F.col(other_end)
+    counts = (F.count("*"), F.count_if(is_apart))
+    while True:
+        stored, (n_edges, n_apart) = materialize_and_measure(edges, *counts)
+        if not n_apart:
+            return stored.withColumnRenamed(one_end, "component").drop(other_end)
+        roots = follow_to_end(
+            stored.where(is_apart)
+            .groupBy(F.greatest(*ends).alias("source"))
+            .agg(F.min(F.least(*ends)).alias("target"))
         )
-        roots = follow_to_end(links)
-        contracted = edges
+        edges = stored
         for end in ends:
             renaming = roots.select(F.col("source").alias(end), F.col("target").alias("root"))
-            contracted = lookup(contracted, renaming, [end], hot=HotKeys.find(edges, [end]))
-            contracted = contracted.withColumn(end, F.coalesce("root", end)).drop("root")
-        edges = materialize(contracted)
-    return edges.withColumnRenamed(one_end, "component").drop(other_end)
+            edges = lookup(edges, renaming, [end], hot=HotKeys.find(stored, [end], n_edges))
+            edges = edges.withColumn(end, F.coalesce("root", end)).drop("root")

@@ -1,31 +1,46 @@
-"""The type 2 merge: compare units with a history's open rows, then end and add versions.
+"""The type 2 merge: compare a delivery with a history's open rows, then end and add versions.
 
-Open rows and units are shuffled by key once, together. Closed rows are never shuffled.
+Open rows and delivered rows are stacked and shuffled by key once. That one shuffle settles repeated
+ids, pairs the two sides, and finds out whether any open row already equals the unit; a join would
+need further shuffles for the first and the last. Closed rows are never shuffled.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeledger.functions.labels import first_label
-from placeledger.model import OPEN_END, PERIOD_COLUMNS, TRACKED_COLUMNS, UNIT_COLUMNS
-from placeledger.operators.history import closed_rows, open_rows, stored_day
-from placeledger.operators.skew import HotKeys, lookup
+from placeledger.functions.labels import all_of, first_label
+from placeledger.model import HISTORY_COLUMNS, OPEN_END, TRACKED_COLUMNS, UNIT_COLUMNS
+from placeledger.operators import units
+from placeledger.operators.groups import Groups, per_key
+from placeledger.operators.history import (
+    closed_rows,
+    is_rejected,
+    open_rows,
+    reject_reason,
+    stored_day,
+)
+from placeledger.operators.skew import HotKeys
 
 # What a merge does with a stored row.
 KEEP = "keep"
 SUPERSEDE = "supersede"
 CLOSE = "close"
 CARRY = "carry"
-# Why a merge adds a row: its key had no open row, or only open rows that differ.
+# What it does with a unit whose key has no open row, only open rows that differ, or an equal one.
 INSERT = "insert"
 REPLACE = "replace"
+CONFIRM = "confirm"
+# What it does with a row of either input that it cannot use.
+LEAVE_OUT = "leave_out"
 
 ENDING = (SUPERSEDE, CLOSE)
 ADDING = (INSERT, REPLACE)
+# The columns that tell a row's fate, as opposed to those of the history.
+OUTCOME_COLUMNS = ("action", "reason", "counts_key")
 
 
 @dataclass(frozen=True)
@@ -51,181 +66,199 @@ class MergeRules:
     closable: Column | None = None
 
     def __post_init__(self):
-        roles = (*self.keys, *self.tracked, *self.overwritten)
-        if not self.keys or len(set(roles)) < len(roles):
+        if not self.keys or len(set(self._columns)) < len(self._columns):
             raise ValueError("rules need a key, and no column may have two roles")
+        if not set(self.compare_as) <= set(self.tracked):
+            raise ValueError("only tracked columns are compared")
 
     @property
     def extra_columns(self) -> tuple[str, ...]:
         """The delivered columns that these rules need beyond those of a plain unit."""
-        return tuple(c for c in (*self.tracked, *self.overwritten) if c not in UNIT_COLUMNS)
+        return tuple(column for column in self._columns if column not in UNIT_COLUMNS)
 
-    def compared(self, prefix: str = "") -> Column:
-        """The tracked columns, in the form in which they are compared, as one struct."""
-        values = {column: F.col(prefix + column) for column in self.tracked}
-        values |= {column: form(values[column]) for column, form in self.compare_as.items()}
-        return F.struct(*[value.alias(column) for column, value in values.items()])
+    def equals_unit(self) -> Column:
+        """Whether the row's tracked columns equal those in its struct `unit`."""
 
+        def equal(column: str) -> Column:
+            own, delivered = F.col(column), F.col(f"unit.{column}")
+            if form := self.compare_as.get(column):
+                return own.eqNullSafe(delivered) | form(own).eqNullSafe(form(delivered))
+            return own.eqNullSafe(delivered)
 
-DEFAULT_RULES = MergeRules()
-
+        return all_of([F.isnotnull("unit"), *map(equal, self.tracked)])
 
-def match(stored: DataFrame, units: DataFrame, rules: MergeRules = DEFAULT_RULES) -> DataFrame:
-    """Decide the `action` for each open row in `stored`, and add the units that need a version.
+    @property
+    def _columns(self) -> tuple[str, ...]:
+        return (*self.keys, *self.tracked, *self.overwritten)
 
-    Both inputs have the same columns; `units` has one row per key, `stored` any number. Every
-    output row has its own values and, in the struct `unit`, those of its key's unit if any.
-    """
-    hot = HotKeys.find(stored, rules.keys)
-    paired = _pair_in_one_shuffle(stored.where(~hot.is_hot), units.where(~hot.is_hot), rules)
-    if hot:
-        crowded = _pair_salted(stored.where(hot.is_hot), units.where(hot.is_hot), rules, hot)
-        paired = paired.unionByName(crowded)
-    actions = {
-        INSERT: ~F.col("is_stored") & ~F.col("key_is_open"),
-        REPLACE: ~F.col("is_stored"),
-        CLOSE: F.isnull("unit"),
-        KEEP: rules.compared() == rules.compared("unit."),
-    }
-    return paired.select(*stored.columns, "unit", first_label(actions, SUPERSEDE).alias("action"))
 
+DEFAULT_RULES = MergeRules()
 
-def _pair_in_one_shuffle(stored: DataFrame, units: DataFrame, rules: MergeRules) -> DataFrame:
-    """Stack both sides, so that one window sees a key's unit and all of its open rows.
 
-    A full outer join would pair them too, but would need a second shuffle to learn whether any
-    of a key's open rows already equals the unit.
-    """
-    per_key = Window.partitionBy(*rules.keys)
-    is_stored = F.col("is_stored")
-    unit = F.first(F.when(~is_stored, F.struct(*stored.columns)), ignorenulls=True)
-    any_equal = F.max(F.when(is_stored, rules.compared() == rules.compared("unit.")))
-    return (
-        stored.withColumn("is_stored", F.lit(True))
-        .unionByName(units.withColumn("is_stored", F.lit(False)))
-        .withColumn("unit", unit.over(per_key))
-        .withColumn("any_equal", any_equal.over(per_key))
-        .where(is_stored | ~F.coalesce("any_equal", F.lit(False)))
-        .withColumn("key_is_open", F.isnotnull("any_equal"))
-        .drop("any_equal")
-    )
+def first_load(units_of_day: DataFrame, run_date: date) -> DataFrame:
+    """The first history: every unit, open from the run date."""
+    return units_of_day.withColumns({"valid_from": F.lit(run_date), "valid_to": F.lit(OPEN_END)})
 
 
-def _pair_salted(stored: DataFrame, units: DataFrame, rules: MergeRules, hot: HotKeys) -> DataFrame:
-    """The same pairing for crowded keys, whose open rows must not meet in one task."""
-    keys = list(rules.keys)
-    units = units.withColumn("unit", F.struct(*stored.columns))
-    with_unit = lookup(stored, units.select(*keys, "unit"), keys, hot=hot)
-    content = F.struct(*keys, rules.compared().alias("compared")).alias("content")
-    open_keys = stored.select(*keys, F.lit(True).alias("key_is_open")).distinct()
-    unmatched = (
-        units.select("*", content)
-        .join(stored.select(content).distinct(), "content", "anti")
-        .join(open_keys, keys, "left")
-        .fillna({"key_is_open": False})
-        .drop("content")
-    )
-    flags = {"is_stored": F.lit(True), "key_is_open": F.lit(True)}
-    return with_unit.withColumns(flags).unionByName(unmatched.withColumn("is_stored", F.lit(False)))
+def match(history: DataFrame, delivered: DataFrame, rules: MergeRules = DEFAULT_RULES) -> DataFrame:
+    """Every open row of `history` and every stacked `delivered` row, with its `action`.
 
+    Either input may hold a key any number of times. The struct `unit` has the values of the key's
+    preferred delivered row, if any. `reason` tells why a row is left out. `counts_key` marks one
+    closable open row of each key, so that counting marked rows counts distinct keys.
+    """
+    rows = _stacked(open_rows(history), delivered)
+    columns = [column for column in rows.columns if column != "is_stored"]
+    extra = [column for column in columns if column not in (*HISTORY_COLUMNS, *rules.keys)]
+    is_stored, is_delivered = F.col("is_stored"), ~F.col("is_stored")
+    closable = is_stored if rules.closable is None else is_stored & rules.closable
+    candidate = F.struct(*units.preference(extra), "row")
+
+    def pair(part: DataFrame, groups: Groups) -> DataFrame:
+        with_unit = groups.with_totals(
+            groups.numbered(part),
+            unit=F.min(F.when(is_delivered & units.has_key(rules.keys), candidate)),
+            counted_row=F.min(F.when(closable, F.col("row"))),
+        )
+        return _with_equality(with_unit, groups, rules)
 
-def first_load(units: DataFrame, run_date: date) -> DataFrame:
-    """The first history: every unit, open from the run date."""
-    return units.withColumns({"valid_from": F.lit(run_date), "valid_to": F.lit(OPEN_END)})
+    is_surplus = F.col("verdict") != units.KEPT
+    actions = {
+        LEAVE_OUT: is_surplus,
+        INSERT: is_delivered & F.isnull("any_equal"),
+        CONFIRM: is_delivered & F.col("any_equal"),
+        REPLACE: is_delivered,
+        KEEP: F.col("is_equal"),
+        SUPERSEDE: F.isnotnull("unit"),
+        CLOSE: closable,
+    }
+    return (
+        per_key(rows, HotKeys.find(rows, rules.keys), pair)
+        .withColumn("verdict", F.when(is_delivered, units.verdict(rules.keys, extra)))
+        .select(
+            *columns,
+            "unit",
+            first_label(actions, CARRY).alias("action"),
+            F.when(is_surplus, F.concat(F.lit("delivered_"), "verdict")).alias("reason"),
+            F.equal_null("row", "counted_row").alias("counts_key"),
+        )
+    )
 
 
-def merge_with_actions(
-    history: DataFrame, units: DataFrame, run_date: date, rules: MergeRules = DEFAULT_RULES
+def merge_with_outcomes(
+    history: DataFrame, delivered: DataFrame, run_date: date, rules: MergeRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The history after a run, with the `action` that produced each row.
+    """Every row of both inputs as the run leaves it, with the `OUTCOME_COLUMNS` of `match`.
 
-    The history may be typed or text and keeps its form. Its rejected rows are left out. A column
-    that only one input has is null in the rows that come from the other.
+    The history may be typed or text and keeps its form. A column that only one input has is null
+    in the rows that come from the other.
     """
-    history, units = _aligned(history, first_load(units, run_date))
-    units = units.withColumn("valid_to", stored_day(history, OPEN_END))
-    matched = match(open_rows(history), units, rules)
-
     action = F.col("action")
-    if rules.closable is not None:
-        spared = (action == CLOSE) & ~F.coalesce(rules.closable, F.lit(False))
-        matched = matched.withColumn("action", F.when(spared, CARRY).otherwise(action))
-
-    superseded_on = stored_day(history, run_date - timedelta(rules.superseded_offset))
-    vanished_on = stored_day(history, run_date - timedelta(rules.vanished_offset))
+    open_end = stored_day(history, OPEN_END)
+    is_added = action.isin(*ADDING)
     updates = {
         column: F.when(action == KEEP, F.col(f"unit.{column}")).otherwise(F.col(column))
         for column in rules.overwritten
     }
+    updates["valid_from"] = F.when(is_added, stored_day(history, run_date)).otherwise(
+        F.col("valid_from")
+    )
+    superseded_on = run_date - timedelta(rules.superseded_offset)
+    vanished_on = run_date - timedelta(rules.vanished_offset)
     updates["valid_to"] = (
-        F.when(action == SUPERSEDE, superseded_on)
-        .when(action == CLOSE, vanished_on)
+        F.when(is_added, open_end)
+        .when(action == SUPERSEDE, stored_day(history, superseded_on))
+        .when(action == CLOSE, stored_day(history, vanished_on))
         .otherwise(F.col("valid_to"))
     )
-    carried = closed_rows(history).withColumn("action", F.lit(CARRY))
-    return matched.withColumns(updates).drop("unit").unionByName(carried)
+    changed = match(history, delivered, rules).withColumns(updates).drop("unit")
+
+    rejected = is_rejected(history)
+    untouched = history.where(rejected | (F.col("valid_to") != open_end)).withColumns(
+        {
+            "action": first_label({LEAVE_OUT: rejected}, CARRY),
+            "reason": F.concat(F.lit("stored_"), reject_reason(history)),
+        }
+    )
+    return changed.unionByName(untouched, allowMissingColumns=True)
 
 
 def merge(
-    history: DataFrame, units: DataFrame, run_date: date, rules: MergeRules = DEFAULT_RULES
+    history: DataFrame, delivered: DataFrame, run_date: date, rules: MergeRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The whole history after merging one day's `units` into it."""
-    return merge_with_actions(history, units, run_date, rules).drop("action")
+    """The whole history after merging one day's stacked rows into it."""
+    outcomes = merge_with_outcomes(history, delivered, run_date, rules)
+    return outcomes.where(~F.col("action").isin(CONFIRM, LEAVE_OUT)).drop(*OUTCOME_COLUMNS)
 
 
 def splice(history: DataFrame, periods: DataFrame, unmentioned_until: date) -> DataFrame:
     """Continue a typed history with the outcome of many runs at once.
 
-    `periods` holds each id's coming versions. Only the one marked `is_first` meets the open rows:
-    those equal to it stand in for it and take its end, and the others end on the day before it.
-    A period marked `is_absent` is a deletion; it adds no version and ends open rows on its first
-    day. The open rows of ids without a first period last until `unmentioned_until`.
+    `periods` holds each id's coming versions, at most one per day. Only the one marked `is_first`
+    meets the open rows: those equal to it stand in for it and take its end, and the others end on
+    the day before it. A period marked `is_absent` is a deletion; it adds no version and ends open
+    rows on its first day. The open rows of ids without a first period last to `unmentioned_until`.
     """
-    history, periods = _aligned(history.withColumn("is_absent", F.lit(False)), periods)
+    stored = open_rows(history).withColumns({"is_first": F.lit(False), "is_absent": F.lit(False)})
     rules = MergeRules(tracked=(*TRACKED_COLUMNS, "is_absent"))
-    matched = match(open_rows(history), periods.where("is_first"), rules)
-    action = F.col("action")
+    first_period = F.when(F.col("is_first"), F.struct(*rules.tracked, "valid_from", "valid_to"))
+
+    def pair(part: DataFrame, groups: Groups) -> DataFrame:
+        return _with_equality(groups.with_totals(part, unit=F.min(first_period)), groups, rules)
+
     last_day = (
-        F.when(action == CLOSE, F.lit(unmentioned_until))
-        .when(action != SUPERSEDE, F.col("unit.valid_to"))
+        F.when(~F.col("is_stored"), F.col("valid_to"))
+        .when(F.isnull("unit"), F.lit(unmentioned_until))
+        .when(F.col("is_equal"), F.col("unit.valid_to"))
         .when(F.col("unit.is_absent"), F.col("unit.valid_from"))
         .otherwise(F.date_sub("unit.valid_from", 1))
     )
+    is_confirmed = F.col("is_first") & F.col("any_equal").eqNullSafe(True)
     return (
-        matched.withColumn("valid_to", last_day)
-        .drop("unit", "action")
-        .unionByName(periods.where(~F.col("is_first")))
+        per_key(_stacked(stored, periods), HotKeys.find(stored, rules.keys), pair)
+        .where(~F.col("is_absent") & ~is_confirmed)
+        .withColumn("valid_to", last_day)
+        .select(*history.columns)
         .unionByName(closed_rows(history))
-        .where(~F.col("is_absent"))
-        .drop("is_first", "is_absent")
     )
 
 
-def _aligned(history: DataFrame, units: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both inputs with the history's columns and types, plus the columns that only units have."""
-    types = dict(history.dtypes)
-    types |= {column: kind for column, kind in units.dtypes if column not in types}
+def _stacked(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Both inputs in one table, told apart by `is_stored`, in the types of the stored columns."""
+    types = dict(stored.dtypes)
+    casts = {
+        column: F.col(column).cast(types[column])
+        for column, kind in incoming.dtypes
+        if types.get(column, kind) != kind
+    }
+    return stored.withColumn("is_stored", F.lit(True)).unionByName(
+        incoming.withColumns({**casts, "is_stored": F.lit(False)}), allowMissingColumns=True
+    )
 
-    def conformed(rows: DataFrame) -> DataFrame:
-        present = set(rows.columns)
-        values = {column: F.col(column) if column in present else F.lit(None) for column in types}
-        return rows.select(*[values[column].cast(types[column]).alias(column) for column in types])
 
-    return conformed(history), conformed(units)
+def _with_equality(rows: DataFrame, groups: Groups, rules: MergeRules) -> DataFrame:
+    """Add whether a stored row `is_equal` to its unit, and `any_equal`, null without such rows."""
+    compared = rows.withColumn("is_equal", F.when(F.col("is_stored"), rules.equals_unit()))
+    return groups.with_totals(compared, any_equal=F.max("is_equal"))
 
 
-def classify(history: DataFrame, units: DataFrame, rules: MergeRules = DEFAULT_RULES) -> DataFrame:
+def classify(
+    history: DataFrame, delivered: DataFrame, rules: MergeRules = DEFAULT_RULES
+) -> DataFrame:
     """A dry run: each open row beside its unit, as 'new', 'closed', 'unchanged' or 'updated'."""
-    history, aligned_units = _aligned(history, units)
-    matched = match(open_rows(history), aligned_units, rules)
     action = F.col("action")
-    kinds = {"new": action == INSERT, "closed": action == CLOSE, "unchanged": action == KEEP}
-    values = [c for c in units.columns if c not in (*rules.keys, *PERIOD_COLUMNS)]
-    return matched.where(action != REPLACE).select(
-        *rules.keys,
-        first_label(kinds, "updated").alias("change_type"),
-        *[F.when(action != INSERT, F.col(c)).alias(f"old_{c}") for c in (*values, "valid_from")],
-        *[F.col(f"unit.{c}").alias(f"new_{c}") for c in values],
+    kinds = {"new": INSERT, "closed": CLOSE, "unchanged": KEEP, "updated": SUPERSEDE}
+    values = [column for column in delivered.columns if column not in rules.keys]
+    is_stored = action != INSERT
+    return (
+        match(history, delivered, rules)
+        .where(action.isin(*kinds.values()))
+        .select(
+            *rules.keys,
+            first_label({kind: action == kinds[kind] for kind in kinds}).alias("change_type"),
+            *[F.when(is_stored, F.col(c)).alias(f"old_{c}") for c in (*values, "valid_from")],
+            *[F.col(f"unit.{c}").alias(f"new_{c}") for c in values],
+        )
     )
 
 
@@ -250,19 +283,3 @@ def summarize_changes(classified: DataFrame) -> DataFrame:
         transition("name").alias("name_change"),
         transition("par_osm_id").alias("parent_change"),
     ).agg(F.count("*").alias("n_rows"))
-
-
-def count_vanished(stored: DataFrame, units: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row that counts the keys of open rows, those delivered, and those open but missing."""
-    is_open, is_delivered = F.col("is_open"), F.col("is_delivered")
-    return (
-        stored.select(*keys, F.lit(True).alias("is_open"))
-        .unionByName(units.select(*keys, F.lit(False).alias("is_open")))
-        .groupBy(*keys)
-        .agg(F.bool_or(is_open).alias("is_open"), F.bool_or(~is_open).alias("is_delivered"))
-        .agg(
-            F.count_if(is_open).alias("open_ids"),
-            F.count_if(is_delivered).alias("delivered_ids"),
-            F.count_if(~is_delivered).alias("vanished_ids"),
-        )
-    )

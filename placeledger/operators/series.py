@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 
 from placeledger.functions.dates import day_literal, is_open, next_among, utc_day
 from placeledger.functions.labels import first_label
-from placeledger.model import HISTORY_COLUMNS, OPEN_END, TRACKED_COLUMNS, UNIT_COLUMNS
+from placeledger.model import (
+    HISTORY_COLUMNS,
+    LOADED_LEVELS,
+    OPEN_END,
+    TRACKED_COLUMNS,
+    UNIT_COLUMNS,
+)
 from placeledger.operators.scd2 import splice
+from placeledger.operators.skew import HotKeys
 from placeledger.operators.timeline import fuse
-from placeledger.operators.units import delivered_units
+from placeledger.operators.units import pick_units, preference, stack_levels
 
 DATED_KEYS = ("osm_id", "extract_date")
 
@@ -25,9 +32,29 @@ def delivery_dates(series: DataFrame) -> list[date]:
     return sorted(day for (day,) in series.select("extract_date").distinct().collect())
 
 
-def dated_units(series: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """The units of every delivery: one row per id and `extract_date`."""
-    return delivered_units(series, keys=DATED_KEYS, extra=extra)
+def dated_rows(
+    series: DataFrame, levels: Sequence[int] | None = LOADED_LEVELS, extra: Sequence[str] = ()
+) -> DataFrame:
+    """The stacked rows of every delivery, with their `extract_date`."""
+    return stack_levels(series, levels, extra=("extract_date", *extra))
+
+
+def dated_units(rows: DataFrame) -> DataFrame:
+    """One of the `dated_rows` per id and date, partitioned by id and sorted by date.
+
+    Windows by id can follow without another shuffle or sort.
+    """
+    extra = [column for column in rows.columns if column not in (*UNIT_COLUMNS, *DATED_KEYS)]
+    rows = rows.where(F.isnotnull("osm_id"))
+    rows = HotKeys.find(rows, ["osm_id"]).route(
+        rows, crowded=lambda part: pick_units(part, DATED_KEYS)
+    )
+    best_first = Window.partitionBy("osm_id").orderBy("extract_date", *preference(extra))
+    return (
+        rows.withColumn("previous_date", F.lag("extract_date").over(best_first))
+        .where(~F.equal_null("previous_date", "extract_date"))
+        .drop("previous_date")
+    )
 
 
 def punctual_rows(series: DataFrame) -> DataFrame:
@@ -60,6 +87,18 @@ def apply_deliveries(history: DataFrame, units: DataFrame, dates: Sequence[date]
     return splice(history, periods, unmentioned_until=dates[0])
 
 
+def reapply_deliveries(history: DataFrame, units: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Correct a history built from deliveries, of which those after `dates[0]` have changed.
+
+    What held on the first date is opened again and later versions go. That date is then applied
+    along with the others, which closes again the units that had vanished on it.
+    """
+    day = F.lit(dates[0])
+    last_day = F.when(F.col("valid_to") >= day, F.lit(OPEN_END)).otherwise(F.col("valid_to"))
+    reopened = history.where(F.col("valid_from") <= day).withColumn("valid_to", last_day)
+    return apply_deliveries(reopened, units, dates)
+
+
 def corrections(published: DataFrame, corrected: DataFrame) -> DataFrame:
     """The versions to 'remove' from and 'add' to a history to get the corrected one."""
     balance = F.col("balance")
@@ -121,7 +160,7 @@ def churn_by_region(series: DataFrame, region: str = "admin_l4d") -> DataFrame:
         "unchanged": F.lag(values).over(in_order) == values,
     }
     sightings = (
-        dated_units(series, extra=(region,))
+        dated_units(dated_rows(series, extra=(region,)))
         .withColumn("next_date", next_among("extract_date", dates))
         .select(
             day,

@@ -4,8 +4,9 @@ This is prefix filtering (Chaudhuri et al. 2006; Xiao et al. 2008), lengthened w
 Sort each name's trigrams from rare to common. A name can lack only a few of a similar name's
 trigrams, so the first trigram that the two share is among the first few of both. Each name joins
 one bucket for each of those. A bucket that is still crowded, as under a parent with millions of
-children, is split in the same way by the next shared trigram. Only names that share a bucket are
-compared, and no similar pair is missed.
+children, is split in the same way by the next shared trigram. Within a bucket, sizes and a 64-bit
+digest (Sandes et al. 2020) rule out nearly all pairs before any text is compared. No similar pair
+is missed.
 """
 
 from fractions import Fraction
@@ -15,41 +16,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeledger.functions.text import jaccard, name_key, trigrams
-from placeledger.operators.skew import lookup
-from placeledger.scratch import materialize
+from placeledger.operators.groups import Groups, per_key
+from placeledger.operators.skew import HotKeys
+from placeledger.scratch import materialize, materialize_and_measure
 
 # Trigrams are counted in this many hash slots, so the table of counts has a fixed size.
 _FREQUENCY_SLOTS = 8192
-_MAX_SHARED_TRIGRAMS = 5
+_MAX_SHARED_TRIGRAMS = 6
+# Ruling out this many pairs costs about as much as putting a name into one more bucket.
+_PAIRS_PER_ROW = 100
 
 
 def similar_siblings(
-    rows: DataFrame, min_similarity: float = 0.8, bucket_size: int = 100
+    rows: DataFrame, min_similarity: float = 0.8, pairs_per_row: int = _PAIRS_PER_ROW
 ) -> DataFrame:
-    """All pairs of different name keys under one parent whose trigram sets are that similar.
+    """The pairs of different name keys under one parent whose trigram sets are that similar.
 
-    `bucket_size` is the number of names above which a bucket is split. It changes the cost only.
+    A lower `pairs_per_row` splits buckets sooner. It changes the cost only.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     threshold = Fraction(str(min_similarity))
-    names = materialize(
-        rows.select("par_osm_id", name_key("name").alias("key"))
-        .where(F.isnotnull("par_osm_id") & (F.length("key") >= 3))
-        .distinct()
-    )
-    members = _fill_buckets(_with_prefixes(names, threshold), bucket_size)
-    similarity = jaccard(F.col("grams_a"), F.col("grams_b"))
+    keyed = rows.where(F.isnotnull("par_osm_id") & F.isnotnull("name"))
+    keyed = materialize(keyed.select("par_osm_id", name_key("name").alias("key")).distinct())
+    names = materialize(_describe(keyed.where(F.length("key") >= 3), threshold))
+
+    pairs = _candidates(_fill_buckets(names, pairs_per_row), threshold, pairs_per_row)
+    for side in "ab":
+        texts = names.select("name_id", "par_osm_id", "key")
+        pairs = pairs.join(texts.toDF(*[f"{c}_{side}" for c in texts.columns]), f"name_id_{side}")
+    similarity = jaccard(trigrams("key_a"), trigrams("key_b"))
     return (
-        _candidates(members, threshold, bucket_size)
-        .withColumns({"grams_a": trigrams("key_a"), "grams_b": trigrams("key_b")})
-        .select("par_osm_id", "key_a", "key_b", similarity.alias("similarity"))
+        pairs.where(F.col("par_osm_id_a") == F.col("par_osm_id_b"))
+        .select(
+            F.col("par_osm_id_a").alias("par_osm_id"),
+            F.least("key_a", "key_b").alias("key_a"),
+            F.greatest("key_a", "key_b").alias("key_b"),
+            similarity.alias("similarity"),
+        )
         .where(F.col("similarity") >= min_similarity)
     )
 
 
-def _with_prefixes(names: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add each name's rarest trigrams as `tokens`, and the `slack`: how many a match may lack."""
+def _describe(names: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add each name's rarest trigrams as `tokens`, and the `slack`: how many a match may lack.
+
+    Each trigram flips one bit of the `digest`, so two digests differ in at most as many bits as
+    there are trigrams that only one of the two names has.
+    """
 
     def slot(gram: Column) -> Column:
         return F.pmod(F.hash(gram), F.lit(_FREQUENCY_SLOTS))
@@ -65,75 +79,72 @@ def _with_prefixes(names: DataFrame, threshold: Fraction) -> DataFrame:
 
     size = F.array_size("tokens").cast("bigint")
     slack = F.floor(size * (1 - threshold).numerator / (1 - threshold).denominator).cast("int")
+    digest = F.expr("aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token % 64)))")
     return names.withColumn("tokens", F.sort_array(F.transform(trigrams("key"), token))).select(
+        F.monotonically_increasing_id().alias("name_id"),
         "par_osm_id",
         "key",
-        F.xxhash64("par_osm_id").alias("bucket"),
         size.alias("size"),
-        size.alias("max_shared"),
+        digest.alias("digest"),
         slack.alias("slack"),
         F.slice("tokens", 1, slack + _MAX_SHARED_TRIGRAMS).alias("tokens"),
     )
 
 
-def _fill_buckets(members: DataFrame, bucket_size: int) -> DataFrame:
+def _fill_buckets(names: DataFrame, pairs_per_row: int) -> DataFrame:
     """Split buckets while that is cheaper than pairing their names; drop the lone names."""
+
+    def measure(members: DataFrame, groups: Groups) -> DataFrame:
+        n_branches = F.col("slack") - F.col("n_skipped") + 1
+        return groups.with_totals(members, n_members=F.count("*"), n_branches=F.avg(n_branches))
+
+    is_crowded = F.col("n_members") > pairs_per_row * F.col("n_branches")
+    splitting = names.withColumns({"bucket": F.xxhash64("par_osm_id"), "n_skipped": F.lit(0)})
     settled = []
-    for n_shared in range(1, _MAX_SHARED_TRIGRAMS + 1):
-        members = _by_next_token(members)
-        size = F.count("*")
-        is_crowded = (size > bucket_size) & (size > 16 * F.avg(F.col("slack") + 1))
-        buckets = members.groupBy("bucket").agg(
-            size.alias("n_members"),
-            (is_crowded & F.lit(n_shared < _MAX_SHARED_TRIGRAMS)).alias("splits"),
-        )
-        sized = materialize(lookup(members, buckets.where("n_members > 1"), ["bucket"], "inner"))
-        settled.append(sized.where(~F.col("splits")))
-        members = sized.where("splits").drop("n_members", "splits")
-        if members.isEmpty():
+    for n_shared in range(_MAX_SHARED_TRIGRAMS):
+        members = _by_next_token(splitting, n_shared)
+        splits = is_crowded & F.lit(n_shared + 1 < _MAX_SHARED_TRIGRAMS)
+        sized = per_key(members, HotKeys.find(members, ["bucket"]), measure).where("n_members > 1")
+        sized, (n_splitting,) = materialize_and_measure(sized, F.count_if(splits))
+        settled.append(sized.where(~splits))
+        if not n_splitting:
             break
+        splitting = sized.where(splits).join(names.select("name_id", "tokens"), "name_id")
     return reduce(DataFrame.unionByName, settled)
 
 
-def _by_next_token(members: DataFrame) -> DataFrame:
+def _by_next_token(members: DataFrame, n_shared: int) -> DataFrame:
     """One row for each token that could be the next shared one, given the remaining slack.
 
     Past a name's last token the token is null, which names that have none left then share.
     """
-    skipped = F.col("skipped")
-    return (
-        members.withColumn("skipped", F.explode(F.sequence(F.lit(0), "slack")))
-        .withColumns(
-            {
-                "bucket": F.xxhash64("bucket", F.get("tokens", skipped)),
-                "tokens": F.slice("tokens", skipped + 2, F.array_size("tokens")),
-                "slack": F.col("slack") - skipped,
-                "max_shared": F.col("max_shared") - skipped,
-            }
-        )
-        .drop("skipped")
+    bucket = F.xxhash64("bucket", F.get("tokens", F.col("n_skipped") + n_shared))
+    return members.withColumn("n_skipped", F.explode(F.sequence("n_skipped", "slack"))).select(
+        bucket.alias("bucket"), "name_id", "size", "digest", "slack", "n_skipped"
     )
 
 
-def _candidates(members: DataFrame, threshold: Fraction, bucket_size: int) -> DataFrame:
-    """The pairs within each bucket that can still share enough trigrams.
+def _candidates(members: DataFrame, threshold: Fraction, pairs_per_row: int) -> DataFrame:
+    """The pairs within a bucket that can still share enough trigrams.
 
-    A bucket that could not be split is cut into blocks, each of which meets all of its members.
+    A large bucket that could not be split is cut into blocks, which different tasks work on.
     """
-    n_blocks = F.ceil(F.col("n_members") / bucket_size)
+    n_blocks = F.ceil(F.col("n_members") / (10 * pairs_per_row))
 
-    def side(suffix: str, block: Column) -> DataFrame:
-        own = [F.col(name).alias(f"{name}_{suffix}") for name in ("key", "size", "max_shared")]
-        return members.select("par_osm_id", "bucket", block.alias("block"), *own)
+    def side(name: str, block: Column) -> DataFrame:
+        own = [F.col(c).alias(f"{c}_{name}") for c in ("name_id", "size", "digest")]
+        reach = (F.col("size") - F.col("n_skipped")).alias(f"reach_{name}")
+        return members.select("bucket", block.alias("block"), reach, *own)
 
-    left = side("a", F.pmod(F.xxhash64("key"), n_blocks))
+    left = side("a", F.pmod(F.hash("name_id"), n_blocks))
     right = side("b", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    shared = F.least("max_shared_a", "max_shared_b")
-    either = F.col("size_a") + F.col("size_b") - shared
+    total = F.col("size_a") + F.col("size_b")
+    differing = F.bit_count(F.col("digest_a").bitwiseXOR(F.col("digest_b")))
+    most_shared = F.least("reach_a", "reach_b", F.shiftright(total - differing, 1))
     return (
-        left.join(right, ["par_osm_id", "bucket", "block"])
-        .where(F.col("key_a") < F.col("key_b"))
-        .where(shared * threshold.denominator >= either * threshold.numerator)
-        .select("par_osm_id", "key_a", "key_b")
+        left.join(right, ["bucket", "block"])
+        .where(F.col("name_id_a") < F.col("name_id_b"))
+        .where(most_shared * threshold.denominator >= (total - most_shared) * threshold.numerator)
+        .select("name_id_a", "name_id_b")
         .distinct()
     )

@@ -1,26 +1,34 @@
-"""Joins and ordered scans that stay balanced when one key holds much of a table.
+"""Finding the keys that hold much of a table, and joining on them without overloading a task.
 
-Most operators avoid the problem by aggregating to one row per key and day before they shuffle by
-key. Where every row has to be kept, they use the tools here, which first count the keys and then
-spread only the crowded ones.
+Keys are counted first, and only the crowded ones are spread. The count decides which route a row
+takes, never whether it is processed, so a wrong count costs time and changes no result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeledger.functions.labels import all_of
-from placeledger.scratch import materialize
+from placeledger.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.placeledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 # Keys beyond the largest thousand hold under 0.1% of the rows each and take the ordinary route.
 MAX_HOT_KEYS = 1_000
+# Keys are counted on a share of the rows at which a barely crowded key shows up this often.
+_SIGHTINGS = 100
 # More salts than partitions even out the partitions that chance gives two salts of one key.
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 8
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 @dataclass(frozen=True)
@@ -34,44 +42,61 @@ class HotKeys:
     ways: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count the keys in one job that reads only the key columns. Null counts as a value."""
-        settings = rows.sparkSession.conf
-        allowed = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        most_ways = _SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-        crowded = (
-            rows.groupBy(F.xxhash64(*keys))
+    def find(cls, rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> "HotKeys":
+        """Estimate each key's rows in one job that reads only the keys. Null counts as a value.
+
+        If `n_rows` is known and too small for any key to be crowded, no job runs.
+        """
+        spark = rows.sparkSession
+        allowed = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        if n_rows is not None and n_rows <= allowed:
+            return cls(tuple(keys), {})
+        limit = min(allowed, _SIGHTINGS)
+        crowded = dict(
+            rows.select(*keys)
+            .sample(limit / allowed, seed=0)
+            .groupBy(F.xxhash64(*keys))
             .count()
-            .where(F.col("count") > allowed)
+            .where(f"count > {limit}")
             .orderBy(F.desc("count"))
             .take(MAX_HOT_KEYS)
         )
-        return cls(tuple(keys), {key: min(ceil(n / allowed), most_ways) for key, n in crowded})
+        n_salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)
+        per_salt = max(limit / _SALTS_PER_PARTITION, sum(crowded.values()) / n_salts)
+        return cls(tuple(keys), {key: ceil(n / per_salt) for key, n in crowded.items()})
 
     def __bool__(self) -> bool:
         return bool(self.ways)
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
         """Whether the row's key is crowded."""
         return F.xxhash64(*self.keys).isin(list(self.ways)) if self else F.lit(False)
 
+    def route(self, rows: DataFrame, *, ordinary: Step = _unchanged, crowded: Step) -> DataFrame:
+        """Send the rows of ordinary and of crowded keys through different steps, and stack them."""
+        if not self:
+            return ordinary(rows)
+        return ordinary(rows.where(~self.is_hot)).unionByName(crowded(rows.where(self.is_hot)))
+
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one of its key's salts.
 
         The salt depends on the row and its input partition, not on row order or chance. Exact
         copies therefore spread too, and a retried task salts every row as it did before.
         """
-        row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return rows.withColumn(salt, F.pmod(row_hash, self._ways()).cast("int"))
+        share = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), self._ways)
+        return rows.withColumn(salt, F.when(self.is_hot, share.cast("int")).otherwise(0))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Repeat each row once for each of its key's salts."""
-        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._ways() - 1)))
+        last_salt = F.when(self.is_hot, self._ways - 1).otherwise(0)
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
 
+    @cached_property
     def _ways(self) -> Column:
         entries = ", ".join(f"{key}L, {ways}" for key, ways in self.ways.items())
-        return F.when(self.is_hot, F.expr(f"map({entries})")[F.xxhash64(*self.keys)]).otherwise(1)
+        return F.expr(f"map({entries})")[F.xxhash64(*self.keys)]
 
 
 def lookup(
@@ -103,55 +128,3 @@ def lookup(
         conditions.append(where)
     joined = rows.join(table.withColumnsRenamed(table_keys), all_of(conditions), how)
     return joined.drop("_salt", *table_keys.values())
-
-
-def with_neighbours(
-    rows: DataFrame, hot: HotKeys, order: Sequence[str], carried: Sequence[str] = ()
-) -> DataFrame:
-    """Add each row's `position` among its key's rows, and the `previous` and `following` row.
-
-    The key is that of `hot`. `order` sorts ascending with nulls first and must tell a key's rows
-    apart. The neighbours are structs of the `order` and `carried` columns, null at either end.
-    A crowded key is cut into ranges that are scanned side by side and stitched at their edges.
-    """
-    summary = F.struct(*order, *carried)
-    ordinary = _scan(rows.where(~hot.is_hot), hot.keys, order, summary)
-    if not hot:
-        return ordinary
-
-    range_keys = [*hot.keys, "_range"]
-    ranged = rows.where(hot.is_hot).repartitionByRange(*hot.keys, *order)
-    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
-    across = Window.partitionBy(*hot.keys).orderBy("_range")
-    edges = (
-        ranged.groupBy(*range_keys)
-        .agg(F.count("*").alias("n"), F.min(summary).alias("first"), F.max(summary).alias("last"))
-        .select(
-            F.struct(*range_keys).alias("_range_key"),
-            (F.sum("n").over(across) - F.col("n")).alias("_rows_before"),
-            F.lag("last").over(across).alias("_before"),
-            F.lead("first").over(across).alias("_after"),
-        )
-    )
-    keyed = ranged.withColumn("_range_key", F.struct(*range_keys))
-    stitched = (
-        _scan(keyed, ["_range_key"], order, summary)
-        .join(edges, "_range_key")
-        .select(
-            *rows.columns,
-            (F.col("position") + F.col("_rows_before")).alias("position"),
-            F.coalesce("previous", "_before").alias("previous"),
-            F.coalesce("following", "_after").alias("following"),
-        )
-    )
-    return ordinary.unionByName(stitched)
-
-
-def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], summary: Column) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy(*order)
-    return rows.select(
-        "*",
-        F.row_number().over(in_order).cast("bigint").alias("position"),
-        F.lag(summary).over(in_order).alias("previous"),
-        F.lead(summary).over(in_order).alias("following"),
-    )

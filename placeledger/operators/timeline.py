@@ -7,60 +7,57 @@ sort, window and join a timeline by id.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeledger.functions.dates import is_open
-from placeledger.model import OPEN_END
-from placeledger.operators.history import VERSION_ORDER, versions
-from placeledger.operators.skew import lookup
-
-_FIRST_DAY = "0001-01-01"
+from placeledger.functions.dates import day_literal, is_open
+from placeledger.model import HISTORY_COLUMNS, OPEN_END
+from placeledger.operators.history import VERSION_ORDER, last_versions, versions
+from placeledger.operators.skew import HotKeys, lookup
 
 
 def timeline(history: DataFrame) -> DataFrame:
     """Each id's states as periods, with `version_from`, the start of the version that shows.
 
-    Of an id's versions that start on one day, the last also lasts longest and hides the others.
-    They are dropped by an aggregate before the id's versions are brought together, which leaves
-    at most one per calendar day.
+    A version has its *turn* from its start until the next one starts. If it ends sooner, the rest
+    of its turn goes to earlier versions that it had covered up. A crowded id is first reduced to
+    the one version per start day that gets a turn. The result is partitioned by id.
     """
-    per_start = (
-        versions(history)
-        .groupBy("osm_id", "valid_from")
-        .agg(F.max(F.struct(*VERSION_ORDER)).alias("version"))
-    )
-    per_id = (
-        per_start.repartition("osm_id")
-        .groupBy("osm_id")
-        .agg(F.sort_array(F.collect_list("version")).alias("versions"))
+    rows = versions(history).select(*HISTORY_COLUMNS)
+    rows = HotKeys.find(rows, ["osm_id"]).route(
+        rows, crowded=lambda part: last_versions(part, "valid_from")
     )
-    starts = F.col("versions.valid_from")
-    days_after = F.transform("versions.valid_to", lambda last_day: F.date_add(last_day, 1))
-    cuts = F.sort_array(F.array_union(starts, days_after))
+    in_order = Window.partitionBy("osm_id").orderBy(*VERSION_ORDER)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    version, turn_end = F.struct(*VERSION_ORDER), F.col("turn_end")
+    before_next = F.date_sub(F.lead("valid_from").over(in_order), 1)
+    covered_up = F.collect_list(F.when(F.col("valid_to") > turn_end, version)).over(earlier)
 
-    def period(first_day: Column, index: Column) -> Column:
-        covering = F.filter("versions", lambda v: first_day.between(v.valid_from, v.valid_to))
+    def period(shown: Column, first_day: Column) -> Column:
         return F.struct(
+            *[shown[column].alias(column) for column in ("par_osm_id", "name", "level")],
             first_day.alias("valid_from"),
-            F.date_sub(F.get("cuts", index + 1), 1).alias("valid_to"),
-            F.try_element_at(covering, F.lit(-1)).alias("state"),
+            F.least(shown["valid_to"], turn_end).alias("valid_to"),
+            shown["valid_from"].alias("version_from"),
         )
 
+    def resurface(periods: Column, older: Column) -> Column:
+        filled_until = F.element_at(periods, -1)["valid_to"]
+        outlasts = filled_until < F.least(older["valid_to"], turn_end)
+        longer = F.concat(periods, F.array(period(older, F.date_add(filled_until, 1))))
+        return F.when(outlasts, longer).otherwise(periods)
+
+    own = F.array(period(version, F.col("valid_from")))
+    is_simple = (F.col("valid_to") >= turn_end) | (F.array_size("covered_up") == 0)
+    periods = F.when(is_simple, own).otherwise(F.aggregate(F.reverse("covered_up"), own, resurface))
     return (
-        per_id.withColumn("cuts", cuts)
-        .select("osm_id", F.inline(F.transform("cuts", period)))
-        .where(F.isnotnull("state"))
-        .select(
-            "osm_id",
-            "state.par_osm_id",
-            "state.name",
-            "state.level",
-            "valid_from",
-            "valid_to",
-            F.col("state.valid_from").alias("version_from"),
-        )
+        rows.withColumn("turn_end", F.coalesce(before_next, F.lit(OPEN_END)))
+        .where(F.col("valid_from") <= turn_end)
+        .withColumn("covered_up", covered_up)
+        .select("osm_id", periods.alias("periods"))
+        .select("osm_id", F.inline_outer("periods"))
     )
 
 
@@ -93,26 +90,16 @@ def spells(states: DataFrame, *columns: str) -> DataFrame:
     return fuse(states.select("osm_id", *columns, "valid_from", "valid_to"), columns)
 
 
-def overlay(rows: DataFrame, states: DataFrame, key: str, name: str) -> DataFrame:
-    """A left join in time: cut each row's period wherever the state of its `key` changes.
-
-    `states` holds periods that do not overlap within a key. Their other columns arrive in the
-    struct `name`, which is null while the key has no state.
-    """
-    padded = pad_periods(states, key, name)
-    return join_periods(rows, padded, key)
-
-
 def pad_periods(states: DataFrame, key: str, name: str) -> DataFrame:
     """Pack the values of `states` in the struct `name`, and fill each key's gaps with nulls."""
     values = F.struct(*states.drop(key, "valid_from", "valid_to").columns)
     in_order = Window.partitionBy(key).orderBy("valid_from")
     gap_end = F.coalesce(F.date_sub("next_start", 1), F.lit(OPEN_END))
 
-    def period(first_day: Column, last_day: Column, value: Column) -> Column:
-        return F.struct(first_day.alias("valid_from"), last_day.alias("valid_to"), value.alias(name))
+    def period(first: Column, last: Column, value: Column) -> Column:
+        return F.struct(first.alias("valid_from"), last.alias("valid_to"), value.alias(name))
 
-    before = period(F.lit(_FIRST_DAY).cast("date"), F.date_sub("valid_from", 1), F.lit(None))
+    before = period(day_literal(date.min), F.date_sub("valid_from", 1), F.lit(None))
     during = period(F.col("valid_from"), F.col("valid_to"), values)
     after = period(F.date_add("valid_to", 1), gap_end, F.lit(None))
     pieces = F.array(F.when(F.col("is_first"), before), during, F.when(~is_open(), after))
@@ -127,13 +114,16 @@ def pad_periods(states: DataFrame, key: str, name: str) -> DataFrame:
     )
 
 
-def join_periods(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left join on `key` and overlapping periods, narrowing each period to the overlap."""
+def join_periods(rows: DataFrame, table: DataFrame, hot: HotKeys) -> DataFrame:
+    """Left join on `hot.keys` and overlapping periods, narrowing each period to the overlap.
+
+    With a `table` from `pad_periods`, the pieces of a row cover exactly the row's own period.
+    """
     other = table.withColumnsRenamed({"valid_from": "other_from", "valid_to": "other_to"})
     first_day = F.greatest("valid_from", "other_from")
     last_day = F.least("valid_to", "other_to")
     return (
-        lookup(rows, other, [key], where=first_day <= last_day)
+        lookup(rows, other, hot.keys, where=first_day <= last_day, hot=hot)
         .withColumns({"valid_from": first_day, "valid_to": last_day})
         .drop("other_from", "other_to")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeledger.functions.labels import all_of, first_label
@@ -13,18 +13,26 @@ from placeledger.model import (
     UNIT_COLUMNS,
     ancestor_column,
 )
-from placeledger.operators.skew import HotKeys, lookup
-from placeledger.scratch import materialize
+from placeledger.operators.groups import Groups, per_key
+from placeledger.operators.skew import HotKeys
+
+# The verdict on the one row of a key that becomes its unit.
+KEPT = "kept"
 
 
 def stack_levels(
     delivery: DataFrame,
-    levels: Sequence[int] = LOADED_LEVELS,
+    levels: Sequence[int] | None = LOADED_LEVELS,
     parent_levels: Sequence[int] = PARENT_LEVELS,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep the rows of `levels` and add `par_osm_id`, the first ancestor in `parent_levels`."""
-    parent = F.coalesce(*map(ancestor_column, parent_levels))
-    return delivery.where(F.col("level").isin(*levels)).withColumn("par_osm_id", parent)
+    """The rows of `levels`, each with the first of its ancestors in `parent_levels` as its parent.
+
+    None stands for all levels. Besides the columns of a unit, only those in `extra` are kept.
+    """
+    parent = F.coalesce(*map(ancestor_column, parent_levels)).alias("par_osm_id")
+    loaded = delivery if levels is None else delivery.where(F.col("level").isin(*levels))
+    return loaded.select("osm_id", parent, "name", "level", *extra)
 
 
 def explain_parents(
@@ -36,10 +44,10 @@ def explain_parents(
 
     The two parents differ where a row names itself, or a unit below it, as an ancestor.
     """
-    ancestors = {level: F.col(ancestor_column(level)) for level in parent_levels}
-    found_at = [F.when(ancestor.isNotNull(), level) for level, ancestor in ancestors.items()]
-    coarser = [F.when(F.col("level") > level, ancestor) for level, ancestor in ancestors.items()]
-    return stack_levels(delivery, levels, parent_levels).select(
+    ancestors = {level: ancestor_column(level) for level in parent_levels}
+    found_at = [F.when(F.isnotnull(column), level) for level, column in ancestors.items()]
+    coarser = [F.when(F.col("level") > level, F.col(column)) for level, column in ancestors.items()]
+    return stack_levels(delivery, levels, parent_levels, extra=list(ancestors.values())).select(
         "osm_id",
         "name",
         "level",
@@ -49,72 +57,59 @@ def explain_parents(
     )
 
 
-def delivered_units(
-    delivery: DataFrame,
-    levels: Sequence[int] = LOADED_LEVELS,
-    keys: Sequence[str] = ("osm_id",),
-    extra: Sequence[str] = (),
-) -> DataFrame:
-    """One row per key of a delivery: the finest level, then the least parent and name.
+def pick_units(rows: DataFrame, keys: Sequence[str] = ("osm_id",)) -> DataFrame:
+    """One of the stacked rows per key: the finest level, then the least parent and name.
 
-    Rows with a null key are left out. The `extra` columns are kept too and break further ties.
+    Further columns break further ties. Rows with a null key are left out.
     """
-    values = [column for column in (*UNIT_COLUMNS, *extra) if column not in keys]
+    best = F.min(F.struct(*preference(_extra_columns(rows, keys))))
     return (
-        stack_levels(delivery, levels)
-        .dropna(subset=list(keys))
+        rows.where(has_key(keys))
         .groupBy(*keys)
-        .agg(F.min(_preference(extra)).alias("best"))
-        .select(*keys, *[f"best.{column}" for column in values])
+        .agg(best.alias("unit"))
+        .select(*[column if column in keys else f"unit.{column}" for column in rows.columns])
     )
 
 
-def check_keys(
-    delivery: DataFrame,
-    levels: Sequence[int] = LOADED_LEVELS,
-    keys: Sequence[str] = ("osm_id",),
-    extra: Sequence[str] = (),
-) -> DataFrame:
-    """Every row of `levels` with a `verdict` that tells what `delivered_units` does with it.
+def check_keys(rows: DataFrame, keys: Sequence[str] = ("osm_id",)) -> DataFrame:
+    """Every stacked row with a `verdict` that tells what `pick_units` does with it."""
+    extra = _extra_columns(rows, keys)
 
-    One row per key is 'kept'. The others are a 'repeat' of it or in 'conflict' with it, and rows
-    without a key are 'null_id'.
-    """
-    columns = list(dict.fromkeys((*UNIT_COLUMNS, *keys, *extra)))
-    rows = stack_levels(delivery, levels).select(*columns)
-    rank = _preference(extra)
-
-    def judged(ranked: DataFrame, is_kept: Column, best_rank: Column) -> DataFrame:
-        verdicts = {
-            "null_id": ~all_of(F.isnotnull(key) for key in keys),
-            "kept": is_kept,
-            "repeat": rank == best_rank,
-        }
-        return ranked.select(*columns, first_label(verdicts, "conflict").alias("verdict"))
-
-    hot = HotKeys.find(rows, keys)
-    by_rank = Window.partitionBy(*keys).orderBy(
-        F.desc("level"), *map(F.asc_nulls_last, (*TRACKED_COLUMNS, *extra))
-    )
-    so_far = by_rank.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ordinary = judged(
-        rows.where(~hot.is_hot), F.row_number().over(by_rank) == 1, F.first(rank).over(so_far)
-    )
-    if not hot:
-        return ordinary
-
-    # A stored row number singles out one of a crowded key's equal rows without gathering them.
-    numbered = materialize(rows.where(hot.is_hot).withColumn("row", F.monotonically_increasing_id()))
-    winners = numbered.groupBy(*keys).agg(F.min(F.struct(rank.alias("rank"), "row")).alias("best"))
-    crowded = lookup(numbered, winners, keys, hot=hot)
-    return ordinary.unionByName(
-        judged(crowded, F.col("row") == F.col("best.row"), F.col("best.rank"))
-    )
+    def with_unit(part: DataFrame, groups: Groups) -> DataFrame:
+        best = F.min(F.struct(*preference(extra), "row"))
+        return groups.with_totals(groups.numbered(part), unit=best)
+
+    paired = per_key(rows, HotKeys.find(rows, keys), with_unit)
+    return paired.select(*rows.columns, verdict(keys, extra).alias("verdict"))
+
+
+def has_key(keys: Sequence[str]) -> Column:
+    """Whether no part of the row's key is null."""
+    return all_of(map(F.isnotnull, keys))
 
 
-def _preference(extra: Sequence[str]) -> Column:
-    """A struct of a row's values that sorts the preferred row first, with nulls last."""
-    fields = [(-F.col("level")).alias("coarseness")]
+def preference(extra: Sequence[str]) -> list[Column | str]:
+    """A row's values, in a form that sorts the preferred row of a key first and nulls last."""
+    fields = [F.negate(F.col("level").try_cast("int")).alias("coarseness")]
     for column in (*TRACKED_COLUMNS, *extra):
-        fields += [F.isnull(column).alias(f"lacks_{column}"), F.col(column)]
-    return F.struct(*fields, "level")
+        fields += [F.isnull(column).alias(f"lacks_{column}"), column]
+    return [*fields, "level"]
+
+
+def verdict(keys: Sequence[str], extra: Sequence[str]) -> Column:
+    """What becomes of a numbered `row`, given its key's preferred row in the struct `unit`.
+
+    That row is 'kept'. The others are a 'repeat' of it or in 'conflict' with it, and rows without
+    a key are 'null_id'.
+    """
+    values = ("level", *TRACKED_COLUMNS, *extra)
+    verdicts = {
+        "null_id": ~has_key(keys),
+        KEPT: F.col("row") == F.col("unit.row"),
+        "repeat": all_of(F.equal_null(column, f"unit.{column}") for column in values),
+    }
+    return first_label(verdicts, "conflict")
+
+
+def _extra_columns(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [column for column in rows.columns if column not in (*UNIT_COLUMNS, *keys)]

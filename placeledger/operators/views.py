@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from placeledger.functions.dates import covers, is_open
 from placeledger.functions.labels import edit_kind, first_label
 from placeledger.model import HISTORY_COLUMNS, OPEN_END, PERIOD_COLUMNS, TRACKED_COLUMNS
-from placeledger.operators.history import VERSION_ORDER, last_per_id, versions
-from placeledger.operators.skew import HotKeys, lookup, with_neighbours
-from placeledger.operators.timeline import fuse, overlay, spells, timeline
+from placeledger.operators.groups import Groups, per_key
+from placeledger.operators.history import VERSION_ORDER, last_versions, versions
+from placeledger.operators.skew import HotKeys, lookup
+from placeledger.operators.timeline import join_periods, pad_periods, spells, timeline
 from placeledger.scratch import materialize
 
 
 def as_of(history: DataFrame, day: date) -> DataFrame:
     """The directory on `day`: each id's last version that covers it."""
-    return last_per_id(versions(history).where(covers(day)))
+    return last_versions(versions(history).where(covers(day)))
 
 
 def directory(history: DataFrame) -> DataFrame:
@@ -94,32 +95,37 @@ def dimension(history: DataFrame) -> DataFrame:
     The key leaves the end date out, so it survives the closing of its version. Versions that
     differ in nothing else are told apart by the order of their ends.
     """
-    hot = HotKeys.find(versions(history), ["osm_id"])
-    distinct = versions(history).select(*HISTORY_COLUMNS).distinct()
+    rows = versions(history).select(*HISTORY_COLUMNS)
     version = F.struct(*VERSION_ORDER)
-    per_id = distinct.groupBy("osm_id").agg(
-        F.max(version)["name"].alias("latest_name"),
-        F.max(F.when(is_open(), version)).alias("current"),
-    )
     lasting = [column for column in HISTORY_COLUMNS if column != "valid_to"]
     twin_no = F.row_number().over(Window.partitionBy(*lasting).orderBy("valid_to"))
-    identity = F.to_json(F.struct(*lasting, twin_no.alias("twin_no")), {"ignoreNullFields": "false"})
-    numbered = with_neighbours(distinct, hot, VERSION_ORDER)
-    return lookup(numbered, per_id, hot.keys, "inner", hot=hot).select(
+
+    def number(part: DataFrame, groups: Groups) -> DataFrame:
+        in_order = groups.with_neighbours(part.distinct(), VERSION_ORDER)
+        return groups.with_totals(
+            in_order, latest=F.max(version), current=F.max(F.when(is_open(), version))
+        ).withColumn("twin_no", twin_no)
+
+    identity = F.to_json(F.struct(*lasting, "twin_no"), {"ignoreNullFields": "false"})
+    return per_key(rows, HotKeys.find(rows, ["osm_id"]), number).select(
         F.sha2(identity, 256).alias("version_key"),
         *HISTORY_COLUMNS,
         F.col("position").cast("int").alias("version_no"),
         version.eqNullSafe(F.col("current")).alias("is_current"),
         F.col("previous.name").alias("previous_name"),
-        "latest_name",
+        F.col("latest.name").alias("latest_name"),
     )
 
 
 def with_parent_names(history: DataFrame) -> DataFrame:
-    """Each id's periods, cut wherever its parent is renamed, appears or disappears."""
+    """Each id's periods, cut wherever its parent is renamed, appears or disappears.
+
+    Both sides are longest spells, so any two adjoining pieces differ and none needs fusing.
+    """
     own = materialize(spells(timeline(history), *TRACKED_COLUMNS))
-    parents = spells(own, "name").withColumnRenamed("osm_id", "par_osm_id")
-    pieces = overlay(own, parents, "par_osm_id", "parent").select(
+    names = pad_periods(spells(own, "name"), "osm_id", "parent")
+    parents = names.withColumnRenamed("osm_id", "par_osm_id")
+    return join_periods(own, parents, HotKeys.find(own, ["par_osm_id"])).select(
         "osm_id",
         "name",
         "par_osm_id",
@@ -127,4 +133,3 @@ def with_parent_names(history: DataFrame) -> DataFrame:
         F.col("parent.name").alias("parent_name"),
         *PERIOD_COLUMNS,
     )
-    return fuse(pieces, [*TRACKED_COLUMNS, "parent_known", "parent_name"])

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from placeledger.functions.dates import day_literal, utc_day
 from placeledger.operators.feed import faulty_edits, merge_feed, valid_changes
+from placeledger.operators.history import rejected_rows
 from placeledger.operators.series import (
     DATED_KEYS,
     apply_deliveries,
     corrections,
+    dated_rows,
     dated_units,
     delivery_dates,
     rebuild_history,
@@ -40,9 +42,9 @@ def catch_up(
     dates = delivery_dates(pending)
     if not dates:
         return []
-    units = journal.file_delivery(check_keys(pending, keys=DATED_KEYS), dates[-1]).current
-    stored = store.read_unclosed(base)
-    journal.screen_history(stored, dates[-1])
+    units = journal.file_delivery(check_keys(dated_rows(pending), DATED_KEYS), dates[-1]).current
+    stored = store.read_unsettled(base)
+    journal.quarantine("history", rejected_rows(stored), dates[-1])
     store.advance(apply_deliveries(stored, units, dates), base, dates[-1], "catch-up")
     logger.info("applied %d deliveries, up to %s", len(dates), dates[-1])
     return dates
@@ -51,7 +53,7 @@ def catch_up(
 def backfill(store: SnapshotHistory, series: DataFrame) -> None:
     """Publish the history that follows from an archive of deliveries alone."""
     dates = delivery_dates(series)
-    history = rebuild_history(dated_units(series), dates)
+    history = rebuild_history(dated_units(dated_rows(series)), dates)
     store.load(history, max(dates, default=date.min), "backfill")
 
 
@@ -67,9 +69,9 @@ def apply_feed(store: SnapshotHistory, journal: Journal, feed: DataFrame) -> Non
     base = store.table.latest()
     (last_edit,) = valid_changes(feed).agg(F.max(utc_day("changed_at"))).first()
     as_of = max(last_edit or date.min, base.as_of if base else date.min)
-    stored = store.read_unclosed(base)
+    stored = store.read_unsettled(base)
     journal.quarantine("edits", faulty_edits(feed), as_of)
-    journal.screen_history(stored, as_of)
+    journal.quarantine("history", rejected_rows(stored), as_of)
     store.advance(merge_feed(stored, feed), base, as_of, "feed merge")
 
 
@@ -85,6 +87,7 @@ def update_master(master: SnapshotTable, series: DataFrame) -> None:
     if base and dates == applied:
         return
     latest = max(dates, default=date.min)
-    rows = upsert_master(master.read(base) if base else None, dated_units(pending), latest)
+    units = dated_units(dated_rows(pending))
+    rows = upsert_master(master.read(base) if base else None, units, latest)
     notes = {"deliveries": [day.isoformat() for day in dates]}
     master.publish(master.stage(rows, base, as_of=latest, notes=notes))

@@ -6,10 +6,11 @@ from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeledger.operators.history import reject_reason, rejected_rows
+from placeledger.errors import DuplicateKeyError
+from placeledger.operators.units import KEPT
 from placeledger.sources.storage import Storage
 
 logger = logging.getLogger(__name__)
@@ -26,20 +27,20 @@ _LOG_SCHEMA = (
 
 @dataclass(frozen=True)
 class RunReport:
-    """One line of the run log. The id counts are set only if the delete guard judged the run."""
+    """One line of the run log. That of a refused run counts what the run would have done."""
 
     run_date: date
     mode: str
+    n_new: int
+    n_updated: int
+    n_unchanged: int
+    n_closed: int
+    n_quarantined: int
+    open_ids: int
+    delivered_ids: int
+    vanished_ids: int
     published: bool = False
-    n_new: int | None = None
-    n_updated: int | None = None
-    n_unchanged: int | None = None
-    n_closed: int | None = None
     history_rows: int | None = None
-    n_quarantined: int | None = None
-    open_ids: int | None = None
-    delivered_ids: int | None = None
-    vanished_ids: int | None = None
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,6 @@ class CheckedDelivery:
 
     current: DataFrame
     quarantine: DataFrame
-    n_quarantined: int
 
 
 class Journal:
@@ -59,30 +59,25 @@ class Journal:
         self.root = root.rstrip("/")
         self._storage = Storage(spark, root)
 
-    def file_delivery(self, checked: DataFrame, run_date: date) -> CheckedDelivery:
-        """Store the output of `check_keys`, in one pass, as a current table and a quarantine."""
+    def file_delivery(
+        self, checked: DataFrame, run_date: date, *, strict: bool = False
+    ) -> CheckedDelivery:
+        """Store the output of `check_keys`, in one pass, as a current table and a quarantine.
+
+        If `strict`, a key that was delivered more than once raises `DuplicateKeyError`.
+        """
         folder = f"{self.root}/deliveries/{_entry_name(run_date)}"
-        is_kept = F.col("verdict") == "kept"
-        tally = Observation()
-        (
-            checked.observe(tally, F.count_if(~is_kept).alias("n"))
-            .withColumn("section", F.when(is_kept, "current").otherwise("quarantine"))
-            .write.partitionBy("section")
-            .parquet(folder)
-        )
-
-        def section(name: str) -> DataFrame:
+        section = F.when(F.col("verdict") == KEPT, "current").otherwise("quarantine")
+        checked.withColumn("section", section).write.partitionBy("section").parquet(folder)
+
+        def read(name: str) -> DataFrame:
             paths = filter(self._storage.exists, [f"{folder}/section={name}"])
             return self.spark.read.schema(checked.schema).parquet(*paths)
 
-        return CheckedDelivery(section("current"), section("quarantine"), tally.get["n"])
-
-    def screen_history(self, history: DataFrame, run_date: date) -> tuple[int, int]:
-        """Quarantine the stored rows that a merge leaves out; count the accepted and the rejected."""
-        n_rows, n_rejected = history.agg(F.count("*"), F.count(reject_reason(history))).first()
-        if n_rejected:
-            self.quarantine("history", rejected_rows(history), run_date)
-        return n_rows - n_rejected, n_rejected
+        filed = CheckedDelivery(read("current"), read("quarantine"))
+        if strict and (row := filed.quarantine.where(F.col("verdict") != "null_id").first()):
+            raise DuplicateKeyError(f"id {row.osm_id!r} is delivered more than once")
+        return filed
 
     def quarantine(self, source: str, rows: DataFrame, run_date: date) -> None:
         """Set aside rows of `source` that a run cannot use."""
@@ -90,7 +85,10 @@ class Journal:
 
     def quarantined(self, source: str) -> DataFrame:
         """All rows of `source` that runs have set aside."""
-        return self.spark.read.parquet(f"{self.root}/quarantine/{source}", recursiveFileLookup=True)
+        folder = f"{self.root}/quarantine/{source}"
+        if not self._storage.exists(folder):
+            raise InputError(f"no run has quarantined rows in {folder}")
+        return self.spark.read.parquet(folder, recursiveFileLookup=True, mergeSchema=True)
 
     def record(self, report: RunReport) -> None:
         """Append a line to the run log."""

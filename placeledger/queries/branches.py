@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeledger.model import HISTORY_COLUMNS
 from placeledger.operators import scd2
 from placeledger.operators.history import closed_rows, open_rows
 from placeledger.queries import sql
-from placeledger.queries.inputs import RUN_DATE, stored_history, todays_units
-from placeledger.queries.merges import SCD2_CHANGE_SET_SQL
+from placeledger.queries.inputs import RUN_DATE, stored_history, todays_rows
+from placeledger.queries.merges import SCD2_CHANGE_SET_SQL, SCD2_CLASSIFY_SQL, scd2_classify
 
 _CHANGED_ROWS = f"SELECT {sql.SIX_COLUMNS} FROM ({SCD2_CHANGE_SET_SQL})"
 
 
-def _rows_with(action: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    history, units = stored_history(spark, data_dir), todays_units(spark, data_dir)
-    merged = scd2.merge_with_actions(history, units, RUN_DATE)
-    return merged.where(F.col("action") == action).drop("action")
+def _rows_with(action: str, spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    history, delivered = stored_history(spark, data_dir), todays_rows(spark, data_dir)
+    outcomes = scd2.merge_with_outcomes(history, delivered, RUN_DATE)
+    return outcomes.where(F.col("action") == action).select(*HISTORY_COLUMNS, *extra)
 
 
 def history_open(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +46,17 @@ SCD2_UNCHANGED_SQL = f"""
 """
 
 
+def scd2_updated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open versions that today's delivery contradicts, each beside its new values."""
+    classified = scd2_classify(spark, data_dir)
+    return classified.where(F.col("change_type") == "updated").drop("change_type")
+
+
+SCD2_UPDATED_SQL = (
+    f"SELECT * EXCLUDE (change_type) FROM ({SCD2_CLASSIFY_SQL}) WHERE change_type = 'updated'"
+)
+
+
 def scd2_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions added for delivered ids that have no open version."""
     return _rows_with(scd2.INSERT, spark, data_dir)
@@ -70,8 +82,23 @@ SCD2_CLOSE_VERSIONS_SQL = f"{_CHANGED_ROWS} WHERE action = 'supersede'"
 
 
 def scd2_open_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions that take their place."""
+    """The versions that take the place of those of updated ids."""
     return _rows_with(scd2.REPLACE, spark, data_dir)
 
 
 SCD2_OPEN_VERSIONS_SQL = f"{_CHANGED_ROWS} WHERE action = 'replace'"
+
+
+def scd2_left_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of either input that today's run sends to quarantine, each with its reason."""
+    return _rows_with(scd2.LEAVE_OUT, spark, data_dir, "reason")
+
+
+SCD2_LEFT_OUT_SQL = f"""
+    WITH {sql.VERDICTS}
+    SELECT *, if(osm_id IS NULL, 'stored_null_id', 'stored_null_date') AS reason FROM admin_history
+    WHERE osm_id IS NULL OR valid_from IS NULL OR valid_to IS NULL
+    UNION ALL
+    SELECT * EXCLUDE (verdict), NULL, NULL, 'delivered_' || verdict FROM verdicts
+    WHERE verdict <> 'kept'
+"""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeledger.model import UNIT_COLUMNS
 from placeledger.operators import delivery_checks, units
 from placeledger.operators.similar_names import similar_siblings
 from placeledger.plans.workspace import Workspace
@@ -13,6 +12,7 @@ from placeledger.queries.inputs import (
     delivered_files,
     later_deliveries,
     todays_delivery,
+    todays_rows,
     todays_units,
 )
 from placeledger.sources.tables import read_table
@@ -50,7 +50,7 @@ EXTRACT_FILE_QUALITY_SQL = f"""
 
 def union_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the loaded levels, each row with its parent, before any key is checked."""
-    return units.stack_levels(todays_delivery(spark, data_dir)).select(*UNIT_COLUMNS)
+    return todays_rows(spark, data_dir)
 
 
 UNION_LEVELS_SQL = f"""
@@ -83,19 +83,12 @@ DEDUPE_KEYS_SQL = f"WITH {sql.UNITS} SELECT osm_id, par_osm_id, name, level FROM
 
 def extract_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per id as the current table and the rest in quarantine, with verdicts."""
-    judged = units.check_keys(todays_delivery(spark, data_dir))
+    judged = units.check_keys(todays_rows(spark, data_dir))
     stored = Workspace.fresh(spark).journal.file_delivery(judged, RUN_DATE)
     return stored.current.unionByName(stored.quarantine)
 
 
-EXTRACT_KEY_CHECK_SQL = f"""
-    SELECT *, CASE WHEN osm_id IS NULL THEN 'null_id'
-                   WHEN row_number() OVER preference = 1 THEN 'kept'
-                   WHEN rank() OVER preference = 1 THEN 'repeat'
-                   ELSE 'conflict' END AS verdict
-    FROM ({UNION_LEVELS_SQL})
-    WINDOW preference AS (PARTITION BY osm_id ORDER BY level DESC, par_osm_id, name)
-"""
+EXTRACT_KEY_CHECK_SQL = f"WITH {sql.VERDICTS} FROM verdicts"
 
 
 def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +177,7 @@ SIBLING_NAME_CLASHES_SQL = f"""
 
 def approx_similar_siblings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nearly equal names under one parent, as likely misspelt double entries."""
-    return similar_siblings(units.stack_levels(todays_delivery(spark, data_dir)))
+    return similar_siblings(todays_rows(spark, data_dir))
 
 
 APPROX_SIMILAR_SIBLINGS_SQL = f"""

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeledger.operators.units import delivered_units
+from placeledger.operators.units import pick_units, stack_levels
 from placeledger.plans.workspace import Workspace
 from placeledger.sources.level_files import read_level_files, restore_level_files
 from placeledger.sources.tables import read_table
@@ -24,9 +24,14 @@ def todays_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "admin_extract")
 
 
+def todays_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded levels of that delivery, stacked, each row with its parent."""
+    return stack_levels(todays_delivery(spark, data_dir))
+
+
 def todays_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The units delivered for the run date."""
-    return delivered_units(todays_delivery(spark, data_dir))
+    """The units delivered for the run date: one of those rows per id."""
+    return pick_units(todays_rows(spark, data_dir))
 
 
 def later_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from placeledger.functions.text import name_key
 from placeledger.model import PERIOD_COLUMNS, TRACKED_COLUMNS
 from placeledger.operators.change_sets import change_set
 from placeledger.operators.scd2 import MergeRules, classify, first_load, merge, summarize_changes
-from placeledger.operators.units import delivered_units
+from placeledger.operators.units import stack_levels
 from placeledger.plans.maintenance import publish_change_set, update_copy
 from placeledger.plans.refresh import Refresh
 from placeledger.queries import sql
@@ -15,6 +15,7 @@ from placeledger.queries.inputs import (
     RUN_DATE,
     stored_history,
     todays_delivery,
+    todays_rows,
     todays_units,
     workspace_with_history,
 )
@@ -44,7 +45,7 @@ SCD2_FIRST_LOAD_SQL = f"""
 
 def scd2_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run of the merge: each unit's old and new values side by side."""
-    return classify(stored_history(spark, data_dir), todays_units(spark, data_dir))
+    return classify(stored_history(spark, data_dir), todays_rows(spark, data_dir))
 
 
 SCD2_CLASSIFY_SQL = f"""
@@ -80,7 +81,7 @@ CHANGE_SUMMARY_SQL = f"""
 def scd2_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the rows that the run ends or adds, and upsert them into a stored copy."""
     downstream = workspace_with_history(spark, data_dir)
-    changes = change_set(stored_history(spark, data_dir), todays_units(spark, data_dir), RUN_DATE)
+    changes = change_set(stored_history(spark, data_dir), todays_rows(spark, data_dir), RUN_DATE)
     published = publish_change_set(downstream.table("change_sets"), changes, RUN_DATE)
     update_copy(downstream.history, published, RUN_DATE)
     return published
@@ -105,8 +106,7 @@ def scd2_custom_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = MergeRules(
         keys=("osm_id", "level"), tracked=("name",), overwritten=("par_osm_id",), vanished_offset=1
     )
-    units = delivered_units(todays_delivery(spark, data_dir), keys=rules.keys)
-    return merge(stored_history(spark, data_dir), units, RUN_DATE, rules)
+    return merge(stored_history(spark, data_dir), todays_rows(spark, data_dir), RUN_DATE, rules)
 
 
 _SAME_KEY_AND_NAME = (
@@ -128,9 +128,9 @@ SCD2_CUSTOM_KEYS_SQL = f"""
 def scd2_partial_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh levels 6 and 8 without closing the units of the levels that were not delivered."""
     levels = (6, 8)
-    units = delivered_units(todays_delivery(spark, data_dir), levels)
+    delivered = stack_levels(todays_delivery(spark, data_dir), levels)
     rules = MergeRules(closable=F.col("level").isin(*levels))
-    return merge(stored_history(spark, data_dir), units, RUN_DATE, rules)
+    return merge(stored_history(spark, data_dir), delivered, RUN_DATE, rules)
 
 
 SCD2_PARTIAL_LEVELS_SQL = f"""
@@ -142,7 +142,7 @@ SCD2_PARTIAL_LEVELS_SQL = f"""
 def scd2_ignore_cosmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge without opening versions for names that differ only in case or spacing."""
     rules = MergeRules(compare_as={"name": name_key})
-    return merge(stored_history(spark, data_dir), todays_units(spark, data_dir), RUN_DATE, rules)
+    return merge(stored_history(spark, data_dir), todays_rows(spark, data_dir), RUN_DATE, rules)
 
 
 _LOOKS_THE_SAME = f"""

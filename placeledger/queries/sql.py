@@ -93,6 +93,14 @@ def runs(source: str, columns: str) -> str:
 
 
 UNITS = f"units AS {units('admin_extract')}"
+VERDICTS = f"""
+    verdicts AS (
+        SELECT *, CASE WHEN osm_id IS NULL THEN 'null_id'
+                       WHEN row_number() OVER preference = 1 THEN 'kept'
+                       WHEN rank() OVER preference = 1 THEN 'repeat'
+                       ELSE 'conflict' END AS verdict
+        FROM (SELECT osm_id, {PARENT} AS par_osm_id, name, level FROM admin_extract WHERE {LOADED})
+        WINDOW preference AS (PARTITION BY osm_id ORDER BY level DESC, par_osm_id, name))"""
 DATED_UNITS = f"""
     dates AS (SELECT DISTINCT extract_date FROM extract_series),
     steps AS (SELECT *, lag(extract_date) OVER (ORDER BY extract_date) AS previous FROM dates),

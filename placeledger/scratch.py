@@ -3,7 +3,7 @@
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from placeledger.errors import InputError
 from placeledger.session import is_local
@@ -43,3 +43,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     Storage(spark, folder).discard_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Like `materialize`, and also return these aggregates, which cost no pass of their own."""
+    measures = Observation()
+    named = [aggregate.alias(f"measure_{index}") for index, aggregate in enumerate(aggregates)]
+    return materialize(rows.observe(measures, *named)), list(measures.get.values())

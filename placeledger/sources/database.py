@@ -6,6 +6,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +18,16 @@ PASSWORD_VARIABLE = "PLACELEDGER_JDBC_PASSWORD"
 
 # SQLSTATE codes for "no such table": PostgreSQL; Derby; MySQL, SQL Server and H2; Db2.
 _NO_SUCH_TABLE = ("42P01", "42X05", "42S02", "42704")
+# The SQLSTATE class of violated constraints.
+_CONSTRAINT_VIOLATED = "23"
 # Filters stay in Spark because a database may compare text with padding or without case.
 _TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "pushDownPredicate": "false"}
 
 
+class KeyTakenError(Exception):
+    """A statement broke a constraint, as an insert does whose key another row has."""
+
+
 @dataclass(frozen=True)
 class DatabaseSettings:
     """Where the history table is, and how many connections a job may open to it."""
@@ -78,8 +85,7 @@ class Database:
     def has_table(self, table: str) -> bool:
         """Whether `table` exists. Any other failure is raised, lest it pass for a first load."""
         try:
-            with self.transaction() as execute:
-                execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            self.first_row(f"SELECT 1 FROM {table} WHERE 1 = 0")
         except Py4JJavaError as error:
             if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
                 return False
@@ -97,22 +103,29 @@ class Database:
         writer = rows.write.option("numPartitions", self._settings.connections)
         writer.jdbc(self._settings.url, table, mode="errorifexists", properties=self._options)
 
+    def first_row(self, query: str) -> list[str] | None:
+        """The first row of a small query, as text."""
+        with closing(self._connect()) as connection, closing(connection.createStatement()) as cursor:
+            found = cursor.executeQuery(query)
+            if not found.next():
+                return None
+            return [found.getString(n + 1) for n in range(found.getMetaData().getColumnCount())]
+
     @contextmanager
-    def transaction(self) -> Iterator[Callable[[str], int]]:
-        """Yield a function that runs a statement and returns the number of rows it changed.
+    def transaction(self) -> Iterator[Callable[[str], None]]:
+        """Yield a function that runs a statement.
 
         The statements take effect together when the block ends, or not at all if it raises.
         """
-        java = self._spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self._settings.properties.items():
-            properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self._settings.url, properties)
-        with closing(connection), closing(connection.createStatement()) as statement:
+        with closing(self._connect()) as connection, closing(connection.createStatement()) as cursor:
 
-            def execute(sql: str) -> int:
-                statement.execute(sql)
-                return statement.getLargeUpdateCount()
+            def execute(statement: str) -> None:
+                try:
+                    cursor.execute(statement)
+                except Py4JJavaError as error:
+                    if (error.java_exception.getSQLState() or "").startswith(_CONSTRAINT_VIOLATED):
+                        raise KeyTakenError(error.java_exception.getMessage()) from error
+                    raise
 
             connection.setAutoCommit(False)
             try:
@@ -121,3 +134,10 @@ class Database:
             except BaseException:
                 connection.rollback()
                 raise
+
+    def _connect(self) -> JavaObject:
+        java = self._spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self._settings.properties.items():
+            properties.setProperty(name, value)
+        return java.sql.DriverManager.getConnection(self._settings.url, properties)

@@ -4,6 +4,9 @@ Letting Spark overwrite the table that the same plan reads loses rows, because t
 emptied before the plan runs. So a run copies the table to shared storage first, fills a staging
 table, checks it, and only then moves the rows across in one transaction. The check also catches
 rows doubled by a task that was retried after it had committed.
+
+The same transaction enters the run in the table `<history>_runs` under the next number. The number
+is a primary key, so of two runs that started from the same state only one can commit.
 """
 
 from collections.abc import Iterator
@@ -11,12 +14,13 @@ from contextlib import contextmanager
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from placeledger.errors import ConcurrentRunError, VerificationError
+from placeledger.errors import ConcurrentRunError, InputError, RunOrderError, VerificationError
 from placeledger.operators.audit import fingerprint
 from placeledger.scratch import materialize
-from placeledger.sources.database import Database, DatabaseSettings
+from placeledger.sources.database import Database, DatabaseSettings, KeyTakenError
 from placeledger.sources.stores import Revision, Staged
 from placeledger.sources.tables import HISTORY_SCHEMA, empty_table
 
@@ -43,6 +47,7 @@ class DatabaseHistory:
     def __init__(self, spark: SparkSession, settings: DatabaseSettings):
         self.spark = spark
         self._table = settings.table
+        self._runs_table = f"{settings.table}_runs"
         self._connections = settings.connections
         self._database = Database(spark, settings)
 
@@ -55,20 +60,34 @@ class DatabaseHistory:
         return self._read(self._table)
 
     def load(self, history: DataFrame) -> None:
-        """Fill a missing or empty table with `history`, every row as it is."""
-        self._replace(history, n_replaced=0)
+        """Create the table and fill it with `history`, every row as it is."""
+        if self.exists():
+            raise InputError(f"{self._table} exists already")
+        self._replace(history, self._last_run()[0] + 1, date.min)
 
     def begin(self, run_date: date) -> Revision:
         """Start from the table as it is now; it keeps no earlier states for a rerun to use."""
+        number, last_date = self._last_run()
+        if last_date > run_date:
+            raise RunOrderError(f"a run for {run_date} would undo the run of {last_date}")
         exists = self.exists()
         stored = materialize(self.read()) if exists else empty_table(self.spark, HISTORY_SCHEMA)
 
         def stage(rows: DataFrame) -> Staged:
             written = materialize(rows)
-            return Staged(written, lambda: self._replace(written, stored.count()))
+            history = written.where(F.isnull("reason")).drop("reason")
+            left_out = written.where(F.isnotnull("reason"))
+            return Staged(history, left_out, lambda: self._replace(history, number + 1, run_date))
 
         return Revision(stored, not exists, stage)
 
+    def _last_run(self) -> tuple[int, date]:
+        if self._database.has_table(self._runs_table):
+            query = f"SELECT run_no, run_date FROM {self._runs_table} ORDER BY run_no DESC"
+            if last := self._database.first_row(query):
+                return int(last[0]), date.fromisoformat(last[1])
+        return 0, date.min
+
     def _read(self, table: str) -> DataFrame:
         names = self._quoted_names(table)
         rows = self._database.read(table, id_slices(names["osm_id"], self._connections))
@@ -78,26 +97,36 @@ class DatabaseHistory:
         columns = self._database.read(table).columns
         return {column.lower(): self._database.quote(column) for column in columns}
 
-    def _replace(self, history: DataFrame, n_replaced: int) -> None:
-        """Put `history` in place of the table's `n_replaced` rows, and verify the outcome."""
+    def _replace(self, history: DataFrame, run_no: int, run_date: date) -> None:
+        """Put `history` in place of the table's rows, and verify the outcome."""
         expected = fingerprint(history).first()
         with self._staging_table(history, expected) as staging:
-            if not self.exists():
-                self._database.create(self._table, history.where("false"))
+            self._create_missing_tables(history)
             names = self._quoted_names(self._table)
             if missing := [column for column in history.columns if column not in names]:
-                raise VerificationError(f"{self._table} has no column {', '.join(missing)}")
+                raise InputError(f"{self._table} has no column {', '.join(missing)}")
             columns = ", ".join(names[column] for column in history.columns)
             with self._database.transaction() as execute:
-                if execute(f"DELETE FROM {self._table}") != n_replaced:
-                    raise ConcurrentRunError(f"{self._table} no longer holds the rows it was read with")
+                try:
+                    execute(f"INSERT INTO {self._runs_table} VALUES ({run_no}, '{run_date}')")
+                except KeyTakenError:
+                    raise ConcurrentRunError(f"another run replaced {self._table} first") from None
+                execute(f"DELETE FROM {self._table}")
                 execute(f"INSERT INTO {self._table} ({columns}) SELECT * FROM {staging}")
         found = fingerprint(self.read().select(*history.columns)).first()
         if found != expected:
             raise VerificationError(f"{self._table} holds {found} instead of {expected}")
 
+    def _create_missing_tables(self, history: DataFrame) -> None:
+        if not self.exists():
+            self._database.create(self._table, history.where("false"))
+        if not self._database.has_table(self._runs_table):
+            columns = "run_no INTEGER NOT NULL PRIMARY KEY, run_date CHAR(10) NOT NULL"
+            with self._database.transaction() as execute:
+                execute(f"CREATE TABLE {self._runs_table} ({columns})")
+
     @contextmanager
-    def _staging_table(self, history: DataFrame, expected: tuple) -> Iterator[str]:
+    def _staging_table(self, history: DataFrame, expected: Row) -> Iterator[str]:
         """A new table that is known to hold exactly `history`, dropped again afterwards."""
         for _ in range(_STAGING_ATTEMPTS):
             staging = f"{self._table}_{uuid4().hex[:12]}"

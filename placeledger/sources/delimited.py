@@ -8,7 +8,7 @@ and spaces are kept. A "file" may also be a folder of parts that each start with
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -31,10 +31,21 @@ _QUOTED_FIELD = r'(?s)(?<![^;])(?:""|(")(?:[^"\\]++|\\.)*+")'
 
 def read_header(spark: SparkSession, path: str) -> str:
     """The header line of a file; empty if the file has no text."""
-    if not Storage(spark, path).exists(path):
+    storage = Storage(spark, path)
+    if not storage.exists(path):
         raise InputError(f"missing file {path}")
-    first = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "").first()
-    return first.value if first else ""
+    return storage.first_line(path)
+
+
+def header_line(columns: Sequence[str]) -> str:
+    """The whole text of a file that has these columns and no rows."""
+    return SEPARATOR.join(columns).upper() + "\n"
+
+
+def delimited_reader(spark: SparkSession, names: Sequence[str]) -> DataFrameReader:
+    """A reader of this format that binds the fields to `names` by position, all as text."""
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return spark.read.options(**_DIALECT).schema(schema)
 
 
 def read_delimited(
@@ -53,10 +64,8 @@ def read_delimited(
     if keep_others:
         needed += [name for name in header if name not in needed]
     names = [name if name in needed else f"_unused{index}" for index, name in enumerate(header)]
-    schema = StructType([StructField(name, StringType()) for name in names])
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, recursiveFileLookup=True)
-    rows = reader.schema(schema).csv(path)
-    return rows.select(*[F.col(f"`{name}`").alias(name.lower()) for name in needed])
+    rows = delimited_reader(spark, names).csv(path, enforceSchema=False, recursiveFileLookup=True)
+    return rows.selectExpr(*[f"`{name}` AS `{name.lower()}`" for name in needed])
 
 
 def delimited_writer(rows: DataFrame) -> DataFrameWriter:

@@ -4,22 +4,24 @@ Closed rows never change, so a new snapshot lists their folders instead of copyi
 of a run therefore follows the size of the directory, not the length of its history.
 """
 
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from placeledger.errors import RunOrderError
 from placeledger.functions.dates import is_open
-from placeledger.operators.history import reject_reason
-from placeledger.sources.snapshots import Snapshot, SnapshotTable
+from placeledger.operators.history import is_rejected
+from placeledger.sources.snapshots import Snapshot, SnapshotTable, stored_section
 from placeledger.sources.stores import Revision, Staged
-from placeledger.sources.tables import HISTORY_SCHEMA
+from placeledger.sources.tables import HISTORY_SCHEMA, empty_table
 
 OPEN_SECTION = "open"
 REJECTED_SECTION = "rejected"
 CLOSED_SECTION_PREFIX = "closed_"
+# Written beside a run's history, but never listed in a snapshot.
+_LEFT_OUT_SECTION = "left_out"
 
 # Only a snapshot with this origin holds nothing but one day's merge, so a rerun may replace it.
 _REFRESH = "refresh"
@@ -29,14 +31,20 @@ def section_of(history: DataFrame) -> Column:
     """Where a row is stored: 'rejected', 'open', or 'closed_' and the year in which it ended."""
     year = F.lpad(F.year("valid_to").cast("string"), 4, "0")
     return (
-        F.when(reject_reason(history).isNotNull(), REJECTED_SECTION)
+        F.when(is_rejected(history), REJECTED_SECTION)
         .when(is_open(), OPEN_SECTION)
         .otherwise(F.concat(F.lit(CLOSED_SECTION_PREFIX), year))
     )
 
 
-def _is_closed(section: str) -> bool:
-    return section.startswith(CLOSED_SECTION_PREFIX)
+def _settled_parts(snapshot: Snapshot | None, since: date | None = None) -> list[str]:
+    """The folders of closed rows: all of them, or those of the years before `since`."""
+
+    def is_settled(section: str) -> bool:
+        year = section.removeprefix(CLOSED_SECTION_PREFIX)
+        return year.isdigit() and (since is None or int(year) < since.year)
+
+    return snapshot.parts_in(is_settled) if snapshot else []
 
 
 class SnapshotHistory:
@@ -51,19 +59,22 @@ class SnapshotHistory:
         snapshot = latest if number is None else self.table.snapshot(number)
         return self.table.read_parts(snapshot.parts, latest.schema)
 
-    def read_unclosed(self, snapshot: Snapshot | None) -> DataFrame:
-        """The open and rejected rows of a snapshot: all that a merge has to look at."""
+    def read_unsettled(self, snapshot: Snapshot | None, since: date | None = None) -> DataFrame:
+        """The open and rejected rows of a snapshot, which is all that a merge has to look at.
+
+        With `since`, the rows that were closed in that day's year or later are read as well.
+        """
         if snapshot is None:
-            return self.table.read_parts([], StructType.fromDDL(HISTORY_SCHEMA))
-        parts = snapshot.parts_in(lambda section: not _is_closed(section))
+            return empty_table(self.table.spark, HISTORY_SCHEMA)
+        settled = set(_settled_parts(snapshot, since))
+        parts = [part for part in snapshot.parts if part not in settled]
         return self.table.read_parts(parts, snapshot.schema)
 
     def describe_sections(self) -> DataFrame:
         """Rows, distinct ids and the span of days in each section, measured on the files."""
-        section = F.regexp_extract("_metadata.file_path", "section=([^/]+)/[^/]+$", 1)
         return (
             self.read()
-            .withColumn("section", section)
+            .withColumn("section", stored_section())
             .groupBy("section")
             .agg(
                 F.count("*").alias("n_rows"),
@@ -81,11 +92,19 @@ class SnapshotHistory:
         self, history: DataFrame, base: Snapshot | None, as_of: date, origin: str
     ) -> Snapshot:
         """Publish `history` in place of `base`, which must still be the latest snapshot."""
-        return self.table.publish(self._stage(history, base, None, as_of, origin))
+        return self.table.publish(self._stage(history, section_of(history), base, as_of, origin))
 
-    def advance(self, rows: DataFrame, base: Snapshot | None, as_of: date, origin: str) -> Snapshot:
-        """Like `rewrite`, but `rows` replace only the unclosed rows of `base`."""
-        return self.table.publish(self._stage(rows, base, base, as_of, origin))
+    def advance(
+        self,
+        rows: DataFrame,
+        base: Snapshot | None,
+        as_of: date,
+        origin: str,
+        since: date | None = None,
+    ) -> Snapshot:
+        """Like `rewrite`, but `rows` replace only those of `read_unsettled(base, since)`."""
+        draft = self._stage(rows, section_of(rows), base, as_of, origin)
+        return self.table.publish(self._with_settled(draft, base, since))
 
     def begin(self, run_date: date) -> Revision:
         """Start from the last snapshot before `run_date`, so a rerun replaces its predecessor."""
@@ -100,21 +119,38 @@ class SnapshotHistory:
             base = self.table.snapshot(base.number - 1) if base.number > 1 else None
 
         def stage(rows: DataFrame) -> Staged:
-            draft = self._stage(rows, latest, base, run_date, _REFRESH)
-            written = self.table.read_parts(draft.own_parts, draft.schema)
-            return Staged(written, lambda: self.table.publish(draft))
+            section = F.when(F.isnull("reason"), section_of(rows)).otherwise(_LEFT_OUT_SECTION)
+            written = self._stage(rows, section, latest, run_date, _REFRESH)
+            left_out = written.parts_in(lambda name: name == _LEFT_OUT_SECTION)
+            others = [part for part in written.parts if part not in left_out]
+            draft = replace(written, parts=others, schema=rows.drop("reason").schema.toNullable())
+            return Staged(
+                rows=self.table.read(draft),
+                left_out=self.table.read_parts(left_out, written.schema),
+                publish=lambda: self.table.publish(self._with_settled(draft, base)),
+            )
 
-        return Revision(self.read_unclosed(base), base is None, stage)
+        n_carried = base.notes["closed_rows"] if base else 0
+        return Revision(self.read_unsettled(base), base is None, stage, n_carried)
 
     def _stage(
-        self,
-        rows: DataFrame,
-        after: Snapshot | None,
-        closed_from: Snapshot | None,
-        as_of: date,
-        origin: str,
+        self, rows: DataFrame, section: Column, after: Snapshot | None, as_of: date, origin: str
     ) -> Snapshot:
-        keep = closed_from.parts_in(_is_closed) if closed_from else []
-        return self.table.stage(
-            rows, after, as_of=as_of, section=section_of(rows), keep=keep, notes={"origin": origin}
-        )
+        tally = Observation()
+        n_closed = F.count_if(section.startswith(CLOSED_SECTION_PREFIX)).alias("closed_rows")
+        draft = self.table.stage(rows.observe(tally, n_closed), after, as_of=as_of, section=section)
+        return replace(draft, notes={"origin": origin, **tally.get})
+
+    def _with_settled(
+        self, draft: Snapshot, base: Snapshot | None, since: date | None = None
+    ) -> Snapshot:
+        """Add the settled folders of `base` to a draft, and their rows to its count."""
+        settled = _settled_parts(base, since)
+        if not settled:
+            return draft
+        if settled == _settled_parts(base):
+            n_settled = base.notes["closed_rows"]
+        else:
+            n_settled = self.table.read_parts(settled, base.schema).count()
+        notes = {**draft.notes, "closed_rows": draft.notes["closed_rows"] + n_settled}
+        return replace(draft, parts=[*settled, *draft.parts], notes=notes)

@@ -30,6 +30,12 @@ def section_name(part: str) -> str:
     return part.rpartition(_SECTION_PREFIX)[2]
 
 
+def stored_section() -> Column:
+    """The section of the file that a row was read from."""
+    below = F.substring_index("_metadata.file_path", _SECTION_PREFIX, -1)
+    return F.substring_index(below, "/", 1)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One state of a table.
@@ -118,6 +124,17 @@ class SnapshotTable:
         """The bytes in some of the table's folders."""
         return sum(self._storage.size(f"{self.root}/{part}") for part in parts)
 
+    def outdated_folders(self, keep_last: int) -> list[str]:
+        """The folders that only snapshots before the last `keep_last` need.
+
+        Nothing here ever deletes them; this is the list for whoever enforces a retention period.
+        """
+        if keep_last < 1:
+            raise ValueError("the latest snapshot is always kept")
+        parts = [set(self.snapshot(number).parts) for number in self.numbers()]
+        outdated = set().union(*parts[:-keep_last]).difference(*parts[-keep_last:])
+        return sorted(filter(self._storage.exists, (f"{self.root}/{part}" for part in outdated)))
+
     def stage(
         self,
         rows: DataFrame,

@@ -1,16 +1,22 @@
 """Small file operations on any file system that Spark can read."""
 
+from collections.abc import Iterator
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 class Storage:
     """The Hadoop file system that holds `location`, for bookkeeping files and folder renames."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(location).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is at `path`."""
@@ -36,6 +42,20 @@ class Storage:
         with closing(self._files.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def first_line(self, path: str) -> str:
+        """The first line that is not blank in a file or a folder of parts, compressed or not."""
+        io = self._jvm.java.io
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
+        for file in self._data_files(self._path(path)):
+            stream = self._files.open(file)
+            if codec := codecs.getCodec(file):
+                stream = codec.createInputStream(stream)
+            with closing(io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))) as reader:
+                for line in iter(reader.readLine, None):
+                    if (text := line.removeprefix(_BYTE_ORDER_MARK)).strip():
+                        return text
+        return ""
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file; an existing file is an error."""
         with closing(self._files.create(self._path(path), False)) as stream:
@@ -53,3 +73,10 @@ class Storage:
     def discard_at_exit(self, own_folder: str) -> None:
         """Remove an interim folder that this application made when the application ends."""
         self._files.deleteOnExit(self._path(own_folder))
+
+    def _data_files(self, path: JavaObject) -> Iterator[JavaObject]:
+        """The files at or below `path`, but for the hidden ones, which Spark skips as well."""
+        for entry in self._files.listStatus(path):
+            child = entry.getPath()
+            if not child.getName().startswith(("_", ".")):
+                yield from self._data_files(child) if entry.isDirectory() else [child]

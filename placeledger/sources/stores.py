@@ -10,9 +10,16 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written but not yet visible, as read back, and the step that shows them."""
+    """A run's output, written but not yet visible.
+
+    Attributes:
+        rows: The rows for the history, as read back.
+        left_out: The other rows, as read back, with their `reason`.
+        publish: Shows `rows` to readers, or raises `ConcurrentRunError`.
+    """
 
     rows: DataFrame
+    left_out: DataFrame
     publish: Callable[[], object]
 
 
@@ -21,15 +28,18 @@ class Revision:
     """The start of a run.
 
     Attributes:
-        stored: The rows that the run replaces; empty on a first load. A store may leave out
-            closed rows that it carries over by itself.
+        stored: The rows that the run replaces; empty on a first load.
         is_first_load: Whether there is no history yet, as opposed to an empty one.
-        stage: Writes the replacement for `stored`.
+        stage: Writes the replacement for `stored` in one pass. Rows whose column `reason` is not
+            null are written apart and do not enter the history.
+        n_carried: The number of closed rows that are not in `stored`, because the store carries
+            them over without reading them.
     """
 
     stored: DataFrame
     is_first_load: bool
     stage: Callable[[DataFrame], Staged]
+    n_carried: int = 0
 
 
 class HistoryStore(Protocol):

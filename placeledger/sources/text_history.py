@@ -16,13 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placeledger.errors import ConcurrentRunError, InputError, RunOrderError
 from placeledger.model import HISTORY_COLUMNS
-from placeledger.sources.delimited import read_delimited, write_delimited
+from placeledger.sources.delimited import (
+    delimited_reader,
+    delimited_writer,
+    header_line,
+    read_delimited,
+    write_delimited,
+)
 from placeledger.sources.storage import Storage
 from placeledger.sources.stores import Revision, Staged
 from placeledger.sources.tables import TEXT_HISTORY_SCHEMA, empty_table
 
 _RETIRED_PREFIX = "retired-"
 _RUN_DATE_FILE = "_RUN_DATE"
+_NO_REASON = "none"
 
 
 class TextHistory:
@@ -56,9 +63,9 @@ class TextHistory:
             generations.pop()
 
         def stage(rows: DataFrame) -> Staged:
-            folder = self._write(rows)
+            folder, left_out = self._write_apart(rows)
             self._storage.write_text(f"{folder}/{_RUN_DATE_FILE}", run_date.isoformat())
-            return Staged(self._read(folder), lambda: self._swap_in(folder, n_seen))
+            return Staged(self._read(folder), left_out, lambda: self._swap_in(folder, n_seen))
 
         if not generations:
             return Revision(empty_table(self.spark, TEXT_HISTORY_SCHEMA), True, stage)
@@ -79,11 +86,26 @@ class TextHistory:
     def _read(self, generation: str) -> DataFrame:
         return read_delimited(self.spark, generation, HISTORY_COLUMNS, keep_others=True)
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"{self._side_folder}/staged-{uuid4().hex}"
-        write_delimited(rows, folder, single_file=self._single_file)
+    def _new_folder(self) -> str:
+        return f"{self._side_folder}/staged-{uuid4().hex}"
+
+    def _write(self, history: DataFrame) -> str:
+        folder = self._new_folder()
+        write_delimited(history, folder, single_file=self._single_file)
         return folder
 
+    def _write_apart(self, rows: DataFrame) -> tuple[str, DataFrame]:
+        """Write one folder per `reason`; return that of the rows without one, and the others."""
+        spark, root, columns = self.spark, self._new_folder(), rows.drop("reason").columns
+        delimited_writer(rows.fillna({"reason": _NO_REASON})).partitionBy("REASON").save(root)
+        folder = f"{root}/REASON={_NO_REASON}"
+        if not self._storage.exists(folder):
+            self._storage.write_text(f"{folder}/part-00000.csv", header_line(columns))
+        self._storage.write_text(f"{folder}/_SUCCESS", "")
+        written = delimited_reader(spark, [*columns, "REASON"]).csv(root).toDF(*columns, "reason")
+        left_out = written.where(written["reason"] != _NO_REASON)
+        return self._write(self._read(folder)) if self._single_file else folder, left_out
+
     def _swap_in(self, staged: str, n_seen: int) -> None:
         if len(self._generations()) != n_seen:
             raise ConcurrentRunError(f"another run replaced {self.path} first")

@@ -81,7 +81,7 @@ class UpsertTable:
     """A keyed table whose upserts cost as much as the batch rather than the whole table.
 
     A batch's rows are appended, and `resolve` reduces all rows of a key to the ones that hold.
-    Once the appended rows outgrow a share of the rest, the resolved table is written in full.
+    Once the appended rows outgrow a share of the rest, the next upsert writes the resolved table.
     """
 
     def __init__(self, spark: SparkSession, root: str, resolve: Callable[[DataFrame], DataFrame]):
@@ -90,15 +90,22 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Take in the rows of a batch, which must be resolved among themselves."""
-        self.stored.append(rows, batch_id)
-        parts = self.stored.require_latest().parts
-        settled, pending = parts[:1], parts[1:]
-        outgrown = self.stored.size(pending) > _FOLD_SHARE * self.stored.size(settled)
-        if outgrown or len(pending) > _MAX_PENDING_PARTS:
-            self.stored.put(self.read(), batch_id)
+        if self.stored.has_taken(batch_id):
+            return
+        latest = self.stored.latest()
+        if latest and self._is_outgrown(latest.parts):
+            self.stored.put(self._resolve(self.stored.read(latest).unionByName(rows)), batch_id)
+        else:
+            self.stored.append(rows, batch_id)
 
     def read(self) -> DataFrame:
         """The table with every upsert so far in effect."""
         latest = self.stored.require_latest()
         rows = self.stored.read(latest)
         return self._resolve(rows) if len(latest.parts) > 1 else rows
+
+    def _is_outgrown(self, parts: Sequence[str]) -> bool:
+        settled, pending = parts[:1], parts[1:]
+        if len(pending) >= _MAX_PENDING_PARTS:
+            return True
+        return self.stored.size(pending) > _FOLD_SHARE * self.stored.size(settled)

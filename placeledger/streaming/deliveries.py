@@ -5,9 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeledger.model import DELIVERY_COLUMNS
-from placeledger.operators.repair import roll_back
-from placeledger.operators.series import apply_deliveries, dated_units, rebuild_history
+from placeledger.model import LOADED_LEVELS
+from placeledger.operators.series import (
+    apply_deliveries,
+    dated_rows,
+    dated_units,
+    reapply_deliveries,
+    rebuild_history,
+)
 from placeledger.sources.snapshot_history import SnapshotHistory
 from placeledger.sources.snapshots import section_name
 from placeledger.streaming.base import BatchTable, StreamJob
@@ -18,8 +23,9 @@ _ORIGIN = "delivery stream"
 class DeliveryHistory(StreamJob):
     """Archives arriving rows by `extract_date` and publishes the history after every batch.
 
-    A batch of new dates is merged into the open rows. A batch that reaches into the past rolls the
-    history back to the last delivery that it leaves untouched and applies the later ones again.
+    A batch of new dates is merged into the open rows. A batch that reaches into the past has the
+    deliveries applied again from the last one that it leaves untouched. Earlier deliveries, and
+    the versions that ended in earlier years, are not read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -28,26 +34,26 @@ class DeliveryHistory(StreamJob):
         self.history = SnapshotHistory(spark, f"{self.root}/history")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*DELIVERY_COLUMNS, "level", "extract_date")
+        # Levels that are not loaded are archived too, since they show that a date was delivered.
+        rows = dated_rows(batch, levels=None)
         self.archive.append(rows, batch_id, section=F.col("extract_date").cast("string"))
         archived = self.archive.require_latest()
         dates = _dates_of(archived.parts)
         first_touched = min(_dates_of(archived.own_parts), default=date.max)
-        untouched = [day for day in dates if day < first_touched]
+        n_untouched = sum(day < first_touched for day in dates)
 
         base = self.history.table.latest()
-        if base is None or not untouched:
+        if base is None or not n_untouched:
             rebuilt = rebuild_history(self._units(dates), dates)
             self.history.rewrite(rebuilt, base, max(dates, default=date.min), _ORIGIN)
         elif first_touched <= base.as_of:
-            # The last untouched delivery is applied again as well. Rolling back cannot tell a unit
-            # that vanished on that day and returned the next from one that was replaced.
-            redone = dates[len(untouched) - 1 :]
-            earlier = roll_back(self.history.table.read(base), untouched[-1])
-            corrected = apply_deliveries(earlier, self._units(redone), redone)
-            self.history.rewrite(corrected, base, dates[-1], _ORIGIN)
-        elif pending := dates[len(untouched) :]:
-            merged = apply_deliveries(self.history.read_unclosed(base), self._units(pending), pending)
+            redone = dates[n_untouched - 1 :]
+            stored = self.history.read_unsettled(base, since=redone[0])
+            corrected = reapply_deliveries(stored, self._units(redone), redone)
+            self.history.advance(corrected, base, dates[-1], _ORIGIN, since=redone[0])
+        elif pending := dates[n_untouched:]:
+            stored = self.history.read_unsettled(base)
+            merged = apply_deliveries(stored, self._units(pending), pending)
             self.history.advance(merged, base, dates[-1], _ORIGIN)
 
     def read(self) -> DataFrame:
@@ -56,7 +62,8 @@ class DeliveryHistory(StreamJob):
     def _units(self, dates: list[date]) -> DataFrame:
         archived = self.archive.require_latest()
         parts = archived.parts_in(lambda section: date.fromisoformat(section) in dates)
-        return dated_units(self.archive.read_parts(parts, archived.schema))
+        rows = self.archive.read_parts(parts, archived.schema)
+        return dated_units(rows.where(F.col("level").isin(*LOADED_LEVELS)))
 
 
 def _dates_of(parts: list[str]) -> list[date]:

@@ -1,19 +1,18 @@
 """Tables that follow the live feed of edits."""
 
 from abc import abstractmethod
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeledger.functions.dates import MICROS_PER_SECOND, utc_day
+from placeledger.functions.dates import MICROS_PER_SECOND, day_literal, utc_day, utc_week
 from placeledger.model import OPEN_END, UNIT_COLUMNS
 from placeledger.operators import feed
-from placeledger.operators.skew import lookup
 from placeledger.operators.views import as_of
-from placeledger.sources.snapshots import SnapshotTable
+from placeledger.sources.snapshots import SnapshotTable, section_name
 from placeledger.streaming.base import SEED_BATCH, BatchTable, StreamJob, UpsertTable
 
-_CHANGES = "changes"
 _QUARANTINE = "quarantine"
 
 
@@ -37,6 +36,9 @@ class CurrentUnits(StreamJob):
         units = as_of(history, OPEN_END).select(*UNIT_COLUMNS).withColumns(no_change)
         self.table.upsert(units, SEED_BATCH)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return feed.valid_changes(stream)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(feed.last_changes(batch), batch_id)
 
@@ -51,57 +53,68 @@ def _latest_change_per_id(rows: DataFrame) -> DataFrame:
     return rows.groupBy("osm_id").agg(F.max(change).alias("last")).select("osm_id", "last.*")
 
 
-class PerIdJob(StreamJob):
-    """A result in which an id's rows depend on all of its changes, in whatever order they came.
+class LoggedFeedJob(StreamJob):
+    """A result that a late change can alter only from its own time onward.
 
-    The feed is logged, with rows that are not changes in quarantine. Each batch derives the rows
-    of the ids that it touches afresh from the log; the rows of other ids stay as they are.
+    The feed is logged by the week of `changed_at`, with rows that are not changes in quarantine.
+    Each row of the result is stored under the last week whose changes can alter it. A batch reads
+    and rewrites nothing from before the earliest week that it touches, so its cost follows the
+    lateness of its rows and not the age of the feed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.log = BatchTable(spark, f"{self.root}/log")
-        self.table = UpsertTable(spark, f"{self.root}/result", _latest_batch_per_id)
+        self.table = BatchTable(spark, f"{self.root}/result")
+
+    @abstractmethod
+    def derive(self, changes: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """The rows that follow from some weeks' `changes` and from the `earlier` rows."""
 
     @abstractmethod
-    def derive(self, changes: DataFrame) -> DataFrame:
-        """The rows of the ids in `changes`. An id that once had a row must always get one."""
+    def weeks(self) -> tuple[Column, Column]:
+        """The week that a row of the result stems from, and the last one that can alter it."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        section = F.when(F.isnull("reason"), _CHANGES).otherwise(_QUARANTINE)
+        week = utc_week("changed_at").cast("string")
+        section = F.when(F.isnull("reason"), week).otherwise(_QUARANTINE)
         self.log.append(batch.withColumn("reason", feed.edit_fault()), batch_id, section)
-        if self.table.stored.has_taken(batch_id):
+        logged, stored = self.log.require_latest(), self.table.latest()
+        touched = set(map(section_name, logged.own_parts)) - {_QUARANTINE}
+        if stored and (not touched or self.table.has_taken(batch_id)):
             return
-        logged = self.log.require_latest()
-        touched = self.log.read_parts(logged.own_parts, logged.schema).select("osm_id").distinct()
-        changes = lookup(self.log.read_section(_CHANGES), touched, ["osm_id"], "semi")
-        derived = self.derive(changes).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self.table.upsert(derived, batch_id)
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("batch_id")
+        since = min(touched, default=OPEN_END.isoformat())
+        recent = logged.parts_in(lambda name: name != _QUARANTINE and name >= since)
+        first_week, last_week = self.weeks()
+        earlier, settled = None, []
+        if stored:
+            settled = stored.parts_in(lambda name: name < since)
+            unsettled = stored.parts_in(lambda name: name >= since)
+            earlier = self.table.read_parts(unsettled, stored.schema)
+            earlier = earlier.where(first_week < day_literal(date.fromisoformat(since)))
+        rows = self.derive(self.log.read_parts(recent, logged.schema), earlier)
+        self.table.put(rows, batch_id, last_week.cast("string"), keep=settled)
 
     def quarantined(self) -> DataFrame:
         """The rows of the feed that are not changes, with their `reason`."""
         return self.log.read_section(_QUARANTINE)
 
 
-def _latest_batch_per_id(rows: DataFrame) -> DataFrame:
-    latest = rows.groupBy("osm_id").agg(F.max("batch_id").alias("batch_id"))
-    return lookup(rows, latest, ["osm_id", "batch_id"], "semi")
-
-
-class TimedHistory(PerIdJob):
+class TimedHistory(LoggedFeedJob):
     """A type 2 history with the exact times of the edits; `valid_until` is exclusive."""
 
-    def derive(self, changes: DataFrame) -> DataFrame:
-        return feed.timed_states(changes)
+    def derive(self, changes: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        return feed.timed_versions(changes, earlier)
+
+    def weeks(self) -> tuple[Column, Column]:
+        return utc_week("valid_from"), F.coalesce(utc_week("valid_until"), F.lit(OPEN_END))
 
     def read(self) -> DataFrame:
-        return super().read().where(~F.col("is_absent")).drop("is_absent")
+        return self.table.read()
 
 
-class EditBursts(PerIdJob):
+class EditBursts(LoggedFeedJob):
     """Runs of quick edits to one unit, those still going on included. A late edit may fuse two."""
 
     def __init__(
@@ -111,8 +124,15 @@ class EditBursts(PerIdJob):
         self._max_pause_seconds = max_pause_seconds
         self._min_changes = min_changes
 
-    def derive(self, changes: DataFrame) -> DataFrame:
-        return feed.edit_bursts(changes, self._max_pause_seconds, self._min_changes)
+    def derive(self, changes: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        return feed.burst_shares(changes, self._max_pause_seconds, earlier)
+
+    def weeks(self) -> tuple[Column, Column]:
+        over_at = F.unix_micros("last_at") + self._max_pause_seconds * MICROS_PER_SECOND
+        return F.col("week"), utc_week(F.timestamp_micros(over_at))
+
+    def read(self) -> DataFrame:
+        return feed.summarize_bursts(self.table.read(), self._min_changes)
 
 
 class DailyEditCounts(StreamJob):
@@ -130,10 +150,10 @@ class DailyEditCounts(StreamJob):
         group = ["change_date", "op"]
         changes = feed.valid_changes(stream).withColumn("change_date", utc_day("changed_at"))
         is_late = F.unix_micros("received_at") - F.unix_micros("changed_at") > self._max_delay
-        once_per_change = changes.select("change_id", *group, is_late.alias("is_late")).distinct()
-        once_per_unit = changes.select("osm_id", *group).distinct()
         return (
-            once_per_change.unionByName(once_per_unit, allowMissingColumns=True)
+            changes.select("change_id", *group, is_late.alias("is_late"))
+            .unionByName(changes.select("osm_id", *group), allowMissingColumns=True)
+            .distinct()
             .groupBy(*group)
             .agg(
                 F.count("change_id").alias("n_changes"),

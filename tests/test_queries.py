@@ -1,14 +1,10 @@
 """Every ready-made job returns what the SQL beside it states, on real, awkward and empty tables."""
 
-import importlib
-import inspect
-import pkgutil
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from placeledger import queries
+from placeledger.queries.catalog import jobs, statement_of
 from tests.awkward_tables import AwkwardTables
 from tests.support import assert_same_rows, run_sql, write_tables
 
@@ -16,23 +12,6 @@ from tests.support import assert_same_rows, run_sql, write_tables
 JOBS_AT_ONCE = 6
 
 
-def jobs_with_sql() -> dict[Callable, str]:
-    """Each function of the package that has a constant of its name, followed by `_SQL`."""
-    modules = [
-        importlib.import_module(found.name)
-        for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    ]
-    return {
-        job: statement
-        for module in modules
-        for name, job in inspect.getmembers(module, inspect.isfunction)
-        if (statement := getattr(module, f"{name.upper()}_SQL", None))
-    }
-
-
-STATEMENTS = jobs_with_sql()
-
-
 @pytest.fixture(scope="module")
 def inputs(spark, strained_spark, data_root, tmp_path_factory):
     """The session and the folder for each kind of input."""
@@ -60,11 +39,11 @@ def results(request, inputs):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
+@pytest.mark.parametrize("job", list(filter(statement_of, jobs().values())))
 @pytest.mark.parametrize("kind", ["sample", "awkward", "empty"])
 def test_job_returns_what_its_sql_states(job, kind, inputs, results):
     _, data_dir = inputs[kind]
-    expected = run_sql(STATEMENTS[job], data_dir)
+    expected = run_sql(statement_of(job), data_dir)
     actual = results[job, kind].result()
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
