@@ -1,24 +1,26 @@
-"""The command line. Every command works in a directory that holds:
+"""Keeps the history of a directory of units. Every command works in a directory that holds:
 
-    admin_lev<N>.txt   the level files, unless --input names another folder
-    history/           the typed history, or history.csv with --store csv
-    journal/           the run log and the quarantined rows
+admin_lev<N>.txt   the level files, unless --input names another folder
+history/           the typed history; with --store csv it is history.csv or --csv-history
+journal/           the run log and the quarantined rows
 """
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeledger.errors import InputError, LedgerError
+from placeledger.errors import InputError, LedgerError, VerificationError
 from placeledger.functions.text import name_key
-from placeledger.model import DELIVERY_COLUMNS, LOADED_LEVELS, TRACKED_COLUMNS
+from placeledger.model import LOADED_LEVELS, PARENT_LEVELS, TRACKED_COLUMNS, delivery_columns
+from placeledger.operators import views
+from placeledger.operators.audit import find_violations
 from placeledger.operators.delivery_checks import file_quality
 from placeledger.operators.scd2 import MergeRules, summarize_changes
-from placeledger.plans import maintenance
+from placeledger.plans import backlog, maintenance
 from placeledger.plans.refresh import Refresh
 from placeledger.plans.workspace import Workspace
 from placeledger.session import build_session
@@ -26,13 +28,16 @@ from placeledger.sources.database import SETTING_PREFIX, DatabaseSettings
 from placeledger.sources.database_history import DatabaseHistory
 from placeledger.sources.level_files import read_level_files, read_raw_lines
 from placeledger.sources.stores import HistoryStore
+from placeledger.sources.tables import read_typed
 from placeledger.sources.text_history import TextHistory
 
 logger = logging.getLogger(__name__)
 
-# Printed tables have a row per file, per run, or per level and kind of change.
+# Printed tables have a row per file, run or rule, or per level and kind of change.
 _PRINTED_ROWS = 1000
 
+Arguments = argparse.Namespace
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status. Wrong arguments exit before Spark starts."""
@@ -45,73 +50,124 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
-def _refresh(work: Workspace, arguments: argparse.Namespace) -> None:
+def _refresh(work: Workspace, arguments: Arguments) -> None:
+    """merge the level files into the history, or start one"""
     of_loaded_level = F.col("level").try_cast("int").isin(arguments.levels)
     rules = MergeRules(
         tracked=tuple(dict.fromkeys((*TRACKED_COLUMNS, *arguments.track))),
         compare_as={"name": name_key} if arguments.ignore_cosmetic else {},
         closable=of_loaded_level if arguments.partial else None,
     )
-    columns = tuple(dict.fromkeys((*DELIVERY_COLUMNS, *rules.extra_columns)))
+    columns = delivery_columns(arguments.parent_levels, rules.extra_columns)
     delivery = read_level_files(work.spark, arguments.input or work.root, arguments.levels, columns)
     refresh = Refresh(
         _store(work, arguments),
         work.journal,
         levels=arguments.levels,
+        parent_levels=arguments.parent_levels,
         rules=rules,
         strict=arguments.strict,
         max_vanished_share=arguments.max_vanished_share,
     )
     if arguments.dry_run:
         summary = summarize_changes(refresh.preview(delivery, arguments.run_date))
-        summary.orderBy(*summary.columns).show(_PRINTED_ROWS, truncate=False)
+        _print(summary.orderBy(*summary.columns))
     else:
         refresh.run(delivery, arguments.run_date)
 
 
-def _store(work: Workspace, arguments: argparse.Namespace) -> HistoryStore:
-    if arguments.store == "parquet":
-        return work.history
+def _store(work: Workspace, arguments: Arguments) -> HistoryStore:
+    if arguments.csv_history:
+        return TextHistory(work.spark, arguments.csv_history, single_file=arguments.single_file)
     if arguments.store == "csv":
         return work.text_history(single_file=arguments.single_file)
+    if arguments.store != "jdbc":
+        return work.history
     if settings := DatabaseSettings.from_session(work.spark):
         return DatabaseHistory(work.spark, settings)
     raise InputError(f"--store jdbc needs the setting {SETTING_PREFIX}url")
 
 
-def _check(work: Workspace, arguments: argparse.Namespace) -> None:
+def _check(work: Workspace, arguments: Arguments) -> None:
+    """count blank, ragged and keyless lines per level file"""
     files, lines = read_raw_lines(work.spark, arguments.input or work.root, arguments.levels)
-    file_quality(files, lines).orderBy("file_name").show(_PRINTED_ROWS, truncate=False)
+    _print(file_quality(files, lines).orderBy("file_name"))
+
 
+def _catch_up(work: Workspace, arguments: Arguments) -> None:
+    """apply the archived deliveries that are newer than the history"""
+    archive = read_typed(work.spark, arguments.archive, "extract_series")
+    backlog.catch_up(work.history, work.journal, archive, arguments.through)
 
-def _log(work: Workspace, _: argparse.Namespace) -> None:
-    work.journal.runs().orderBy(F.desc("logged_at")).show(_PRINTED_ROWS, truncate=False)
 
+def _apply_feed(work: Workspace, arguments: Arguments) -> None:
+    """apply a feed of upserts and deletes"""
+    feed = read_typed(work.spark, arguments.feed, "unit_changes")
+    backlog.apply_feed(work.history, work.journal, feed)
 
-def _migrate(work: Workspace, arguments: argparse.Namespace) -> None:
+
+def _migrate(work: Workspace, arguments: Arguments) -> None:
+    """import a delimited history into the typed one"""
     source = TextHistory(work.spark, arguments.source)
     maintenance.migrate(source.read(), work.history, work.journal)
 
 
-def _export(work: Workspace, arguments: argparse.Namespace) -> None:
+def _export(work: Workspace, arguments: Arguments) -> None:
+    """write the typed history as delimited text"""
     target = TextHistory(work.spark, arguments.target, single_file=arguments.single_file)
     maintenance.export(work.history.read(), target)
 
 
-def _roll_back(work: Workspace, arguments: argparse.Namespace) -> None:
-    maintenance.roll_back(work.history, work.journal, arguments.last_kept_run)
+def _as_of(work: Workspace, arguments: Arguments) -> None:
+    """write the directory as it stood on a day"""
+    views.as_of(work.history.read(), arguments.day).write.parquet(arguments.target)
+
 
+def _audit(work: Workspace, _: Arguments) -> None:
+    """count the history's faulty rows, and fail if there are any"""
+    per_rule = find_violations(work.history.read()).groupBy("violation").sum("n_rows").collect()
+    if per_rule:
+        faults = ", ".join(f"{rule}: {n_rows}" for rule, n_rows in sorted(per_rule))
+        raise VerificationError(f"the history has faulty rows ({faults})")
 
-def _compact(work: Workspace, _: argparse.Namespace) -> None:
+
+def _compact(work: Workspace, _: Arguments) -> None:
+    """remove repeats and overlaps from the history"""
     maintenance.compact(work.history, work.journal)
 
 
+def _roll_back(work: Workspace, arguments: Arguments) -> None:
+    """undo the runs after a date"""
+    maintenance.roll_back(work.history, work.journal, arguments.last_kept_run)
+
+
+def _log(work: Workspace, _: Arguments) -> None:
+    """print the run log, latest run first"""
+    _print(work.journal.runs().orderBy(F.desc("logged_at")))
+
+
+def _outdated(work: Workspace, arguments: Arguments) -> None:
+    """list the folders that the latest snapshots no longer need"""
+    for folder in work.history.table.outdated_folders(arguments.keep):
+        print(folder)
+
+
+def _print(table: DataFrame) -> None:
+    table.show(_PRINTED_ROWS, truncate=False)
+
+
 def _share(text: str) -> float:
     if not 0 <= (share := float(text)) <= 1:
         raise argparse.ArgumentTypeError(f"{text} is not between 0 and 1")
     return share
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or not int(text):
+        raise argparse.ArgumentTypeError(f"{text} is not a positive number")
+    return int(text)
+
+
 def _day(text: str) -> date:
     try:
         return date.fromisoformat(text)
@@ -125,44 +181,59 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add_command(name: str, command, purpose: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=purpose, description=purpose)
+    def add(name: str, command: Callable[[Workspace, Arguments], None]) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.add_argument("work_dir", help="path or URI of the work directory")
         options.set_defaults(command=command)
         return options
 
-    refresh = add_command("refresh", _refresh, "merge the level files into the history")
-    check = add_command("check", _check, "count blank, ragged and keyless lines per level file")
-    migrate = add_command("migrate", _migrate, "import a delimited history into the typed one")
-    export = add_command("export", _export, "write the typed history as delimited text")
-    rollback = add_command("rollback", _roll_back, "undo the runs after a date")
-    add_command("compact", _compact, "remove repeats and overlaps from the history")
-    add_command("log", _log, "print the run log, latest run first")
+    refresh = add("refresh", _refresh)
+    _add_level_options(refresh)
+    _add_refresh_options(refresh)
+    _add_level_options(add("check", _check))
+
+    catch_up = add("catch-up", _catch_up)
+    catch_up.add_argument("archive", help="Parquet table of dated deliveries")
+    catch_up.add_argument("--through", type=_day, default=date.max, help="last date to apply")
+    add("apply-feed", _apply_feed).add_argument("feed", help="Parquet table of edits")
+    add("migrate", _migrate).add_argument("source", help="the delimited history")
 
-    migrate.add_argument("source", help="the delimited history")
+    export = add("export", _export)
     export.add_argument("target", help="where consumers read the export")
+    export.add_argument("--single-file", action="store_true", help="one part; for small histories")
+    as_of = add("as-of", _as_of)
+    as_of.add_argument("day", type=_day, help="the day to show")
+    as_of.add_argument("target", help="new folder for the Parquet table")
+
+    add("audit", _audit)
+    add("compact", _compact)
+    rollback = add("rollback", _roll_back)
     rollback.add_argument("last_kept_run", type=_day, help="runs up to this day stay")
-    for options in (refresh, check):
-        options.add_argument("--input", help="folder of the level files")
-        options.add_argument(
-            "--levels", type=int, nargs="+", default=list(LOADED_LEVELS), help="levels to load"
-        )
-    for options in (refresh, export):
-        options.add_argument(
-            "--single-file", action="store_true", help="write a small delimited history as one part"
-        )
-    _add_refresh_options(refresh)
+    add("log", _log)
+    outdated = add("outdated", _outdated)
+    outdated.add_argument("--keep", type=_positive, default=30, help="snapshots to keep readable")
     return parser
 
 
+def _add_level_options(options: argparse.ArgumentParser) -> None:
+    add = options.add_argument
+    add("--input", help="folder of the level files")
+    add("--levels", type=int, nargs="+", default=list(LOADED_LEVELS), help="levels to load")
+
+
 def _add_refresh_options(refresh: argparse.ArgumentParser) -> None:
+    where = refresh.add_mutually_exclusive_group()
+    where.add_argument("--store", choices=("parquet", "csv", "jdbc"), help="parquet by default")
+    where.add_argument("--csv-history", metavar="PATH", help="a delimited history kept elsewhere")
+
     today = datetime.now(UTC).date()
     add = refresh.add_argument
     add("--run-date", type=_day, default=today, help="the day delivered; today (UTC) by default")
-    add("--store", choices=("parquet", "csv", "jdbc"), default="parquet", help="kind of history")
+    add("--parent-levels", type=int, nargs="+", default=PARENT_LEVELS, help="where parents are")
     add("--partial", action="store_true", help="close only units of the loaded levels")
     add("--track", nargs="+", type=str.lower, default=[], help="further columns to track")
     add("--ignore-cosmetic", action="store_true", help="ignore case and spacing in names")
     add("--strict", action="store_true", help="fail if an id is delivered twice")
     add("--max-vanished-share", type=_share, help="refuse to close a greater share of the open ids")
+    add("--single-file", action="store_true", help="write a small delimited history as one part")
     add("--dry-run", action="store_true", help="print the changes and publish nothing")

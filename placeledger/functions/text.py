@@ -9,7 +9,9 @@ def name_key(name: Column | str) -> Column:
 
     Accents, Unicode forms and white space other than U+0020 are kept apart on purpose.
     """
-    return F.lower(F.regexp_replace(F.trim(name), " {2,}", " "))
+    trimmed = F.trim(name)
+    squeezed = F.when(trimmed.contains("  "), F.regexp_replace(trimmed, " {2,}", " "))
+    return F.lower(squeezed.otherwise(trimmed))
 
 
 def trigrams(text: Column | str) -> Column:

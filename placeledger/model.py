@@ -6,6 +6,7 @@ delivery holds for an id once repeats and conflicts are settled. The *history* h
 still holds is *open*.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 # The end of an open version, in typed tables and in delimited text.
@@ -32,5 +33,9 @@ def ancestor_column(level: int) -> str:
     return f"admin_l{level}d"
 
 
-# The columns that every level file must have.
-DELIVERY_COLUMNS = ("osm_id", "name", *map(ancestor_column, PARENT_LEVELS))
+def delivery_columns(parent_levels: Sequence[int], extra: Sequence[str] = ()) -> tuple[str, ...]:
+    """The columns that every level file must have."""
+    return tuple(dict.fromkeys(("osm_id", "name", *map(ancestor_column, parent_levels), *extra)))
+
+
+DELIVERY_COLUMNS = delivery_columns(PARENT_LEVELS)

@@ -1,6 +1,9 @@
 """Working space on storage that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +14,8 @@ from placeledger.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -42,6 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "interim")
     rows.write.parquet(folder)
     Storage(spark, folder).discard_at_exit(folder)
+    _made_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -50,3 +56,19 @@ def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataF
     measures = Observation()
     named = [aggregate.alias(f"measure_{index}") for index, aggregate in enumerate(aggregates)]
     return materialize(rows.observe(measures, *named)), list(measures.get.values())
+
+
+@contextmanager
+def interim_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` makes inside the block when the block ends.
+
+    A stream would otherwise pile up those of every batch for as long as it runs.
+    """
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            Storage(spark, folder).discard(folder)

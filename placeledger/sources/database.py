@@ -24,7 +24,7 @@ _CONSTRAINT_VIOLATED = "23"
 _TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "pushDownPredicate": "false"}
 
 
-class KeyTakenError(Exception):
+class ConstraintError(Exception):
     """A statement broke a constraint, as an insert does whose key another row has."""
 
 
@@ -124,7 +124,7 @@ class Database:
                     cursor.execute(statement)
                 except Py4JJavaError as error:
                     if (error.java_exception.getSQLState() or "").startswith(_CONSTRAINT_VIOLATED):
-                        raise KeyTakenError(error.java_exception.getMessage()) from error
+                        raise ConstraintError(error.java_exception.getMessage()) from error
                     raise
 
             connection.setAutoCommit(False)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from placeledger.errors import ConcurrentRunError, InputError, RunOrderError, VerificationError
 from placeledger.operators.audit import fingerprint
 from placeledger.scratch import materialize
-from placeledger.sources.database import Database, DatabaseSettings, KeyTakenError
+from placeledger.sources.database import ConstraintError, Database, DatabaseSettings
 from placeledger.sources.stores import Revision, Staged
 from placeledger.sources.tables import HISTORY_SCHEMA, empty_table
 
@@ -109,7 +109,7 @@ class DatabaseHistory:
             with self._database.transaction() as execute:
                 try:
                     execute(f"INSERT INTO {self._runs_table} VALUES ({run_no}, '{run_date}')")
-                except KeyTakenError:
+                except ConstraintError:
                     raise ConcurrentRunError(f"another run replaced {self._table} first") from None
                 execute(f"DELETE FROM {self._table}")
                 execute(f"INSERT INTO {self._table} ({columns}) SELECT * FROM {staging}")

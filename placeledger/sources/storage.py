@@ -74,6 +74,11 @@ class Storage:
         """Remove an interim folder that this application made when the application ends."""
         self._files.deleteOnExit(self._path(own_folder))
 
+    def discard(self, own_folder: str) -> None:
+        """Remove early a folder that `discard_at_exit` was given; any other path is left alone."""
+        if self._files.cancelDeleteOnExit(self._path(own_folder)):
+            self._files.delete(self._path(own_folder), True)
+
     def _data_files(self, path: JavaObject) -> Iterator[JavaObject]:
         """The files at or below `path`, but for the hidden ones, which Spark skips as well."""
         for entry in self._files.listStatus(path):

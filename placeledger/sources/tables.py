@@ -1,8 +1,11 @@
 """The typed input tables and their schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from placeledger.errors import InputError
 from placeledger.model import ALL_LEVELS, HISTORY_COLUMNS, ancestor_column
+from placeledger.sources.storage import Storage
 
 _ANCESTORS = ", ".join(f"{ancestor_column(level)} string" for level in reversed(ALL_LEVELS))
 _DELIVERY = f"osm_id string, name string, name_en string, {_ANCESTORS}, level int"
@@ -37,6 +40,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_typed(spark: SparkSession, path: str, like: str) -> DataFrame:
+    """Read a Parquet table of unknown origin, which must have the columns of the table `like`.
+
+    A declared schema alone would read a missing column as null, and a merge would then take every
+    unit for changed or vanished.
+    """
+    if not Storage(spark, path).exists(path):
+        raise InputError(f"missing table {path}")
+    rows, wanted = spark.read.parquet(path), StructType.fromDDL(SCHEMAS[like])
+    present = {column.lower() for column in rows.columns}
+    if missing := [column for column in wanted.names if column not in present]:
+        raise InputError(f"missing column {', '.join(missing)} in {path}")
+    return rows.to(wanted)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan it takes part in."""
     return spark.createDataFrame([], schema).where("false")

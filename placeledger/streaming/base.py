@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from placeledger.scratch import interim_scope
 from placeledger.sources.snapshots import SnapshotTable
 
 # The batch id of rows that a table holds before the stream's first batch.
@@ -30,11 +31,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start consuming `stream`; `trigger` takes the arguments of the writer's `trigger`."""
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            with interim_scope(self.spark):
+                self.apply(batch, batch_id)
+
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/checkpoint")
-            .foreachBatch(self.apply)
+            .foreachBatch(take)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeledger.operators.facts import daily_totals, monthly_parent_totals
-from placeledger.operators.timeline import spells, timeline
+from placeledger.operators.timeline import timeline
 from placeledger.scratch import materialize
-from placeledger.streaming.base import StreamJob, UpsertTable
+from placeledger.streaming.base import BatchTable, StreamJob, UpsertTable
 
 _GROUP = ("month_start", "par_osm_id")
 
@@ -14,36 +14,44 @@ _GROUP = ("month_start", "par_osm_id")
 class MonthlyParentTotals(StreamJob):
     """Registrations and persons per month and parent, with every registration counted once.
 
-    By default all registration ids are remembered, which is exact for any order of arrival. With
-    an `arrival_horizon` such as "2 days", an id is forgotten once `received_at` has moved on that
-    far. A copy carries the time of the first arrival, so a later one is then dropped for its age.
-    That is as exact, with bounded state, if first arrivals come no further out of order.
+    A resent copy carries the `received_at` of its first arrival. A batch is therefore compared
+    only with the logged registrations that arrived within its own span of times. That is exact
+    however late a copy comes, and needs no state that grows with all registrations ever seen.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, history: DataFrame, arrival_horizon: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str, history: DataFrame):
         super().__init__(spark, root)
+        self.log = BatchTable(spark, f"{self.root}/log")
         self.table = UpsertTable(spark, f"{self.root}/totals", _summed)
-        self._parents = materialize(spells(timeline(history), "par_osm_id"))
-        self._arrival_horizon = arrival_horizon
+        self._parents = materialize(timeline(history).drop("name", "level", "version_from"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        stream = stream.select("registration_id", "osm_id", "event_date", "persons", "received_at")
-        if self._arrival_horizon is None:
-            return stream.dropDuplicates(["registration_id"])
-        recent = stream.withWatermark("received_at", self._arrival_horizon)
-        return recent.dropDuplicates(["registration_id", "received_at"])
+        arrival = F.unix_micros("received_at").alias("arrival")
+        return stream.select("registration_id", "osm_id", "event_date", "persons", arrival)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch is computed too, because that is what advances the state store.
-        totals = materialize(daily_totals(batch))
-        cited = self._parents.join(totals.select("osm_id"), "osm_id", "semi")
-        self.table.upsert(monthly_parent_totals(totals, cited), batch_id)
+        if not self.log.has_taken(batch_id):
+            self._log_first_arrivals(batch, batch_id)
+        logged = self.log.require_latest()
+        fresh = self.log.read_parts(logged.own_parts, logged.schema)
+        cited = self._parents.join(fresh.select("osm_id").distinct(), "osm_id", "semi")
+        self.table.upsert(monthly_parent_totals(daily_totals(fresh), cited), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _log_first_arrivals(self, batch: DataFrame, batch_id: int) -> None:
+        """Log the batch's unseen registrations in a section named for its latest arrival."""
+        span = (F.zeroifnull(F.min("arrival")), F.zeroifnull(F.max("arrival")))
+        earliest, latest = batch.agg(*span).first()
+        fresh = batch.dropDuplicates(["registration_id"])
+        if logged := self.log.latest():
+            parts = logged.parts_in(lambda section: int(section) >= earliest)
+            seen = self.log.read_parts(parts, logged.schema)
+            seen = seen.where(F.col("arrival").between(earliest, latest))
+            fresh = fresh.join(seen, "registration_id", "anti")
+        self.log.append(fresh, batch_id, section=F.lit(str(latest)))
+
 
 def _summed(totals: DataFrame) -> DataFrame:
     measures = totals.drop(*_GROUP).columns

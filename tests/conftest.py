@@ -9,25 +9,29 @@ from pyspark.sql import SparkSession
 from placeledger.operators.skew import HOT_KEY_ROWS_SETTING
 from placeledger.plans.workspace import Workspace
 from placeledger.session import build_session
+from tests.awkward_tables import AwkwardTables
+from tests.support import INPUT_KINDS, write_tables
 
-pytest.register_assert_rewrite("tests.support")
+# Tests run many short jobs, which do not repay the optimizing compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that, like a cluster, tries a failed task again."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
-            # Tests run many short jobs, which do not repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         }
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -36,19 +40,50 @@ def spark(tmp_path_factory):
 def strained_spark(spark) -> SparkSession:
     """A session that plans small tables like huge ones, in a time zone far from UTC.
 
-    It broadcasts nothing and treats a key with more than a few rows as crowded.
+    It broadcasts nothing unasked, merges no partitions, and finds a key with four rows crowded.
     """
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS_SETTING, "3")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     return session
 
 
+@pytest.fixture(params=["spark", "strained_spark"])
+def any_spark(request) -> SparkSession:
+    """Each of the two sessions in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    """The folder of the sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables() -> dict[str, list[dict]]:
+    return AwkwardTables(1).tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward_tables, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at several scales."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def inputs(spark, strained_spark, sample_dir, awkward_dir, empty_dir):
+    """The session and the folder for each of the `INPUT_KINDS`."""
+    pairs = ((spark, sample_dir), (strained_spark, awkward_dir), (spark, empty_dir))
+    return dict(zip(INPUT_KINDS, pairs, strict=True))
 
 
 @pytest.fixture

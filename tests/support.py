@@ -2,7 +2,9 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import date
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -11,8 +13,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from placeledger.model import OPEN_END
+from placeledger.operators.history import VERSION_ORDER
 from placeledger.sources.tables import HISTORY_SCHEMA, SCHEMAS
 
+INPUT_KINDS = ("sample", "awkward", "empty")
 UNIT_SCHEMA = "osm_id string, par_osm_id string, name string, level int"
 
 _ARROW_TYPES = {
@@ -79,6 +83,34 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     return Counter(result)
 
 
+def records_of(result: DataFrame | pa.Table) -> list[dict]:
+    """The rows by column name."""
+    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def daily_states(history: Iterable[dict], days: Iterable[date]) -> dict[tuple[str, date], dict]:
+    """By brute force, the version that shows for each id on each of `days`."""
+
+    def order(row: dict) -> list[tuple]:
+        return [(row.get(column) is not None, row.get(column)) for column in VERSION_ORDER]
+
+    needed = ("osm_id", "valid_from", "valid_to")
+    usable = sorted((r for r in history if None not in map(r.get, needed)), key=order)
+    return {
+        (row["osm_id"], day): row
+        for day in days
+        for row in usable
+        if row["valid_from"] <= day <= row["valid_to"]
+    }
+
+
 def assert_same_rows(actual, expected) -> None:
     """Both hold the same rows equally often, in any order."""
     actual, expected = rows_of(actual), rows_of(expected)

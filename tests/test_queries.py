@@ -5,27 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from placeledger.queries.catalog import jobs, statement_of
-from tests.awkward_tables import AwkwardTables
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import INPUT_KINDS, assert_same_rows, run_sql
 
 # On tables this small a job mostly waits for its planning, so several run side by side.
 JOBS_AT_ONCE = 6
 
 
-@pytest.fixture(scope="module")
-def inputs(spark, strained_spark, data_root, tmp_path_factory):
-    """The session and the folder for each kind of input."""
-
-    def written(tables: dict) -> str:
-        return write_tables(tmp_path_factory.mktemp("tables"), tables)
-
-    return {
-        "sample": (spark, str(data_root / "sf0.01")),
-        "awkward": (strained_spark, written(AwkwardTables(1).tables())),
-        "empty": (spark, written({})),
-    }
-
-
 @pytest.fixture(scope="module")
 def results(request, inputs):
     """Starts the jobs of all selected tests and holds their future results."""
@@ -40,7 +25,7 @@ def results(request, inputs):
 
 
 @pytest.mark.parametrize("job", list(filter(statement_of, jobs().values())))
-@pytest.mark.parametrize("kind", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("kind", INPUT_KINDS)
 def test_job_returns_what_its_sql_states(job, kind, inputs, results):
     _, data_dir = inputs[kind]
     expected = run_sql(statement_of(job), data_dir)
