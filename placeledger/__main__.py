@@ -1,15 +1,13 @@
 """Entry point for `python -m placeledger` and for spark-submit."""
 
-import logging
 import sys
 
-from placeledger.cli import main
+from placeledger.cli import log_progress, main
 
 
 def run() -> None:
     """Run the command on the process's arguments, with progress logged to standard error."""
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("placeledger").setLevel(logging.INFO)
+    log_progress()
     sys.exit(main())
 
 

@@ -2,6 +2,7 @@
 
 admin_lev<N>.txt   the level files, unless --input names another folder
 history/           the typed history; with --store csv it is history.csv or --csv-history
+backups/           with --store jdbc, the table's content before each run
 journal/           the run log and the quarantined rows
 """
 
@@ -25,7 +26,6 @@ from placeledger.plans.refresh import Refresh
 from placeledger.plans.workspace import Workspace
 from placeledger.session import build_session
 from placeledger.sources.database import SETTING_PREFIX, DatabaseSettings
-from placeledger.sources.database_history import DatabaseHistory
 from placeledger.sources.level_files import read_level_files, read_raw_lines
 from placeledger.sources.stores import HistoryStore
 from placeledger.sources.tables import read_typed
@@ -50,6 +50,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def log_progress() -> None:
+    """Send the library's progress messages to standard error."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("placeledger").setLevel(logging.INFO)
+
+
 def _refresh(work: Workspace, arguments: Arguments) -> None:
     """merge the level files into the history, or start one"""
     of_loaded_level = F.col("level").try_cast("int").isin(arguments.levels)
@@ -84,7 +90,7 @@ def _store(work: Workspace, arguments: Arguments) -> HistoryStore:
     if arguments.store != "jdbc":
         return work.history
     if settings := DatabaseSettings.from_session(work.spark):
-        return DatabaseHistory(work.spark, settings)
+        return work.database_history(settings)
     raise InputError(f"--store jdbc needs the setting {SETTING_PREFIX}url")
 
 
@@ -131,9 +137,9 @@ def _audit(work: Workspace, _: Arguments) -> None:
         raise VerificationError(f"the history has faulty rows ({faults})")
 
 
-def _compact(work: Workspace, _: Arguments) -> None:
+def _compact(work: Workspace, arguments: Arguments) -> None:
     """remove repeats and overlaps from the history"""
-    maintenance.compact(work.history, work.journal)
+    maintenance.compact(work.history, work.journal, arguments.max_gap_days)
 
 
 def _roll_back(work: Workspace, arguments: Arguments) -> None:
@@ -206,7 +212,9 @@ def _parser() -> argparse.ArgumentParser:
     as_of.add_argument("target", help="new folder for the Parquet table")
 
     add("audit", _audit)
-    add("compact", _compact)
+    add("compact", _compact).add_argument(
+        "--max-gap-days", type=_positive, default=0, help="close gaps between equal versions"
+    )
     rollback = add("rollback", _roll_back)
     rollback.add_argument("last_kept_run", type=_day, help="runs up to this day stay")
     add("log", _log)

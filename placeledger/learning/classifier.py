@@ -87,7 +87,8 @@ class Classifier:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the classifier in a folder that holds none yet."""
-        Storage(spark, folder).write_text(f"{folder}/{_MODEL_FILE}", json.dumps(asdict(self), indent=2))
+        text = json.dumps(asdict(self), indent=2)
+        Storage(spark, folder).write_text(f"{folder}/{_MODEL_FILE}", text)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Classifier":

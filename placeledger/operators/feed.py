@@ -1,4 +1,4 @@
-"""Histories and bursts from a feed of single edits, in which an absent id means no change."""
+"""Histories, counts and bursts from a feed of edits, in which an absent id means no change."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,6 +105,23 @@ def timed_versions(feed: DataFrame, earlier: DataFrame | None = None) -> DataFra
     )
 
 
+def daily_counts(feed: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per UTC day and operation, the changes, the ids they touch, and those that arrived late."""
+    delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
+    is_late = (delay > late_after_seconds * MICROS_PER_SECOND).alias("is_late")
+    return (
+        valid_changes(feed)
+        .select("change_id", "osm_id", "op", utc_day("changed_at").alias("change_date"), is_late)
+        .distinct()
+        .groupBy("change_date", "op")
+        .agg(
+            F.count("*").alias("n_changes"),
+            F.count_distinct("osm_id").alias("n_units"),
+            F.count_if("is_late").alias("n_late"),
+        )
+    )
+
+
 def burst_shares(
     feed: DataFrame, max_pause_seconds: int = 1800, earlier: DataFrame | None = None
 ) -> DataFrame:

@@ -58,34 +58,40 @@ def per_key(
 class _Gathered(Groups):
     """Keys whose rows are together in one partition."""
 
-    def numbered(self, rows):
+    def numbered(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("row", F.monotonically_increasing_id())
 
-    def with_totals(self, rows, **aggregates):
+    def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         whole_key = Window.partitionBy(*self.keys)
         return rows.withColumns({name: total.over(whole_key) for name, total in aggregates.items()})
 
-    def with_neighbours(self, rows, order, carried=()):
+    def with_neighbours(
+        self, rows: DataFrame, order: Sequence[str], carried: Sequence[str] = ()
+    ) -> DataFrame:
         return _scan(rows, self.keys, order, F.struct(*order, *carried))
 
 
 class _Spread(Groups):
     """Crowded keys, of which there are at most `MAX_HOT_KEYS`."""
 
-    def numbered(self, rows):
+    def numbered(self, rows: DataFrame) -> DataFrame:
         # Stored, so that every step and every retried task sees the same numbers.
         return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
-    def with_totals(self, rows, **aggregates):
+    def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         keyed = rows.withColumn("_key", F.struct(*self.keys))
         totals = keyed.groupBy("_key").agg(*[total.alias(n) for n, total in aggregates.items()])
         # One row per crowded key, so the broadcast does not grow with the data.
         return keyed.join(F.broadcast(totals), "_key").drop("_key")
 
-    def with_neighbours(self, rows, order, carried=()):
+    def with_neighbours(
+        self, rows: DataFrame, order: Sequence[str], carried: Sequence[str] = ()
+    ) -> DataFrame:
+        """Scan ranges side by side, then stitch them with the help of one row per range."""
         if _RANGE not in rows.columns:
             place = F.struct(*self.keys, F.spark_partition_id().alias("number"))
-            rows = materialize(rows.repartitionByRange(*self.keys, *order).withColumn(_RANGE, place))
+            ranged = rows.repartitionByRange(*self.keys, *order).withColumn(_RANGE, place)
+            rows = materialize(ranged)
         summary = F.struct(*order, *carried)
         across = Window.partitionBy(*self.keys).orderBy(_RANGE)
         edges = rows.groupBy(*self.keys, _RANGE).agg(

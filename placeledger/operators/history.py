@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from placeledger.functions.dates import date_to_text, day_literal, is_open, text_to_date
 from placeledger.functions.labels import first_label
-from placeledger.model import OPEN_END, OPEN_END_TEXT, PERIOD_COLUMNS
+from placeledger.model import HISTORY_COLUMNS, OPEN_END, OPEN_END_TEXT, PERIOD_COLUMNS
 
 # Where several versions of an id cover a day, the last in this order counts. Nulls sort first.
 VERSION_ORDER = ("valid_from", "valid_to", "level", "par_osm_id", "name")
@@ -65,12 +65,16 @@ def versions(history: DataFrame) -> DataFrame:
     return history.where(F.isnotnull("osm_id") & (F.col("valid_from") <= F.col("valid_to")))
 
 
+def extra_columns(history: DataFrame) -> list[str]:
+    """The columns that this history has beyond the usual six."""
+    return [column for column in history.columns if column not in HISTORY_COLUMNS]
+
+
 def last_versions(rows: DataFrame, *per: str) -> DataFrame:
     """The last row in `VERSION_ORDER` of each id, or of each id and value of the columns `per`."""
-    last = rows.groupBy("osm_id", *per).agg(F.max(F.struct(*VERSION_ORDER)).alias("last"))
-    return last.select(
-        "osm_id", "last.par_osm_id", "last.name", "last.level", "last.valid_from", "last.valid_to"
-    )
+    version = F.struct(*VERSION_ORDER, *extra_columns(rows))
+    last = rows.groupBy("osm_id", *per).agg(F.max(version).alias("last"))
+    return last.select(*[c if c == "osm_id" else f"last.{c}" for c in rows.columns])
 
 
 def to_text(history: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def follow_to_end(links: DataFrame) -> DataFrame:
 def label_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Replace the two ends of each edge by `component`, the least node connected to them.
 
-    Every pass links each node to its least smaller neighbour and contracts the resulting trees.
+    Every pass links each node to its least smaller neighbour and collapses the resulting trees.
     The number of nodes in a component at least halves every second pass.
     """
     ends = (one_end, other_end)

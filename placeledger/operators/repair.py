@@ -5,8 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeledger.model import HISTORY_COLUMNS, OPEN_END, TRACKED_COLUMNS
-from placeledger.operators.history import accepted_rows, reject_reason
+from placeledger.model import OPEN_END, TRACKED_COLUMNS
+from placeledger.operators.history import accepted_rows, extra_columns, reject_reason
 from placeledger.operators.skew import lookup
 from placeledger.operators.timeline import fuse, timeline
 
@@ -34,9 +34,14 @@ def roll_back(history: DataFrame, last_kept_run: date) -> DataFrame:
     return clear.unionByName(borderline).withColumn("valid_to", last_day).drop("reopens")
 
 
-def compact(history: DataFrame) -> DataFrame:
-    """The same states day by day, without repeats, overlaps or adjoining equal versions."""
-    return fuse(timeline(history).select(*HISTORY_COLUMNS), TRACKED_COLUMNS)
+def compact(history: DataFrame, max_gap_days: int = 0) -> DataFrame:
+    """The same states day by day, without repeats, overlaps or adjoining equal versions.
+
+    A unit that came back unchanged after at most `max_gap_days` is taken never to have left, which
+    undoes what a delivery that was cut short did to it.
+    """
+    same = [*TRACKED_COLUMNS, *extra_columns(history)]
+    return fuse(timeline(history).select(*history.columns), same, max_gap=max_gap_days)
 
 
 def unusable_rows(history: DataFrame) -> DataFrame:
@@ -80,5 +85,4 @@ def unswap_dates(typed: DataFrame) -> DataFrame:
         .where("is_needed")
     )
     mended = lookup(readable.where(is_swapped).drop("valid_to"), ends, ["osm_id", "valid_from"])
-    intact = readable.where(~is_swapped)
-    return intact.select(*HISTORY_COLUMNS).unionByName(mended.select(*HISTORY_COLUMNS))
+    return readable.where(~is_swapped).unionByName(mended.drop("is_needed")).drop("status")

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeledger.functions.dates import day_literal, is_open, next_among, utc_day
+from placeledger.functions.dates import covers, day_literal, is_open, next_among, utc_day
 from placeledger.functions.labels import first_label
 from placeledger.model import (
     HISTORY_COLUMNS,
@@ -21,7 +21,7 @@ from placeledger.model import (
 )
 from placeledger.operators.scd2 import splice
 from placeledger.operators.skew import HotKeys
-from placeledger.operators.timeline import fuse
+from placeledger.operators.timeline import fuse, timeline
 from placeledger.operators.units import pick_units, preference, stack_levels
 
 DATED_KEYS = ("osm_id", "extract_date")
@@ -177,3 +177,31 @@ def churn_by_region(series: DataFrame, region: str = "admin_l4d") -> DataFrame:
         .groupBy(day, "region_id")
         .agg(*[F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in kinds])
     )
+
+
+def drift(history: DataFrame, series: DataFrame) -> DataFrame:
+    """Per delivery, the ids on which it agrees with what `history` says of its day, and the others.
+
+    A version covers its last day, so a unit that was closed on a delivery's day counts as
+    'undelivered' on it.
+    """
+    days = F.array(*map(day_literal, delivery_dates(series))).cast("array<date>")
+    values = F.struct(*TRACKED_COLUMNS)
+    expected = (
+        timeline(history)
+        .withColumn("extract_date", F.explode(days))
+        .where(covers(F.col("extract_date")))
+        .select(*DATED_KEYS, values.alias("expected"))
+    )
+    delivered = dated_units(dated_rows(series)).select(*DATED_KEYS, values.alias("delivered"))
+    kinds = {
+        "n_agreeing": F.col("expected") == F.col("delivered"),
+        "n_differing": F.col("expected") != F.col("delivered"),
+        "n_undelivered": F.isnull("delivered"),
+        "n_unexpected": F.isnull("expected"),
+    }
+    return (
+        expected.join(delivered, list(DATED_KEYS), "full")
+        .groupBy("extract_date")
+        .agg(*[F.count_if(holds).alias(kind) for kind, holds in kinds.items()])
+    )

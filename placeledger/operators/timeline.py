@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeledger.functions.dates import day_literal, is_open
-from placeledger.model import HISTORY_COLUMNS, OPEN_END
-from placeledger.operators.history import VERSION_ORDER, last_versions, versions
+from placeledger.model import OPEN_END
+from placeledger.operators.history import VERSION_ORDER, extra_columns, last_versions, versions
 from placeledger.operators.skew import HotKeys, lookup
 
 
@@ -23,21 +23,22 @@ def timeline(history: DataFrame) -> DataFrame:
 
     A version has its *turn* from its start until the next one starts. If it ends sooner, the rest
     of its turn goes to earlier versions that it had covered up. A crowded id is first reduced to
-    the one version per start day that gets a turn. The result is partitioned by id.
+    the one version per start day that gets a turn, so no window or list outgrows the calendar.
+    The result is partitioned by id.
     """
-    rows = versions(history).select(*HISTORY_COLUMNS)
+    rows, extra = versions(history), extra_columns(history)
     rows = HotKeys.find(rows, ["osm_id"]).route(
         rows, crowded=lambda part: last_versions(part, "valid_from")
     )
-    in_order = Window.partitionBy("osm_id").orderBy(*VERSION_ORDER)
+    in_order = Window.partitionBy("osm_id").orderBy(*VERSION_ORDER, *extra)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    version, turn_end = F.struct(*VERSION_ORDER), F.col("turn_end")
+    version, turn_end = F.struct(*VERSION_ORDER, *extra), F.col("turn_end")
     before_next = F.date_sub(F.lead("valid_from").over(in_order), 1)
     covered_up = F.collect_list(F.when(F.col("valid_to") > turn_end, version)).over(earlier)
 
     def period(shown: Column, first_day: Column) -> Column:
         return F.struct(
-            *[shown[column].alias(column) for column in ("par_osm_id", "name", "level")],
+            *[shown[column].alias(column) for column in ("par_osm_id", "name", "level", *extra)],
             first_day.alias("valid_from"),
             F.least(shown["valid_to"], turn_end).alias("valid_to"),
             shown["valid_from"].alias("version_from"),
@@ -61,17 +62,18 @@ def timeline(history: DataFrame) -> DataFrame:
     )
 
 
-def fuse(periods: DataFrame, same: Sequence[str], keys: Sequence[str] = ("osm_id",)) -> DataFrame:
-    """Join up a key's adjoining periods that agree in the `same` columns.
+def fuse(
+    periods: DataFrame, same: Sequence[str], keys: Sequence[str] = ("osm_id",), max_gap: int = 0
+) -> DataFrame:
+    """Join up a key's periods that agree in `same` and have at most `max_gap` days between them.
 
     A key's periods must not overlap. Other columns keep the value of the first period.
     """
     in_order = Window.partitionBy(*keys).orderBy("valid_from")
     throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     values = F.struct(*same)
-    continues = (F.date_add("previous_end", 1) == F.col("valid_from")) & (
-        F.col("previous_values") == values
-    )
+    is_near = F.datediff("valid_from", "previous_end") <= max_gap + 1
+    continues = is_near & (F.col("previous_values") == values)
     return (
         periods.select(
             "*",

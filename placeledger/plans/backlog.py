@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeledger.errors import RunOrderError
 from placeledger.functions.dates import day_literal, utc_day
 from placeledger.operators.feed import faulty_edits, merge_feed, valid_changes
 from placeledger.operators.history import rejected_rows
@@ -65,10 +66,21 @@ def correct(store: SnapshotHistory, series: DataFrame) -> DataFrame:
 
 
 def apply_feed(store: SnapshotHistory, journal: Journal, feed: DataFrame) -> None:
-    """Continue the published history with the edits that were made after it."""
+    """Continue the published history with whole days of edits that were made after it.
+
+    Older edits would end versions before they began, so a feed that holds any is refused. That
+    also keeps a feed from being applied twice.
+    """
     base = store.table.latest()
-    (last_edit,) = valid_changes(feed).agg(F.max(utc_day("changed_at"))).first()
-    as_of = max(last_edit or date.min, base.as_of if base else date.min)
+    applied_until = base.as_of if base else date.min
+    day = utc_day("changed_at")
+    first_day, last_day = valid_changes(feed).agg(F.min(day), F.max(day)).first()
+    if first_day and first_day <= applied_until:
+        raise RunOrderError(
+            f"the feed starts on {first_day}, but the history already reflects {applied_until}; "
+            "roll the history back first"
+        )
+    as_of = last_day or applied_until
     stored = store.read_unsettled(base)
     journal.quarantine("edits", faulty_edits(feed), as_of)
     journal.quarantine("history", rejected_rows(stored), as_of)

@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 from placeledger.plans.journal import Journal
 from placeledger.scratch import new_folder
+from placeledger.sources.database import DatabaseSettings
+from placeledger.sources.database_history import DatabaseHistory
 from placeledger.sources.snapshot_history import SnapshotHistory
 from placeledger.sources.snapshots import SnapshotTable
 from placeledger.sources.text_history import TextHistory
@@ -31,6 +33,10 @@ class Workspace:
         """The history of a directory that is kept as delimited text."""
         return TextHistory(self.spark, self.path("history.csv"), single_file=single_file)
 
+    def database_history(self, settings: DatabaseSettings) -> DatabaseHistory:
+        """The history of a directory that is kept in a database, with its backups here."""
+        return DatabaseHistory(self.spark, settings, self.path("backups"))
+
     def table(self, name: str) -> SnapshotTable:
         """A derived table."""
         return SnapshotTable(self.spark, self.path(f"tables/{name}"))

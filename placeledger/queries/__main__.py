@@ -1,9 +1,9 @@
 """Run one ready-made job on a folder of Parquet tables."""
 
 import argparse
-import inspect
 from collections.abc import Sequence
 
+from placeledger.cli import log_progress
 from placeledger.queries.catalog import jobs
 from placeledger.session import build_session
 
@@ -11,7 +11,7 @@ from placeledger.session import build_session
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the named job, and write its result as Parquet or print its first rows."""
     known = jobs()
-    purposes = [f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in known.items()]
+    purposes = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in known.items()]
     parser = argparse.ArgumentParser(
         "python -m placeledger.queries",
         description=__doc__,
@@ -31,4 +31,5 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 if __name__ == "__main__":
+    log_progress()
     main()

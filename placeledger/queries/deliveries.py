@@ -1,7 +1,6 @@
 """Reading and checking deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from placeledger.operators import delivery_checks, units
 from placeledger.operators.similar_names import similar_siblings

@@ -143,7 +143,8 @@ MONTHLY_UNIT_COUNTS_SQL = f"""
     WITH {sql.STATES},
     months AS (
         SELECT last_day(unnest(generate_series(
-            date_trunc('month', min(valid_from)), DATE '2024-05-01', INTERVAL 1 MONTH))) AS month_end
+            date_trunc('month', min(valid_from)), DATE '2024-05-01', INTERVAL 1 MONTH
+        ))) AS month_end
         FROM versions)
     SELECT month_end, level, count(*) AS n_units, count(*) - count(name) AS n_unnamed,
         count(*) - count(par_osm_id) AS n_parentless

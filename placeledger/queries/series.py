@@ -5,11 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeledger.operators.series import churn_by_region, delivery_dates, punctual_rows
+from placeledger.operators.feed import merge_feed
+from placeledger.operators.series import churn_by_region, delivery_dates, drift, punctual_rows
 from placeledger.plans import backlog
 from placeledger.plans.workspace import Workspace
 from placeledger.queries import sql
-from placeledger.queries.inputs import RUN_DATE, later_deliveries, workspace_with_history
+from placeledger.queries.inputs import (
+    RUN_DATE,
+    later_deliveries,
+    stored_history,
+    workspace_with_history,
+)
+from placeledger.scratch import materialize
 from placeledger.sources.tables import read_table
 
 
@@ -81,7 +88,7 @@ LATE_DELIVERY_CORRECTIONS_SQL = f"""
 
 def change_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue the history with the feed's upserts and deletes."""
-    work = workspace_with_history(spark, data_dir)
+    work = workspace_with_history(spark, data_dir, as_of=date.min)
     backlog.apply_feed(work.history, work.journal, read_table(spark, data_dir, "unit_changes"))
     return work.history.read()
 
@@ -112,6 +119,28 @@ CHANGE_FEED_MERGE_SQL = f"""
 """
 
 
+def feed_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far a history kept from the edit feed strays from each full delivery."""
+    feed = read_table(spark, data_dir, "unit_changes")
+    continued = materialize(merge_feed(stored_history(spark, data_dir), feed))
+    return drift(continued, later_deliveries(spark, data_dir))
+
+
+FEED_DELIVERY_DRIFT_SQL = f"""
+    WITH {sql.DATED_UNITS},
+    expected AS (
+        FROM ({CHANGE_FEED_MERGE_SQL}) JOIN dates ON extract_date BETWEEN valid_from AND valid_to
+        QUALIFY row_number() OVER (
+            PARTITION BY osm_id, extract_date ORDER BY {sql.LAST_VERSION_FIRST}) = 1)
+    SELECT extract_date,
+        count(*) FILTER (h.osm_id = u.osm_id AND {sql.same("h", "u")}) AS n_agreeing,
+        count(*) FILTER (h.osm_id = u.osm_id AND NOT {sql.same("h", "u")}) AS n_differing,
+        count(*) FILTER (u.osm_id IS NULL) AS n_undelivered,
+        count(*) FILTER (h.osm_id IS NULL) AS n_unexpected
+    FROM expected h FULL JOIN dated u USING (osm_id, extract_date) GROUP BY ALL
+"""
+
+
 def unit_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the deliveries, the newer half first, into a table with one row per unit."""
     master = Workspace.fresh(spark).table("unit_master")

@@ -157,7 +157,9 @@ PARSED_LINES = r"""
              FOR f IN regexp_extract_all(line || ';', '("(?:[^"\\]|\\.)*"|[^;]*);', 1)] AS fields
         FROM extract_files JOIN extract_lines USING (file_name))"""
 
-_FIELDS = ", ".join(f"fields[list_position(names, '{c.upper()}')] AS {c}" for c in DELIVERED_COLUMNS)
+_FIELDS = ", ".join(
+    f"fields[list_position(names, '{column.upper()}')] AS {column}" for column in DELIVERED_COLUMNS
+)
 FILE_ROWS = f"""{PARSED_LINES},
     file_rows AS (
         SELECT level::INT AS level, {_FIELDS}

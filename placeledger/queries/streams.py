@@ -8,6 +8,7 @@ from placeledger.scratch import new_folder
 from placeledger.sources.tables import read_table
 from placeledger.streaming.deliveries import DeliveryHistory
 from placeledger.streaming.edits import CurrentUnits, DailyEditCounts, EditBursts, TimedHistory
+from placeledger.streaming.health import FeedHealth
 from placeledger.streaming.registrations import MonthlyParentTotals
 from placeledger.streaming.replay import replay
 
@@ -74,6 +75,22 @@ STREAM_CHANGE_COUNTS_SQL = f"""
 """
 
 
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the feed's volume, faulty rows and lag per hour of arrival."""
+    job = FeedHealth(spark, new_folder(spark, "feed-health"))
+    return replay(read_table(spark, data_dir, "unit_changes"), job)
+
+
+STREAM_FEED_HEALTH_SQL = """
+    SELECT to_timestamp(epoch_us(received_at) // 3600000000 * 3600) AS hour, count(*) AS n_rows,
+        count(*) FILTER (osm_id IS NULL OR changed_at IS NULL
+                         OR coalesce(op, '') NOT IN ('upsert', 'delete')) AS n_faulty,
+        max(epoch_us(received_at) // 1000000 - epoch_us(changed_at) // 1000000)
+            AS max_delay_seconds
+    FROM unit_changes GROUP BY ALL
+"""
+
+
 def stream_edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag units that are edited in quick succession, a sign of an edit war or a runaway bot."""
     job = EditBursts(spark, new_folder(spark, "edit-bursts"))

@@ -4,13 +4,14 @@ import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from uuid import uuid4
+from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from placeledger.errors import InputError
+from placeledger.scratch import new_folder
 from placeledger.session import is_local
 
 SETTING_PREFIX = "spark.placeledger.jdbc."
@@ -62,11 +63,12 @@ class DatabaseSettings:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "DatabaseSettings":
-        """A new in-memory Derby database, which only the process of a local session can see."""
-        if not is_local(spark):
+        """A new Derby database in the shared folder, which only a local session's process sees."""
+        folder = urlparse(new_folder(spark, "database"), scheme="file")
+        if not is_local(spark) or folder.scheme != "file":
             raise InputError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
         spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-        return cls(f"jdbc:derby:memory:{uuid4().hex};create=true")
+        return cls(f"jdbc:derby:{folder.path};create=true")
 
 
 class Database:
@@ -87,7 +89,7 @@ class Database:
         try:
             self.first_row(f"SELECT 1 FROM {table} WHERE 1 = 0")
         except Py4JJavaError as error:
-            if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
+            if _sql_state(error) in _NO_SUCH_TABLE:
                 return False
             raise
         return True
@@ -105,27 +107,30 @@ class Database:
 
     def first_row(self, query: str) -> list[str] | None:
         """The first row of a small query, as text."""
-        with closing(self._connect()) as connection, closing(connection.createStatement()) as cursor:
-            found = cursor.executeQuery(query)
+        with closing(self._connect()) as connection:
+            found = connection.createStatement().executeQuery(query)
             if not found.next():
                 return None
             return [found.getString(n + 1) for n in range(found.getMetaData().getColumnCount())]
 
     @contextmanager
-    def transaction(self) -> Iterator[Callable[[str], None]]:
-        """Yield a function that runs a statement.
+    def transaction(self) -> Iterator[Callable[..., None]]:
+        """Yield a function that runs a statement, with a text for each `?` in it.
 
         The statements take effect together when the block ends, or not at all if it raises.
         """
-        with closing(self._connect()) as connection, closing(connection.createStatement()) as cursor:
-
-            def execute(statement: str) -> None:
-                try:
-                    cursor.execute(statement)
-                except Py4JJavaError as error:
-                    if (error.java_exception.getSQLState() or "").startswith(_CONSTRAINT_VIOLATED):
-                        raise ConstraintError(error.java_exception.getMessage()) from error
-                    raise
+        with closing(self._connect()) as connection:
+
+            def execute(statement: str, *texts: str) -> None:
+                with closing(connection.prepareStatement(statement)) as prepared:
+                    for position, text in enumerate(texts, 1):
+                        prepared.setString(position, text)
+                    try:
+                        prepared.execute()
+                    except Py4JJavaError as error:
+                        if _sql_state(error).startswith(_CONSTRAINT_VIOLATED):
+                            raise ConstraintError(error.java_exception.getMessage()) from error
+                        raise
 
             connection.setAutoCommit(False)
             try:
@@ -141,3 +146,7 @@ class Database:
         for name, value in self._settings.properties.items():
             properties.setProperty(name, value)
         return java.sql.DriverManager.getConnection(self._settings.url, properties)
+
+
+def _sql_state(error: Py4JJavaError) -> str:
+    return error.java_exception.getSQLState() or ""

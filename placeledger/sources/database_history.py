@@ -6,11 +6,13 @@ table, checks it, and only then moves the rows across in one transaction. The ch
 rows doubled by a task that was retried after it had committed.
 
 The same transaction enters the run in the table `<history>_runs` under the next number. The number
-is a primary key, so of two runs that started from the same state only one can commit.
+is a primary key, so of two runs that started from the same state only one can commit. The entry
+also names the copy that the run started from, which serves as a backup and as the base of a rerun.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
 
@@ -25,6 +27,16 @@ from placeledger.sources.stores import Revision, Staged
 from placeledger.sources.tables import HISTORY_SCHEMA, empty_table
 
 _STAGING_ATTEMPTS = 3
+_RUN_COLUMNS = "run_no INTEGER NOT NULL PRIMARY KEY, run_date CHAR(10), base_path VARCHAR(2000)"
+
+
+@dataclass(frozen=True)
+class _Run:
+    """An entry in the table of runs. `base_path` is empty if the run started from nothing."""
+
+    number: int = 0
+    run_date: date = date.min
+    base_path: str = ""
 
 
 def id_slices(id_column: str, n_slices: int) -> list[str]:
@@ -42,10 +54,14 @@ def id_slices(id_column: str, n_slices: int) -> list[str]:
 
 
 class DatabaseHistory:
-    """The history table that `settings` name. It may be typed or text, with names in any case."""
+    """The history table that `settings` name. It may be typed or text, with names in any case.
 
-    def __init__(self, spark: SparkSession, settings: DatabaseSettings):
+    Each run leaves a copy of the table's previous content under `backup_folder`.
+    """
+
+    def __init__(self, spark: SparkSession, settings: DatabaseSettings, backup_folder: str):
         self.spark = spark
+        self._backup_folder = backup_folder
         self._table = settings.table
         self._runs_table = f"{settings.table}_runs"
         self._connections = settings.connections
@@ -63,30 +79,39 @@ class DatabaseHistory:
         """Create the table and fill it with `history`, every row as it is."""
         if self.exists():
             raise InputError(f"{self._table} exists already")
-        self._replace(history, self._last_run()[0] + 1, date.min)
+        self._replace(history, _Run(self._last_run().number + 1))
 
     def begin(self, run_date: date) -> Revision:
-        """Start from the table as it is now; it keeps no earlier states for a rerun to use."""
-        number, last_date = self._last_run()
-        if last_date > run_date:
-            raise RunOrderError(f"a run for {run_date} would undo the run of {last_date}")
-        exists = self.exists()
-        stored = materialize(self.read()) if exists else empty_table(self.spark, HISTORY_SCHEMA)
+        """Start from the table as it was before `run_date`, so a rerun replaces its predecessor."""
+        last = self._last_run()
+        if last.run_date > run_date:
+            raise RunOrderError(f"a run for {run_date} would undo the run of {last.run_date}")
+        base_path = last.base_path if last.run_date == run_date else self._back_up(run_date)
+        run = _Run(last.number + 1, run_date, base_path)
 
         def stage(rows: DataFrame) -> Staged:
             written = materialize(rows)
             history = written.where(F.isnull("reason")).drop("reason")
             left_out = written.where(F.isnotnull("reason"))
-            return Staged(history, left_out, lambda: self._replace(history, number + 1, run_date))
+            return Staged(history, left_out, lambda: self._replace(history, run))
 
-        return Revision(stored, not exists, stage)
+        if not base_path:
+            return Revision(empty_table(self.spark, HISTORY_SCHEMA), True, stage)
+        return Revision(self.spark.read.parquet(base_path), False, stage)
 
-    def _last_run(self) -> tuple[int, date]:
-        if self._database.has_table(self._runs_table):
-            query = f"SELECT run_no, run_date FROM {self._runs_table} ORDER BY run_no DESC"
-            if last := self._database.first_row(query):
-                return int(last[0]), date.fromisoformat(last[1])
-        return 0, date.min
+    def _back_up(self, run_date: date) -> str:
+        if not self.exists():
+            return ""
+        path = f"{self._backup_folder}/before-{run_date}-{uuid4().hex}"
+        self.read().write.parquet(path)
+        return path
+
+    def _last_run(self) -> _Run:
+        query = f"SELECT run_no, run_date, base_path FROM {self._runs_table} ORDER BY run_no DESC"
+        if self._database.has_table(self._runs_table) and (row := self._database.first_row(query)):
+            number, run_date, base_path = row
+            return _Run(int(number), date.fromisoformat(run_date), base_path or "")
+        return _Run()
 
     def _read(self, table: str) -> DataFrame:
         names = self._quoted_names(table)
@@ -97,7 +122,7 @@ class DatabaseHistory:
         columns = self._database.read(table).columns
         return {column.lower(): self._database.quote(column) for column in columns}
 
-    def _replace(self, history: DataFrame, run_no: int, run_date: date) -> None:
+    def _replace(self, history: DataFrame, run: _Run) -> None:
         """Put `history` in place of the table's rows, and verify the outcome."""
         expected = fingerprint(history).first()
         with self._staging_table(history, expected) as staging:
@@ -108,7 +133,8 @@ class DatabaseHistory:
             columns = ", ".join(names[column] for column in history.columns)
             with self._database.transaction() as execute:
                 try:
-                    execute(f"INSERT INTO {self._runs_table} VALUES ({run_no}, '{run_date}')")
+                    entry = f"INSERT INTO {self._runs_table} VALUES ({run.number}, ?, ?)"
+                    execute(entry, run.run_date.isoformat(), run.base_path)
                 except ConstraintError:
                     raise ConcurrentRunError(f"another run replaced {self._table} first") from None
                 execute(f"DELETE FROM {self._table}")
@@ -121,9 +147,8 @@ class DatabaseHistory:
         if not self.exists():
             self._database.create(self._table, history.where("false"))
         if not self._database.has_table(self._runs_table):
-            columns = "run_no INTEGER NOT NULL PRIMARY KEY, run_date CHAR(10) NOT NULL"
             with self._database.transaction() as execute:
-                execute(f"CREATE TABLE {self._runs_table} ({columns})")
+                execute(f"CREATE TABLE {self._runs_table} ({_RUN_COLUMNS})")
 
     @contextmanager
     def _staging_table(self, history: DataFrame, expected: Row) -> Iterator[str]:

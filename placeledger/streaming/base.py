@@ -1,7 +1,7 @@
 """What the streaming jobs share: checkpointed queries and tables that take each batch once.
 
-The jobs use no event-time watermark, because a row must count however late it comes. What they
-need to remember lives in stored tables or in Spark's state store, never in the job's own memory.
+A row must count however late it comes, so the jobs that go by the time of an event use no
+watermark. What they need to remember lives in stored tables, never in the job's own memory.
 """
 
 from abc import ABC, abstractmethod

@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeledger.functions.dates import MICROS_PER_SECOND, day_literal, utc_day, utc_week
+from placeledger.functions.dates import MICROS_PER_SECOND, day_literal, utc_week
 from placeledger.model import OPEN_END, UNIT_COLUMNS
 from placeledger.operators import feed
 from placeledger.operators.views import as_of
-from placeledger.sources.snapshots import SnapshotTable, section_name
+from placeledger.sources.snapshots import section_name
 from placeledger.streaming.base import SEED_BATCH, BatchTable, StreamJob, UpsertTable
 
 _QUARANTINE = "quarantine"
@@ -96,6 +96,9 @@ class LoggedFeedJob(StreamJob):
         rows = self.derive(self.log.read_parts(recent, logged.schema), earlier)
         self.table.put(rows, batch_id, last_week.cast("string"), keep=settled)
 
+    def read(self) -> DataFrame:
+        return self.table.read()
+
     def quarantined(self) -> DataFrame:
         """The rows of the feed that are not changes, with their `reason`."""
         return self.log.read_section(_QUARANTINE)
@@ -110,9 +113,6 @@ class TimedHistory(LoggedFeedJob):
     def weeks(self) -> tuple[Column, Column]:
         return utc_week("valid_from"), F.coalesce(utc_week("valid_until"), F.lit(OPEN_END))
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 class EditBursts(LoggedFeedJob):
     """Runs of quick edits to one unit, those still going on included. A late edit may fuse two."""
@@ -135,35 +135,16 @@ class EditBursts(LoggedFeedJob):
         return feed.summarize_bursts(self.table.read(), self._min_changes)
 
 
-class DailyEditCounts(StreamJob):
+class DailyEditCounts(LoggedFeedJob):
     """Exact counts of changes, touched units and late arrivals per UTC day and operation."""
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, root: str, late_after_seconds: int = 3600):
         super().__init__(spark, root)
-        self.table = SnapshotTable(spark, f"{self.root}/counts")
-        self._max_delay = late_after_seconds * MICROS_PER_SECOND
+        self._late_after_seconds = late_after_seconds
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """A stream cannot count distinct ids, so each id is passed once per group and summed."""
-        group = ["change_date", "op"]
-        changes = feed.valid_changes(stream).withColumn("change_date", utc_day("changed_at"))
-        is_late = F.unix_micros("received_at") - F.unix_micros("changed_at") > self._max_delay
-        return (
-            changes.select("change_id", *group, is_late.alias("is_late"))
-            .unionByName(changes.select("osm_id", *group), allowMissingColumns=True)
-            .distinct()
-            .groupBy(*group)
-            .agg(
-                F.count("change_id").alias("n_changes"),
-                F.count("osm_id").alias("n_units"),
-                F.count_if("is_late").alias("n_late"),
-            )
-        )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.replace(batch)
+    def derive(self, changes: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        return feed.daily_counts(changes, self._late_after_seconds)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def weeks(self) -> tuple[Column, Column]:
+        week = F.trunc("change_date", "week")
+        return week, week

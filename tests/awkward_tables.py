@@ -126,15 +126,17 @@ class AwkwardTables(random.Random):
     def delivered(self, unit: dict) -> dict:
         row = {ancestor_column(level): self.maybe(self.some_id(), 0.85) for level in (2, 3, 7)}
         row[ancestor_column(self.choice([4, 5, 6, 8, 9, 10]))] = unit.get("par_osm_id")
+        level = unit["level"]
         return row | {
             "osm_id": unit["osm_id"],
             "name": unit["name"],
             "name_en": self.maybe(self.choice(NAMES), 0.7),
-            "level": unit["level"] if unit["level"] and self.random() < 0.7 else self.randint(2, 10),
+            "level": level if level and self.random() < 0.7 else self.randint(2, 10),
         }
 
     def delivery_from(self, history: list[dict]) -> list[dict]:
-        still_there = [row for row in history if row["valid_to"] == OPEN_END and self.random() < 0.7]
+        still_open = [row for row in history if row["valid_to"] == OPEN_END]
+        still_there = [row for row in still_open if self.random() < 0.7]
         units = still_there + [self.some_unit() for _ in range(25)]
         return self.with_repeats([self.delivered(unit) for unit in units])
 

@@ -75,8 +75,10 @@ def awkward_dir(awkward_tables, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def empty_dir(awkward_tables, tmp_path_factory) -> str:
+    """Tables without rows, and level files with nothing but their headers."""
+    headers = {"extract_files": awkward_tables["extract_files"]}
+    return write_tables(tmp_path_factory.mktemp("empty"), headers)
 
 
 @pytest.fixture(scope="session")

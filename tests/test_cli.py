@@ -84,7 +84,8 @@ def test_checking_previewing_and_running_a_partial_refresh(command, spark, work,
     assert "|8|closed|none|none|1|" in printed("refresh", *options, "--dry-run")
     assert work.history.table.numbers() == [1]
     assert command("refresh", *options) == 0
-    assert_same_rows(work.history.read(), [*stored[:2], version("3", None, "Gone", end="2024-06-15")])
+    closed = version("3", None, "Gone", end="2024-06-15")
+    assert_same_rows(work.history.read(), [*stored[:2], closed])
     assert "|2024-06-15|merge|true|" in printed("log")
     assert printed("outdated", "--keep", 1).endswith("section=open\n")
 
@@ -110,8 +111,9 @@ def test_catching_up_without_a_history_rebuilds_it(command, work, awkward_dir):
     assert_same_rows(work.history.read(), run_sql(HISTORY_BACKFILL_SQL, awkward_dir))
 
 
-def test_applying_a_feed_quarantines_what_is_no_change(command, work, awkward_dir):
+def test_a_feed_is_applied_once_and_its_faulty_rows_are_quarantined(command, work, awkward_dir):
     assert command("apply-feed", f"{awkward_dir}/unit_changes.parquet") == 0
+    assert command("apply-feed", f"{awkward_dir}/unit_changes.parquet") == 1
     reasons = work.journal.quarantined("edits").select("reason").distinct()
     assert_same_rows(reasons, [("null_id",), ("null_time",), ("unknown_op",)])
     assert not work.history.read().isEmpty()

@@ -15,7 +15,6 @@ from placeledger.sources.database import (
     Database,
     DatabaseSettings,
 )
-from placeledger.sources.database_history import DatabaseHistory
 from tests.support import assert_same_rows, delivery_of, history_of, version
 
 MONDAY = date(2024, 7, 1)
@@ -41,19 +40,19 @@ def test_settings_come_from_the_session_and_are_not_printed(spark, monkeypatch):
     assert "made-up" not in repr(found)
 
 
-def test_any_number_of_slices_reads_every_row_once(spark, settings):
+def test_any_number_of_slices_reads_every_row_once(spark, settings, work):
     ids = [*map(str, range(120)), None, "", "7 ", "-7", "x"]
     rows = [version(osm_id, None, "long " * 400) for osm_id in ids]
-    DatabaseHistory(spark, settings).load(history_of(spark, *rows))
+    work.database_history(settings).load(history_of(spark, *rows))
     for connections in (1, 3, 12):
-        store = DatabaseHistory(spark, DatabaseSettings(settings.url, connections=connections))
+        store = work.database_history(DatabaseSettings(settings.url, connections=connections))
         assert_same_rows(store.read(), rows)
     with pytest.raises(InputError, match="exists already"):
         store.load(history_of(spark))
 
 
 def test_a_write_that_fails_after_the_delete_leaves_the_old_rows(spark, settings, work):
-    store = DatabaseHistory(spark, settings)
+    store = work.database_history(settings)
     store.load(history_of(spark, version("1", None, "A")))
     with Database(spark, settings).transaction() as execute:
         execute(f'ALTER TABLE {settings.table} ADD CHECK ("level" = 8)')
@@ -63,7 +62,7 @@ def test_a_write_that_fails_after_the_delete_leaves_the_old_rows(spark, settings
     assert_same_rows(store.read(), [version("1", None, "A")])
 
 
-def test_rows_doubled_on_their_way_to_the_database_are_staged_again(spark, settings, monkeypatch):
+def test_rows_doubled_on_their_way_are_staged_again(spark, settings, work, monkeypatch):
     create, attempts = Database.create, []
 
     def double_at_first(database: Database, table: str, rows) -> None:
@@ -71,7 +70,7 @@ def test_rows_doubled_on_their_way_to_the_database_are_staged_again(spark, setti
         attempts.append(table)
 
     monkeypatch.setattr(Database, "create", double_at_first)
-    store = DatabaseHistory(spark, settings)
+    store = work.database_history(settings)
     store.load(history_of(spark, version("1", None, "A")))
     assert_same_rows(store.read(), [version("1", None, "A")])
     assert not Database(spark, settings).has_table(attempts[0])
@@ -80,7 +79,7 @@ def test_rows_doubled_on_their_way_to_the_database_are_staged_again(spark, setti
 def test_a_text_table_with_upper_case_names_keeps_its_form(spark, settings, work):
     stored = to_text(history_of(spark, version("1", None, "A")))
     Database(spark, settings).create(settings.table, stored.toDF(*map(str.upper, stored.columns)))
-    store = DatabaseHistory(spark, settings)
+    store = work.database_history(settings)
     Refresh(store, work.journal).run(delivery_of(spark, ("1", None, "B", 8)), MONDAY)
     expected = [
         ("1", None, "A", "8", "2023-01-01", "2024-06-30"),
@@ -89,7 +88,7 @@ def test_a_text_table_with_upper_case_names_keeps_its_form(spark, settings, work
     assert_same_rows(store.read(), expected)
 
 
-def test_an_unreachable_database_is_not_taken_for_a_first_load(spark, settings):
+def test_an_unreachable_database_is_not_taken_for_a_first_load(spark, settings, work):
     never_created = DatabaseSettings(settings.url.removesuffix(";create=true"))
     with pytest.raises(Py4JJavaError, match="not found"):
-        DatabaseHistory(spark, never_created).begin(MONDAY)
+        work.database_history(never_created).begin(MONDAY)

@@ -5,10 +5,11 @@ import gzip
 import pytest
 
 from placeledger.errors import InputError
+from placeledger.queries.refreshes import history_first_load
 from placeledger.sources.delimited import read_delimited, write_delimited
 from placeledger.sources.level_files import read_level_files, restore_level_files
 from tests.awkward_tables import NAMES
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, write_tables
 
 COLUMNS = ("osm_id", "name")
 
@@ -30,7 +31,7 @@ def test_ragged_quoted_and_blank_lines(spark, tmp_path):
 @pytest.mark.parametrize(
     ("name", "content"),
     [
-        ("marked.txt", "﻿OSM_ID;NAME\r\n1;Ёж\r\n".encode()),
+        ("marked.txt", "\ufeffOSM_ID;NAME\r\n1;Ёж\r\n".encode()),
         ("quoted.txt", '\n"NAME";"OSM_ID"\nЁж;1'.encode()),
         ("packed.txt.gz", gzip.compress("OSM_ID;NAME\n1;Ёж\n".encode())),
     ],
@@ -52,6 +53,11 @@ def test_a_missing_file_or_column_is_named(spark, tmp_path):
         read_level_files(spark, str(tmp_path), [3], COLUMNS)
 
 
+def test_an_archive_that_lacks_a_level_file_stops_the_job(spark, tmp_path):
+    with pytest.raises(InputError, match=r"missing file .*admin_lev2\.txt"):
+        history_first_load(spark, write_tables(tmp_path, {}))
+
+
 def test_parts_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_path):
     (tmp_path / "part-1").write_text("OSM_ID;NAME\n1;A\n")
     (tmp_path / "part-2").write_text("NAME;OSM_ID\nB;2\n")

@@ -52,7 +52,8 @@ def test_true_successors_outscore_others_whatever_the_held_out_labels(spark, sam
 
 
 def test_later_edits_do_not_change_the_features_of_earlier_ones(spark, awkward_dir):
-    feed, history = read_table(spark, awkward_dir, "unit_changes"), stored_history(spark, awkward_dir)
+    feed = read_table(spark, awkward_dir, "unit_changes")
+    history = stored_history(spark, awkward_dir)
     earlier = feed.where(F.col("changed_at") <= datetime(2024, 6, 16, 23, 15, tzinfo=UTC))
     then, now = (rows_of(harmful_edits.edit_features(rows, history)) for rows in (earlier, feed))
     assert then and then < now

@@ -42,7 +42,8 @@ def test_no_job_shuffles_more_than_it_must(plan, job, n_shuffles):
 
 
 def test_a_merge_shuffles_only_open_rows(plan):
-    shuffled, carried = re.findall(r"admin_history.*PushedFilters: (.*)", plan(merges.scd2_custom_keys))
+    text = plan(merges.scd2_custom_keys)
+    shuffled, carried = re.findall(r"admin_history.*PushedFilters: (.*)", text)
     assert " EqualTo(valid_to,9999-12-31)" in shuffled
     assert "Not(EqualTo(valid_to,9999-12-31))" in carried
 

@@ -24,7 +24,6 @@ from placeledger.operators.units import check_keys
 from placeledger.plans.journal import RunReport
 from placeledger.plans.refresh import Refresh
 from placeledger.sources.database import DatabaseSettings
-from placeledger.sources.database_history import DatabaseHistory
 from placeledger.sources.storage import Storage
 from tests.support import assert_same_rows, delivery_of, history_of, units_of, version
 
@@ -35,8 +34,8 @@ MONDAY, TUESDAY, WEDNESDAY = (date(2024, 7, day) for day in (1, 2, 3))
 def refresh(request, spark, work) -> Refresh:
     """The job on each kind of store, without a history yet."""
     if request.param == "jdbc":
-        return Refresh(DatabaseHistory(spark, DatabaseSettings.embedded(spark)), work.journal)
-    return Refresh(work.history if request.param == "parquet" else work.text_history(), work.journal)
+        return Refresh(work.database_history(DatabaseSettings.embedded(spark)), work.journal)
+    return Refresh(work.text_history() if request.param == "csv" else work.history, work.journal)
 
 
 @pytest.fixture
@@ -96,7 +95,6 @@ def test_an_empty_first_delivery_publishes_an_empty_history(refresh, named):
     assert not refresh.store.begin(TUESDAY).is_first_load
 
 
-@pytest.mark.parametrize("refresh", ["parquet", "csv"], indirect=True)
 def test_a_rerun_leaves_no_trace_of_the_first_attempt(refresh, named):
     refresh.run(named(a="A", b="B"), MONDAY)
     refresh.run(named(a="Wrong", c="Wrong"), TUESDAY)
@@ -106,7 +104,8 @@ def test_a_rerun_leaves_no_trace_of_the_first_attempt(refresh, named):
 
 
 def test_rows_left_out_of_either_input_are_quarantined(spark, work):
-    work.history.load(history_of(spark, version(None, None, "U"), version("1", None, "V", end=None)))
+    unusable = [version(None, None, "U"), version("1", None, "V", end=None)]
+    work.history.load(history_of(spark, *unusable))
     units = [("2", None, "W", 8), ("2", None, "W", 8), ("2", None, "X", 4), (None, None, "Y", 8)]
     Refresh(work.history, work.journal).run(delivery_of(spark, *units), MONDAY)
 

@@ -11,7 +11,8 @@ from placeledger.queries.inputs import later_deliveries, stored_history
 from placeledger.sources.tables import read_table
 from placeledger.streaming.base import StreamJob
 from placeledger.streaming.deliveries import DeliveryHistory
-from placeledger.streaming.edits import CurrentUnits, EditBursts, TimedHistory
+from placeledger.streaming.edits import CurrentUnits, DailyEditCounts, EditBursts, TimedHistory
+from placeledger.streaming.health import FeedHealth
 from placeledger.streaming.registrations import MonthlyParentTotals
 from tests.support import assert_same_rows, frame, history_of, run_sql, version, write_tables
 
@@ -30,7 +31,8 @@ def edits(spark):
 
     def row(change_id: int, minute: int, name: str | None) -> dict:
         values = {"osm_id": "1", "op": "upsert" if name else "delete", "name": name}
-        return values | {"change_id": change_id, "editor_id": change_id % 2, "changed_at": at(minute)}
+        origin = {"change_id": change_id, "editor_id": change_id % 2, "changed_at": at(minute)}
+        return values | origin
 
     return lambda *changes: frame(spark, [row(*change) for change in changes], "unit_changes")
 
@@ -81,7 +83,7 @@ def test_an_older_upsert_does_not_bring_a_deleted_unit_back(spark, tmp_path, edi
     assert_same_rows(job.read(), [("2", None, "Untouched", 8, None)])
 
 
-def test_late_deliveries_are_put_in_without_rewriting_earlier_years(spark, tmp_path, awkward_tables):
+def test_late_deliveries_leave_earlier_years_untouched(spark, tmp_path, awkward_tables):
     years = {1: 2021, 2: 2022, 3: 2023}
     rows = [
         row | {"extract_date": day.replace(year=years.get(day.day, day.year))}
@@ -101,23 +103,32 @@ def test_late_deliveries_are_put_in_without_rewriting_earlier_years(spark, tmp_p
     assert latest.notes["closed_rows"] == result.where("year(valid_to) < 9999").count()
 
 
-def test_a_crash_between_publishing_and_committing_counts_nothing_twice(spark, tmp_path, awkward_dir):
-    class Crashing(MonthlyParentTotals):
+@pytest.mark.parametrize(
+    ("kind", "statement"),
+    [
+        (FeedHealth, streams.STREAM_FEED_HEALTH_SQL),
+        (DailyEditCounts, streams.STREAM_CHANGE_COUNTS_SQL),
+    ],
+    ids=["state store", "stored log"],
+)
+def test_a_crash_before_the_commit_counts_nothing_twice(
+    spark, tmp_path, awkward_dir, kind, statement
+):
+    class Crashing(kind):
         def apply(self, batch: DataFrame, batch_id: int) -> None:
             super().apply(batch, batch_id)
             raise InterruptedError
 
-    registrations, inbox = read_table(spark, awkward_dir, "registrations"), str(tmp_path / "inbox")
-    arguments = (spark, str(tmp_path / "job"), stored_history(spark, awkward_dir))
-    registrations.where("registration_id < 300").write.parquet(inbox)
-    stream = spark.readStream.schema(registrations.schema).parquet(inbox)
+    feed, inbox = read_table(spark, awkward_dir, "unit_changes"), str(tmp_path / "inbox")
+    feed.where("day(received_at) < 17").write.parquet(inbox)
+    stream = spark.readStream.schema(feed.schema).parquet(inbox)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
-        Crashing(*arguments).start(stream, availableNow=True).awaitTermination()
+        Crashing(spark, str(tmp_path)).start(stream, availableNow=True).awaitTermination()
 
-    registrations.write.mode("append").parquet(inbox)
-    job = MonthlyParentTotals(*arguments)
+    feed.where("day(received_at) >= 17").write.mode("append").parquet(inbox)
+    job = kind(spark, str(tmp_path))
     job.start(stream, availableNow=True).awaitTermination()
-    assert_same_rows(job.read(), run_sql(streams.STREAM_REGISTRATIONS_ENRICH_SQL, awkward_dir))
+    assert_same_rows(job.read(), run_sql(statement, awkward_dir))
 
 
 def test_copies_count_once_whichever_batch_brings_them(spark, tmp_path, awkward_dir):

@@ -10,7 +10,7 @@ from placeledger.operators import repair
 from placeledger.operators.audit import find_violations
 from placeledger.operators.timeline import timeline
 from placeledger.queries.inputs import stored_history
-from placeledger.sources.tables import read_table
+from placeledger.sources.tables import HISTORY_SCHEMA, read_table
 from tests.support import assert_same_rows, daily_states, frame, history_of, records_of, version
 
 DAYS = [date(2024, 1, 1) + timedelta(offset) for offset in range(12)]
@@ -59,6 +59,15 @@ def test_covered_versions_show_again_latest_first(spark):
     assert_same_rows(repair.compact(history), expected)
 
 
+def test_compaction_keeps_a_further_column_and_its_changes(any_spark):
+    rows = [
+        (*version("1", None, "A", 8, "2020-01-01", "2022-12-31"), None),
+        (*version("1", None, "A"), "Ay"),
+    ]
+    history = frame(any_spark, rows * 3, f"{HISTORY_SCHEMA}, name_en string")
+    assert_same_rows(repair.compact(history), rows)
+
+
 def test_a_compacted_history_is_sound_and_stays_as_it_is(spark, awkward_dir):
     compacted = spark.createDataFrame(repair.compact(stored_history(spark, awkward_dir)).toArrow())
     assert {row["violation"] for row in records_of(find_violations(compacted))} == {"null_level"}
