@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeledger.errors import InputError, LedgerError, VerificationError
-from placeledger.functions.text import name_key
+from placeledger.functions.text import name_key, unpadded
 from placeledger.model import LOADED_LEVELS, PARENT_LEVELS, TRACKED_COLUMNS, delivery_columns
 from placeledger.operators import views
 from placeledger.operators.audit import find_violations
@@ -66,11 +66,14 @@ def _refresh(work: Workspace, arguments: Arguments) -> None:
     )
     columns = delivery_columns(arguments.parent_levels, rules.extra_columns)
     delivery = read_level_files(work.spark, arguments.input or work.root, arguments.levels, columns)
+    if arguments.trim:
+        delivery = delivery.withColumns({column: unpadded(column) for column in columns})
     refresh = Refresh(
         _store(work, arguments),
         work.journal,
         levels=arguments.levels,
         parent_levels=arguments.parent_levels,
+        coarser_parents=arguments.coarser_parents,
         rules=rules,
         strict=arguments.strict,
         max_vanished_share=arguments.max_vanished_share,
@@ -238,6 +241,8 @@ def _add_refresh_options(refresh: argparse.ArgumentParser) -> None:
     add = refresh.add_argument
     add("--run-date", type=_day, default=today, help="the day delivered; today (UTC) by default")
     add("--parent-levels", type=int, nargs="+", default=PARENT_LEVELS, help="where parents are")
+    add("--coarser-parents", action="store_true", help="take parents only from coarser levels")
+    add("--trim", action="store_true", help="remove the spaces around delivered values")
     add("--partial", action="store_true", help="close only units of the loaded levels")
     add("--track", nargs="+", type=str.lower, default=[], help="further columns to track")
     add("--ignore-cosmetic", action="store_true", help="ignore case and spacing in names")

@@ -1,9 +1,14 @@
-"""Comparing names loosely."""
+"""Tidying text and comparing names loosely."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def unpadded(text: Column | str) -> Column:
+    """A text without outer spaces; null if nothing else is left."""
+    return F.nullif(F.trim(text), F.lit(""))
+
+
 def name_key(name: Column | str) -> Column:
     """A name in lower case, without outer spaces and with inner runs of spaces made one.
 

@@ -1,19 +1,12 @@
-"""Which units took over from which: reissued ids, mergers, splits and transfers."""
+"""Which id took over from which, where a place was closed and reissued under a new id."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeledger.functions.labels import first_label
 from placeledger.model import OPEN_END
 from placeledger.operators.history import VERSION_ORDER, versions
-from placeledger.operators.links import follow_to_end, label_components
-from placeledger.operators.skew import HotKeys, lookup
-from placeledger.operators.trends import MOVES
-from placeledger.operators.views import change_log
-from placeledger.scratch import materialize, materialize_and_measure
-
-PREDECESSOR = "predecessor"
-SUCCESSOR = "successor"
+from placeledger.operators.links import follow_to_end
+from placeledger.scratch import materialize
 
 
 def life_ends(history: DataFrame) -> DataFrame:
@@ -60,89 +53,3 @@ def reissued_ids(history: DataFrame) -> DataFrame:
     return links.join(latest, "source").withColumnsRenamed(
         {"source": "osm_id", "target": "next_osm_id"}
     )
-
-
-def reorganisations(history: DataFrame) -> DataFrame:
-    """Reform events, with one row for each predecessor and each successor.
-
-    A reform shows as units that change parent on one day: the old parents are its predecessors
-    and the new ones its successors. Moves out of a parent that closes that day, or into one that
-    is new that day, belong to one event if they share a parent, directly or through other such
-    moves. Moves between two lasting parents are an event of their own, since a large parent would
-    otherwise tie up all unrelated moves of the day.
-
-    An event is a 'merger' if it has more predecessors than successors and a 'split' if it has
-    fewer. With as many of each, it is a merger if more parents close than are founded, a split if
-    fewer do, and otherwise a 'transfer'. `fate` is 'closed', 'new' or 'lasting', and `n_moved`
-    counts the units that the member gave up or took over.
-    """
-    flows = _flows(materialize(change_log(history)))
-    is_structural = (F.col(f"{PREDECESSOR}.fate") != "lasting") | (
-        F.col(f"{SUCCESSOR}.fate") != "lasting"
-    )
-
-    def node(*roles: str) -> Column:
-        return F.sha2(F.to_json(F.struct("event_date", *roles)), 256)
-
-    own_event = node(PREDECESSOR, SUCCESSOR)
-    edges = flows.withColumns(
-        {
-            "giver": F.when(is_structural, node(PREDECESSOR)).otherwise(own_event),
-            "taker": F.when(is_structural, node(SUCCESSOR)).otherwise(own_event),
-        }
-    )
-    members = (
-        label_components(edges, "giver", "taker")
-        .select("*", F.inline(F.array(PREDECESSOR, SUCCESSOR)))
-        .groupBy(F.col("component").alias("event_id"), "event_date", "role", "osm_id", "fate")
-        .agg(F.sum("n_moved").alias("n_moved"))
-    )
-    members, (n_members,) = materialize_and_measure(members, F.count("*"))
-    hot = HotKeys.find(members, ["event_id"], n_members)
-    return lookup(members, _kinds(members), hot.keys, "inner", hot=hot).select(
-        "event_id", "event_date", "kind", "role", "osm_id", "fate", "n_moved"
-    )
-
-
-def _flows(events: DataFrame) -> DataFrame:
-    """Per day, the number of units that went from one parent to another, and both parents' fate."""
-    day = F.col("event_date")
-    flows = (
-        events.where(F.col("event").isin(*MOVES))
-        .dropna(subset=["old_par_osm_id", "new_par_osm_id"])
-        .groupBy(day, "old_par_osm_id", "new_par_osm_id")
-        .agg(F.count("*").alias("n_moved"))
-    )
-    flows, (n_flows,) = materialize_and_measure(flows, F.count("*"))
-    # A vanished unit's last day is that of the run that moves its children, or the day before.
-    closures = events.where(F.col("event") == "vanished").select(
-        F.explode(F.array(day, F.date_sub(day, 1))).alias("event_date"),
-        F.col("osm_id").alias("old_par_osm_id"),
-        F.lit("closed").alias("old_fate"),
-    )
-    foundings = events.where(F.col("event").isin("created", "returned")).select(
-        day, F.col("osm_id").alias("new_par_osm_id"), F.lit("new").alias("new_fate")
-    )
-    with_fates = flows
-    for fates, parent in ((closures, "old_par_osm_id"), (foundings, "new_par_osm_id")):
-        hot = HotKeys.find(flows, ["event_date", parent], n_flows)
-        with_fates = lookup(with_fates, fates, hot.keys, hot=hot)
-
-    def member(role: str, side: str) -> Column:
-        return F.struct(
-            F.lit(role).alias("role"),
-            F.col(f"{side}_par_osm_id").alias("osm_id"),
-            F.coalesce(f"{side}_fate", F.lit("lasting")).alias("fate"),
-        ).alias(role)
-
-    return with_fates.select(day, "n_moved", member(PREDECESSOR, "old"), member(SUCCESSOR, "new"))
-
-
-def _kinds(members: DataFrame) -> DataFrame:
-    def surplus(column: str, giving: str, taking: str) -> Column:
-        return F.count_if(F.col(column) == giving) - F.count_if(F.col(column) == taking)
-
-    by_role = F.nullif(surplus("role", PREDECESSOR, SUCCESSOR), F.lit(0))
-    balance = F.coalesce(by_role, surplus("fate", "closed", "new"))
-    kind = first_label({"merger": balance > 0, "split": balance < 0}, "transfer")
-    return members.groupBy("event_id").agg(kind.alias("kind"))

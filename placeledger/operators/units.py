@@ -20,17 +20,26 @@ from placeledger.operators.skew import HotKeys
 KEPT = "kept"
 
 
+def parent_of(parent_levels: Sequence[int] = PARENT_LEVELS, coarser_only: bool = False) -> Column:
+    """A row's first ancestor in `parent_levels`, or its first above the row's own level."""
+    ancestors = {level: ancestor_column(level) for level in parent_levels}
+    if coarser_only:
+        return F.coalesce(*[F.when(F.col("level") > n, F.col(ancestors[n])) for n in ancestors])
+    return F.coalesce(*ancestors.values())
+
+
 def stack_levels(
     delivery: DataFrame,
     levels: Sequence[int] | None = LOADED_LEVELS,
     parent_levels: Sequence[int] = PARENT_LEVELS,
     extra: Sequence[str] = (),
+    coarser_only: bool = False,
 ) -> DataFrame:
-    """The rows of `levels`, each with the first of its ancestors in `parent_levels` as its parent.
+    """The rows of `levels`, or all rows if that is None, each with its `parent_of`.
 
-    None stands for all levels. Besides the columns of a unit, only those in `extra` are kept.
+    Besides the columns of a unit, only those in `extra` are kept.
     """
-    parent = F.coalesce(*map(ancestor_column, parent_levels)).alias("par_osm_id")
+    parent = parent_of(parent_levels, coarser_only).alias("par_osm_id")
     loaded = delivery if levels is None else delivery.where(F.col("level").isin(*levels))
     return loaded.select("osm_id", parent, "name", "level", *extra)
 
@@ -44,16 +53,14 @@ def explain_parents(
 
     The two parents differ where a row names itself, or a unit below it, as an ancestor.
     """
-    ancestors = {level: ancestor_column(level) for level in parent_levels}
-    found_at = [F.when(F.isnotnull(column), level) for level, column in ancestors.items()]
-    coarser = [F.when(F.col("level") > level, F.col(column)) for level, column in ancestors.items()]
-    return stack_levels(delivery, levels, parent_levels, extra=list(ancestors.values())).select(
+    found_at = [F.when(F.isnotnull(ancestor_column(level)), level) for level in parent_levels]
+    return delivery.where(F.col("level").isin(*levels)).select(
         "osm_id",
         "name",
         "level",
-        "par_osm_id",
+        parent_of(parent_levels).alias("par_osm_id"),
         F.coalesce(*found_at).alias("par_level"),
-        F.coalesce(*coarser).alias("strict_par_osm_id"),
+        parent_of(parent_levels, coarser_only=True).alias("strict_par_osm_id"),
     )
 
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeledger.operators import lineage, trends, views
+from placeledger.operators import lineage, reforms, trends, views
 from placeledger.plans.workspace import Workspace
 from placeledger.queries import sql
 from placeledger.queries.inputs import RUN_DATE, stored_history
@@ -210,4 +210,4 @@ ID_LINEAGE_SQL = f"""
 
 def reorganisation_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group moves, closures and foundings into mergers, splits and transfers."""
-    return lineage.reorganisations(stored_history(spark, data_dir))
+    return reforms.reorganisations(stored_history(spark, data_dir))

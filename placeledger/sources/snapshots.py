@@ -86,6 +86,7 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self._storage = Storage(spark, root)
+        self._last_seen = 0
 
     def numbers(self) -> list[int]:
         """The numbers of the published snapshots, ascending."""
@@ -96,9 +97,12 @@ class SnapshotTable:
         return Snapshot.from_json(self._storage.read_text(f"{self._slot(number)}/manifest.json"))
 
     def latest(self) -> Snapshot | None:
-        """The snapshot that readers see, if one has been published."""
-        numbers = self.numbers()
-        return self.snapshot(numbers[-1]) if numbers else None
+        """The snapshot that readers see, if any. Only the first call lists all of them."""
+        number = self._last_seen or max(self.numbers(), default=0)
+        while self._storage.exists(self._slot(number + 1)):
+            number += 1
+        self._last_seen = number
+        return self.snapshot(number) if number else None
 
     def require_latest(self) -> Snapshot:
         """The snapshot that readers see; it is an error if there is none."""

@@ -67,7 +67,9 @@ class Storage:
 
     def rename(self, source: str, target: str) -> None:
         """Rename `source` to a path that must be free."""
-        if self.exists(target) or not self.try_rename(source, target):
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self.try_rename(source, target):
             raise OSError(f"cannot rename {source} to {target}")
 
     def discard_at_exit(self, own_folder: str) -> None:

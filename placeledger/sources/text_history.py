@@ -107,8 +107,13 @@ class TextHistory:
         return self._write(self._read(folder)) if self._single_file else folder, left_out
 
     def _swap_in(self, staged: str, n_seen: int) -> None:
+        overtaken = ConcurrentRunError(f"another run replaced {self.path} first")
         if len(self._generations()) != n_seen:
-            raise ConcurrentRunError(f"another run replaced {self.path} first")
-        if self._storage.exists(self.path):
-            self._storage.rename(self.path, f"{self._side_folder}/{_RETIRED_PREFIX}{n_seen:010d}")
-        self._storage.rename(staged, self.path)
+            raise overtaken
+        retired = f"{self._side_folder}/{_RETIRED_PREFIX}{n_seen:010d}"
+        try:
+            if self._storage.exists(self.path):
+                self._storage.rename(self.path, retired)
+            self._storage.rename(staged, self.path)
+        except FileExistsError:
+            raise overtaken from None

@@ -70,6 +70,12 @@ def test_a_history_file_from_elsewhere_is_refreshed_in_place(command, work, tmp_
     assert lines_of(history) == {HISTORY_HEADER, *versions}
 
 
+def test_a_source_that_pads_values_and_lists_units_as_their_own_ancestors(command, work):
+    deliver(work.root, {8: " 1 ; Town ;;;1;  ;;4\n"})
+    assert command("refresh", "--trim", "--coarser-parents", "--run-date", "2024-06-15") == 0
+    assert_same_rows(work.history.read(), [version("1", "4", "Town", start="2024-06-15")])
+
+
 def test_checking_previewing_and_running_a_partial_refresh(command, spark, work, capsys):
     stored = [version("1", None, "Land", 2), version("2", None, "Town"), version("3", None, "Gone")]
     work.history.load(history_of(spark, *stored))

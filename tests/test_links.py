@@ -8,8 +8,8 @@ from itertools import pairwise, product
 
 from placeledger.model import OPEN_END
 from placeledger.operators import hierarchy
-from placeledger.operators.lineage import reorganisations
 from placeledger.operators.links import label_components
+from placeledger.operators.reforms import reorganisations
 from placeledger.queries.reports import reorganisation_events
 from tests.support import (
     assert_same_rows,
@@ -34,13 +34,18 @@ def components(edges: Iterable[tuple[Hashable, Hashable]]) -> dict[Hashable, fro
 
 
 def restless_districts() -> list[dict]:
-    """Versions of villages that change district every year, while the districts come and go."""
+    """Versions of villages that change district every year, amid short-lived other units."""
     draw = random.Random(4)
     runs = [date(year, 1, 1) for year in range(2020, 2025)]
     rows = []
     for district in "abcdefghijkl":
         start, end = sorted(draw.sample(runs, 2))
-        rows.append({"osm_id": district, "valid_from": start, "valid_to": end})
+        place = {"osm_id": district, "par_osm_id": "land"}
+        rows.append(place | {"valid_from": start, "valid_to": end})
+    for hamlet in range(100, 160):
+        start, end = sorted(draw.sample(runs, 2))
+        place = {"osm_id": str(hamlet), "par_osm_id": draw.choice("mnopqrst")}
+        rows.append(place | {"valid_from": start, "valid_to": end})
     for village, (start, end) in product("mnopqrstuv", pairwise(runs)):
         period = {"valid_from": start, "valid_to": end - ONE_DAY}
         rows.append({"osm_id": village, "par_osm_id": draw.choice("abcdefghijkl")} | period)
@@ -107,6 +112,16 @@ def test_a_merger_a_split_and_a_transfer_on_one_day_are_told_apart(spark):
     assert_same_rows(events.drop("event_id", "event_date"), expected)
 
 
+def test_units_without_children_merge_if_nothing_else_can_have_happened(spark):
+    closing = [("a", "clear"), ("b", "clear"), ("c", "busy"), ("d", "busy"), ("e", "quiet")]
+    opening = [("ab", "clear"), ("x", "busy"), ("y", "busy"), ("z", "quiet")]
+    history = [version(*unit, None, end="2024-01-01") for unit in closing]
+    history += [version(*unit, None, start="2024-01-01") for unit in opening]
+    events = reorganisations(history_of(spark, *history)).select("kind", "role", "osm_id")
+    predecessors = [("merger", "predecessor", unit) for unit in "ab"]
+    assert_same_rows(events, [*predecessors, ("merger", "successor", "ab")])
+
+
 def test_reform_events_equal_those_found_by_brute_force(strained_spark, awkward_tables):
     history = awkward_tables["admin_history"] + restless_districts()
     edges = {row[end] for row in history for end in ("valid_from", "valid_to")} - {None, OPEN_END}
@@ -133,11 +148,23 @@ def test_reform_events_equal_those_found_by_brute_force(strained_spark, awkward_
         event = connected[ends[0]] if ends in structural else ends
         expected[event].update(dict.fromkeys(ends, n_moved))
 
+    explained = {member for members in expected.values() for member in members}
+    neighbours = defaultdict(set)
+    for (unit, day), state in states.items():
+        if day in edges and turns(unit, day + ONE_DAY, False):
+            neighbours[day, state.get("par_osm_id")].add((day, "predecessor", unit, "closed"))
+        if day in edges and turns(unit, day, True):
+            neighbours[day, state.get("par_osm_id")].add((day, "successor", unit, "new"))
+    for (day, parent), members in neighbours.items():
+        sizes = sorted(Counter(role for _, role, _, _ in members - explained).values())
+        if parent is not None and len(sizes) == 2 and sizes[0] == 1 < sizes[1]:
+            expected[day, parent] = dict.fromkeys(members - explained, 0)
+
     actual = defaultdict(Counter)
     for row in records_of(reorganisations(frame(strained_spark, history, "admin_history"))):
         member = (row["event_date"], row["role"], row["osm_id"], row["fate"])
         actual[row["event_id"]][member] += row["n_moved"]
-    assert structural
+    assert structural and expected.keys() & neighbours.keys()
     assert_same_rows(
         (frozenset(members.items()) for members in actual.values()),
         (frozenset(members.items()) for members in expected.values()),

@@ -1,7 +1,10 @@
 """Publishing snapshots, and the shared folder that interim tables go to."""
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -32,6 +35,21 @@ def test_of_two_writers_that_both_find_the_number_free_one_loses(spark, work, mo
     assert_same_rows(table.read(), [(1,)])
 
 
+def test_of_many_writers_at_the_same_moment_exactly_one_wins(spark, work):
+    table = work.table("numbers")
+    draft = table.stage(spark.range(1), None)
+    start = Barrier(8)
+
+    def race(run_id: str) -> str:
+        start.wait()
+        return table.publish(replace(draft, run_id=run_id)).run_id
+
+    with ThreadPoolExecutor(start.parties) as pool:
+        attempts = [pool.submit(race, str(number)) for number in range(start.parties)]
+    winners = [a.result() for a in attempts if not isinstance(a.exception(), ConcurrentRunError)]
+    assert winners == [table.latest().run_id]
+
+
 def test_sections_are_read_on_their_own_and_a_repeated_load_doubles_nothing(spark, work):
     sections = {
         "open": version("1", None, "A"),
