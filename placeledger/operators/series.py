@@ -189,8 +189,7 @@ def drift(history: DataFrame, series: DataFrame) -> DataFrame:
     values = F.struct(*TRACKED_COLUMNS)
     expected = (
         timeline(history)
-        .withColumn("extract_date", F.explode(days))
-        .where(covers(F.col("extract_date")))
+        .withColumn("extract_date", F.explode(F.filter(days, covers)))
         .select(*DATED_KEYS, values.alias("expected"))
     )
     delivered = dated_units(dated_rows(series)).select(*DATED_KEYS, values.alias("delivered"))
