@@ -122,8 +122,9 @@ def _describe_edit() -> dict[str, Column]:
         "anonymous": F.isnull("editor_id"),
     }
     for flaw, pattern in _NAME_FLAWS.items():
-        features[f"now_{flaw}"] = name.rlike(pattern) & ~old_name.rlike(pattern).eqNullSafe(True)
-        features[f"no_longer_{flaw}"] = ~name.rlike(pattern) & old_name.rlike(pattern)
+        has_it, had_it = name.rlike(pattern), old_name.rlike(pattern).eqNullSafe(True)
+        features[f"now_{flaw}"] = changes("name") & has_it & ~had_it
+        features[f"no_longer_{flaw}"] = changes("name") & had_it & ~has_it
     return features
 
 

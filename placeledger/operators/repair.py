@@ -40,8 +40,9 @@ def compact(history: DataFrame, max_gap_days: int = 0) -> DataFrame:
     A unit that came back unchanged after at most `max_gap_days` is taken never to have left, which
     undoes what a delivery that was cut short did to it.
     """
-    same = [*TRACKED_COLUMNS, *extra_columns(history)]
-    return fuse(timeline(history).select(*history.columns), same, max_gap=max_gap_days)
+    extra = extra_columns(history)
+    states = timeline(history, extra).select(*history.columns)
+    return fuse(states, [*TRACKED_COLUMNS, *extra], max_gap=max_gap_days)
 
 
 def unusable_rows(history: DataFrame) -> DataFrame:

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from placeledger.functions.labels import all_of
 from placeledger.session import shuffle_partitions
 
+# A key is crowded if it has more rows than this setting. Without the setting it must have more
+# than the default, and also fill more than the given share of an average shuffle partition.
 HOT_KEY_ROWS_SETTING = "spark.placeledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
+_SHARE_OF_PARTITION = 0.25
 # Keys beyond the largest thousand hold under 0.1% of the rows each and take the ordinary route.
 MAX_HOT_KEYS = 1_000
 # Keys are counted on a share of the rows at which a barely crowded key shows up this often.
@@ -48,21 +51,24 @@ class HotKeys:
         If `n_rows` is known and too small for any key to be crowded, no job runs.
         """
         spark = rows.sparkSession
-        allowed = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        setting = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
+        allowed = int(setting or DEFAULT_HOT_KEY_ROWS)
         if n_rows is not None and n_rows <= allowed:
             return cls(tuple(keys), {})
         limit = min(allowed, _SIGHTINGS)
-        crowded = dict(
+        counts = dict(
             rows.select(*keys)
             .sample(limit / allowed, seed=0)
-            .groupBy(F.xxhash64(*keys))
+            .rollup(F.xxhash64(*keys))
             .count()
             .where(f"count > {limit}")
             .orderBy(F.desc("count"))
             .take(MAX_HOT_KEYS)
         )
-        n_salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)
-        per_salt = max(limit / _SALTS_PER_PARTITION, sum(crowded.values()) / n_salts)
+        n_partitions = shuffle_partitions(spark)
+        tolerated = _SHARE_OF_PARTITION * counts.pop(None, 0) / n_partitions
+        crowded = {key: n for key, n in counts.items() if setting or n > tolerated}
+        per_salt = max(limit, sum(crowded.values()) / n_partitions) / _SALTS_PER_PARTITION
         return cls(tuple(keys), {key: ceil(n / per_salt) for key, n in crowded.items()})
 
     def __bool__(self) -> bool:

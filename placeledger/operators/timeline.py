@@ -13,20 +13,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeledger.functions.dates import day_literal, is_open
-from placeledger.model import OPEN_END
-from placeledger.operators.history import VERSION_ORDER, extra_columns, last_versions, versions
+from placeledger.model import HISTORY_COLUMNS, OPEN_END
+from placeledger.operators.history import VERSION_ORDER, last_versions, versions
 from placeledger.operators.skew import HotKeys, lookup
 
 
-def timeline(history: DataFrame) -> DataFrame:
+def timeline(history: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Each id's states as periods, with `version_from`, the start of the version that shows.
 
     A version has its *turn* from its start until the next one starts. If it ends sooner, the rest
     of its turn goes to earlier versions that it had covered up. A crowded id is first reduced to
     the one version per start day that gets a turn, so no window or list outgrows the calendar.
-    The result is partitioned by id.
+    The result is partitioned by id. Of further columns it has only those in `extra`.
     """
-    rows, extra = versions(history), extra_columns(history)
+    rows = versions(history).select(*HISTORY_COLUMNS, *extra)
     rows = HotKeys.find(rows, ["osm_id"]).route(
         rows, crowded=lambda part: last_versions(part, "valid_from")
     )

@@ -102,9 +102,10 @@ class TextHistory:
         if not self._storage.exists(folder):
             self._storage.write_text(f"{folder}/part-00000.csv", header_line(columns))
         self._storage.write_text(f"{folder}/_SUCCESS", "")
+        if self._single_file:
+            folder = self._write(self._read(folder))
         written = delimited_reader(spark, [*columns, "REASON"]).csv(root).toDF(*columns, "reason")
-        left_out = written.where(written["reason"] != _NO_REASON)
-        return self._write(self._read(folder)) if self._single_file else folder, left_out
+        return folder, written.where(written["reason"] != _NO_REASON)
 
     def _swap_in(self, staged: str, n_seen: int) -> None:
         overtaken = ConcurrentRunError(f"another run replaced {self.path} first")

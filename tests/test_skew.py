@@ -66,6 +66,14 @@ def test_only_the_crowded_key_is_found(lopsided):
     assert largest_partition(lopsided.repartition("osm_id")) > 1 / 3
 
 
+def test_by_default_a_large_key_is_crowded_only_if_it_would_burden_its_partition(spark):
+    session = spark.newSession()
+    rows = session.range(1_500_000).selectExpr("if(id % 100 = 0, 0, id) AS key")
+    assert not HotKeys.find(rows, ["key"])
+    session.conf.set("spark.sql.shuffle.partitions", "100")
+    assert len(HotKeys.find(rows, ["key"]).ways) == 1
+
+
 @pytest.mark.parametrize(
     "operator",
     [
