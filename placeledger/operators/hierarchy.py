@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeledger.model import PERIOD_COLUMNS, TRACKED_COLUMNS
-from placeledger.operators.history import open_rows
+from placeledger.model import PERIOD_COLUMNS
 from placeledger.operators.links import complete_walks
+from placeledger.operators.scd2 import ADDING, CONFIRM, match
 from placeledger.operators.skew import HotKeys, lookup
 from placeledger.operators.timeline import fuse, join_periods, pad_periods, spells, timeline
 from placeledger.scratch import materialize
@@ -137,14 +137,13 @@ def cycles(units: DataFrame) -> DataFrame:
     )
 
 
-def change_impact(history: DataFrame, units: DataFrame) -> DataFrame:
+def change_impact(history: DataFrame, delivered: DataFrame) -> DataFrame:
     """The units whose address a run changes, because they or an ancestor are new or updated."""
-    content = F.struct("osm_id", *TRACKED_COLUMNS).alias("content")
-    stored = open_rows(history).select(content, F.lit(True).alias("is_stored")).distinct()
-    marked = units.select("*", content).join(stored, "content", "left")
+    action = F.col("action")
+    units = match(history, delivered).where(action.isin(*ADDING, CONFIRM))
     distance = (F.array_position("changed", True) - 1).cast("int")
     return (
-        chains(marked, {"changed": F.isnull("is_stored")})
+        chains(units, {"changed": action != CONFIRM})
         .where(F.array_contains("changed", True))
         .select(
             "osm_id",

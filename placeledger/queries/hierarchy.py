@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placeledger.operators import hierarchy
 from placeledger.plans.workspace import Workspace
 from placeledger.queries import sql
-from placeledger.queries.inputs import stored_history, todays_units
+from placeledger.queries.inputs import stored_history, todays_rows, todays_units
 
 # `members` has one row for each member of each unit's chain, and `chains` the last of them.
 _CHAINS = f"""{sql.UNITS},
@@ -64,7 +64,7 @@ HIERARCHY_CYCLES_SQL = f"""
 
 def hierarchy_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the units whose address today's run touches, so that consumers refresh only those."""
-    return hierarchy.change_impact(stored_history(spark, data_dir), todays_units(spark, data_dir))
+    return hierarchy.change_impact(stored_history(spark, data_dir), todays_rows(spark, data_dir))
 
 
 HIERARCHY_CHANGE_IMPACT_SQL = f"""

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from placeledger.errors import RunOrderError
 from placeledger.scratch import interim_scope
 from placeledger.sources.snapshots import SnapshotTable
 
@@ -61,9 +62,17 @@ class BatchTable(SnapshotTable):
     """A snapshot table that records the last batch it took, so that it takes none twice."""
 
     def has_taken(self, batch_id: int) -> bool:
-        """Whether that batch is already in the table."""
-        latest = self.latest()
-        return latest is not None and latest.notes["batch_id"] >= batch_id
+        """Whether that batch is already in the table.
+
+        Only the last batch can be replayed. An earlier number means that the checkpoint was lost
+        and the count began again, in which case new rows would pass for old ones.
+        """
+        if not (latest := self.latest()):
+            return False
+        last_taken = latest.notes["batch_id"]
+        if SEED_BATCH < batch_id < last_taken:
+            raise RunOrderError(f"{self.root} is at batch {last_taken}, the stream at {batch_id}")
+        return batch_id <= last_taken
 
     def put(
         self,

@@ -7,6 +7,7 @@ import pytest
 from placeledger import cli
 from placeledger.model import DELIVERY_COLUMNS, LOADED_LEVELS
 from placeledger.queries.__main__ import main as run_job
+from placeledger.queries.catalog import jobs
 from placeledger.queries.reports import HISTORY_AS_OF_SQL
 from placeledger.queries.series import HISTORY_BACKFILL_SQL
 from placeledger.sources.delimited import header_line
@@ -125,6 +126,11 @@ def test_a_feed_is_applied_once_and_its_faulty_rows_are_quarantined(command, wor
     assert not work.history.read().isEmpty()
 
 
+def test_the_guide_describes_every_ready_made_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name in jobs() if f"`{name}`" not in guide] == []
+
+
 def test_a_ready_made_job_is_run_by_name(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     run_job(["history_as_of", awkward_dir, "--output", output])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from placeledger.errors import RunOrderError
 from placeledger.queries import streams
 from placeledger.queries.inputs import later_deliveries, stored_history
 from placeledger.sources.tables import read_table
@@ -83,6 +84,13 @@ def test_an_older_upsert_does_not_bring_a_deleted_unit_back(spark, tmp_path, edi
     assert_same_rows(job.read(), [("2", None, "Untouched", 8, None)])
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_rows(spark, tmp_path, edits):
+    job = CurrentUnits(spark, str(tmp_path))
+    take(job, edits((1, 0, "A")), edits((2, 5, "B")))
+    with pytest.raises(RunOrderError, match="at batch 1"):
+        job.apply(edits((3, 10, "C")), 0)
+
+
 def test_late_deliveries_leave_earlier_years_untouched(spark, tmp_path, awkward_tables):
     years = {1: 2021, 2: 2022, 3: 2023}
     rows = [
