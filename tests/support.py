@@ -74,6 +74,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def columns_of(result: pa.Table) -> list[tuple[str, str]]:
+    """The names and types of the columns, without the time zone that a timestamp is shown in."""
+    return [(field.name, str(field.type).partition(", tz=")[0]) for field in result.schema]
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     """How often each row occurs."""
     if isinstance(result, DataFrame):

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from placeledger.queries.catalog import jobs, statement_of
-from tests.support import INPUT_KINDS, assert_same_rows, run_sql
+from tests.support import INPUT_KINDS, assert_same_rows, columns_of, run_sql
 
 # On tables this small a job mostly waits for its planning, so several run side by side.
 JOBS_AT_ONCE = 6
@@ -30,5 +30,5 @@ def test_job_returns_what_its_sql_states(job, kind, inputs, results):
     _, data_dir = inputs[kind]
     expected = run_sql(statement_of(job), data_dir)
     actual = results[job, kind].result()
-    assert actual.column_names == expected.column_names
+    assert columns_of(actual) == columns_of(expected)
     assert_same_rows(actual, expected)
