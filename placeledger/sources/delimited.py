@@ -51,20 +51,22 @@ def delimited_reader(spark: SparkSession, names: Sequence[str]) -> DataFrameRead
 def read_delimited(
     spark: SparkSession, path: str, columns: Sequence[str], *, keep_others: bool = False
 ) -> DataFrame:
-    """Read `columns` as text, each from under its upper-case name in the file's own header.
+    """Read `columns` as text, each from under its name, in any case, in the file's own header.
 
     Short lines give nulls, surplus fields are dropped and blank lines are skipped. Spark binds a
     schema by position, so the schema is built from the header, and every part is checked against
     it while it is read.
     """
     header = next(csv.reader([read_header(spark, path)], delimiter=SEPARATOR))
+    header = [name if name.upper() in header else name.upper() for name in header]
     needed = [column.upper() for column in columns]
     if faulty := [name for name in needed if header.count(name) != 1]:
         raise InputError(f"missing or repeated column {', '.join(faulty)} in {path}")
     if keep_others:
         needed += [name for name in header if name not in needed]
     names = [name if name in needed else f"_unused{index}" for index, name in enumerate(header)]
-    rows = delimited_reader(spark, names).csv(path, enforceSchema=False, recursiveFileLookup=True)
+    reader = delimited_reader(spark, names).options(enforceSchema=False, columnPruning=True)
+    rows = reader.csv(path, recursiveFileLookup=True)
     return rows.selectExpr(*[f"`{name}` AS `{name.lower()}`" for name in needed])
 
 

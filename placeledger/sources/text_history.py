@@ -14,8 +14,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeledger.errors import ConcurrentRunError, InputError, RunOrderError
+from placeledger.errors import ConcurrentRunError, InputError, RunOrderError, VerificationError
 from placeledger.model import HISTORY_COLUMNS
+from placeledger.operators.audit import count_each
 from placeledger.sources.delimited import (
     delimited_reader,
     delimited_writer,
@@ -50,8 +51,15 @@ class TextHistory:
         return self._read(generations[-1])
 
     def load(self, text_history: DataFrame) -> None:
-        """Publish a history that does not derive from the stored one, every row as it is."""
-        self._swap_in(self._write(text_history), len(self._generations()))
+        """Publish a history that does not derive from the stored one, every row as it is.
+
+        It is read back first. The format has one row per line, so a line break in a value fails.
+        """
+        staged = self._write(text_history)
+        n_given, n_read = count_each(text_history, self._read(staged))
+        if n_read != n_given:
+            raise VerificationError(f"{staged} reads back as {n_read} rows instead of {n_given}")
+        self._swap_in(staged, len(self._generations()))
 
     def begin(self, run_date: date) -> Revision:
         """Start from the last history before `run_date`, so a rerun replaces its predecessor."""

@@ -1,15 +1,17 @@
 """Reading and writing delimited text. The corrupted files are made up for the tests."""
 
 import gzip
+from itertools import product
 
 import pytest
 
-from placeledger.errors import InputError
+from placeledger.errors import InputError, VerificationError
+from placeledger.plans.maintenance import export
 from placeledger.queries.refreshes import history_first_load
 from placeledger.sources.delimited import read_delimited, write_delimited
 from placeledger.sources.level_files import read_level_files, restore_level_files
 from tests.awkward_tables import NAMES
-from tests.support import assert_same_rows, frame, write_tables
+from tests.support import assert_same_rows, frame, history_of, version, write_tables
 
 COLUMNS = ("osm_id", "name")
 
@@ -33,9 +35,10 @@ def test_ragged_quoted_and_blank_lines(spark, tmp_path):
     [
         ("marked.txt", "\ufeffOSM_ID;NAME\r\n1;Ёж\r\n".encode()),
         ("quoted.txt", '\n"NAME";"OSM_ID"\nЁж;1'.encode()),
+        ("lower.txt", "osm_id;name;NAME\n1;unused;Ёж".encode()),
         ("packed.txt.gz", gzip.compress("OSM_ID;NAME\n1;Ёж\n".encode())),
     ],
-    ids=["byte order mark", "quoted header", "compressed"],
+    ids=["byte order mark", "quoted header", "lower case", "compressed"],
 )
 def test_files_from_other_tools(spark, tmp_path, name, content):
     (tmp_path / name).write_bytes(content)
@@ -67,15 +70,24 @@ def test_parts_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_
 
 @pytest.mark.parametrize(("single_file", "n_parts"), [(False, 3), (True, 1)])
 def test_any_name_survives_a_round_trip(spark, tmp_path, single_file, n_parts):
-    rows = frame(spark, [(name, name) for name in NAMES], "osm_id string, name string")
+    names = NAMES + ["".join(marks) for n in range(1, 5) for marks in product('a ;"\\', repeat=n)]
+    rows = frame(spark, [(name, name) for name in names], "osm_id string, name string")
     write_delimited(rows.repartition(3), str(tmp_path / "out"), single_file=single_file)
 
     parts = [part.read_text("utf-8") for part in (tmp_path / "out").glob("part-*")]
     assert [part.partition("\n")[0] for part in parts] == ["OSM_ID;NAME"] * n_parts
-    expected = [(name or None, name or None) for name in NAMES]
+    expected = [(name or None, name or None) for name in names]
     assert_same_rows(read_delimited(spark, str(tmp_path / "out"), COLUMNS), expected)
 
 
+def test_an_export_that_does_not_read_back_leaves_the_last_one_in_place(spark, work):
+    target = work.text_history()
+    export(history_of(spark, version("1", None, "A")), target)
+    with pytest.raises(VerificationError, match="2 rows instead of 1"):
+        export(history_of(spark, version("1", None, "line\nbreak")), target)
+    assert_same_rows(target.read(), [("1", None, "A", "8", "2023-01-01", "31-12-9999")])
+
+
 def test_a_restored_file_has_its_header_in_every_part(spark, tmp_path):
     files = frame(spark, [("admin_lev8.txt", "NAME;OSM_ID")], "extract_files")
     lines = [(n, "admin_lev8.txt", f"A;{n}") for n in range(39)] + [(99, "admin_lev9.txt", "x")]
