@@ -65,8 +65,8 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(MAX_HOT_KEYS)
         )
-        n_partitions = shuffle_partitions(spark)
-        tolerated = _SHARE_OF_PARTITION * counts.pop(None, 0) / n_partitions
+        grand_total, n_partitions = counts.pop(None, 0), shuffle_partitions(spark)
+        tolerated = _SHARE_OF_PARTITION * grand_total / n_partitions
         crowded = {key: n for key, n in counts.items() if setting or n > tolerated}
         per_salt = max(limit, sum(crowded.values()) / n_partitions) / _SALTS_PER_PARTITION
         return cls(tuple(keys), {key: ceil(n / per_salt) for key, n in crowded.items()})

@@ -5,12 +5,21 @@ from datetime import date
 import pytest
 
 from placeledger.errors import RunOrderError
+from placeledger.operators.change_sets import change_set
 from placeledger.plans import backlog, maintenance
 from placeledger.plans.refresh import Refresh
 from placeledger.queries.inputs import later_deliveries, stored_history
 from placeledger.queries.series import HISTORY_CATCH_UP_SQL, UNIT_MASTER_UPSERT_SQL
 from tests.awkward_tables import DELIVERY_DAYS
-from tests.support import assert_same_rows, delivery_of, frame, history_of, run_sql, version
+from tests.support import (
+    assert_same_rows,
+    delivery_of,
+    frame,
+    history_of,
+    run_sql,
+    units_of,
+    version,
+)
 
 
 def test_catching_up_in_one_go_leaves_nothing_pending(spark, work, awkward_dir):
@@ -47,6 +56,25 @@ def test_after_a_rollback_earlier_days_can_be_run_afresh(spark, work):
     assert (report.n_unchanged, report.n_closed, report.history_rows) == (1, 1, 2)
 
 
+def test_a_copy_follows_change_sets_in_order_and_refuses_an_older_one(spark, work):
+    copy, outbox = work.history, work.table("outbox")
+    copy.load(history_of(spark, version("1", None, "A")))
+    for day, name in ((date(2024, 7, 1), "B"), (date(2024, 8, 1), "C")):
+        changes = change_set(copy.read(), units_of(spark, ("1", None, name, 8)), day)
+        maintenance.update_copy(copy, maintenance.publish_change_set(outbox, changes, day), day)
+
+    maintenance.update_copy(copy, outbox.read_section("2024-08-01"), date(2024, 8, 1))
+    with pytest.raises(RunOrderError):
+        maintenance.update_copy(copy, outbox.read_section("2024-07-01"), date(2024, 7, 1))
+    expected = [
+        version("1", None, "A", end="2024-06-30"),
+        version("1", None, "B", 8, "2024-07-01", "2024-07-31"),
+        version("1", None, "C", start="2024-08-01"),
+    ]
+    assert_same_rows(copy.read(), expected)
+    assert outbox.read().count() == 4
+
+
 def test_a_migration_accounts_for_every_row(spark, work):
     # The corrupted dates are made up for the test.
     rows = [
