@@ -1,0 +1,57 @@
+"""Two DataFrame steps that must not overload a task: joining to wide rows, and running totals."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from placeledger.operators.skew import lookup
+from placeledger.scratch import materialize
+
+# A table of a few narrow columns may be broadcast if it has at most this many rows.
+BROADCAST_ROWS_SETTING = "spark.placeledger.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def join_narrow(
+    rows: DataFrame, table: DataFrame, n_table_rows: int, key: str, how: str = "inner"
+) -> DataFrame:
+    """Join wide or skewed `rows` to a narrow `table` that has one row per `key`.
+
+    A table of few rows is broadcast, which leaves `rows` where they are. A larger one takes a
+    shuffle in which crowded keys are salted. Both give the same result.
+    """
+    allowed = rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
+    if n_table_rows <= int(allowed):
+        return rows.join(F.broadcast(table), key, how)
+    return lookup(rows, table, [key], how)
+
+
+def with_running_total(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    order: Sequence[Column | str],
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Add the sum of `value` up to and including each row, restarting for each `within` group.
+
+    The rows are sorted into ranges that are summed side by side, and each range then adds the
+    totals of those before it. However large a group is, no task sees more than a range of it.
+    `order` must tell a group's rows apart.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(*within, *order).withColumn(
+            "_range", F.struct(*within, F.spark_partition_id().alias("_number"))
+        )
+    )
+    across = Window.partitionBy(*[F.col("_range")[key] for key in within]).orderBy("_range")
+    earlier = ranged.groupBy("_range").agg(
+        (F.sum(F.sum(value)).over(across) - F.sum(value)).alias("_earlier")
+    )
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.join(earlier, "_range")
+        .withColumn(name, F.col("_earlier") + F.sum(value).over(so_far))
+        .drop("_range", "_earlier")
+    )
