@@ -72,7 +72,7 @@ class _Gathered(Groups):
 
 
 class _Spread(Groups):
-    """Crowded keys, of which there are at most `MAX_HOT_KEYS`."""
+    """Crowded keys, of which there are at most four per shuffle partition."""
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         # Stored, so that every step and every retried task sees the same numbers.

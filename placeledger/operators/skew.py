@@ -20,12 +20,13 @@ from placeledger.session import shuffle_partitions
 HOT_KEY_ROWS_SETTING = "spark.placeledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 _SHARE_OF_PARTITION = 0.25
-# Keys beyond the largest thousand hold under 0.1% of the rows each and take the ordinary route.
-MAX_HOT_KEYS = 1_000
 # Keys are counted on a share of the rows at which a barely crowded key shows up this often.
 _SIGHTINGS = 100
 # More salts than partitions even out the partitions that chance gives two salts of one key.
 _SALTS_PER_PARTITION = 8
+# A table of a few narrow columns may be broadcast if it has at most this many rows.
+BROADCAST_ROWS_SETTING = "spark.placeledger.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -55,7 +56,9 @@ class HotKeys:
         allowed = int(setting or DEFAULT_HOT_KEY_ROWS)
         if n_rows is not None and n_rows <= allowed:
             return cls(tuple(keys), {})
-        limit = min(allowed, _SIGHTINGS)
+        limit, n_partitions = min(allowed, _SIGHTINGS), shuffle_partitions(spark)
+        # No more keys than this can each fill the tolerated share of an average partition.
+        most_keys = ceil(n_partitions / _SHARE_OF_PARTITION)
         counts = dict(
             rows.select(*keys)
             .sample(limit / allowed, seed=0)
@@ -63,10 +66,9 @@ class HotKeys:
             .count()
             .where(f"count > {limit}")
             .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
+            .take(most_keys + 1)
         )
-        grand_total, n_partitions = counts.pop(None, 0), shuffle_partitions(spark)
-        tolerated = _SHARE_OF_PARTITION * grand_total / n_partitions
+        tolerated = _SHARE_OF_PARTITION * counts.pop(None, 0) / n_partitions
         crowded = {key: n for key, n in counts.items() if setting or n > tolerated}
         per_salt = max(limit, sum(crowded.values()) / n_partitions) / _SALTS_PER_PARTITION
         return cls(tuple(keys), {key: ceil(n / per_salt) for key, n in crowded.items()})
@@ -134,3 +136,17 @@ def lookup(
         conditions.append(where)
     joined = rows.join(table.withColumnsRenamed(table_keys), all_of(conditions), how)
     return joined.drop("_salt", *table_keys.values())
+
+
+def join_narrow(
+    rows: DataFrame, table: DataFrame, n_table_rows: int, key: str, how: str = "inner"
+) -> DataFrame:
+    """Join wide or skewed `rows` to a narrow `table` that has one row per `key`.
+
+    A table of few rows is broadcast, which leaves `rows` where they are. A larger one takes a
+    `lookup`. Both give the same result.
+    """
+    allowed = rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
+    if n_table_rows <= int(allowed):
+        return rows.join(F.broadcast(table), key, how)
+    return lookup(rows, table, [key], how)

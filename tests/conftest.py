@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from placeledger.operators.skew import HOT_KEY_ROWS_SETTING
+from placeledger.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from placeledger.plans.workspace import Workspace
 from placeledger.session import build_session
 from tests.awkward_tables import AwkwardTables
@@ -44,6 +44,7 @@ def strained_spark(spark) -> SparkSession:
     """
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS_SETTING, "3")
+    session.conf.set(BROADCAST_ROWS_SETTING, "0")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")
