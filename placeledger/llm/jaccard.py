@@ -24,12 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from placeledger.llm.frames import join_narrow
 from placeledger.llm.ragged import Ragged
 from placeledger.llm.set_trie import SetTrie
 from placeledger.llm.texts import code_points, map_texts, record, shingle_hashes, spaced_words
 from placeledger.operators.links import label_components
-from placeledger.operators.skew import lookup
+from placeledger.operators.skew import join_narrow, lookup
 from placeledger.scratch import materialize, materialize_and_measure
 
 # A token is an n-gram's hash with its frequency class in the bits above, so tokens sort as needed.

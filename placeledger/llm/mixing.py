@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeledger.llm.frames import join_narrow, with_running_total
+from placeledger.llm.running_totals import with_running_total
+from placeledger.operators.skew import join_narrow
 from placeledger.scratch import materialize, materialize_and_measure
 
 

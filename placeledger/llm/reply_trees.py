@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeledger.llm.chat_template import TURN_END, escape, turn_header
-from placeledger.llm.frames import with_running_total
+from placeledger.llm.running_totals import with_running_total
 from placeledger.operators.skew import HotKeys, lookup
 from placeledger.scratch import materialize, materialize_and_measure
 

@@ -1,31 +1,12 @@
-"""Two DataFrame steps that must not overload a task: joining to wide rows, and running totals."""
+"""Running totals over a sort order, without a window that sees a whole table or group."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeledger.operators.skew import lookup
 from placeledger.scratch import materialize
 
-# A table of a few narrow columns may be broadcast if it has at most this many rows.
-BROADCAST_ROWS_SETTING = "spark.placeledger.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def join_narrow(
-    rows: DataFrame, table: DataFrame, n_table_rows: int, key: str, how: str = "inner"
-) -> DataFrame:
-    """Join wide or skewed `rows` to a narrow `table` that has one row per `key`.
-
-    A table of few rows is broadcast, which leaves `rows` where they are. A larger one takes a
-    shuffle in which crowded keys are salted. Both give the same result.
-    """
-    allowed = rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
-    if n_table_rows <= int(allowed):
-        return rows.join(F.broadcast(table), key, how)
-    return lookup(rows, table, [key], how)
-
 
 def with_running_total(
     rows: DataFrame,

@@ -25,7 +25,7 @@ _CHUNK_BYTES = 1 << 20
 
 
 class UnigramCounter:
-    """Counts pieces by the rules that SentencePiece and `tokenizers` apply to unigram models.
+    """Counts pieces by the rules of the unigram model of the `tokenizers` library.
 
     The segmentation with the highest total score wins. Of equal ones, that with the longest last
     piece wins, and so on backwards. A character without a piece of its own may stand as unknown.

@@ -22,10 +22,16 @@ from placeledger.scratch import materialize_and_measure
 
 # A longer word also counts as its first letters, which lets unseen inflections match.
 STEM_LETTERS = 4
-# A telling term is this many times as common in toxic examples as in clean ones, and has a
-# G statistic that chance reaches for one term in ten thousand.
+# A telling term is in several toxic examples, is this many times as common in toxic text as in
+# clean text, and has a G statistic that chance reaches once in ten thousand. For this test, one
+# example counts only the first few of its repeats.
+_MIN_TOXIC_EXAMPLES = 2
 _MIN_RATE_RATIO = 3
 _MIN_G_STATISTIC = 15.1
+_COUNTED_REPEATS = 3
+# Stands in for the idf of all other terms, which together then weigh as much as one telling term
+# in a few hundred.
+_REST_IDF = 0.3
 # Added to every cosine distance, so that an identical example has a finite vote.
 _DISTANCE_FLOOR = 0.05
 
@@ -59,9 +65,12 @@ class TermSpace:
     idf: np.ndarray
 
     def vectors(self, texts: pa.StringArray) -> pa.StructArray:
-        """Each text's `dimensions` and their `weights`: (1 + ln count) x idf, at unit length."""
+        """Each text's `dimensions` and their `weights`: sqrt(count) x idf, at unit length.
+
+        With the square root, a vector depends on the density of terms and not on the text's length.
+        """
         dimensions, counts = _dimension_counts(self.vocabulary, texts)
-        weights = (1 + np.log(counts)) * self.idf[dimensions.values]
+        weights = np.sqrt(counts) * self.idf[dimensions.values]
         weights /= dimensions.spread(np.sqrt(dimensions.sums(weights**2)))
         return record(dimensions=dimensions.to_arrow(), weights=dimensions.to_arrow(weights))
 
@@ -142,7 +151,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    k: int = 10,
+    k: int = 25,
     max_examples: int = DEFAULT_MAX_EXAMPLES,
     max_terms: int = 2_000,
 ) -> ToxicityModel:
@@ -153,15 +162,14 @@ def fit_toxicity(
     `docs`. Copies of an example count once, and so do most near copies. `labelled_sample` says how
     odd labels and ids are treated. Scores are calibrated on leave-one-out votes.
     """
-    examples, (n_examples, n_toxic) = materialize_and_measure(
+    examples, (n_examples,) = materialize_and_measure(
         labelled_sample(docs, labels, max_examples)
         .withColumn("least_shingle", map_texts(_least_shingles, "bigint", "text"))
         .groupBy("least_shingle", "label")
         .agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text")),
         F.count("*"),
-        F.count_if(F.col("label") == 1),
     )
-    vocabulary = _telling_terms(examples, n_toxic, n_examples - n_toxic, max_terms)
+    vocabulary = _telling_terms(examples, max_terms)
     space = TermSpace(vocabulary, _inverse_frequencies(docs, vocabulary))
     vectors = examples.select("doc_id", "label", space.vector("text")).toArrow().sort_by("doc_id")
     ids, marks, vectors = (column.combine_chunks() for column in vectors.columns)
@@ -183,8 +191,25 @@ def _least_shingles(texts: pa.StringArray) -> pa.Array:
     return pa.array(shingles.reduce(np.minimum, shingles.values.view(np.int64)))
 
 
-def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> np.ndarray:
+def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The sorted hashes of the terms that mark toxic examples most significantly."""
+
+    def uses(texts: pa.StringArray) -> pa.ListArray:
+        terms, counts = _term_counts(texts)
+        return terms.to_arrow(record(term=terms.values, n=np.minimum(counts, _COUNTED_REPEATS)))
+
+    used = F.inline_outer(map_texts(uses, "array<struct<term bigint, n bigint>>", "text"))
+    per_term, (n_toxic, n_clean) = materialize_and_measure(
+        examples.select("label", used)
+        .groupBy("term")
+        .agg(
+            F.sum("label").alias("n_toxic_examples"),
+            F.sum(F.col("n") * F.col("label")).alias("toxic"),
+            F.sum(F.col("n") * (1 - F.col("label"))).alias("clean"),
+        ),
+        F.sum("toxic"),
+        F.sum("clean"),
+    )
     if not (n_toxic and n_clean):
         return np.empty(0, np.int64)
 
@@ -197,12 +222,9 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: i
         + log_likelihood(n_toxic - toxic, n_clean - clean)
         - log_likelihood(F.lit(n_toxic), F.lit(n_clean))
     )
-    terms = map_texts(lambda texts: _term_counts(texts)[0].to_arrow(), "array<bigint>", "text")
     telling = (
-        examples.select("label", F.explode_outer(terms).alias("term"))
-        .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .where(F.isnotnull("term") & (toxic / n_toxic >= _MIN_RATE_RATIO * clean / n_clean))
+        per_term.where(F.col("n_toxic_examples") >= _MIN_TOXIC_EXAMPLES)
+        .where(toxic / n_toxic >= _MIN_RATE_RATIO * clean / n_clean)
         .where(g_statistic >= _MIN_G_STATISTIC)
         .orderBy(g_statistic.desc(), "term")
         .take(max_terms)
@@ -211,7 +233,7 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: i
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """1 + ln((1 + documents) / (1 + documents with the dimension)), over the whole corpus."""
+    """1 + ln((1 + documents) / (1 + documents with the term)), over the whole corpus."""
     count = partial(_dimension_counts, vocabulary)
     dimensions = map_texts(lambda texts: count(texts)[0].to_arrow(), "array<bigint>", "text")
     # Every document is also counted in the last slot, which saves a pass for their number.
@@ -219,7 +241,7 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     counts = np.zeros(len(vocabulary) + 2)
     for slot, n_docs in slots.groupBy("slot").count().collect():
         counts[slot] = n_docs
-    return 1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))
+    return np.append(1 + np.log((1 + counts[-1]) / (1 + counts[:-2])), _REST_IDF)
 
 
 def _log_odds(votes: np.ndarray) -> np.ndarray:
@@ -230,7 +252,8 @@ def _calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Platt scaling: the slope and intercept that best map the votes' log odds to the labels."""
     n_toxic, n_clean = labels.sum(), len(labels) - labels.sum()
     targets = np.where(labels == 1, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
-    inputs = np.column_stack((_log_odds(votes), np.ones(len(votes))))
+    centre = _log_odds(votes).mean()
+    inputs = np.column_stack((_log_odds(votes) - centre, np.ones(len(votes))))
     ridge, line = 0.01, np.zeros(2)
     for _ in range(50):
         scores = logistic(inputs @ line)
@@ -238,4 +261,4 @@ def _calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
         curvature = (inputs.T * scores * (1 - scores)) @ inputs + ridge * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         line += step / max(1.0, np.abs(step).max())
-    return float(line[0]), float(line[1])
+    return float(line[0]), float(line[1] - line[0] * centre)
