@@ -9,6 +9,14 @@ class InputError(LedgerError):
     """A file, column, table or setting that the job needs is missing."""
 
 
+class AmbiguousHistoryError(LedgerError):
+    """A work directory has more than one history, or the run would start a second one."""
+
+
+class ExpiredSnapshotError(LedgerError):
+    """The snapshot is older than those that are kept."""
+
+
 class DuplicateKeyError(LedgerError):
     """A delivery holds an id more than once, and the run is strict."""
 

@@ -2,10 +2,10 @@
 
     <root>/data/<random id>/section=<name>/   rows; written once and never changed
     <root>/published/<number>/manifest.json   the folders that make up one snapshot
+    <root>/expired/<number>/                  this snapshot and all before it have expired
 
-Writing rows changes nothing for readers. A snapshot appears when its manifest is renamed to the
-next number, which only one writer can do. That takes a file system with atomic folder renames,
-such as HDFS or a POSIX mount; on a plain object store, run one writer at a time.
+Writing rows changes nothing for readers. A snapshot appears when its manifest takes the next
+number, which only one writer can do.
 """
 
 import json
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placeledger.errors import ConcurrentRunError, InputError
+from placeledger.errors import ExpiredSnapshotError, InputError
+from placeledger.sources.manifests import Manifests
 from placeledger.sources.storage import Storage
 
 _SECTION_PREFIX = "section="
@@ -80,30 +81,35 @@ class Snapshot:
 
 
 class SnapshotTable:
-    """A table that is replaced by publishing snapshots. Earlier snapshots stay readable."""
+    """A table that is replaced by publishing snapshots, which stay readable until they expire."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._storage = Storage(spark, root)
-        self._last_seen = 0
+        self._manifests = Manifests(self._storage, f"{self.root}/published")
+        # The parts that this very object wrote, by run id. It removes no others.
+        self._written: dict[str, set[str]] = {}
 
     def numbers(self) -> list[int]:
         """The numbers of the published snapshots, ascending."""
-        return [int(n) for n in self._storage.names(f"{self.root}/published") if n.isdigit()]
+        return list(range(1, self._manifests.last_number() + 1))
 
     def snapshot(self, number: int) -> Snapshot:
         """The published snapshot with that number."""
-        return Snapshot.from_json(self._storage.read_text(f"{self._slot(number)}/manifest.json"))
+        return Snapshot.from_json(self._manifests.read(number))
 
     def latest(self) -> Snapshot | None:
-        """The snapshot that readers see, if any. Only the first call lists all of them."""
-        number = self._last_seen or max(self.numbers(), default=0)
-        while self._storage.exists(self._slot(number + 1)):
-            number += 1
-        self._last_seen = number
+        """The snapshot that readers see, if any."""
+        number = self._manifests.last_number()
         return self.snapshot(number) if number else None
 
+    def require_kept(self, snapshot: Snapshot) -> Snapshot:
+        """The same snapshot; it is an error if it has expired."""
+        if snapshot.number <= self._last_expired():
+            raise ExpiredSnapshotError(f"the snapshot of {snapshot.as_of} in {self.root} has expired")
+        return snapshot
+
     def require_latest(self) -> Snapshot:
         """The snapshot that readers see; it is an error if there is none."""
         if latest := self.latest():
@@ -112,7 +118,7 @@ class SnapshotTable:
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of a snapshot, by default the latest."""
-        snapshot = snapshot or self.require_latest()
+        snapshot = self.require_kept(snapshot) if snapshot else self.require_latest()
         return self.read_parts(snapshot.parts, snapshot.schema)
 
     def read_section(self, name: str) -> DataFrame:
@@ -129,15 +135,29 @@ class SnapshotTable:
         return sum(self._storage.size(f"{self.root}/{part}") for part in parts)
 
     def outdated_folders(self, keep_last: int) -> list[str]:
-        """The folders that only snapshots before the last `keep_last` need.
+        """The folders that only snapshots before the last `keep_last` need."""
+        old, needed = self._outdated(keep_last, first=1)
+        outdated = {part for snapshot in old for part in snapshot.parts} - needed
+        return sorted(filter(self._storage.exists, (f"{self.root}/{part}" for part in outdated)))
+
+    def expire(self, keep_last: int) -> None:
+        """Make the snapshots before the last `keep_last` unreadable, and free what only they use.
 
-        Nothing here ever deletes them; this is the list for whoever enforces a retention period.
+        Only folders that this object wrote are removed, never a path taken from a manifest; those
+        of earlier applications remain in `outdated_folders`. Staged output belongs to no snapshot
+        yet and is left alone.
         """
-        if keep_last < 1:
-            raise ValueError("the latest snapshot is always kept")
-        parts = [set(self.snapshot(number).parts) for number in self.numbers()]
-        outdated = set().union(*parts[:-keep_last]).difference(*parts[-keep_last:])
-        return sorted(filter(self._storage.exists, (f"{self.root}/{part}" for part in outdated)))
+        old, needed = self._outdated(keep_last, first=self._last_expired() + 1)
+        if not old:
+            return
+        self._storage.make_folder(f"{self.root}/expired/{old[-1].number:010d}")
+        runs = {snapshot.run_id for snapshot in old}
+        runs |= {part.split("/")[1] for snapshot in old for part in snapshot.parts}
+        for run_id in runs & self._written.keys():
+            for part in self._written[run_id] - needed:
+                self._storage.remove(f"{self.root}/{part}")
+            if still_needed := self._written.pop(run_id) & needed:
+                self._written[run_id] = still_needed
 
     def stage(
         self,
@@ -157,31 +177,34 @@ class SnapshotTable:
         folder = f"{self.root}/data/{run_id}"
         sectioned = rows.withColumn("section", F.lit("all") if section is None else section)
         sectioned.write.partitionBy("section").parquet(folder)
-        written = [name for name in self._storage.names(folder) if name.startswith(_SECTION_PREFIX)]
+        names = [name for name in self._storage.names(folder) if name.startswith(_SECTION_PREFIX)]
+        written = [f"data/{run_id}/{name}" for name in names]
+        self._written[run_id] = set(written)
         return Snapshot(
             number=after.number + 1 if after else 1,
             run_id=run_id,
             as_of=as_of,
-            parts=[*keep, *(f"data/{run_id}/{name}" for name in written)],
-            schema=rows.schema.toNullable(),
+            parts=[*keep, *written],
+            schema=sectioned.drop("section").schema.toNullable(),
             notes=dict(notes or {}),
         )
 
     def publish(self, staged: Snapshot) -> Snapshot:
         """Show a staged snapshot to readers, unless another writer has taken its number."""
-        claim = f"{self.root}/published/_claim-{uuid4().hex}"
-        if not self._storage.exists(self._slot(staged.number)):
-            self._storage.write_text(f"{claim}/manifest.json", staged.to_json())
-            # Renaming onto a folder that exists either fails or nests the claim inside it. The
-            # winner's manifest stays in place in both cases, so reading it back decides the race.
-            self._storage.try_rename(claim, self._slot(staged.number))
-        if self.snapshot(staged.number).run_id != staged.run_id:
-            raise ConcurrentRunError(f"another run published {self._slot(staged.number)} first")
+        self._manifests.publish(staged.number, staged.to_json())
         return staged
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish `rows` as the whole table and return them as stored."""
         return self.read(self.publish(self.stage(rows, self.latest())))
 
-    def _slot(self, number: int) -> str:
-        return f"{self.root}/published/{number:010d}"
+    def _last_expired(self) -> int:
+        return self._storage.highest_number(f"{self.root}/expired")
+
+    def _outdated(self, keep_last: int, first: int) -> tuple[list[Snapshot], set[str]]:
+        """The snapshots from `first` on that precede the kept ones, and the kept ones' parts."""
+        if keep_last < 1:
+            raise ValueError("the latest snapshot is always kept")
+        snapshots = list(map(self.snapshot, range(first, self._manifests.last_number() + 1)))
+        needed = {part for snapshot in snapshots[-keep_last:] for part in snapshot.parts}
+        return snapshots[:-keep_last], needed

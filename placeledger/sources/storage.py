@@ -22,6 +22,18 @@ class Storage:
         """Whether a file or folder is at `path`."""
         return self._files.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether a file, not a folder, is at `path`."""
+        return self.exists(path) and self._files.getFileStatus(self._path(path)).isFile()
+
+    def holds_data(self, path: str) -> bool:
+        """Whether Spark would find a file to read at or below `path`."""
+        return self.exists(path) and next(self._data_files(self._path(path)), None) is not None
+
+    def highest_number(self, folder: str) -> int:
+        """The greatest number that names an entry of the folder, or 0."""
+        return max((int(name) for name in self.names(folder) if name.isdigit()), default=0)
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is missing."""
         if not self.exists(folder):
@@ -79,7 +91,11 @@ class Storage:
     def discard(self, own_folder: str) -> None:
         """Remove early a folder that `discard_at_exit` was given; any other path is left alone."""
         if self._files.cancelDeleteOnExit(self._path(own_folder)):
-            self._files.delete(self._path(own_folder), True)
+            self.remove(own_folder)
+
+    def remove(self, own_folder: str) -> None:
+        """Remove a folder that the caller itself has named and written in this application."""
+        self._files.delete(self._path(own_folder), True)
 
     def _data_files(self, path: JavaObject) -> Iterator[JavaObject]:
         """The files at or below `path`, but for the hidden ones, which Spark skips as well."""

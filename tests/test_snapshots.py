@@ -10,10 +10,12 @@ from urllib.parse import urlparse
 
 import pytest
 
-from placeledger.errors import ConcurrentRunError, InputError
+from placeledger.errors import ConcurrentRunError, ExpiredSnapshotError, InputError
+from placeledger.plans.refresh import Refresh
+from placeledger.plans.workspace import Workspace
 from placeledger.scratch import SHARED_FOLDER_SETTING, interim_scope, materialize, shared_folder
 from placeledger.sources.storage import Storage
-from tests.support import assert_same_rows, history_of, version
+from tests.support import assert_same_rows, delivery_of, history_of, version
 
 
 def test_staged_rows_are_invisible_until_published(spark, work):
@@ -72,6 +74,35 @@ def test_outdated_folders_leave_out_those_that_newer_snapshots_share(spark, work
     assert table.outdated_folders(2) == []
 
 
+def test_expiry_frees_old_folders_and_spares_reruns_and_staged_output(spark, work):
+    refresh, table = Refresh(work.history, work.journal), work.history.table
+    deliveries = {date(2024, 7, n): delivery_of(spark, ("1", None, str(n), 8)) for n in range(1, 5)}
+    *done, (last_day, last) = deliveries.items()
+    for day, delivery in done:
+        refresh.run(delivery, day)
+    in_progress, outdated = refresh.stage(last, last_day), table.outdated_folders(2)
+    for _ in range(2):
+        table.expire(2)
+
+    assert outdated and not any(Path(folder).exists() for folder in outdated)
+    with pytest.raises(ExpiredSnapshotError, match="2024-07-01"):
+        work.history.read(1)
+    assert [work.history.read(number).count() for number in (2, 3)] == [2, 3]
+    refresh.publish(in_progress)
+    before_rerun = work.history.read().toArrow()
+    table.expire(2)
+    refresh.run(last, last_day)
+    assert_same_rows(work.history.read(), before_rerun)
+
+
+def test_expiry_only_lists_the_folders_that_another_application_wrote(spark, work):
+    for name in "AB":
+        work.history.load(history_of(spark, version("1", None, name)))
+    table = Workspace(spark, work.root).history.table
+    table.expire(1)
+    assert [Path(folder).exists() for folder in table.outdated_folders(1)] == [True]
+
+
 def test_interim_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     def file_of(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path)
