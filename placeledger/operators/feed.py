@@ -105,20 +105,31 @@ def timed_versions(feed: DataFrame, earlier: DataFrame | None = None) -> DataFra
     )
 
 
-def daily_counts(feed: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
-    """Per UTC day and operation, the changes, the ids they touch, and those that arrived late."""
+def daily_counts(
+    feed: DataFrame, late_after_seconds: int = 3600, seen: DataFrame | None = None
+) -> DataFrame:
+    """Per UTC day and operation, the changes, the ids they touch, and those that arrived late.
+
+    With `seen`, the counts are those that `feed` adds to the ones of these earlier rows.
+    """
+    rows, is_new = feed.withColumn("is_new", F.lit(True)), F.col("is_new")
+    if seen is not None:
+        rows = rows.unionByName(seen.withColumn("is_new", F.lit(False)))
     delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
     is_late = (delay > late_after_seconds * MICROS_PER_SECOND).alias("is_late")
     return (
-        valid_changes(feed)
-        .select("change_id", "osm_id", "op", utc_day("changed_at").alias("change_date"), is_late)
-        .distinct()
-        .groupBy("change_date", "op")
+        valid_changes(rows)
+        .groupBy("change_id", "osm_id", "op", utc_day("changed_at").alias("change_date"), is_late)
+        .agg(F.bool_and(is_new).alias("is_new"))
+        .groupBy("change_date", "op", "osm_id")
         .agg(
-            F.count("*").alias("n_changes"),
-            F.count_distinct("osm_id").alias("n_units"),
-            F.count_if("is_late").alias("n_late"),
+            F.count_if(is_new).alias("n_changes"),
+            F.bool_and(is_new).cast("int").alias("n_units"),
+            F.count_if(is_new & F.col("is_late")).alias("n_late"),
         )
+        .where("n_changes > 0")
+        .groupBy("change_date", "op")
+        .agg(*[F.sum(name).alias(name) for name in ("n_changes", "n_units", "n_late")])
     )
 
 

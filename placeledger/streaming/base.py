@@ -1,31 +1,20 @@
-"""What the streaming jobs share: checkpointed queries and tables that take each batch once.
+"""What the streaming jobs share: a checkpointed query that hands each batch to the job.
 
-A row must count however late it comes, so the jobs that go by the time of an event use no
-watermark. What they need to remember lives in stored tables, never in the job's own memory.
+A row must count however late it comes, so no job uses a watermark. What the jobs need to remember
+lives in stored tables, never in their own memory.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from placeledger.errors import RunOrderError
 from placeledger.scratch import interim_scope
-from placeledger.sources.snapshots import SnapshotTable
-
-# The batch id of rows that a table holds before the stream's first batch.
-SEED_BATCH = -1
-
-_FOLD_SHARE = 0.25
-_MAX_PENDING_PARTS = 32
 
 
 class StreamJob(ABC):
     """Keeps a result under `root` up to date. Starting it again there resumes where it stopped."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -39,8 +28,7 @@ class StreamJob(ABC):
 
         writer = (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
             .foreachBatch(take)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
@@ -56,71 +44,3 @@ class StreamJob(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
-
-
-class BatchTable(SnapshotTable):
-    """A snapshot table that records the last batch it took, so that it takes none twice."""
-
-    def has_taken(self, batch_id: int) -> bool:
-        """Whether that batch is already in the table.
-
-        Only the last batch can be replayed. An earlier number means that the checkpoint was lost
-        and the count began again, in which case new rows would pass for old ones.
-        """
-        if not (latest := self.latest()):
-            return False
-        last_taken = latest.notes["batch_id"]
-        if SEED_BATCH < batch_id < last_taken:
-            raise RunOrderError(f"{self.root} is at batch {last_taken}, the stream at {batch_id}")
-        return batch_id <= last_taken
-
-    def put(
-        self,
-        rows: DataFrame,
-        batch_id: int,
-        section: Column | None = None,
-        keep: Sequence[str] = (),
-    ) -> None:
-        """Publish `rows` and the parts in `keep` as the state after a batch."""
-        notes = {"batch_id": batch_id}
-        self.publish(self.stage(rows, self.latest(), section=section, keep=keep, notes=notes))
-
-    def append(self, rows: DataFrame, batch_id: int, section: Column | None = None) -> None:
-        """Add a batch's rows, unless they are there already."""
-        if not self.has_taken(batch_id):
-            latest = self.latest()
-            self.put(rows, batch_id, section, keep=latest.parts if latest else ())
-
-
-class UpsertTable:
-    """A keyed table whose upserts cost as much as the batch rather than the whole table.
-
-    A batch's rows are appended, and `resolve` reduces all rows of a key to the ones that hold.
-    Once the appended rows outgrow a share of the rest, the next upsert writes the resolved table.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, resolve: Callable[[DataFrame], DataFrame]):
-        self.stored = BatchTable(spark, root)
-        self._resolve = resolve
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in the rows of a batch, which must be resolved among themselves."""
-        if self.stored.has_taken(batch_id):
-            return
-        latest = self.stored.latest()
-        if latest and self._is_outgrown(latest.parts):
-            self.stored.put(self._resolve(self.stored.read(latest).unionByName(rows)), batch_id)
-        else:
-            self.stored.append(rows, batch_id)
-
-    def read(self) -> DataFrame:
-        """The table with every upsert so far in effect."""
-        latest = self.stored.require_latest()
-        rows = self.stored.read(latest)
-        return self._resolve(rows) if len(latest.parts) > 1 else rows
-
-    def _is_outgrown(self, parts: Sequence[str]) -> bool:
-        settled, pending = parts[:1], parts[1:]
-        if len(pending) >= _MAX_PENDING_PARTS:
-            return True
-        return self.stored.size(pending) > _FOLD_SHARE * self.stored.size(settled)

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeledger.model import LOADED_LEVELS
+from placeledger.functions.dates import day_literal
+from placeledger.model import LOADED_LEVELS, OPEN_END
 from placeledger.operators.series import (
     apply_deliveries,
     dated_rows,
@@ -13,58 +14,76 @@ from placeledger.operators.series import (
     reapply_deliveries,
     rebuild_history,
 )
-from placeledger.sources.snapshot_history import SnapshotHistory
+from placeledger.operators.skew import Step, join_narrow
+from placeledger.scratch import materialize_and_measure
 from placeledger.sources.snapshots import section_name
-from placeledger.streaming.base import BatchTable, StreamJob
-
-_ORIGIN = "delivery stream"
+from placeledger.streaming.base import StreamJob
+from placeledger.streaming.tables import LogTable, RevisedTable
 
 
 class DeliveryHistory(StreamJob):
     """Archives arriving rows by `extract_date` and publishes the history after every batch.
 
-    A batch of new dates is merged into the open rows. A batch that reaches into the past has the
-    deliveries applied again from the last one that it leaves untouched. Earlier deliveries, and
-    the versions that ended in earlier years, are not read.
+    The first rows of a date concern all ids, since every other one is absent so far. A batch of
+    known dates has only its own ids applied again, from the last delivery that it leaves untouched.
+    Earlier deliveries, and the versions that ended in earlier years, are not read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.archive = BatchTable(spark, f"{self.root}/archive")
-        self.history = SnapshotHistory(spark, f"{self.root}/history")
+        self.archive = LogTable(spark, f"{self.root}/archive")
+        self.table = RevisedTable(spark, f"{self.root}/history", F.trunc("valid_to", "year"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Levels that are not loaded are archived too, since they show that a date was delivered.
         rows = dated_rows(batch, levels=None)
-        self.archive.append(rows, batch_id, section=F.col("extract_date").cast("string"))
-        archived = self.archive.require_latest()
-        dates = _dates_of(archived.parts)
+        archived = self.archive.append(rows, batch_id, F.col("extract_date").cast("string"))
+        if self.table.stored.has_taken(batch_id):
+            return
+        dates, stored = _dates_of(archived.parts), self.table.stored.latest()
         first_touched = min(_dates_of(archived.own_parts), default=date.max)
         n_untouched = sum(day < first_touched for day in dates)
+        n_known, notes = stored.notes["n_dates"] if stored else None, {"n_dates": len(dates)}
 
-        base = self.history.table.latest()
-        if base is None or not n_untouched:
-            rebuilt = rebuild_history(self._units(dates), dates)
-            self.history.rewrite(rebuilt, base, max(dates, default=date.min), _ORIGIN)
-        elif first_touched <= base.as_of:
-            redone = dates[n_untouched - 1 :]
-            stored = self.history.read_unsettled(base, since=redone[0])
-            corrected = reapply_deliveries(stored, self._units(redone), redone)
-            self.history.advance(corrected, base, dates[-1], _ORIGIN, since=redone[0])
-        elif pending := dates[n_untouched:]:
-            stored = self.history.read_unsettled(base)
-            merged = apply_deliveries(stored, self._units(pending), pending)
-            self.history.advance(merged, base, dates[-1], _ORIGIN)
+        if n_known and n_known == n_untouched < len(dates):
+            since, pending = _year_of(OPEN_END), dates[n_untouched:]
+            merged = apply_deliveries(self.table.read(since), self._units(pending), pending)
+            self.table.replace(merged, since, batch_id, notes)
+        elif n_known != len(dates):
+            self.table.replace(*self._redo(dates, n_untouched), batch_id, notes)
+        elif archived.own_parts:
+            ids = self.archive.read_parts(archived.own_parts, archived.schema).select("osm_id")
+            ids, (n_ids,) = materialize_and_measure(ids.dropna().distinct(), F.count("*"))
+            redone, since = self._redo(
+                dates, n_untouched, lambda some: join_narrow(some, ids, n_ids, "osm_id", "semi")
+            )
+            touched = ids.withColumn("since", day_literal(since))
+            self.table.revise(redone, touched, since, batch_id, notes)
 
     def read(self) -> DataFrame:
-        return self.history.read()
+        return self.table.read()
+
+    def _redo(
+        self, dates: list[date], n_untouched: int, narrow: Step = lambda rows: rows
+    ) -> tuple[DataFrame, date]:
+        """The versions that may differ after the untouched dates, and their least horizon."""
+        if not n_untouched:
+            return rebuild_history(self._units(dates, narrow), dates), date.min
+        redone = dates[n_untouched - 1 :]
+        since = _year_of(redone[0])
+        stored = narrow(self.table.read(since))
+        return reapply_deliveries(stored, self._units(redone, narrow), redone), since
 
-    def _units(self, dates: list[date]) -> DataFrame:
+    def _units(self, dates: list[date], narrow: Step = lambda rows: rows) -> DataFrame:
         archived = self.archive.require_latest()
         parts = archived.parts_in(lambda section: date.fromisoformat(section) in dates)
         rows = self.archive.read_parts(parts, archived.schema)
-        return dated_units(rows.where(F.col("level").isin(*LOADED_LEVELS)))
+        return dated_units(narrow(rows.where(F.col("level").isin(*LOADED_LEVELS))))
 
 
 def _dates_of(parts: list[str]) -> list[date]:
     return sorted({date.fromisoformat(section_name(part)) for part in parts})
+
+
+def _year_of(day: date) -> date:
+    return date(day.year, 1, 1)

@@ -6,12 +6,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeledger.functions.dates import MICROS_PER_SECOND, day_literal, utc_week
+from placeledger.functions.dates import MICROS_PER_SECOND, utc_week
 from placeledger.model import OPEN_END, UNIT_COLUMNS
 from placeledger.operators import feed
+from placeledger.operators.skew import join_narrow
 from placeledger.operators.views import as_of
-from placeledger.sources.snapshots import section_name
-from placeledger.streaming.base import SEED_BATCH, BatchTable, StreamJob, UpsertTable
+from placeledger.scratch import materialize_and_measure
+from placeledger.sources.snapshots import Snapshot, section_name
+from placeledger.streaming.base import StreamJob
+from placeledger.streaming.tables import SEED_BATCH, LogTable, RevisedTable, UpsertTable
 
 _QUARANTINE = "quarantine"
 
@@ -54,97 +57,118 @@ def _latest_change_per_id(rows: DataFrame) -> DataFrame:
 
 
 class LoggedFeedJob(StreamJob):
-    """A result that a late change can alter only from its own time onward.
+    """A job that logs the feed by the week of `changed_at`, and other rows in a quarantine."""
 
-    The feed is logged by the week of `changed_at`, with rows that are not changes in quarantine.
-    Each row of the result is stored under the last week whose changes can alter it. A batch reads
-    and rewrites nothing from before the earliest week that it touches, so its cost follows the
-    lateness of its rows and not the age of the feed.
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.log = LogTable(spark, f"{self.root}/log")
+
+    def quarantined(self) -> DataFrame:
+        """The rows of the feed that are not changes, with their `reason`."""
+        return self.log.read_section(_QUARANTINE)
+
+    def _log_batch(self, batch: DataFrame, batch_id: int) -> tuple[Snapshot, DataFrame, set[str]]:
+        """The log with the batch in it, the batch's changes as logged, and their weeks."""
+        week = utc_week("changed_at").cast("string")
+        section = F.when(F.isnull("reason"), week).otherwise(_QUARANTINE)
+        logged = self.log.append(batch.withColumn("reason", feed.edit_fault()), batch_id, section)
+        parts = [part for part in logged.own_parts if section_name(part) != _QUARANTINE]
+        return logged, self.log.read_parts(parts, logged.schema), set(map(section_name, parts))
+
+
+class PerUnitFeedJob(LoggedFeedJob):
+    """A result in which a change, however late, alters only its own id, from its own week onward.
+
+    A batch derives and writes the rows of its ids again, each from the first week in which the
+    batch touches it. Rows of other ids and of earlier weeks stay where they are.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, first_week: Column, last_week: Column):
+        """A row of the result stems from `first_week`, and no change after `last_week` alters it."""
         super().__init__(spark, root)
-        self.log = BatchTable(spark, f"{self.root}/log")
-        self.table = BatchTable(spark, f"{self.root}/result")
+        self.table = RevisedTable(spark, f"{self.root}/result", horizon=last_week)
+        self._reaches_into_since = (first_week < F.col("since")) & (last_week >= F.col("since"))
 
     @abstractmethod
     def derive(self, changes: DataFrame, earlier: DataFrame | None) -> DataFrame:
         """The rows that follow from some weeks' `changes` and from the `earlier` rows."""
 
-    @abstractmethod
-    def weeks(self) -> tuple[Column, Column]:
-        """The week that a row of the result stems from, and the last one that can alter it."""
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        week = utc_week("changed_at").cast("string")
-        section = F.when(F.isnull("reason"), week).otherwise(_QUARANTINE)
-        self.log.append(batch.withColumn("reason", feed.edit_fault()), batch_id, section)
-        logged, stored = self.log.require_latest(), self.table.latest()
-        touched = set(map(section_name, logged.own_parts)) - {_QUARANTINE}
-        if stored and (not touched or self.table.has_taken(batch_id)):
-            return
-
-        since = min(touched, default=OPEN_END.isoformat())
-        recent = logged.parts_in(lambda name: name != _QUARANTINE and name >= since)
-        first_week, last_week = self.weeks()
-        earlier, settled = None, []
-        if stored:
-            settled = stored.parts_in(lambda name: name < since)
-            unsettled = stored.parts_in(lambda name: name >= since)
-            earlier = self.table.read_parts(unsettled, stored.schema)
-            earlier = earlier.where(first_week < day_literal(date.fromisoformat(since)))
-        rows = self.derive(self.log.read_parts(recent, logged.schema), earlier)
-        self.table.put(rows, batch_id, last_week.cast("string"), keep=settled)
+        logged, changes, weeks = self._log_batch(batch, batch_id)
+        if not self.table.stored.latest():
+            self.table.replace(self.derive(changes, None), date.min, batch_id)
+        elif weeks and not self.table.stored.has_taken(batch_id):
+            earliest = date.fromisoformat(min(weeks))
+            touched = changes.groupBy("osm_id").agg(F.min(utc_week("changed_at")).alias("since"))
+            touched, (n_ids,) = materialize_and_measure(touched, F.count("*"))
+
+            def of_touched(rows: DataFrame, condition: Column) -> DataFrame:
+                return join_narrow(rows, touched, n_ids, "osm_id").where(condition).drop("since")
+
+            parts = logged.parts_in(lambda name: name != _QUARANTINE and name >= min(weeks))
+            recent = self.log.read_parts(parts, logged.schema)
+            rows = self.derive(
+                of_touched(recent, utc_week("changed_at") >= F.col("since")),
+                of_touched(self.table.read(earliest), self._reaches_into_since),
+            )
+            self.table.revise(rows, touched, earliest, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def quarantined(self) -> DataFrame:
-        """The rows of the feed that are not changes, with their `reason`."""
-        return self.log.read_section(_QUARANTINE)
 
-
-class TimedHistory(LoggedFeedJob):
+class TimedHistory(PerUnitFeedJob):
     """A type 2 history with the exact times of the edits; `valid_until` is exclusive."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        last_week = F.coalesce(utc_week("valid_until"), F.lit(OPEN_END))
+        super().__init__(spark, root, utc_week("valid_from"), last_week)
+
     def derive(self, changes: DataFrame, earlier: DataFrame | None) -> DataFrame:
         return feed.timed_versions(changes, earlier)
 
-    def weeks(self) -> tuple[Column, Column]:
-        return utc_week("valid_from"), F.coalesce(utc_week("valid_until"), F.lit(OPEN_END))
-
 
-class EditBursts(LoggedFeedJob):
+class EditBursts(PerUnitFeedJob):
     """Runs of quick edits to one unit, those still going on included. A late edit may fuse two."""
 
     def __init__(
         self, spark: SparkSession, root: str, max_pause_seconds: int = 1800, min_changes: int = 3
     ):
-        super().__init__(spark, root)
+        over_at = F.unix_micros("last_at") + max_pause_seconds * MICROS_PER_SECOND
+        super().__init__(spark, root, F.col("week"), utc_week(F.timestamp_micros(over_at)))
         self._max_pause_seconds = max_pause_seconds
         self._min_changes = min_changes
 
     def derive(self, changes: DataFrame, earlier: DataFrame | None) -> DataFrame:
         return feed.burst_shares(changes, self._max_pause_seconds, earlier)
 
-    def weeks(self) -> tuple[Column, Column]:
-        over_at = F.unix_micros("last_at") + self._max_pause_seconds * MICROS_PER_SECOND
-        return F.col("week"), utc_week(F.timestamp_micros(over_at))
-
     def read(self) -> DataFrame:
         return feed.summarize_bursts(self.table.read(), self._min_changes)
 
 
 class DailyEditCounts(LoggedFeedJob):
-    """Exact counts of changes, touched units and late arrivals per UTC day and operation."""
+    """Exact counts of changes, touched units and late arrivals per UTC day and operation.
+
+    A batch adds only the changes, and the units of a day, that the log has not seen before.
+    """
 
     def __init__(self, spark: SparkSession, root: str, late_after_seconds: int = 3600):
         super().__init__(spark, root)
+        self.table = UpsertTable(spark, f"{self.root}/result", _summed_per_day)
         self._late_after_seconds = late_after_seconds
 
-    def derive(self, changes: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        return feed.daily_counts(changes, self._late_after_seconds)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        logged, changes, weeks = self._log_batch(batch, batch_id)
+        seen = None
+        if parts := sorted(set(logged.parts_in(weeks.__contains__)) - set(logged.own_parts)):
+            ids, (n_ids,) = materialize_and_measure(changes.select("osm_id").distinct(), F.count("*"))
+            seen = join_narrow(self.log.read_parts(parts, logged.schema), ids, n_ids, "osm_id")
+        self.table.upsert(feed.daily_counts(changes, self._late_after_seconds, seen), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
 
-    def weeks(self) -> tuple[Column, Column]:
-        week = F.trunc("change_date", "week")
-        return week, week
+def _summed_per_day(counts: DataFrame) -> DataFrame:
+    measures = counts.drop("change_date", "op").columns
+    return counts.groupBy("change_date", "op").agg(*[F.sum(name).alias(name) for name in measures])

@@ -3,49 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeledger.functions.dates import SECONDS_PER_HOUR
 from placeledger.operators.feed import edit_fault
-from placeledger.streaming.base import StreamJob, UpsertTable
+from placeledger.streaming.base import StreamJob
+from placeledger.streaming.tables import UpsertTable
 
 
 class FeedHealth(StreamJob):
-    """Per hour of arrival: the rows, resent ones included, the faulty ones, and the longest delay.
+    """Per hour of first arrival: the rows, the faulty ones among them, and the longest delay.
 
-    This goes by arrival rather than by the time of the edit, so a watermark can bound its state.
-    A row is missed only if it turns up more than `horizon` behind the latest `received_at`.
+    A resent row counts in the hour of its first arrival, however much later it comes. Each batch
+    is summed up on its own and folded into the stored hours, so no state has to be given up.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, root: str, horizon: str = "2 days"):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = UpsertTable(spark, f"{self.root}/hours", _greatest_per_hour)
-        self._horizon = horizon
+        self.table = UpsertTable(spark, f"{self.root}/hours", _per_hour)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        delay = F.unix_seconds("received_at") - F.unix_seconds("changed_at")
-        return (
-            stream.withWatermark("received_at", self._horizon)
-            .groupBy(F.window("received_at", "1 hour"))
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.count(edit_fault()).alias("n_faulty"),
-                F.max(delay).alias("max_delay_seconds"),
-            )
-            .select(F.col("window.start").alias("hour"), "n_rows", "n_faulty", "max_delay_seconds")
+        arrival = F.unix_seconds("received_at")
+        return stream.select(
+            F.timestamp_seconds(arrival - F.pmod(arrival, SECONDS_PER_HOUR)).alias("hour"),
+            F.lit(1).alias("n_rows"),
+            edit_fault().isNotNull().cast("int").alias("n_faulty"),
+            (arrival - F.unix_seconds("changed_at")).alias("max_delay_seconds"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.stored.has_taken(batch_id):
-            # A replayed batch must still be computed, because that advances the state store.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(batch, batch_id)
+        self.table.upsert(_per_hour(batch), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-def _greatest_per_hour(updates: DataFrame) -> DataFrame:
-    """Every measure only grows, so its greatest value is its latest."""
-    measures = updates.drop("hour").columns
-    return updates.groupBy("hour").agg(*[F.max(measure).alias(measure) for measure in measures])
+def _per_hour(rows: DataFrame) -> DataFrame:
+    folds = {"n_rows": F.sum, "n_faulty": F.sum, "max_delay_seconds": F.max}
+    return rows.groupBy("hour").agg(*[fold(name).alias(name) for name, fold in folds.items()])

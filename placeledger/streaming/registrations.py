@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeledger.functions.dates import SECONDS_PER_DAY
 from placeledger.operators.facts import daily_totals, monthly_parent_totals
 from placeledger.operators.timeline import timeline
 from placeledger.scratch import materialize
-from placeledger.streaming.base import BatchTable, StreamJob, UpsertTable
+from placeledger.streaming.base import StreamJob
+from placeledger.streaming.tables import LogTable, UpsertTable
 
 _GROUP = ("month_start", "par_osm_id")
 
@@ -21,12 +23,12 @@ class MonthlyParentTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, history: DataFrame):
         super().__init__(spark, root)
-        self.log = BatchTable(spark, f"{self.root}/log")
+        self.log = LogTable(spark, f"{self.root}/log")
         self.table = UpsertTable(spark, f"{self.root}/totals", _summed)
         self._parents = materialize(timeline(history).drop("name", "level", "version_from"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        arrival = F.unix_micros("received_at").alias("arrival")
+        arrival = F.zeroifnull(F.unix_seconds("received_at")).alias("arrival")
         return stream.select("registration_id", "osm_id", "event_date", "persons", arrival)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -41,16 +43,16 @@ class MonthlyParentTotals(StreamJob):
         return self.table.read()
 
     def _log_first_arrivals(self, batch: DataFrame, batch_id: int) -> None:
-        """Log the batch's unseen registrations in a section named for its latest arrival."""
+        """Log the batch's unseen registrations in a section numbered by its last day of arrival."""
         span = (F.zeroifnull(F.min("arrival")), F.zeroifnull(F.max("arrival")))
         earliest, latest = batch.agg(*span).first()
         fresh = batch.dropDuplicates(["registration_id"])
         if logged := self.log.latest():
-            parts = logged.parts_in(lambda section: int(section) >= earliest)
+            parts = logged.parts_in(lambda section: int(section) >= earliest // SECONDS_PER_DAY)
             seen = self.log.read_parts(parts, logged.schema)
             seen = seen.where(F.col("arrival").between(earliest, latest))
             fresh = fresh.join(seen, "registration_id", "anti")
-        self.log.append(fresh, batch_id, section=F.lit(str(latest)))
+        self.log.append(fresh, batch_id, F.lit(str(latest // SECONDS_PER_DAY)))
 
 
 def _summed(totals: DataFrame) -> DataFrame:

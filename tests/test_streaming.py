@@ -5,16 +5,19 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from placeledger.errors import RunOrderError
 from placeledger.queries import streams
 from placeledger.queries.inputs import later_deliveries, stored_history
 from placeledger.sources.tables import read_table
+from placeledger.streaming import tables
 from placeledger.streaming.base import StreamJob
 from placeledger.streaming.deliveries import DeliveryHistory
 from placeledger.streaming.edits import CurrentUnits, DailyEditCounts, EditBursts, TimedHistory
 from placeledger.streaming.health import FeedHealth
 from placeledger.streaming.registrations import MonthlyParentTotals
+from placeledger.streaming.tables import BatchTable, LogTable
 from tests.support import assert_same_rows, frame, history_of, run_sql, version, write_tables
 
 # Weeks, by which edits are stored, change at this instant.
@@ -61,8 +64,8 @@ def test_late_edits_take_their_place_in_the_timed_history(spark, tmp_path, edits
     ]
     assert_same_rows(result.select("name", "valid_from", "valid_until"), expected)
     assert_same_rows(job.quarantined().select("change_id", "reason"), [(9, "unknown_op")])
-    settled_in_the_first_batch = job.table.snapshot(1).parts[0]
-    assert settled_in_the_first_batch in job.table.latest().parts
+    settled_in_the_first_batch = job.table.stored.snapshot(1).parts[0]
+    assert settled_in_the_first_batch in job.table.stored.latest().parts
 
 
 def test_a_late_edit_fuses_two_bursts_across_the_turn_of_a_week(spark, tmp_path, edits):
@@ -106,9 +109,8 @@ def test_late_deliveries_leave_earlier_years_untouched(spark, tmp_path, awkward_
     job = DeliveryHistory(spark, str(tmp_path / "job"))
     result = take(job, *map(series.where, batches))
     assert_same_rows(result, run_sql(streams.STREAM_EXTRACTS_TO_HISTORY_SQL, data_dir))
-    first, latest = job.history.table.snapshot(1), job.history.table.latest()
+    first, latest = job.table.stored.snapshot(1), job.table.stored.latest()
     assert first.parts[0] == latest.parts[0]
-    assert latest.notes["closed_rows"] == result.where("year(valid_to) < 9999").count()
 
 
 @pytest.mark.parametrize(
@@ -117,7 +119,7 @@ def test_late_deliveries_leave_earlier_years_untouched(spark, tmp_path, awkward_
         (FeedHealth, streams.STREAM_FEED_HEALTH_SQL),
         (DailyEditCounts, streams.STREAM_CHANGE_COUNTS_SQL),
     ],
-    ids=["state store", "stored log"],
+    ids=["sums", "stored log"],
 )
 def test_a_crash_before_the_commit_counts_nothing_twice(
     spark, tmp_path, awkward_dir, kind, statement
@@ -146,3 +148,64 @@ def test_copies_count_once_whichever_batch_brings_them(spark, tmp_path, awkward_
     batches = [job.prepare(registrations.where(f"day(received_at) {which}")) for which in days]
     expected = run_sql(streams.STREAM_REGISTRATIONS_ENRICH_SQL, awkward_dir)
     assert_same_rows(take(job, *batches), expected)
+
+
+def test_a_copy_resent_ten_days_late_after_a_restart_is_counted(spark, tmp_path, edits):
+    inbox, job = str(tmp_path / "inbox"), FeedHealth(spark, str(tmp_path))
+    for change in ((1, 0, "A"), (2, 10 * 24 * 60, "B"), (3, 11 * 24 * 60, "C"), (1, 0, "A")):
+        rows = edits(change).withColumn("received_at", F.col("changed_at"))
+        rows.write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(rows.schema).parquet(inbox)
+        job.start(stream, availableNow=True).awaitTermination()
+    expected = [(at(0), 2), (at(10 * 24 * 60), 1), (at(11 * 24 * 60), 1)]
+    assert_same_rows(job.read().select("hour", "n_rows"), expected)
+
+
+def last_written(table: BatchTable) -> DataFrame:
+    latest = table.require_latest()
+    return table.read_parts(latest.own_parts, latest.schema)
+
+
+@pytest.mark.parametrize(
+    ("kind", "source", "time", "key"),
+    [
+        (TimedHistory, "unit_changes", "changed_at", "osm_id"),
+        (EditBursts, "unit_changes", "changed_at", "osm_id"),
+        (DailyEditCounts, "unit_changes", "changed_at", "change_date"),
+        (DeliveryHistory, "extract_series", "extract_date", "osm_id"),
+    ],
+)
+def test_one_row_from_the_first_day_writes_only_its_own_key(spark, tmp_path, sample_dir, kind, source, time, key):
+    rows = read_table(spark, sample_dir, source)
+    oldest = rows.dropna(subset=["osm_id", "name", time]).orderBy(time, "osm_id").first().asDict()
+    late = frame(spark, [oldest | {"name": "Late", "change_id": -1, "level": 9}], source)
+    job = kind(spark, str(tmp_path))
+    take(job, rows, late)
+    assert last_written(job.table.stored).select(key).distinct().count() == 1
+
+
+@pytest.mark.parametrize(
+    ("kind", "source", "statement"),
+    [
+        (TimedHistory, "unit_changes", streams.STREAM_CHANGES_TO_HISTORY_SQL),
+        (EditBursts, "unit_changes", streams.STREAM_EDIT_BURSTS_SQL),
+        (DeliveryHistory, "extract_series", streams.STREAM_EXTRACTS_TO_HISTORY_SQL),
+    ],
+    ids=["versions", "bursts", "deliveries"],
+)
+def test_rows_in_any_order_give_the_same_result_across_folds(spark, tmp_path, awkward_dir, monkeypatch, kind, source, statement):
+    monkeypatch.setattr(tables, "_FOLD_SHARE", 100)
+    monkeypatch.setattr(tables, "_MAX_PENDING_BATCHES", 2)
+    rows = read_table(spark, awkward_dir, source)
+    batches = [rows.where(F.pmod(F.hash(*rows.columns), 6) == number) for number in range(6)]
+    assert_same_rows(take(kind(spark, str(tmp_path)), *batches), run_sql(statement, awkward_dir))
+
+
+def test_a_log_keeps_a_short_manifest_and_frees_merged_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_KEPT_SNAPSHOTS", 3)
+    log = LogTable(spark, str(tmp_path))
+    for batch_id in range(24):
+        logged = log.append(spark.range(2 * batch_id, 2 * batch_id + 2, 1, 1), batch_id, F.col("id") % 2)
+        assert len(logged.own_parts) == 2 and len(logged.parts) <= 16
+    assert_same_rows(log.read_section("1"), [(n,) for n in range(1, 48, 2)])
+    assert len(list(tmp_path.glob("data/*/section=1"))) < 16
