@@ -26,6 +26,8 @@ PERIOD_COLUMNS = ("valid_from", "valid_to")
 HISTORY_COLUMNS = (*UNIT_COLUMNS, *PERIOD_COLUMNS)
 # A change in one of these starts a new version; a change of level alone does not.
 TRACKED_COLUMNS = ("par_osm_id", "name")
+# The optional column that marks placeholders: versions of ids that only facts have cited.
+INFERRED_COLUMN = "inferred"
 
 
 def ancestor_column(level: int) -> str:

@@ -8,7 +8,13 @@ from pyspark.sql.types import StringType
 
 from placeledger.functions.dates import date_to_text, day_literal, is_open, text_to_date
 from placeledger.functions.labels import first_label
-from placeledger.model import HISTORY_COLUMNS, OPEN_END, OPEN_END_TEXT, PERIOD_COLUMNS
+from placeledger.model import (
+    HISTORY_COLUMNS,
+    INFERRED_COLUMN,
+    OPEN_END,
+    OPEN_END_TEXT,
+    PERIOD_COLUMNS,
+)
 
 # Where several versions of an id cover a day, the last in this order counts. Nulls sort first.
 VERSION_ORDER = ("valid_from", "valid_to", "level", "par_osm_id", "name")
@@ -70,6 +76,18 @@ def extra_columns(history: DataFrame) -> list[str]:
     return [column for column in history.columns if column not in HISTORY_COLUMNS]
 
 
+def delivered_extras(history: DataFrame) -> list[str]:
+    """The extra columns whose values come from deliveries."""
+    return [column for column in extra_columns(history) if column != INFERRED_COLUMN]
+
+
+def is_placeholder(history: DataFrame) -> Column:
+    """Whether the row stands in for a unit that has never been delivered."""
+    if INFERRED_COLUMN not in history.columns:
+        return F.lit(False)
+    return F.col(INFERRED_COLUMN).try_cast("boolean").eqNullSafe(True)
+
+
 def last_versions(rows: DataFrame, *per: str) -> DataFrame:
     """The last row in `VERSION_ORDER` of each id, or of each id and value of the columns `per`."""
     version = F.struct(*VERSION_ORDER, *extra_columns(rows))

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeledger.model import OPEN_END, TRACKED_COLUMNS
+from placeledger.model import INFERRED_COLUMN, OPEN_END, TRACKED_COLUMNS
 from placeledger.operators.history import accepted_rows, extra_columns, reject_reason
 from placeledger.operators.skew import lookup
 from placeledger.operators.timeline import fuse, timeline
@@ -55,16 +55,17 @@ def unusable_rows(history: DataFrame) -> DataFrame:
 def add_placeholders(history: DataFrame, facts: DataFrame, run_date: date) -> DataFrame:
     """Add an open, `inferred` version for each id that `facts` cite and the history lacks.
 
-    It starts on the id's first `event_date`, or on `run_date` if its facts have no date.
+    It starts on the id's first `event_date`, or on `run_date` if its facts have no date. Later
+    merges leave it open until the id is delivered.
     """
-    if "inferred" not in history.columns:
-        history = history.withColumn("inferred", F.lit(False))
+    if INFERRED_COLUMN not in history.columns:
+        history = history.withColumn(INFERRED_COLUMN, F.lit(False))
     placeholders = (
         facts.where(F.isnotnull("osm_id"))
         .groupBy("osm_id")
         .agg(F.coalesce(F.min("event_date"), F.lit(run_date)).alias("valid_from"))
         .join(history.select("osm_id").distinct(), "osm_id", "anti")
-        .withColumns({"valid_to": F.lit(OPEN_END), "inferred": F.lit(True)})
+        .withColumns({"valid_to": F.lit(OPEN_END), INFERRED_COLUMN: F.lit(True)})
     )
     return history.unionByName(placeholders, allowMissingColumns=True)
 

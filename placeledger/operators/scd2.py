@@ -5,19 +5,26 @@ ids, pairs the two sides, and finds out whether any open row already equals the
 need further shuffles for the first and the last. Closed rows are never shuffled.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeledger.functions.labels import all_of, first_label
-from placeledger.model import HISTORY_COLUMNS, OPEN_END, TRACKED_COLUMNS, UNIT_COLUMNS
+from placeledger.model import (
+    HISTORY_COLUMNS,
+    INFERRED_COLUMN,
+    OPEN_END,
+    TRACKED_COLUMNS,
+    UNIT_COLUMNS,
+)
 from placeledger.operators import units
 from placeledger.operators.groups import Groups, per_key
 from placeledger.operators.history import (
     closed_rows,
+    is_placeholder,
     is_rejected,
     open_rows,
     reject_reason,
@@ -54,7 +61,8 @@ class MergeRules:
         compare_as: For a tracked column, the form in which it is compared.
         superseded_offset: A replaced version ends this many days before the run.
         vanished_offset: The version of a vanished unit ends this many days before the run.
-        closable: Which open rows end when their unit is absent; all of them if None.
+        closable: Which open rows end when their unit is absent; all of them if None. A placeholder
+            never does.
     """
 
     keys: tuple[str, ...] = ("osm_id",)
@@ -76,6 +84,14 @@ class MergeRules:
         """The delivered columns that these rules need beyond those of a plain unit."""
         return tuple(column for column in self._columns if column not in UNIT_COLUMNS)
 
+    @property
+    def is_custom(self) -> bool:
+        """Whether these differ from the default rules beyond extra tracked columns and `closable`."""
+        usual = MergeRules(tracked=(*TRACKED_COLUMNS, *self.extra_columns))
+        if set(self.tracked) != set(usual.tracked):
+            return True
+        return replace(self, tracked=usual.tracked, closable=None) != usual
+
     def equals_unit(self) -> Column:
         """Whether the row's tracked columns equal those in its struct `unit`."""
 
@@ -111,7 +127,9 @@ def match(history: DataFrame, delivered: DataFrame, rules: MergeRules = DEFAULT_
     columns = [column for column in rows.columns if column != "is_stored"]
     extra = [column for column in columns if column not in (*HISTORY_COLUMNS, *rules.keys)]
     is_stored, is_delivered = F.col("is_stored"), ~F.col("is_stored")
-    closable = is_stored if rules.closable is None else is_stored & rules.closable
+    closable = is_stored & ~is_placeholder(history)
+    if rules.closable is not None:
+        closable &= rules.closable
     candidate = F.struct(*units.preference(extra), "row")
 
     def pair(part: DataFrame, groups: Groups) -> DataFrame:
@@ -191,23 +209,29 @@ def merge(
     return outcomes.where(~F.col("action").isin(CONFIRM, LEAVE_OUT)).drop(*OUTCOME_COLUMNS)
 
 
-def splice(history: DataFrame, periods: DataFrame, unmentioned_until: date) -> DataFrame:
+def splice(
+    history: DataFrame, periods: DataFrame, unmentioned_until: date, extra: Sequence[str] = ()
+) -> DataFrame:
     """Continue a typed history with the outcome of many runs at once.
 
     `periods` holds each id's coming versions, at most one per day. Only the one marked `is_first`
     meets the open rows: those equal to it stand in for it and take its end, and the others end on
     the day before it. A period marked `is_absent` is a deletion; it adds no version and ends open
     rows on its first day. The open rows of ids without a first period last to `unmentioned_until`.
+    A placeholder lasts until its id has a version. The `extra` columns are tracked as well.
     """
     stored = open_rows(history).withColumns({"is_first": F.lit(False), "is_absent": F.lit(False)})
-    rules = MergeRules(tracked=(*TRACKED_COLUMNS, "is_absent"))
+    rules = MergeRules(tracked=(*TRACKED_COLUMNS, *extra, "is_absent"))
     first_period = F.when(F.col("is_first"), F.struct(*rules.tracked, "valid_from", "valid_to"))
 
     def pair(part: DataFrame, groups: Groups) -> DataFrame:
-        return _with_equality(groups.with_totals(part, unit=F.min(first_period)), groups, rules)
+        start = F.when(~F.col("is_stored") & ~F.col("is_absent"), F.col("valid_from"))
+        totals = groups.with_totals(part, unit=F.min(first_period), first_start=F.min(start))
+        return _with_equality(totals, groups, rules)
 
     last_day = (
         F.when(~F.col("is_stored"), F.col("valid_to"))
+        .when(is_placeholder(history), F.coalesce(F.date_sub("first_start", 1), "valid_to"))
         .when(F.isnull("unit"), F.lit(unmentioned_until))
         .when(F.col("is_equal"), F.col("unit.valid_to"))
         .when(F.col("unit.is_absent"), F.col("unit.valid_from"))
@@ -226,6 +250,8 @@ def splice(history: DataFrame, periods: DataFrame, unmentioned_until: date) -> D
 def _stacked(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Both inputs in one table, told apart by `is_stored`, in the types of the stored columns."""
     types = dict(stored.dtypes)
+    if INFERRED_COLUMN in types:
+        incoming = incoming.withColumn(INFERRED_COLUMN, F.lit(False))
     casts = {
         column: F.col(column).cast(types[column])
         for column, kind in incoming.dtypes
@@ -238,7 +264,8 @@ def _stacked(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def _with_equality(rows: DataFrame, groups: Groups, rules: MergeRules) -> DataFrame:
     """Add whether a stored row `is_equal` to its unit, and `any_equal`, null without such rows."""
-    compared = rows.withColumn("is_equal", F.when(F.col("is_stored"), rules.equals_unit()))
+    is_equal = rules.equals_unit() & ~is_placeholder(rows)
+    compared = rows.withColumn("is_equal", F.when(F.col("is_stored"), is_equal))
     return groups.with_totals(compared, any_equal=F.max("is_equal"))
 
 

@@ -62,29 +62,33 @@ def punctual_rows(series: DataFrame) -> DataFrame:
     return series.where(utc_day("received_at") <= F.col("extract_date"))
 
 
-def rebuild_history(units: DataFrame, dates: Sequence[date]) -> DataFrame:
+def rebuild_history(
+    units: DataFrame, dates: Sequence[date], extra: Sequence[str] = ()
+) -> DataFrame:
     """The history that a first load and one merge per date would build from dated `units`.
 
-    `dates` lists all delivery dates, ascending, including those that delivered no unit.
+    `dates` lists all delivery dates, ascending, including those that delivered no unit. The
+    `extra` columns are tracked beside name and parent.
     """
     until_next = F.coalesce(F.date_sub(next_among("extract_date", dates), 1), F.lit(OPEN_END))
-    periods = units.select(
-        *UNIT_COLUMNS, F.col("extract_date").alias("valid_from"), until_next.alias("valid_to")
-    )
+    period = (F.col("extract_date").alias("valid_from"), until_next.alias("valid_to"))
+    periods = units.select(*UNIT_COLUMNS, *period, *extra)
     next_start = F.lead("valid_from").over(Window.partitionBy("osm_id").orderBy("valid_from"))
     next_run = F.date_add("valid_to", 1)
     vanished = ~is_open() & ~next_start.eqNullSafe(next_run)
-    return fuse(periods, TRACKED_COLUMNS).withColumn(
+    return fuse(periods, (*TRACKED_COLUMNS, *extra)).withColumn(
         "valid_to", F.when(vanished, next_run).otherwise(F.col("valid_to"))
     )
 
 
-def apply_deliveries(history: DataFrame, units: DataFrame, dates: Sequence[date]) -> DataFrame:
+def apply_deliveries(
+    history: DataFrame, units: DataFrame, dates: Sequence[date], extra: Sequence[str] = ()
+) -> DataFrame:
     """A typed history after merging the `units` of each of the ascending `dates` in turn."""
-    periods = rebuild_history(units, dates).withColumns(
+    periods = rebuild_history(units, dates, extra).withColumns(
         {"is_first": F.col("valid_from") == F.lit(dates[0]), "is_absent": F.lit(False)}
     )
-    return splice(history, periods, unmentioned_until=dates[0])
+    return splice(history, periods, unmentioned_until=dates[0], extra=extra)
 
 
 def reapply_deliveries(history: DataFrame, units: DataFrame, dates: Sequence[date]) -> DataFrame:
