@@ -1,8 +1,9 @@
 """Keeps the history of a directory of units. Every command works in a directory that holds:
 
 admin_lev<N>.txt   the level files, unless --input names another folder
-history/           the typed history; with --store csv it is history.csv or --csv-history
-backups/           with --store jdbc, the table's content before each run
+history/           the typed history, or else
+history.csv        the delimited one, which may also be called res.csv or lie at --csv-history
+backups/           for a history in a database, the changeable rows before each run
 journal/           the run log and the quarantined rows
 """
 
@@ -11,7 +12,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeledger.errors import InputError, LedgerError, VerificationError
@@ -24,8 +25,10 @@ from placeledger.operators.scd2 import MergeRules, summarize_changes
 from placeledger.plans import backlog, maintenance
 from placeledger.plans.refresh import Refresh
 from placeledger.plans.workspace import Workspace
+from placeledger.scratch import materialize_and_measure
 from placeledger.session import build_session
 from placeledger.sources.database import SETTING_PREFIX, DatabaseSettings
+from placeledger.sources.database_history import DatabaseHistory
 from placeledger.sources.level_files import read_level_files, read_raw_lines
 from placeledger.sources.stores import HistoryStore
 from placeledger.sources.tables import read_typed
@@ -33,9 +36,6 @@ from placeledger.sources.text_history import TextHistory
 
 logger = logging.getLogger(__name__)
 
-# Printed tables have a row per file, run or rule, or per level and kind of change.
-_PRINTED_ROWS = 1000
-
 Arguments = argparse.Namespace
 
 
@@ -80,38 +80,50 @@ def _refresh(work: Workspace, arguments: Arguments) -> None:
     )
     if arguments.dry_run:
         summary = summarize_changes(refresh.preview(delivery, arguments.run_date))
-        _print(summary.orderBy(*summary.columns))
+        _print(summary, *summary.columns)
     else:
         refresh.run(delivery, arguments.run_date)
 
 
 def _store(work: Workspace, arguments: Arguments) -> HistoryStore:
+    single_file = arguments.single_file
     if arguments.csv_history:
-        return TextHistory(work.spark, arguments.csv_history, single_file=arguments.single_file)
-    if arguments.store == "csv":
-        return work.text_history(single_file=arguments.single_file)
-    if arguments.store != "jdbc":
-        return work.history
+        store = TextHistory(work.spark, arguments.csv_history, single_file=single_file)
+    elif arguments.store is None:
+        return work.sole_history(single_file=single_file)
+    elif arguments.store == "csv":
+        store = work.text_history(single_file=single_file)
+    elif arguments.store == "parquet":
+        store = work.history
+    else:
+        store = _database(work)
+    work.require_no_other(store)
+    return store
+
+
+def _database(work: Workspace) -> DatabaseHistory:
     if settings := DatabaseSettings.from_session(work.spark):
         return work.database_history(settings)
-    raise InputError(f"--store jdbc needs the setting {SETTING_PREFIX}url")
+    raise InputError(f"a history in a database needs the setting {SETTING_PREFIX}url")
 
 
 def _check(work: Workspace, arguments: Arguments) -> None:
     """count blank, ragged and keyless lines per level file"""
     files, lines = read_raw_lines(work.spark, arguments.input or work.root, arguments.levels)
-    _print(file_quality(files, lines).orderBy("file_name"))
+    _print(file_quality(files, lines), "file_name")
 
 
 def _catch_up(work: Workspace, arguments: Arguments) -> None:
     """apply the archived deliveries that are newer than the history"""
     archive = read_typed(work.spark, arguments.archive, "extract_series")
+    work.require_no_other(work.history)
     backlog.catch_up(work.history, work.journal, archive, arguments.through)
 
 
 def _apply_feed(work: Workspace, arguments: Arguments) -> None:
     """apply a feed of upserts and deletes"""
     feed = read_typed(work.spark, arguments.feed, "unit_changes")
+    work.require_no_other(work.history)
     backlog.apply_feed(work.history, work.journal, feed)
 
 
@@ -122,9 +134,21 @@ def _migrate(work: Workspace, arguments: Arguments) -> None:
 
 
 def _export(work: Workspace, arguments: Arguments) -> None:
-    """write the typed history as delimited text"""
+    """write the typed history as delimited text, and print the folder of its parts"""
     target = TextHistory(work.spark, arguments.target, single_file=arguments.single_file)
     maintenance.export(work.history.read(), target)
+    print(target.current_path())
+
+
+def _locate(work: Workspace, arguments: Arguments) -> None:
+    """print the file or folder that holds the current delimited history"""
+    path = arguments.csv_history
+    print((TextHistory(work.spark, path) if path else work.text_history()).current_path())
+
+
+def _sync_database(work: Workspace, _: Arguments) -> None:
+    """make the database table a copy of the typed history, rewriting only ids that differ"""
+    maintenance.sync_copy(work.history.read(), _database(work))
 
 
 def _as_of(work: Workspace, arguments: Arguments) -> None:
@@ -150,9 +174,15 @@ def _roll_back(work: Workspace, arguments: Arguments) -> None:
     maintenance.roll_back(work.history, work.journal, arguments.last_kept_run)
 
 
-def _log(work: Workspace, _: Arguments) -> None:
+def _log(work: Workspace, arguments: Arguments) -> None:
     """print the run log, latest run first"""
-    _print(work.journal.runs().orderBy(F.desc("logged_at")))
+    _print(work.journal.runs(), F.desc("logged_at"), n_rows=arguments.last)
+
+
+def _expire(work: Workspace, arguments: Arguments) -> None:
+    """make older snapshots unreadable, and list the folders that can then be deleted"""
+    work.history.table.expire(arguments.keep)
+    _outdated(work, arguments)
 
 
 def _outdated(work: Workspace, arguments: Arguments) -> None:
@@ -161,8 +191,10 @@ def _outdated(work: Workspace, arguments: Arguments) -> None:
         print(folder)
 
 
-def _print(table: DataFrame) -> None:
-    table.show(_PRINTED_ROWS, truncate=False)
+def _print(table: DataFrame, *order: Column | str, n_rows: int | None = None) -> None:
+    """Print the first `n_rows`, by default all, of a table with a row per file, run or kind."""
+    stored, (n_stored,) = materialize_and_measure(table, F.count("*"))
+    stored.orderBy(*order).show(min(n_rows or n_stored, n_stored), truncate=False)
 
 
 def _share(text: str) -> float:
@@ -220,9 +252,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     rollback = add("rollback", _roll_back)
     rollback.add_argument("last_kept_run", type=_day, help="runs up to this day stay")
-    add("log", _log)
-    outdated = add("outdated", _outdated)
-    outdated.add_argument("--keep", type=_positive, default=30, help="snapshots to keep readable")
+    add("log", _log).add_argument("--last", type=_positive, help="runs to print; all by default")
+    add("locate", _locate).add_argument("--csv-history", metavar="PATH", help="one kept elsewhere")
+    add("sync-database", _sync_database)
+    for retention in (add("outdated", _outdated), add("expire", _expire)):
+        retention.add_argument("--keep", type=_positive, default=30, help="snapshots to keep")
     return parser
 
 
@@ -234,7 +268,7 @@ def _add_level_options(options: argparse.ArgumentParser) -> None:
 
 def _add_refresh_options(refresh: argparse.ArgumentParser) -> None:
     where = refresh.add_mutually_exclusive_group()
-    where.add_argument("--store", choices=("parquet", "csv", "jdbc"), help="parquet by default")
+    where.add_argument("--store", choices=("parquet", "csv", "jdbc"), help="by default, the one in use")
     where.add_argument("--csv-history", metavar="PATH", help="a delimited history kept elsewhere")
 
     today = datetime.now(UTC).date()

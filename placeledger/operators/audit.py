@@ -78,6 +78,28 @@ def reconcile(left: DataFrame, right: DataFrame, left_count: str, right_count: s
     )
 
 
+def with_id_key(history: DataFrame) -> DataFrame:
+    """Add `key`, the id inside a struct, where null equals null in a join."""
+    return history.withColumn("key", F.struct("osm_id"))
+
+
+def stale_ids(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `key` of each id whose rows differ between two histories, with its `n_stored` rows.
+
+    Rows compare exactly and as multisets, and all null ids are one id.
+    """
+    is_stored = F.col("is_stored")
+    per_row = (
+        stored.withColumn("is_stored", F.lit(True))
+        .unionByName(wanted.withColumn("is_stored", F.lit(False)))
+        .groupBy(*stored.columns)
+        .agg(F.count_if(is_stored).alias("n_stored"), F.count_if(~is_stored).alias("n_wanted"))
+    )
+    differs = F.bool_or(F.col("n_stored") != F.col("n_wanted")).alias("differs")
+    per_id = with_id_key(per_row).groupBy("key").agg(F.sum("n_stored").alias("n_stored"), differs)
+    return per_id.where("differs").drop("differs")
+
+
 def count_each(*tables: DataFrame) -> list[int]:
     """The row counts of several tables, from one job."""
     tagged = [table.select(F.lit(index).alias("table")) for index, table in enumerate(tables)]

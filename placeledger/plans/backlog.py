@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeledger.errors import RunOrderError
+from placeledger.errors import InputError, RunOrderError
 from placeledger.functions.dates import day_literal, utc_day
 from placeledger.operators.feed import faulty_edits, merge_feed, valid_changes
-from placeledger.operators.history import rejected_rows
+from placeledger.operators.history import delivered_extras, rejected_rows
 from placeledger.operators.series import (
     DATED_KEYS,
     apply_deliveries,
@@ -22,8 +22,8 @@ from placeledger.operators.series import (
 )
 from placeledger.operators.units import check_keys
 from placeledger.plans.journal import Journal
-from placeledger.sources.snapshot_history import SnapshotHistory
-from placeledger.sources.snapshots import SnapshotTable
+from placeledger.sources.snapshot_history import SnapshotHistory, run_of
+from placeledger.sources.snapshots import Snapshot, SnapshotTable
 
 logger = logging.getLogger(__name__)
 
@@ -34,19 +34,22 @@ def catch_up(
     """Apply the deliveries after the published history's date, and return their dates.
 
     The outcome is that of one refresh per delivery, but the open rows are read and written once.
-    The new snapshot is dated with the last delivery, which is where the next call resumes.
+    The new snapshot is dated with the last delivery, which is where the next call resumes. The
+    history's extra columns are tracked too, so the deliveries must have them.
     """
     base = store.table.latest()
+    stored = _continuable_rows(store, base, offered=series.columns)
+    extra = delivered_extras(stored)
     applied_until = base.as_of if base else date.min
     day = F.col("extract_date")
     pending = series.where((day > day_literal(applied_until)) & (day <= day_literal(through)))
     dates = delivery_dates(pending)
     if not dates:
         return []
-    units = journal.file_delivery(check_keys(dated_rows(pending), DATED_KEYS), dates[-1]).current
-    stored = store.read_unsettled(base)
+    checked = check_keys(dated_rows(pending, extra=extra), DATED_KEYS)
+    units = journal.file_delivery(checked, dates[-1]).current
     journal.quarantine("history", rejected_rows(stored), dates[-1])
-    store.advance(apply_deliveries(stored, units, dates), base, dates[-1], "catch-up")
+    store.advance(apply_deliveries(stored, units, dates, extra), base, dates[-1], "catch-up")
     logger.info("applied %d deliveries, up to %s", len(dates), dates[-1])
     return dates
 
@@ -69,9 +72,10 @@ def apply_feed(store: SnapshotHistory, journal: Journal, feed: DataFrame) -> Non
     """Continue the published history with whole days of edits that were made after it.
 
     Older edits would end versions before they began, so a feed that holds any is refused. That
-    also keeps a feed from being applied twice.
+    also keeps a feed from being applied twice. Edits have no extra columns, so the history may not.
     """
     base = store.table.latest()
+    stored = _continuable_rows(store, base, offered=[])
     applied_until = base.as_of if base else date.min
     day = utc_day("changed_at")
     first_day, last_day = valid_changes(feed).agg(F.min(day), F.max(day)).first()
@@ -81,12 +85,21 @@ def apply_feed(store: SnapshotHistory, journal: Journal, feed: DataFrame) -> Non
             "roll the history back first"
         )
     as_of = last_day or applied_until
-    stored = store.read_unsettled(base)
     journal.quarantine("edits", faulty_edits(feed), as_of)
     journal.quarantine("history", rejected_rows(stored), as_of)
     store.advance(merge_feed(stored, feed), base, as_of, "feed merge")
 
 
+def _continuable_rows(store: SnapshotHistory, base: Snapshot | None, offered: list[str]) -> DataFrame:
+    """The unsettled rows, unless going on without the history's rules or columns would harm it."""
+    if base and run_of(base).custom_rules:
+        raise InputError(f"{store.location} is kept by custom rules; use one refresh per delivery")
+    stored = store.read_unsettled(base)
+    if lacking := [column for column in delivered_extras(stored) if column not in offered]:
+        raise InputError(f"the history tracks {', '.join(lacking)}, which this input does not have")
+    return stored
+
+
 def update_master(master: SnapshotTable, series: DataFrame) -> None:
     """Upsert whole deliveries, in any order, into a table with one row per id.
 

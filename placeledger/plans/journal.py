@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeledger.errors import DuplicateKeyError
+from placeledger.errors import DuplicateKeyError, InputError
 from placeledger.operators.units import KEPT
 from placeledger.sources.storage import Storage
 

@@ -2,14 +2,20 @@
 
 from pyspark.sql import SparkSession
 
+from placeledger.errors import AmbiguousHistoryError
 from placeledger.plans.journal import Journal
 from placeledger.scratch import new_folder
 from placeledger.sources.database import DatabaseSettings
 from placeledger.sources.database_history import DatabaseHistory
 from placeledger.sources.snapshot_history import SnapshotHistory
 from placeledger.sources.snapshots import SnapshotTable
+from placeledger.sources.stores import HistoryStore
 from placeledger.sources.text_history import TextHistory
 
+# The name of a delimited history, and the one that older file jobs gave it.
+TEXT_HISTORY_NAME = "history.csv"
+OLDER_TEXT_HISTORY_NAME = "res.csv"
+
 
 class Workspace:
     """One directory's history, the journal of its runs, and the tables derived from it."""
@@ -30,8 +36,30 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def text_history(self, *, single_file: bool = False) -> TextHistory:
-        """The history of a directory that is kept as delimited text."""
-        return TextHistory(self.spark, self.path("history.csv"), single_file=single_file)
+        """The history of a directory that is kept as delimited text, under either of its names."""
+        usual, older = self._text_histories(single_file)
+        return older if older.exists() and not usual.exists() else usual
+
+    def histories(self, *, single_file: bool = False) -> list[HistoryStore]:
+        """The histories that exist here or in the database table that the session names."""
+        stores = [self.history, *self._text_histories(single_file)]
+        if settings := DatabaseSettings.from_session(self.spark):
+            stores.append(self.database_history(settings))
+        return [store for store in stores if store.exists()]
+
+    def sole_history(self, *, single_file: bool = False) -> HistoryStore:
+        """The one history that exists, or the typed one if there is none yet."""
+        found = self.histories(single_file=single_file)
+        if len(found) > 1:
+            raise AmbiguousHistoryError(f"name the history to continue: {_locations(found)}")
+        return found[0] if found else self.history
+
+    def require_no_other(self, store: HistoryStore) -> None:
+        """Refuse to start `store` from nothing while the directory has another history."""
+        if not store.exists() and (found := self.histories()):
+            raise AmbiguousHistoryError(
+                f"{store.location} would start a second history beside {_locations(found)}"
+            )
 
     def database_history(self, settings: DatabaseSettings) -> DatabaseHistory:
         """The history of a directory that is kept in a database, with its backups here."""
@@ -40,3 +68,11 @@ class Workspace:
     def table(self, name: str) -> SnapshotTable:
         """A derived table."""
         return SnapshotTable(self.spark, self.path(f"tables/{name}"))
+
+    def _text_histories(self, single_file: bool) -> list[TextHistory]:
+        paths = map(self.path, (TEXT_HISTORY_NAME, OLDER_TEXT_HISTORY_NAME))
+        return [TextHistory(self.spark, path, single_file=single_file) for path in paths]
+
+
+def _locations(stores: list[HistoryStore]) -> str:
+    return " and ".join(store.location for store in stores)

@@ -1,11 +1,14 @@
 """The dates and inputs that the ready-made jobs have in common."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placeledger.operators.units import pick_units, stack_levels
 from placeledger.plans.workspace import Workspace
+from placeledger.sources.database import DatabaseSettings
+from placeledger.sources.database_history import DatabaseHistory
 from placeledger.sources.level_files import read_level_files, restore_level_files
 from placeledger.sources.tables import read_table
 
@@ -48,6 +51,18 @@ def workspace_with_history(
     return work
 
 
+def database_with(work: Workspace, history: DataFrame, suffix: str = "") -> DatabaseHistory:
+    """The configured table, or one in a private database. If it is missing, it gets `history`.
+
+    A `suffix` is added to the table's name.
+    """
+    settings = DatabaseSettings.from_session(work.spark) or DatabaseSettings.embedded(work.spark)
+    store = work.database_history(replace(settings, table=settings.table + suffix))
+    if not store.exists():
+        store.load(history)
+    return store
+
+
 def delivered_files(work: Workspace, data_dir: str) -> DataFrame:
     """Lay the archived level files out in the work directory and read them from there."""
     files = read_table(work.spark, data_dir, "extract_files")

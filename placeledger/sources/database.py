@@ -4,7 +4,10 @@ import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import pairwise
 from urllib.parse import urlparse
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -21,8 +24,21 @@ PASSWORD_VARIABLE = "PLACELEDGER_JDBC_PASSWORD"
 _NO_SUCH_TABLE = ("42P01", "42X05", "42S02", "42704")
 # The SQLSTATE class of violated constraints.
 _CONSTRAINT_VIOLATED = "23"
-# Filters stay in Spark because a database may compare text with padding or without case.
+# Conditions reach the database only as explicit slices. Spark's own filters stay in Spark, because
+# a database may compare text with padding or without case.
 _TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "pushDownPredicate": "false"}
+# For the same reason, texts are compared in a form that keeps case and trailing spaces, by scheme.
+_EXACT_TEXT = {
+    "mysql": "CAST({} AS BINARY)",
+    "mariadb": "CAST({} AS BINARY)",
+    "sqlserver": "CAST(CAST({} AS NVARCHAR(MAX)) AS VARBINARY(MAX))",
+}
+_STANDARD_EXACT_TEXT = "{} || '.'"
+# The type of text columns that are searched. Every common database can index it.
+_SEARCHABLE_TEXT = "VARCHAR(700)"
+# The codes in java.sql.Types of CHAR, VARCHAR and LONGVARCHAR, their national forms, and the CLOBs.
+_PLAIN_TEXT_TYPES = (1, 12, -1, -15, -9, -16)
+_LARGE_TEXT_TYPES = (2005, 2011)
 
 
 class ConstraintError(Exception):
@@ -43,6 +59,7 @@ class DatabaseSettings:
         """Read the `spark.placeledger.jdbc.*` settings; None if they name no `url`.
 
         Those other than `url`, `table` and `connections` go to the connection, `user` for one.
+        `driver` names the JDBC class, which is otherwise looked for in the application's jars.
         The password may come from the environment instead, which keeps it out of event logs.
         """
         given = {
@@ -71,18 +88,72 @@ class DatabaseSettings:
         return cls(f"jdbc:derby:{folder.path};create=true")
 
 
+@dataclass(frozen=True)
+class TableColumn:
+    """A column as SQL needs it: by its `quoted` name, and in a form that can be compared."""
+
+    quoted: str
+    comparable: str
+    is_text: bool
+
+
 class Database:
     """The database that `settings` name."""
 
     def __init__(self, spark: SparkSession, settings: DatabaseSettings):
         self._spark = spark
         self._settings = settings
-        self._options = {**_TRANSFER_OPTIONS, **settings.properties}
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(settings.url)
 
     def quote(self, column: str) -> str:
         """A column name as this database's SQL needs it."""
-        dialects = self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
-        return dialects.get(self._settings.url).quoteIdentifier(column)
+        return self._dialect.quoteIdentifier(column)
+
+    def same_text(self, one: str, other: str) -> str:
+        """A SQL condition that two texts are exactly equal, in a form that an index can serve."""
+        exact = _EXACT_TEXT.get(self._settings.url.split(":")[1], _STANDARD_EXACT_TEXT)
+        return f"{one} = {other} AND {exact.format(one)} = {exact.format(other)}"
+
+    def columns(self, table: str) -> dict[str, TableColumn]:
+        """The columns of `table` by their names in lower case."""
+        with closing(self._connect()) as connection:
+            query = f"SELECT * FROM {table} WHERE 1 = 0"
+            described, found = connection.createStatement().executeQuery(query).getMetaData(), {}
+            for position in range(1, described.getColumnCount() + 1):
+                name, kind = described.getColumnLabel(position), described.getColumnType(position)
+                quoted, is_large = self.quote(name), kind in _LARGE_TEXT_TYPES
+                comparable = f"CAST({quoted} AS {_SEARCHABLE_TEXT})" if is_large else quoted
+                is_text = is_large or kind in _PLAIN_TEXT_TYPES
+                found[name.lower()] = TableColumn(quoted, comparable, is_text)
+            return found
+
+    def count(self, table: str, condition: str = "1 = 1") -> int:
+        """The number of rows that meet a SQL condition."""
+        return int(self.first_row(f"SELECT COUNT(*) FROM {table} WHERE {condition}")[0])
+
+    def range_slices(self, table: str, key: str, condition: str) -> list[str]:
+        """SQL conditions, one per connection at most, that share out the rows meeting `condition`.
+
+        Each is a range of the column `key`, and nulls join the first. The database finds the cuts
+        in one walk along the column's index, so they are even and in its own order of text.
+        """
+        column = self.columns(table)[key]
+        value, cuts = column.comparable, []
+        step = self.count(table) // self._settings.connections
+        page = f"OFFSET {step} ROWS FETCH FIRST 1 ROWS ONLY"
+        if self._dialect.getLimitClause(1).startswith("LIMIT"):
+            page = f"LIMIT 1 OFFSET {step}"
+        while len(cuts) < self._settings.connections - 1:
+            onward = f"{value} > {cuts[-1]}" if cuts else f"{value} IS NOT NULL"
+            row = self.first_row(f"SELECT {value} FROM {table} WHERE {onward} ORDER BY 1 {page}")
+            if not row:
+                break
+            cuts.append(self._dialect.compileValue(row[0]) if column.is_text else row[0])
+        if not cuts:
+            return [condition]
+        ranges = [f"{value} >= {low} AND {value} < {high}" for low, high in pairwise(cuts)]
+        ranges = [f"{value} < {cuts[0]} OR {value} IS NULL", *ranges, f"{value} >= {cuts[-1]}"]
+        return [f"({condition}) AND ({one})" for one in ranges]
 
     def has_table(self, table: str) -> bool:
         """Whether `table` exists. Any other failure is raised, lest it pass for a first load."""
@@ -94,17 +165,26 @@ class Database:
             raise
         return True
 
-    def read(self, table: str, slices: Sequence[str] | None = None) -> DataFrame:
-        """Read `table` with one task for each of the conditions in `slices`."""
-        return self._spark.read.jdbc(
+    def read(self, table: str, slices: Sequence[str]) -> DataFrame:
+        """Read `table`, with lower-case column names, in one task per condition in `slices`."""
+        rows = self._spark.read.jdbc(
             self._settings.url, table, predicates=slices, properties=self._options
         )
+        return rows.toDF(*map(str.lower, rows.columns))
 
-    def create(self, table: str, rows: DataFrame) -> None:
-        """Write `rows` to a table that must not exist yet."""
+    def create(self, table: str, rows: DataFrame, searched: Sequence[str] = ()) -> None:
+        """Write `rows` to a new table. Text has no length limit except in the `searched` columns."""
         writer = rows.write.option("numPartitions", self._settings.connections)
+        if texts := [name for name, kind in rows.dtypes if name in searched and kind == "string"]:
+            types = ", ".join(f"{name} {_SEARCHABLE_TEXT}" for name in texts)
+            writer = writer.option("createTableColumnTypes", types)
         writer.jdbc(self._settings.url, table, mode="errorifexists", properties=self._options)
 
+    def index(self, table: str, column: str) -> None:
+        """Create an index on one column."""
+        with self.transaction() as execute:
+            execute(f"CREATE INDEX ix_{uuid4().hex[:24]} ON {table} ({self.quote(column)})")
+
     def first_row(self, query: str) -> list[str] | None:
         """The first row of a small query, as text."""
         with closing(self._connect()) as connection:
@@ -114,19 +194,20 @@ class Database:
             return [found.getString(n + 1) for n in range(found.getMetaData().getColumnCount())]
 
     @contextmanager
-    def transaction(self) -> Iterator[Callable[..., None]]:
+    def transaction(self) -> Iterator[Callable[..., int]]:
         """Yield a function that runs a statement, with a text for each `?` in it.
 
-        The statements take effect together when the block ends, or not at all if it raises.
+        It returns the number of rows affected. The statements take effect together when the block
+        ends, or not at all if it raises.
         """
         with closing(self._connect()) as connection:
 
-            def execute(statement: str, *texts: str) -> None:
+            def execute(statement: str, *texts: str) -> int:
                 with closing(connection.prepareStatement(statement)) as prepared:
                     for position, text in enumerate(texts, 1):
                         prepared.setString(position, text)
                     try:
-                        prepared.execute()
+                        return prepared.executeUpdate()
                     except Py4JJavaError as error:
                         if _sql_state(error).startswith(_CONSTRAINT_VIOLATED):
                             raise ConstraintError(error.java_exception.getMessage()) from error
@@ -141,11 +222,29 @@ class Database:
                 raise
 
     def _connect(self) -> JavaObject:
+        return self._connection_factory.apply(-1)
+
+    @cached_property
+    def _connection_factory(self) -> JavaObject:
+        """Spark's own way to connect, which unlike plain JDBC sees the jars given at launch."""
+        jvm = self._spark._jvm
+        given = jvm.PythonUtils.toScalaMap(self._options)
+        options_class = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions
+        options = options_class(self._settings.url, self._settings.table, given)
+        return self._dialect.createConnectionFactory(options)
+
+    @cached_property
+    def _options(self) -> dict[str, str]:
+        options = {**_TRANSFER_OPTIONS, **self._settings.properties}
+        return options if "driver" in options else {**options, "driver": self._find_jdbc_class()}
+
+    def _find_jdbc_class(self) -> str:
         java = self._spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self._settings.properties.items():
-            properties.setProperty(name, value)
-        return java.sql.DriverManager.getConnection(self._settings.url, properties)
+        offered = java.util.ServiceLoader.load(java.lang.Class.forName("java.sql.Driver")).iterator()
+        for candidate in offered:
+            if candidate.acceptsURL(self._settings.url):
+                return candidate.getClass().getName()
+        raise InputError(f"no jar serves {SETTING_PREFIX}url; add one, or set {SETTING_PREFIX}driver")
 
 
 def _sql_state(error: Py4JJavaError) -> str:

@@ -1,163 +1,226 @@
 """A history kept in one database table.
 
 Letting Spark overwrite the table that the same plan reads loses rows, because the table is
-emptied before the plan runs. So a run copies the table to shared storage first, fills a staging
-table, checks it, and only then moves the rows across in one transaction. The check also catches
-rows doubled by a task that was retried after it had committed.
+emptied before the plan runs. So a run copies the rows that it may change to shared storage: the
+open and rejected ones, and those that end on one of its own days. Older closed rows are neither
+read nor written. Only the ids whose rows then differ are staged, checked, and exchanged in one
+transaction. The check also catches rows doubled by a task that was retried after it had committed.
 
 The same transaction enters the run in the table `<history>_runs` under the next number. The number
 is a primary key, so of two runs that started from the same state only one can commit. The entry
-also names the copy that the run started from, which serves as a backup and as the base of a rerun.
+also names the run's folder, whose copy serves as a backup and as the base of a rerun.
 """
 
+import json
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeledger.errors import ConcurrentRunError, InputError, RunOrderError, VerificationError
-from placeledger.operators.audit import fingerprint
-from placeledger.scratch import materialize
+from placeledger.model import OPEN_END, OPEN_END_TEXT
+from placeledger.operators.audit import fingerprint, stale_ids, with_id_key
+from placeledger.operators.skew import lookup
+from placeledger.scratch import materialize, materialize_and_measure
 from placeledger.sources.database import ConstraintError, Database, DatabaseSettings
-from placeledger.sources.stores import Revision, Staged
+from placeledger.sources.storage import Storage
+from placeledger.sources.stores import Revision, Run, Staged
 from placeledger.sources.tables import HISTORY_SCHEMA, empty_table
 
 _STAGING_ATTEMPTS = 3
 _RUN_COLUMNS = "run_no INTEGER NOT NULL PRIMARY KEY, run_date CHAR(10), base_path VARCHAR(2000)"
+_SEARCHED_COLUMNS = ("osm_id", "valid_to")
+_ALL_ROWS = "1 = 1"
 
 
 @dataclass(frozen=True)
-class _Run:
-    """An entry in the table of runs. `base_path` is empty if the run started from nothing."""
+class _Entry:
+    """A row of the table of runs. `folder` is empty unless the run was a refresh."""
 
     number: int = 0
     run_date: date = date.min
-    base_path: str = ""
-
-
-def id_slices(id_column: str, n_slices: int) -> list[str]:
-    """SQL conditions that put every row in exactly one of up to `n_slices` slices.
-
-    Ids are text and databases share no hash function, so the slices go by an id's last digits,
-    which are spread evenly. The first slice takes whatever the others leave, null ids included.
-    """
-    width = len(str(n_slices - 1))
-    endings = [f"{id_column} LIKE '%{number:0{width}d}'" for number in range(10**width)]
-    others = [" OR ".join(endings[start::n_slices]) for start in range(1, n_slices)]
-    if not others:
-        return ["1 = 1"]
-    return [f"{id_column} IS NULL OR NOT ({' OR '.join(others)})", *others]
+    folder: str = ""
 
 
 class DatabaseHistory:
     """The history table that `settings` name. It may be typed or text, with names in any case.
 
-    Each run leaves a copy of the table's previous content under `backup_folder`.
+    Each refresh leaves a folder under `backup_folder`. A table that is created here gets an index
+    on the id; give an existing one such an index, since reads are sliced by ranges of ids.
     """
 
     def __init__(self, spark: SparkSession, settings: DatabaseSettings, backup_folder: str):
         self.spark = spark
+        self.location = f"table {settings.table}"
         self._backup_folder = backup_folder
+        self._storage = Storage(spark, backup_folder)
         self._table = settings.table
         self._runs_table = f"{settings.table}_runs"
-        self._connections = settings.connections
         self._database = Database(spark, settings)
 
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self._database.has_table(self._table)
 
-    def read(self) -> DataFrame:
-        """The table's rows, read in parallel slices, with lower-case column names."""
-        return self._read(self._table)
+    def read(self, condition: str = _ALL_ROWS) -> DataFrame:
+        """The rows that meet a SQL condition, read in parallel, with lower-case column names."""
+        slices = self._database.range_slices(self._table, "osm_id", condition)
+        return self._database.read(self._table, slices)
 
     def load(self, history: DataFrame) -> None:
         """Create the table and fill it with `history`, every row as it is."""
         if self.exists():
             raise InputError(f"{self._table} exists already")
-        self._replace(history, _Run(self._last_run().number + 1))
-
-    def begin(self, run_date: date) -> Revision:
-        """Start from the table as it was before `run_date`, so a rerun replaces its predecessor."""
-        last = self._last_run()
-        if last.run_date > run_date:
-            raise RunOrderError(f"a run for {run_date} would undo the run of {last.run_date}")
-        base_path = last.base_path if last.run_date == run_date else self._back_up(run_date)
-        run = _Run(last.number + 1, run_date, base_path)
+        self._exchange(_Entry(self._last_entry().number + 1), history)
+
+    def sync(self, master: DataFrame) -> DataFrame:
+        """Make the table equal `master` by rewriting only the ids that differ, and verify it.
+
+        Returns the `stale_ids`. If there are none, nothing is written.
+        """
+        last = self._last_entry()
+        stored = materialize(self.read().select(*master.columns))
+        return self._apply(_Entry(last.number + 1, last.run_date), _ALL_ROWS, stored, master, 0)
+
+    def begin(self, run: Run) -> Revision:
+        """Start from the rows that `run` may change, as they were in the state it builds on."""
+        last = self._last_entry()
+        folder = f"{self._backup_folder}/{run.run_date}-{uuid4().hex}"
+        entry = _Entry(last.number + 1, run.run_date, folder)
+        base = run.choose_base(self._states(run, entry))
+        scope, n_carried, stored = _ALL_ROWS, 0, None
+        if self.exists():
+            scope = self._changeable_rows(run)
+            self.read(scope).write.parquet(f"{folder}/before")
+            stored = self.spark.read.parquet(f"{folder}/before")
+            n_carried = self._database.count(self._table, f"NOT ({scope})")
 
         def stage(rows: DataFrame) -> Staged:
+            self._storage.write_text(f"{folder}/run.json", json.dumps(run.to_notes()))
             written = materialize(rows)
-            history = written.where(F.isnull("reason")).drop("reason")
+            wanted = written.where(F.isnull("reason")).drop("reason")
             left_out = written.where(F.isnotnull("reason"))
-            return Staged(history, left_out, lambda: self._replace(history, run))
+            old = wanted.where("false") if stored is None else stored
+            return Staged(wanted, left_out, lambda: self._apply(entry, scope, old, wanted, n_carried))
 
-        if not base_path:
+        if not self._storage.exists(f"{base}/before"):
             return Revision(empty_table(self.spark, HISTORY_SCHEMA), True, stage)
-        return Revision(self.spark.read.parquet(base_path), False, stage)
-
-    def _back_up(self, run_date: date) -> str:
-        if not self.exists():
-            return ""
-        path = f"{self._backup_folder}/before-{run_date}-{uuid4().hex}"
-        self.read().write.parquet(path)
-        return path
-
-    def _last_run(self) -> _Run:
-        query = f"SELECT run_no, run_date, base_path FROM {self._runs_table} ORDER BY run_no DESC"
-        if self._database.has_table(self._runs_table) and (row := self._database.first_row(query)):
-            number, run_date, base_path = row
-            return _Run(int(number), date.fromisoformat(run_date), base_path or "")
-        return _Run()
-
-    def _read(self, table: str) -> DataFrame:
-        names = self._quoted_names(table)
-        rows = self._database.read(table, id_slices(names["osm_id"], self._connections))
-        return rows.toDF(*names)
-
-    def _quoted_names(self, table: str) -> dict[str, str]:
-        columns = self._database.read(table).columns
-        return {column.lower(): self._database.quote(column) for column in columns}
-
-    def _replace(self, history: DataFrame, run: _Run) -> None:
-        """Put `history` in place of the table's rows, and verify the outcome."""
-        expected = fingerprint(history).first()
-        with self._staging_table(history, expected) as staging:
-            self._create_missing_tables(history)
-            names = self._quoted_names(self._table)
-            if missing := [column for column in history.columns if column not in names]:
-                raise InputError(f"{self._table} has no column {', '.join(missing)}")
-            columns = ", ".join(names[column] for column in history.columns)
+        return Revision(self.spark.read.parquet(f"{base}/before"), False, stage, n_carried)
+
+    def _states(self, run: Run, following: _Entry) -> Iterator[tuple[Run, str]]:
+        """Each earlier run, newest first, with the folder of the next, which copied its outcome."""
+        while True:
+            entry = self._entry(following.number - 1)
+            earlier = Run(entry.run_date, origin="refresh" if entry.folder else "rewrite")
+            if entry.folder and entry.run_date == run.run_date:
+                notes = json.loads(self._storage.read_text(f"{entry.folder}/run.json"))
+                earlier = Run.from_notes(notes)
+                if set(earlier.end_offsets) != set(run.end_offsets):
+                    raise RunOrderError(f"the runs of {run.run_date} end versions on other days")
+            yield earlier, following.folder
+            following = entry
+
+    def _last_entry(self) -> _Entry:
+        if not self._database.has_table(self._runs_table):
+            return _Entry()
+        (number,) = self._database.first_row(f"SELECT MAX(run_no) FROM {self._runs_table}")
+        return self._entry(int(number or 0))
+
+    def _entry(self, number: int) -> _Entry:
+        if number < 1:
+            return _Entry()
+        query = f"SELECT run_date, base_path FROM {self._runs_table} WHERE run_no = {number}"
+        run_date, folder = self._database.first_row(query)
+        return _Entry(number, date.fromisoformat(run_date), folder or "")
+
+    def _changeable_rows(self, run: Run) -> str:
+        """A SQL condition, never null, that holds for every row that the run can touch or leave."""
+        columns = self._database.columns(self._table)
+        end = columns["valid_to"]
+        days = [run.run_date - timedelta(offset) for offset in run.end_offsets]
+        if end.is_text:
+            ends = [f"'{day}'" for day in (OPEN_END_TEXT, *days)]
+        else:
+            ends = [f"{{d '{day}'}}" for day in (OPEN_END, *days)]
+        lacks = [f"{columns[name].quoted} IS NULL" for name in ("osm_id", "valid_from", "valid_to")]
+        return " OR ".join([f"{end.comparable} IN ({', '.join(ends)})", *lacks])
+
+    def _apply(
+        self, entry: _Entry, scope: str, stored: DataFrame, wanted: DataFrame, n_others: int
+    ) -> DataFrame:
+        """Turn the `stored` rows, those that meet `scope`, into the `wanted` ones and read back."""
+        if missing := [column for column in wanted.columns if column not in stored.columns]:
+            raise InputError(f"{self._table} has no column {', '.join(missing)}")
+        stale, (n_stale,) = materialize_and_measure(stale_ids(stored, wanted), F.count("*"))
+        if n_stale or entry.folder:
+            replacements = lookup(with_id_key(wanted), stale.select("key"), ["key"], "semi")
+            self._exchange(entry, replacements.drop("key"), stale, scope)
+        expected = fingerprint(wanted).first()
+        found = fingerprint(self.read(scope).select(*wanted.columns)).first()
+        if found != expected:
+            raise VerificationError(f"{self._table} holds {found} instead of {expected}")
+        if (n_rows := self._database.count(self._table)) != n_others + expected.n_rows:
+            raise VerificationError(f"{self._table} has {n_rows} rows, {n_others} of them settled")
+        return stale
+
+    def _exchange(
+        self, entry: _Entry, rows: DataFrame, stale: DataFrame | None = None, scope: str = _ALL_ROWS
+    ) -> None:
+        """In one transaction, delete what the `stale` ids have within `scope` and insert `rows`."""
+        with ExitStack() as staged:
+            staging = staged.enter_context(self._staging_table(rows))
+            self._create_missing_tables(rows)
+            columns = self._database.columns(self._table)
+            deletions = {} if stale is None else self._deletions(stale, scope, staged)
             with self._database.transaction() as execute:
                 try:
-                    entry = f"INSERT INTO {self._runs_table} VALUES ({run.number}, ?, ?)"
-                    execute(entry, run.run_date.isoformat(), run.base_path)
+                    claim = f"INSERT INTO {self._runs_table} VALUES ({entry.number}, ?, ?)"
+                    execute(claim, entry.run_date.isoformat(), entry.folder)
                 except ConstraintError:
-                    raise ConcurrentRunError(f"another run replaced {self._table} first") from None
-                execute(f"DELETE FROM {self._table}")
-                execute(f"INSERT INTO {self._table} ({columns}) SELECT * FROM {staging}")
-        found = fingerprint(self.read().select(*history.columns)).first()
-        if found != expected:
-            raise VerificationError(f"{self._table} holds {found} instead of {expected}")
+                    raise ConcurrentRunError(f"another run changed {self._table} first") from None
+                for statement, n_expected in deletions.items():
+                    if (n_deleted := execute(statement)) != n_expected:
+                        raise VerificationError(f"{n_deleted} rows would go, not {n_expected}")
+                names = ", ".join(columns[column].quoted for column in rows.columns)
+                execute(f"INSERT INTO {self._table} ({names}) SELECT * FROM {staging}")
+
+    def _deletions(self, stale: DataFrame, scope: str, staged: ExitStack) -> dict[str, int]:
+        """The statements that delete the stale ids' rows, and how many each has to delete."""
+        n_rows = dict(stale.groupBy(F.isnull("key.osm_id")).sum("n_stored").collect())
+        id_column = self._database.columns(self._table)["osm_id"]
+        delete, deletions = f"DELETE FROM {self._table} WHERE ({scope})", {}
+        if n_without_id := n_rows.get(True):
+            deletions[f"{delete} AND {id_column.quoted} IS NULL"] = n_without_id
+        if n_with_id := n_rows.get(False):
+            ids = stale.where("n_stored > 0").select(F.col("key.osm_id").alias("stale_id")).dropna()
+            listed = staged.enter_context(self._staging_table(ids, indexed="stale_id"))
+            same = self._database.same_text(self._database.quote("stale_id"), id_column.comparable)
+            deletions[f"{delete} AND EXISTS (SELECT 1 FROM {listed} WHERE {same})"] = n_with_id
+        return deletions
 
     def _create_missing_tables(self, history: DataFrame) -> None:
         if not self.exists():
-            self._database.create(self._table, history.where("false"))
+            self._database.create(self._table, history.where("false"), _SEARCHED_COLUMNS)
+            self._database.index(self._table, "osm_id")
         if not self._database.has_table(self._runs_table):
             with self._database.transaction() as execute:
                 execute(f"CREATE TABLE {self._runs_table} ({_RUN_COLUMNS})")
 
     @contextmanager
-    def _staging_table(self, history: DataFrame, expected: Row) -> Iterator[str]:
-        """A new table that is known to hold exactly `history`, dropped again afterwards."""
+    def _staging_table(self, rows: DataFrame, indexed: str | None = None) -> Iterator[str]:
+        """A new table that holds each of `rows` once, dropped again afterwards."""
+        rows, (n_rows,) = materialize_and_measure(rows, F.count("*"))
         for _ in range(_STAGING_ATTEMPTS):
             staging = f"{self._table}_{uuid4().hex[:12]}"
             try:
-                self._database.create(staging, history)
-                if fingerprint(self._read(staging)).first() == expected:
+                self._database.create(staging, rows, [indexed] if indexed else [])
+                if self._database.count(staging) == n_rows:
+                    if indexed:
+                        self._database.index(staging, indexed)
                     yield staging
                     return
             finally:

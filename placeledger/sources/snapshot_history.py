@@ -4,17 +4,17 @@ Closed rows never change, so a new snapshot lists their folders instead of copyi
 of a run therefore follows the size of the directory, not the length of its history.
 """
 
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from placeledger.errors import RunOrderError
 from placeledger.functions.dates import is_open
 from placeledger.operators.history import is_rejected
 from placeledger.sources.snapshots import Snapshot, SnapshotTable, stored_section
-from placeledger.sources.stores import Revision, Staged
+from placeledger.sources.stores import Revision, Run, Staged
 from placeledger.sources.tables import HISTORY_SCHEMA, empty_table
 
 OPEN_SECTION = "open"
@@ -23,9 +23,6 @@ CLOSED_SECTION_PREFIX = "closed_"
 # Written beside a run's history, but never listed in a snapshot.
 _LEFT_OUT_SECTION = "left_out"
 
-# Only a snapshot with this origin holds nothing but one day's merge, so a rerun may replace it.
-_REFRESH = "refresh"
-
 
 def section_of(history: DataFrame) -> Column:
     """Where a row is stored: 'rejected', 'open', or 'closed_' and the year in which it ended."""
@@ -37,14 +34,13 @@ def section_of(history: DataFrame) -> Column:
     )
 
 
-def _settled_parts(snapshot: Snapshot | None, since: date | None = None) -> list[str]:
-    """The folders of closed rows: all of them, or those of the years before `since`."""
+def _settled_parts(snapshot: Snapshot) -> list[str]:
+    return snapshot.parts_in(lambda section: section.startswith(CLOSED_SECTION_PREFIX))
 
-    def is_settled(section: str) -> bool:
-        year = section.removeprefix(CLOSED_SECTION_PREFIX)
-        return year.isdigit() and (since is None or int(year) < since.year)
 
-    return snapshot.parts_in(is_settled) if snapshot else []
+def run_of(snapshot: Snapshot) -> Run:
+    """The job that published a snapshot of a history."""
+    return Run.from_notes({**snapshot.notes, "run_date": snapshot.as_of.isoformat()})
 
 
 class SnapshotHistory:
@@ -52,22 +48,24 @@ class SnapshotHistory:
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = SnapshotTable(spark, root)
+        self.location = self.table.root
+
+    def exists(self) -> bool:
+        """Whether a snapshot has been published."""
+        return self.table.latest() is not None
 
     def read(self, number: int | None = None) -> DataFrame:
         """The published history, or an earlier snapshot with any newer columns as nulls."""
         latest = self.table.require_latest()
         snapshot = latest if number is None else self.table.snapshot(number)
-        return self.table.read_parts(snapshot.parts, latest.schema)
-
-    def read_unsettled(self, snapshot: Snapshot | None, since: date | None = None) -> DataFrame:
-        """The open and rejected rows of a snapshot, which is all that a merge has to look at.
+        return self.table.read_parts(self.table.require_kept(snapshot).parts, latest.schema)
 
-        With `since`, the rows that were closed in that day's year or later are read as well.
-        """
+    def read_unsettled(self, snapshot: Snapshot | None) -> DataFrame:
+        """The open and rejected rows of a snapshot, which is all that a merge has to look at."""
         if snapshot is None:
             return empty_table(self.table.spark, HISTORY_SCHEMA)
-        settled = set(_settled_parts(snapshot, since))
-        parts = [part for part in snapshot.parts if part not in settled]
+        settled = set(_settled_parts(snapshot))
+        parts = [part for part in self.table.require_kept(snapshot).parts if part not in settled]
         return self.table.read_parts(parts, snapshot.schema)
 
     def describe_sections(self) -> DataFrame:
@@ -92,65 +90,56 @@ class SnapshotHistory:
         self, history: DataFrame, base: Snapshot | None, as_of: date, origin: str
     ) -> Snapshot:
         """Publish `history` in place of `base`, which must still be the latest snapshot."""
-        return self.table.publish(self._stage(history, section_of(history), base, as_of, origin))
-
-    def advance(
-        self,
-        rows: DataFrame,
-        base: Snapshot | None,
-        as_of: date,
-        origin: str,
-        since: date | None = None,
-    ) -> Snapshot:
-        """Like `rewrite`, but `rows` replace only those of `read_unsettled(base, since)`."""
-        draft = self._stage(rows, section_of(rows), base, as_of, origin)
-        return self.table.publish(self._with_settled(draft, base, since))
+        run = _continuing(base, as_of, origin)
+        return self.table.publish(self._stage(history, section_of(history), base, run))
+
+    def advance(self, rows: DataFrame, base: Snapshot | None, as_of: date, origin: str) -> Snapshot:
+        """Like `rewrite`, but `rows` replace only those of `read_unsettled(base)`."""
+        draft = self._stage(rows, section_of(rows), base, _continuing(base, as_of, origin))
+        return self.table.publish(_with_settled(draft, base))
 
-    def begin(self, run_date: date) -> Revision:
-        """Start from the last snapshot before `run_date`, so a rerun replaces its predecessor."""
+    def begin(self, run: Run) -> Revision:
+        """Start from the open and rejected rows of the snapshot that `run` builds on."""
         latest = self.table.latest()
-        base = latest
-        while base and base.as_of >= run_date:
-            if base.as_of > run_date or base.notes["origin"] != _REFRESH:
-                raise RunOrderError(
-                    f"a run for {run_date} would undo the {base.notes['origin']} of {base.as_of}; "
-                    "roll the history back first"
-                )
-            base = self.table.snapshot(base.number - 1) if base.number > 1 else None
+        base = run.choose_base(self._published(latest))
 
         def stage(rows: DataFrame) -> Staged:
             section = F.when(F.isnull("reason"), section_of(rows)).otherwise(_LEFT_OUT_SECTION)
-            written = self._stage(rows, section, latest, run_date, _REFRESH)
+            written = self._stage(rows, section, latest, run)
             left_out = written.parts_in(lambda name: name == _LEFT_OUT_SECTION)
             others = [part for part in written.parts if part not in left_out]
             draft = replace(written, parts=others, schema=rows.drop("reason").schema.toNullable())
             return Staged(
                 rows=self.table.read(draft),
                 left_out=self.table.read_parts(left_out, written.schema),
-                publish=lambda: self.table.publish(self._with_settled(draft, base)),
+                publish=lambda: self.table.publish(_with_settled(draft, base)),
             )
 
         n_carried = base.notes["closed_rows"] if base else 0
         return Revision(self.read_unsettled(base), base is None, stage, n_carried)
 
-    def _stage(
-        self, rows: DataFrame, section: Column, after: Snapshot | None, as_of: date, origin: str
-    ) -> Snapshot:
+    def _published(self, snapshot: Snapshot | None) -> Iterator[tuple[Run, Snapshot]]:
+        """The given snapshot and all before it, newest first, each with its run."""
+        while snapshot:
+            yield run_of(snapshot), snapshot
+            snapshot = self.table.snapshot(snapshot.number - 1) if snapshot.number > 1 else None
+
+    def _stage(self, rows: DataFrame, section: Column, after: Snapshot | None, run: Run) -> Snapshot:
         tally = Observation()
         n_closed = F.count_if(section.startswith(CLOSED_SECTION_PREFIX)).alias("closed_rows")
-        draft = self.table.stage(rows.observe(tally, n_closed), after, as_of=as_of, section=section)
-        return replace(draft, notes={"origin": origin, **tally.get})
+        counted = rows.observe(tally, n_closed)
+        draft = self.table.stage(counted, after, as_of=run.run_date, section=section)
+        return replace(draft, notes=run.to_notes() | tally.get)
 
-    def _with_settled(
-        self, draft: Snapshot, base: Snapshot | None, since: date | None = None
-    ) -> Snapshot:
-        """Add the settled folders of `base` to a draft, and their rows to its count."""
-        settled = _settled_parts(base, since)
-        if not settled:
-            return draft
-        if settled == _settled_parts(base):
-            n_settled = base.notes["closed_rows"]
-        else:
-            n_settled = self.table.read_parts(settled, base.schema).count()
-        notes = {**draft.notes, "closed_rows": draft.notes["closed_rows"] + n_settled}
-        return replace(draft, parts=[*settled, *draft.parts], notes=notes)
+
+def _continuing(base: Snapshot | None, as_of: date, origin: str) -> Run:
+    """A job other than a refresh, which leaves the history under the rules that it had."""
+    return Run(as_of, origin, custom_rules=bool(base) and run_of(base).custom_rules)
+
+
+def _with_settled(draft: Snapshot, base: Snapshot | None) -> Snapshot:
+    """Add the closed rows' folders of `base` to a draft, and their rows to its count."""
+    if base is None:
+        return draft
+    notes = {**draft.notes, "closed_rows": draft.notes["closed_rows"] + base.notes["closed_rows"]}
+    return replace(draft, parts=[*_settled_parts(base), *draft.parts], notes=notes)

@@ -1,12 +1,79 @@
 """What a refresh needs from the place where a history is kept."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, fields
 from datetime import date
-from typing import Protocol
+from typing import Any, Protocol, TypeVar
 
 from pyspark.sql import DataFrame
 
+from placeledger.errors import RunOrderError
+
+# Only a state with this origin adds nothing but one day's merge, so a rerun may replace it.
+REFRESH = "refresh"
+
+State = TypeVar("State")
+
+
+@dataclass(frozen=True)
+class Run:
+    """What a store records about the job behind each state that it publishes.
+
+    Attributes:
+        run_date: The last day that the state reflects.
+        origin: The kind of job.
+        levels: The only levels that a partial refresh speaks for; None if it speaks for all.
+        end_offsets: How many days before `run_date` the versions that it closes end.
+        custom_rules: Whether it merged by rules that differ in more than their tracked columns.
+    """
+
+    run_date: date
+    origin: str = REFRESH
+    levels: Sequence[int] | None = None
+    end_offsets: Sequence[int] = (0, 1)
+    custom_rules: bool = False
+
+    def to_notes(self) -> dict[str, Any]:
+        """The run as values that JSON can hold."""
+        return asdict(self) | {"run_date": self.run_date.isoformat()}
+
+    @classmethod
+    def from_notes(cls, notes: Mapping[str, Any]) -> "Run":
+        """The run that `to_notes` described, among whatever else the notes hold."""
+        known = {field.name: notes[field.name] for field in fields(cls) if field.name in notes}
+        return cls(**known | {"run_date": date.fromisoformat(notes["run_date"])})
+
+    def choose_base(self, published: Iterable[tuple["Run", State]]) -> State | None:
+        """Of the published states, newest first, the one to start from; None for a first load.
+
+        The latest runs of the same day are replaced as long as this one covers their levels. It
+        builds on a run of other levels, and refuses to replace part of a run or to undo any other
+        work.
+        """
+        base = None
+        for earlier, state in published:
+            if earlier.run_date < self.run_date:
+                return base or state
+            if earlier.run_date > self.run_date or earlier.origin != REFRESH:
+                raise RunOrderError(
+                    f"a run for {self.run_date} would undo the {earlier.origin} of "
+                    f"{earlier.run_date}; roll the history back first"
+                )
+            if base is None and self._covers(earlier):
+                continue
+            if None in (self.levels, earlier.levels) or set(self.levels) & set(earlier.levels):
+                raise RunOrderError(
+                    f"levels {list(self.levels)} cannot be redone alone on {self.run_date}; "
+                    "run them together with all the other levels of that day"
+                )
+            base = base or state
+        return base
+
+    def _covers(self, other: "Run") -> bool:
+        if None in (self.levels, other.levels):
+            return self.levels is None
+        return set(self.levels) >= set(other.levels)
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -43,10 +110,15 @@ class Revision:
 
 
 class HistoryStore(Protocol):
-    """A published history that is never seen half replaced."""
+    """A published history that is never seen half replaced. `location` names it in messages."""
+
+    location: str
+
+    def exists(self) -> bool:
+        """Whether a history, even an empty one, has been published."""
 
     def read(self) -> DataFrame:
         """The history that readers see now."""
 
-    def begin(self, run_date: date) -> Revision:
-        """Start the run for `run_date`."""
+    def begin(self, run: Run) -> Revision:
+        """Start a refresh from the state that `Run.choose_base` picks."""

@@ -44,7 +44,7 @@ def read_typed(spark: SparkSession, path: str, like: str) -> DataFrame:
     """Read a Parquet table of unknown origin, which must have the columns of the table `like`.
 
     A declared schema alone would read a missing column as null, and a merge would then take every
-    unit for changed or vanished.
+    unit for changed or vanished. Further columns are kept, under their names in lower case.
     """
     if not Storage(spark, path).exists(path):
         raise InputError(f"missing table {path}")
@@ -52,6 +52,9 @@ def read_typed(spark: SparkSession, path: str, like: str) -> DataFrame:
     present = {column.lower() for column in rows.columns}
     if missing := [column for column in wanted.names if column not in present]:
         raise InputError(f"missing column {', '.join(missing)} in {path}")
+    for field in rows.schema:
+        if field.name.lower() not in wanted.names:
+            wanted.add(field.name.lower(), field.dataType)
     return rows.to(wanted)
 
 

@@ -1,22 +1,25 @@
-"""A history kept as delimited text at one fixed path, for consumers that know only that path.
+"""A history kept as delimited text, in generations that are never moved or changed.
 
-    <path>                              the published history
-    <path>.generations/staged-<id>      a replacement that is being written, or was abandoned
-    <path>.generations/retired-<n>      an earlier history
+    <path>                               a plain file or folder of parts, if another job left one
+    <path>/_generations/data/<id>        the parts of a later generation, or of an abandoned one
+    <path>/_generations/published/<n>    the manifest that makes one of them generation n
 
-A replacement is written in full first. Then the old history is renamed to a retired generation,
-where it is kept, and the new one is renamed to the path. Between the two renames, or after a stop
-there, the last retired generation stands in, so the gap is never taken for a first load.
+Beside a plain file, the generations lie in `<path>.generations` instead. A replacement is written
+in full before its manifest is published, so there is a complete history at every moment, and a
+reader keeps the one that it started on.
 """
 
+import json
+from collections.abc import Iterator
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeledger.errors import ConcurrentRunError, InputError, RunOrderError, VerificationError
+from placeledger.errors import InputError, VerificationError
 from placeledger.model import HISTORY_COLUMNS
 from placeledger.operators.audit import count_each
+from placeledger.scratch import materialize
 from placeledger.sources.delimited import (
     delimited_reader,
     delimited_writer,
@@ -24,13 +27,13 @@ from placeledger.sources.delimited import (
     read_delimited,
     write_delimited,
 )
+from placeledger.sources.manifests import Manifests
 from placeledger.sources.storage import Storage
-from placeledger.sources.stores import Revision, Staged
+from placeledger.sources.stores import Revision, Run, Staged
 from placeledger.sources.tables import TEXT_HISTORY_SCHEMA, empty_table
 
-_RETIRED_PREFIX = "retired-"
-_RUN_DATE_FILE = "_RUN_DATE"
 _NO_REASON = "none"
+_IMPORT = Run(date.min, origin="import")
 
 
 class TextHistory:
@@ -38,17 +41,26 @@ class TextHistory:
 
     def __init__(self, spark: SparkSession, path: str, *, single_file: bool = False):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.location = path.rstrip("/")
         self._single_file = single_file
-        self._side_folder = f"{self.path}.generations"
         self._storage = Storage(spark, path)
+        is_file = self._storage.is_file(self.location)
+        self._generations = self.location + (".generations" if is_file else "/_generations")
+        self._manifests = Manifests(self._storage, f"{self._generations}/published")
+
+    def exists(self) -> bool:
+        """Whether there is a complete history."""
+        return any(self._published(self._manifests.last_number()))
+
+    def current_path(self) -> str:
+        """The file or folder of parts that holds the newest complete history, for other tools."""
+        for _, path in self._published(self._manifests.last_number()):
+            return path
+        raise InputError(f"missing file {self.location}")
 
     def read(self) -> DataFrame:
         """The newest complete history."""
-        generations = self._generations()
-        if not generations:
-            raise InputError(f"missing file {self.path}")
-        return self._read(generations[-1])
+        return self._read(self.current_path())
 
     def load(self, text_history: DataFrame) -> None:
         """Publish a history that does not derive from the stored one, every row as it is.
@@ -59,43 +71,39 @@ class TextHistory:
         n_given, n_read = count_each(text_history, self._read(staged))
         if n_read != n_given:
             raise VerificationError(f"{staged} reads back as {n_read} rows instead of {n_given}")
-        self._swap_in(staged, len(self._generations()))
+        self._publish(self._manifests.last_number() + 1, staged, _IMPORT)
 
-    def begin(self, run_date: date) -> Revision:
-        """Start from the last history before `run_date`, so a rerun replaces its predecessor."""
-        generations = self._generations()
-        n_seen = len(generations)
-        while generations and (written_for := self._run_date(generations[-1])) >= run_date:
-            if written_for > run_date:
-                raise RunOrderError(f"a run for {run_date} would undo the run of {written_for}")
-            generations.pop()
+    def begin(self, run: Run) -> Revision:
+        """Start from the generation that `run` builds on, which is parsed a single time."""
+        last_number = self._manifests.last_number()
+        base = run.choose_base(self._published(last_number))
 
         def stage(rows: DataFrame) -> Staged:
             folder, left_out = self._write_apart(rows)
-            self._storage.write_text(f"{folder}/{_RUN_DATE_FILE}", run_date.isoformat())
-            return Staged(self._read(folder), left_out, lambda: self._swap_in(folder, n_seen))
+            written = self._read(folder)
+            return Staged(written, left_out, lambda: self._publish(last_number + 1, folder, run))
 
-        if not generations:
+        if base is None:
             return Revision(empty_table(self.spark, TEXT_HISTORY_SCHEMA), True, stage)
-        return Revision(self._read(generations[-1]), False, stage)
+        return Revision(materialize(self._read(base)), False, stage)
 
-    def _generations(self) -> list[str]:
-        """Every complete history, oldest first."""
-        names = self._storage.names(self._side_folder)
-        retired = [f"{self._side_folder}/{n}" for n in names if n.startswith(_RETIRED_PREFIX)]
-        return [*retired, self.path] if self._storage.exists(self.path) else retired
+    def _published(self, last_number: int) -> Iterator[tuple[Run, str]]:
+        """The run and the path of every complete history, newest first."""
+        for number in range(last_number, 0, -1):
+            manifest = json.loads(self._manifests.read(number))
+            yield Run.from_notes(manifest), f"{self._generations}/{manifest['folder']}"
+        if self._storage.holds_data(self.location):
+            yield _IMPORT, self.location
 
-    def _run_date(self, generation: str) -> date:
-        marker = f"{generation}/{_RUN_DATE_FILE}"
-        if not self._storage.exists(marker):
-            return date.min
-        return date.fromisoformat(self._storage.read_text(marker))
+    def _publish(self, number: int, folder: str, run: Run) -> None:
+        manifest = {"folder": folder.removeprefix(f"{self._generations}/"), **run.to_notes()}
+        self._manifests.publish(number, json.dumps(manifest, indent=2))
 
-    def _read(self, generation: str) -> DataFrame:
-        return read_delimited(self.spark, generation, HISTORY_COLUMNS, keep_others=True)
+    def _read(self, path: str) -> DataFrame:
+        return read_delimited(self.spark, path, HISTORY_COLUMNS, keep_others=True)
 
     def _new_folder(self) -> str:
-        return f"{self._side_folder}/staged-{uuid4().hex}"
+        return f"{self._generations}/data/{uuid4().hex}"
 
     def _write(self, history: DataFrame) -> str:
         folder = self._new_folder()
@@ -114,15 +122,3 @@ class TextHistory:
             folder = self._write(self._read(folder))
         written = delimited_reader(spark, [*columns, "REASON"]).csv(root).toDF(*columns, "reason")
         return folder, written.where(written["reason"] != _NO_REASON)
-
-    def _swap_in(self, staged: str, n_seen: int) -> None:
-        overtaken = ConcurrentRunError(f"another run replaced {self.path} first")
-        if len(self._generations()) != n_seen:
-            raise overtaken
-        retired = f"{self._side_folder}/{_RETIRED_PREFIX}{n_seen:010d}"
-        try:
-            if self._storage.exists(self.path):
-                self._storage.rename(self.path, retired)
-            self._storage.rename(staged, self.path)
-        except FileExistsError:
-            raise overtaken from None

@@ -10,6 +10,7 @@ from placeledger.plans import backlog, maintenance
 from placeledger.plans.refresh import Refresh
 from placeledger.queries.inputs import later_deliveries, stored_history
 from placeledger.queries.series import HISTORY_CATCH_UP_SQL, UNIT_MASTER_UPSERT_SQL
+from placeledger.sources.stores import Run
 from tests.awkward_tables import DELIVERY_DAYS
 from tests.support import (
     assert_same_rows,
@@ -33,7 +34,7 @@ def test_catching_up_in_one_go_leaves_nothing_pending(spark, work, awkward_dir):
     assert work.history.table.latest() == latest
     assert latest.notes["closed_rows"] == work.history.read().where("year(valid_to) < 9999").count()
     with pytest.raises(RunOrderError, match="catch-up"):
-        work.history.begin(latest.as_of)
+        work.history.begin(Run(latest.as_of))
 
 
 def test_the_master_takes_deliveries_in_any_order_and_each_once(spark, work, awkward_dir):
@@ -103,3 +104,18 @@ def test_compaction_quarantines_the_rows_that_cover_no_day(spark, work):
     assert_same_rows(work.history.read(), [version("1", None, "C")])
     expected = [(*inverted, "inverted"), (*undated, "null_date")]
     assert_same_rows(work.journal.quarantined("history"), expected)
+
+
+def test_catching_up_ends_a_placeholder_only_when_its_unit_comes(spark, work):
+    work.history.load(history_of(spark))
+    facts = frame(spark, [{"osm_id": key} for key in "xy"], "registrations")
+    maintenance.add_placeholders(work.history, facts, date(2023, 1, 1))
+    rows = [{"osm_id": key, "level": 8, "extract_date": date(2024, 7, day)} for key, day in (("a", 1), ("y", 15))]
+    backlog.catch_up(work.history, work.journal, frame(spark, rows, "extract_series"))
+    expected = [
+        (*version("a", None, None, 8, "2024-07-01", "2024-07-15"), False),
+        (*version("x", None, None, None), True),
+        (*version("y", None, None, None, end="2024-07-14"), True),
+        (*version("y", None, None, start="2024-07-15"), False),
+    ]
+    assert_same_rows(work.history.read(), expected)

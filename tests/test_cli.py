@@ -1,17 +1,19 @@
 """The commands, as a scheduler or a person would call them."""
 
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from placeledger import cli
 from placeledger.model import DELIVERY_COLUMNS, LOADED_LEVELS
+from placeledger.plans.journal import RunReport
 from placeledger.queries.__main__ import main as run_job
 from placeledger.queries.catalog import jobs
 from placeledger.queries.reports import HISTORY_AS_OF_SQL
 from placeledger.queries.series import HISTORY_BACKFILL_SQL
 from placeledger.sources.delimited import header_line
-from tests.support import assert_same_rows, history_of, run_sql, version
+from tests.support import assert_same_rows, history_of, run_sql, version, write_tables
 
 HISTORY_HEADER = "OSM_ID;PAR_OSM_ID;NAME;LEVEL;VALID_FROM;VALID_TO"
 
@@ -29,8 +31,8 @@ def deliver(folder: str, lines: dict[int, str]) -> None:
         Path(folder, f"admin_lev{level}.txt").write_text(text)
 
 
-def lines_of(folder: Path) -> set[str]:
-    (part,) = folder.glob("part-*")
+def lines_of(printed_folder: str) -> set[str]:
+    (part,) = Path(printed_folder.strip()).glob("part-*")
     return set(part.read_text().splitlines())
 
 
@@ -61,14 +63,15 @@ def test_a_missing_input_is_named_and_fails_the_command(command, work, awkward_d
     assert "jdbc.url" in caplog.text
 
 
-def test_a_history_file_from_elsewhere_is_refreshed_in_place(command, work, tmp_path):
+def test_a_history_file_from_elsewhere_is_continued(command, work, tmp_path, capsys):
     history = tmp_path / "units.csv"
     history.write_text(f"{HISTORY_HEADER}\n1;;Old;8;2020-01-01;31-12-9999\n")
     deliver(work.root, {8: "1;New;;;;6\n"})
     options = ["--csv-history", history, "--single-file", "--run-date", "2024-06-15"]
     assert command("refresh", *options) == 0
     versions = {"1;;Old;8;2020-01-01;2024-06-14", "1;6;New;8;2024-06-15;31-12-9999"}
-    assert lines_of(history) == {HISTORY_HEADER, *versions}
+    assert command("locate", "--csv-history", history) == 0
+    assert lines_of(capsys.readouterr().out) == {HISTORY_HEADER, *versions}
 
 
 def test_a_source_that_pads_values_and_lists_units_as_their_own_ancestors(command, work):
@@ -97,7 +100,7 @@ def test_checking_previewing_and_running_a_partial_refresh(command, spark, work,
     assert printed("outdated", "--keep", 1).endswith("section=open\n")
 
 
-def test_migrating_repairing_and_exporting(command, spark, tmp_path, caplog):
+def test_migrating_repairing_and_exporting(command, spark, tmp_path, caplog, capsys):
     rows = ["1;;A;8;2020-01-01;2022-12-31"] * 2 + ["1;;B;8;31-12-9999;2023-01-01"]
     (tmp_path / "old.csv").write_text("\n".join([HISTORY_HEADER, *rows]))
     assert command("migrate", tmp_path / "old.csv") == 0
@@ -110,7 +113,7 @@ def test_migrating_repairing_and_exporting(command, spark, tmp_path, caplog):
     assert_same_rows(then, [version("1", None, "B", start="2023-01-01")])
     assert command("rollback", "2022-06-30") == 0
     assert command("export", tmp_path / "new.csv", "--single-file") == 0
-    assert lines_of(tmp_path / "new.csv") == {HISTORY_HEADER, "1;;A;8;2020-01-01;31-12-9999"}
+    assert lines_of(capsys.readouterr().out) == {HISTORY_HEADER, "1;;A;8;2020-01-01;31-12-9999"}
 
 
 def test_catching_up_without_a_history_rebuilds_it(command, work, awkward_dir):
@@ -126,6 +129,50 @@ def test_a_feed_is_applied_once_and_its_faulty_rows_are_quarantined(command, wor
     assert not work.history.read().isEmpty()
 
 
+def test_the_history_that_is_there_is_continued_and_no_second_one_starts(command, spark, work, awkward_dir, caplog):
+    deliver(work.root, {8: "1;New\n"})
+    Path(work.path("res.csv")).write_text(f"{HISTORY_HEADER}\n1;;Old;8;2020-01-01;31-12-9999\n")
+    assert command("refresh", "--run-date", "2024-06-15") == 0
+    assert command("refresh", "--store", "parquet") == 1
+    assert command("catch-up", f"{awkward_dir}/extract_series.parquet") == 1
+    assert work.text_history().read().count() == 2 and not work.history.exists()
+
+    work.history.load(history_of(spark))
+    assert command("refresh", "--run-date", "2024-06-16") == 1
+    assert f"{work.path('history')} and {work.path('res.csv')}" in caplog.text
+    assert command("refresh", "--store", "parquet") == 0
+
+
+def test_catching_up_tracks_extra_columns_and_a_feed_without_them_is_refused(command, work, tmp_path, caplog):
+    Path(work.root).mkdir()
+    header = header_line(["name_en", *DELIVERY_COLUMNS])
+    Path(work.path("admin_lev8.txt")).write_text(f"{header}One;1;A\nTwo;2;B\n")
+    assert command("refresh", "--levels", 8, "--track", "name_en", "--run-date", "2024-06-15") == 0
+    later = [{"osm_id": "1", "name": "A", "name_en": "Uno"}, {"osm_id": "2", "name": "C", "name_en": "Two"}]
+    write_tables(tmp_path, {"extract_series": [row | {"level": 8, "extract_date": date(2024, 7, 1)} for row in later]})
+
+    assert command("catch-up", tmp_path / "extract_series.parquet") == 0
+    expected = [("A", "One", False), ("A", "Uno", True), ("B", "Two", False), ("C", "Two", True)]
+    assert_same_rows(work.history.read().selectExpr("name", "name_en", "year(valid_to) = 9999"), expected)
+    assert command("apply-feed", tmp_path / "unit_changes.parquet") == 1
+    assert "the history tracks name_en" in caplog.text
+
+
+def test_catching_up_refuses_a_history_under_other_rules(command, work, awkward_dir, caplog):
+    deliver(work.root, {8: "1;Town\n"})
+    assert command("refresh", "--ignore-cosmetic", "--run-date", "2024-06-15") == command("compact") == 0
+    assert command("catch-up", f"{awkward_dir}/extract_series.parquet") == 1
+    assert "custom rules" in caplog.text
+
+
+def test_the_log_has_every_run_unless_fewer_are_asked_for(command, work, capsys):
+    for day in range(1100):
+        work.journal.record(RunReport(date(2020, 1, 1) + timedelta(day), "merge", *[0] * 8))
+    for options, n_runs in (([], 1100), (["--last", 3], 3)):
+        assert command("log", *options) == 0
+        assert capsys.readouterr().out.count("merge") == n_runs
+
+
 def test_the_guide_describes_every_ready_made_job():
     guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
     assert [name for name in jobs() if f"`{name}`" not in guide] == []

@@ -1,12 +1,21 @@
 """A history in a database table. The database is embedded and opens no port."""
 
+import os
+import shlex
+import shutil
+import subprocess
+import sys
 from datetime import date
+from zipfile import ZipFile
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame
 
 from placeledger.errors import InputError
+from placeledger.model import DELIVERY_COLUMNS
 from placeledger.operators.history import to_text
+from placeledger.plans.maintenance import sync_copy
 from placeledger.plans.refresh import Refresh
 from placeledger.sources.database import (
     PASSWORD_VARIABLE,
@@ -15,9 +24,26 @@ from placeledger.sources.database import (
     Database,
     DatabaseSettings,
 )
+from placeledger.sources.delimited import header_line
+from placeledger.sources.stores import Run
 from tests.support import assert_same_rows, delivery_of, history_of, version
 
 MONDAY = date(2024, 7, 1)
+# A made-up JDBC class that serves jdbc:derby-wrapped: addresses with the embedded database.
+WRAPPER_SOURCE = """
+import java.sql.*;
+import java.util.Properties;
+
+public class Wrapper extends org.apache.derby.jdbc.EmbeddedDriver {
+    public boolean acceptsURL(String url) {
+        return url.startsWith("jdbc:derby-wrapped:");
+    }
+
+    public Connection connect(String url, Properties info) throws SQLException {
+        return acceptsURL(url) ? super.connect(url.replace("-wrapped", ""), info) : null;
+    }
+}
+"""
 
 
 @pytest.fixture
@@ -25,6 +51,18 @@ def settings(spark) -> DatabaseSettings:
     return DatabaseSettings.embedded(spark)
 
 
+def watch_deletions(spark, settings: DatabaseSettings) -> DataFrame:
+    """The ids of the rows that are deleted from the history table from now on."""
+    database = Database(spark, settings)
+    with database.transaction() as execute:
+        execute("CREATE TABLE deleted (id VARCHAR(20))")
+        execute(
+            f"CREATE TRIGGER watch AFTER DELETE ON {settings.table} REFERENCING OLD AS gone "
+            'FOR EACH ROW INSERT INTO deleted VALUES (gone."osm_id")'
+        )
+    return database.read("deleted", ["1 = 1"])
+
+
 def test_settings_come_from_the_session_and_are_not_printed(spark, monkeypatch):
     session = spark.newSession()
     assert DatabaseSettings.from_session(session) is None
@@ -65,8 +103,8 @@ def test_a_write_that_fails_after_the_delete_leaves_the_old_rows(spark, settings
 def test_rows_doubled_on_their_way_are_staged_again(spark, settings, work, monkeypatch):
     create, attempts = Database.create, []
 
-    def double_at_first(database: Database, table: str, rows) -> None:
-        create(database, table, rows if attempts else rows.union(rows))
+    def double_at_first(database: Database, table: str, rows, searched) -> None:
+        create(database, table, rows if attempts else rows.union(rows), searched)
         attempts.append(table)
 
     monkeypatch.setattr(Database, "create", double_at_first)
@@ -91,4 +129,56 @@ def test_a_text_table_with_upper_case_names_keeps_its_form(spark, settings, work
 def test_an_unreachable_database_is_not_taken_for_a_first_load(spark, settings, work):
     never_created = DatabaseSettings(settings.url.removesuffix(";create=true"))
     with pytest.raises(Py4JJavaError, match="not found"):
-        work.database_history(never_created).begin(MONDAY)
+        work.database_history(never_created).begin(Run(MONDAY))
+
+
+def test_a_refresh_reads_and_deletes_only_what_it_must(spark, settings, work):
+    closed = [version(str(n), None, "Old", 8, "2020-01-01", "2022-12-31") for n in range(40)]
+    store = work.database_history(settings)
+    store.load(history_of(spark, *closed, *[version(str(n), None, "A") for n in range(40)]))
+    deleted = watch_deletions(spark, settings)
+    assert store.begin(Run(MONDAY)).stored.count() == 40
+
+    delivery = delivery_of(spark, *[(str(n), None, "A" if n else "B", 8) for n in range(39)])
+    assert Refresh(store, work.journal).run(delivery, MONDAY).history_rows == 81
+    assert_same_rows(deleted, [("0",), ("39",)])
+
+    database = Database(spark, settings)
+    slices = database.range_slices(settings.table, "osm_id", "1 = 1")
+    assert len(slices) == settings.connections and not any("LIKE" in one for one in slices)
+    assert max(database.count(settings.table, one) for one in slices) < 25
+
+
+def test_a_copy_is_repaired_by_exact_ids_and_only_once(spark, settings, work):
+    sound = [version("7", None, "A"), version("8", None, ""), *[version("9", None, "Twice")] * 2]
+    master = history_of(spark, *sound, version("7 ", None, "B"), version(None, None, "C"), version("5", None, "D"))
+    faulty = [version("7 ", None, "B "), *[version(None, None, "C")] * 2, version("6", None, "E")]
+    copy = work.database_history(settings)
+    copy.load(to_text(history_of(spark, *sound, *faulty)))
+    deleted = watch_deletions(spark, settings)
+
+    assert_same_rows(sync_copy(master, copy).select("key.osm_id"), [("7 ",), (None,), ("5",), ("6",)])
+    assert sync_copy(master, copy).isEmpty()
+    assert_same_rows(copy.read(), to_text(master))
+    assert_same_rows(deleted, [("7 ",), (None,), (None,), ("6",)])
+
+
+@pytest.mark.skipif(not shutil.which("javac"), reason="building the jar needs a Java compiler")
+def test_a_jdbc_class_that_comes_only_with_the_launch_is_found(spark, tmp_path):
+    (tmp_path / "Wrapper.java").write_text(WRAPPER_SOURCE)
+    class_path = spark._jvm.System.getProperty("java.class.path")
+    subprocess.run(["javac", "-proc:none", "-cp", class_path, tmp_path / "Wrapper.java"], check=True)
+    with ZipFile(tmp_path / "wrapper.jar", "w") as jar:
+        jar.write(tmp_path / "Wrapper.class", "Wrapper.class")
+        jar.writestr("META-INF/services/java.sql.Driver", "Wrapper\n")
+    (tmp_path / "admin_lev8.txt").write_text(header_line(DELIVERY_COLUMNS) + "1;Town\n")
+
+    launch = [
+        *("--master", "local[2]", "--jars", tmp_path / "wrapper.jar"),
+        *("--conf", f"{SETTING_PREFIX}url=jdbc:derby-wrapped:memory:units;create=true"),
+        *("--conf", "spark.sql.shuffle.partitions=2", "pyspark-shell"),
+    ]
+    environment = {"PYSPARK_SUBMIT_ARGS": shlex.join(map(str, launch)), "PYTHONPATH": os.pathsep.join(sys.path)}
+    refresh = [sys.executable, "-m", "placeledger", "refresh", tmp_path, "--store", "jdbc", "--levels", "8"]
+    finished = subprocess.run(refresh, env=os.environ | environment, cwd=tmp_path, capture_output=True, text=True)
+    assert "published=True, history_rows=1" in finished.stderr, finished.stderr[-3000:]

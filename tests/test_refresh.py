@@ -1,7 +1,9 @@
 """Whole runs against each kind of store, including runs that stop, repeat, overlap or go wrong."""
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,6 +16,7 @@ from placeledger.errors import (
     ConcurrentRunError,
     DeliveryRefusedError,
     DuplicateKeyError,
+    InputError,
     RunOrderError,
     VerificationError,
 )
@@ -21,11 +24,14 @@ from placeledger.model import TRACKED_COLUMNS
 from placeledger.operators.history import from_text, is_text
 from placeledger.operators.scd2 import MergeRules
 from placeledger.operators.units import check_keys
+from placeledger.plans import maintenance
 from placeledger.plans.journal import RunReport
 from placeledger.plans.refresh import Refresh
 from placeledger.sources.database import DatabaseSettings
 from placeledger.sources.storage import Storage
-from tests.support import assert_same_rows, delivery_of, history_of, units_of, version
+from placeledger.sources.stores import Run
+from placeledger.sources.text_history import TextHistory
+from tests.support import assert_same_rows, delivery_of, frame, history_of, units_of, version
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 7, day) for day in (1, 2, 3))
 
@@ -92,7 +98,7 @@ def test_of_two_overlapping_runs_the_later_stops_or_starts_again(refresh, named)
 def test_an_empty_first_delivery_publishes_an_empty_history(refresh, named):
     assert refresh.run(named(), MONDAY).history_rows == 0
     assert published(refresh).isEmpty()
-    assert not refresh.store.begin(TUESDAY).is_first_load
+    assert not refresh.store.begin(Run(TUESDAY)).is_first_load
 
 
 def test_a_rerun_leaves_no_trace_of_the_first_attempt(refresh, named):
@@ -145,7 +151,7 @@ def test_a_run_neither_reads_nor_rewrites_closed_rows_even_for_a_new_column(spar
     closed = version("a", None, "Old", 8, "2020-01-01", "2022-12-31")
     work.history.load(history_of(spark, closed, version("a", None, "A")))
     closed_files = set(work.history.table.read_section("closed_2022").inputFiles())
-    assert closed_files.isdisjoint(work.history.begin(MONDAY).stored.inputFiles())
+    assert closed_files.isdisjoint(work.history.begin(Run(MONDAY)).stored.inputFiles())
 
     rules = MergeRules(tracked=(*TRACKED_COLUMNS, "name_en"))
     delivery = named(a="A").withColumn("name_en", F.lit("Ay"))
@@ -157,8 +163,8 @@ def test_a_run_neither_reads_nor_rewrites_closed_rows_even_for_a_new_column(spar
 
 
 def test_a_store_that_loses_rows_does_not_get_to_publish(work, named):
-    def begin(run_date: date):
-        revision = work.history.begin(run_date)
+    def begin(run: Run):
+        revision = work.history.begin(run)
         return replace(revision, stage=lambda rows: revision.stage(rows.where("osm_id != 'b'")))
 
     with pytest.raises(VerificationError, match="1 rows instead of 2"):
@@ -183,22 +189,100 @@ def test_retried_tasks_change_neither_rows_nor_counts(spark, work, named, tmp_pa
     assert (report.n_unchanged, report.n_updated, work.history.read().count()) == (1, 1, 3)
 
 
-def test_a_stop_between_the_renames_of_a_text_history_loses_nothing(work, named, monkeypatch):
-    store = work.text_history(single_file=True)
-    refresh = Refresh(store, work.journal)
-    refresh.run(named(a="A"), MONDAY)
-    rename = Storage.rename
+def test_partial_runs_of_one_day_add_up_and_only_whole_ones_are_replaced(spark, refresh):
+    def run(day: date, *units: tuple) -> None:
+        levels = [level for *_, level in units]
+        rules = MergeRules(closable=F.col("level").try_cast("int").isin(levels))
+        replace(refresh, levels=levels, rules=rules).run(delivery_of(spark, *units), day)
 
-    def stop_before_the_second(storage: Storage, source: str, target: str) -> None:
-        if target == store.path:
-            raise InterruptedError
-        rename(storage, source, target)
+    def open_names() -> DataFrame:
+        return published(refresh).where("year(valid_to) = 9999").select("name")
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Storage, "rename", stop_before_the_second)
-        refresh.run(named(b="B"), TUESDAY)
-    assert_same_rows(published(refresh), [version("a", None, "A", start="2024-07-01")])
+    run(MONDAY, ("1", None, "Shire", 6), ("2", None, "Town", 8))
+    run(TUESDAY, ("1", None, "New Shire", 6))
+    run(TUESDAY, ("2", None, "Wrong", 8))
+    run(TUESDAY, ("2", None, "New Town", 8))
+    assert_same_rows(open_names(), [("New Shire",), ("New Town",)])
+    assert published(refresh).count() == 4
 
-    report = refresh.run(named(b="B"), TUESDAY)
-    assert (report.mode, report.history_rows) == ("merge", 2)
-    assert len(list(Path(store.path).glob("part-*"))) == 1
+    with pytest.raises(RunOrderError, match=r"levels \[6\] cannot be redone alone"):
+        run(TUESDAY, ("1", None, "Shire", 6))
+    run(TUESDAY, ("1", None, "Shire", 6), ("2", None, "Town", 8))
+    assert_same_rows(published(refresh).select("name"), [("Shire",), ("Town",)])
+
+
+def test_placeholders_stay_open_until_their_unit_is_delivered(spark, work, named):
+    work.history.load(history_of(spark, version("a", None, "A")))
+    facts = frame(spark, [{"osm_id": key} for key in "xy"], "registrations")
+    maintenance.add_placeholders(work.history, facts, date(2023, 1, 1))
+    report = Refresh(work.history, work.journal, max_vanished_share=0).run(named(a="A", y=None), MONDAY)
+
+    expected = [
+        (*version("a", None, "A"), False),
+        (*version("x", None, None, None), True),
+        (*version("y", None, None, None, end="2024-06-30"), True),
+        (*version("y", None, None, start="2024-07-01"), False),
+    ]
+    assert_same_rows(work.history.read(), expected)
+    assert (report.open_ids, report.vanished_ids) == (1, 0)
+
+
+def test_an_empty_quarantine_is_named(work):
+    with pytest.raises(InputError, match="no run has quarantined"):
+        work.journal.quarantined("refresh")
+
+
+@pytest.mark.parametrize("part", ["", "/part-1.csv"], ids=["file", "folder"])
+def test_readers_of_a_text_history_keep_what_they_opened(spark, work, named, tmp_path, part):
+    plain = Path(f"{tmp_path}/old.csv{part}")
+    plain.parent.mkdir(exist_ok=True)
+    plain.write_text("OSM_ID;PAR_OSM_ID;NAME;LEVEL;VALID_FROM;VALID_TO\na;;A;8;;31-12-9999\n")
+    store, readers = TextHistory(spark, f"{tmp_path}/old.csv", single_file=True), []
+    for day, name in ((MONDAY, "B"), (TUESDAY, "C")):
+        readers.append(store.read())
+        Refresh(store, work.journal).run(named(a=name), day)
+
+    for reader, names in zip([*readers, store.read()], ("A", "AB", "ABC"), strict=True):
+        assert_same_rows(reader.select("name"), map(tuple, names))
+    assert len(list(Path(store.current_path()).glob("part-*"))) == 1
+    assert not any(".csv" in file for file in store.begin(Run(WEDNESDAY)).stored.inputFiles())
+
+
+def test_a_rival_at_any_file_operation_of_a_text_publication_doubles_nothing(spark, tmp_path):
+    def staged(path: str, name: str):
+        rows = history_of(spark, version("a", None, name))
+        revision = TextHistory(spark, path).begin(Run(MONDAY))
+        return revision.stage(rows.withColumn("reason", F.lit(None).cast("string")))
+
+    def race(path: str, moment: int) -> tuple[list[str], bool]:
+        """The runs that published, and whether the rival got to run."""
+        runs, winners, calls = {name: staged(path, name) for name in ("first", "rival")}, [], count()
+
+        def publish(name: str) -> None:
+            with suppress(ConcurrentRunError):
+                runs.pop(name).publish()
+                winners.append(name)
+
+        def interrupted(operation):
+            def call(*arguments):
+                if next(calls) == moment:
+                    publish("rival")
+                return operation(*arguments)
+
+            return call
+
+        with pytest.MonkeyPatch.context() as patch:
+            for name in ("exists", "write_text", "try_rename", "read_text"):
+                patch.setattr(Storage, name, interrupted(getattr(Storage, name)))
+            publish("first")
+        return winners, not runs
+
+    outcomes = set()
+    for moment in count():
+        path = str(tmp_path / f"{moment}.csv")
+        (winner,), was_raced = race(path, moment)
+        assert_same_rows(TextHistory(spark, path).read().select("name"), [(winner,)])
+        if not was_raced:
+            break
+        outcomes.add(winner)
+    assert outcomes == {"first", "rival"}
