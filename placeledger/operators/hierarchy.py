@@ -2,7 +2,7 @@
 
 A unit's *chain* starts with the unit and follows parents without a depth limit. It ends at a
 'root' if the parent is null, is 'broken' if the parent is no unit, and is a 'cycle' if the parent
-is already in it.
+is already in it. The results here list whole chains; `tree_summaries` has those that do not.
 """
 
 from collections.abc import Mapping
@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeledger.model import PERIOD_COLUMNS
-from placeledger.operators.links import complete_walks
-from placeledger.operators.scd2 import ADDING, CONFIRM, match
+from placeledger.operators.links import complete_walks, pointed_to
 from placeledger.operators.skew import HotKeys, lookup
 from placeledger.operators.timeline import fuse, join_periods, pad_periods, spells, timeline
 from placeledger.scratch import materialize
@@ -28,7 +27,7 @@ def chains(units: DataFrame, carry: Mapping[str, Column] | None = None) -> DataF
     values = [F.array(value).alias(name) for name, value in carry.items()]
     steps = materialize(units.select(*_first_step(), *values))
     extend = partial(_extend, carried=tuple(carry), dated=False)
-    upper = complete_walks(_of_parents(steps), extend)
+    upper = complete_walks(pointed_to(steps), extend)
     return extend(steps, upper, HotKeys.find(steps, ["next_id"])).drop("next_id")
 
 
@@ -36,7 +35,7 @@ def dated_chains(history: DataFrame) -> DataFrame:
     """Each id's chain of states, as `ids`, for every period in which the id has a state."""
     links = spells(timeline(history), "par_osm_id")
     steps = materialize(links.select(*_first_step(), *PERIOD_COLUMNS))
-    padded = pad_periods(_of_parents(steps), "osm_id", "step")
+    padded = pad_periods(pointed_to(steps), "osm_id", "step")
     extend = partial(_extend, carried=(), dated=True)
     upper = complete_walks(padded.select("osm_id", "step.*", *PERIOD_COLUMNS), extend)
     whole = extend(steps, upper, HotKeys.find(steps, ["next_id"]))
@@ -52,11 +51,6 @@ def _first_step() -> list[Column]:
     ]
 
 
-def _of_parents(steps: DataFrame) -> DataFrame:
-    """The steps of ids that have children. Leaves, most of a tree, need only one last join."""
-    return steps.join(steps.select(F.col("next_id").alias("osm_id")).distinct(), "osm_id", "semi")
-
-
 def _extend(
     walks: DataFrame, upper: DataFrame, hot: HotKeys, carried: tuple[str, ...], dated: bool
 ) -> DataFrame:
@@ -104,56 +98,6 @@ def paths(units: DataFrame) -> DataFrame:
     )
 
 
-def subtree_sizes(units: DataFrame) -> DataFrame:
-    """Each unit's numbers of children and descendants, and the distance to the farthest one."""
-    distance = F.col("distance")
-    return (
-        chains(units)
-        .select(F.posexplode("ids").alias("distance", "osm_id"))
-        .groupBy("osm_id")
-        .agg(
-            F.count_if(distance == 1).alias("n_children"),
-            F.count_if(distance > 0).alias("n_descendants"),
-            F.max(distance).alias("height"),
-        )
-    )
-
-
-def cycles(units: DataFrame) -> DataFrame:
-    """Each circle of parent links, under its least id, with the number of units that hang on it."""
-    entry = F.array_position("ids", F.element_at("parents", -1)).cast("int")
-    starts_cycle = F.col("osm_id") == F.col("cycle_id")
-    return (
-        chains(units, {"parents": F.col("par_osm_id")})
-        .where(F.col("ending") == "cycle")
-        .withColumn("entry", entry)
-        .withColumn("cycle_id", F.array_min(F.slice("ids", "entry", F.array_size("ids"))))
-        .groupBy("cycle_id")
-        .agg(
-            F.count_if(F.col("entry") == 1).cast("int").alias("cycle_length"),
-            F.max(F.when(starts_cycle, F.array_join("ids", "/"))).alias("members"),
-            F.count_if(F.col("entry") > 1).alias("n_cut_off"),
-        )
-    )
-
-
-def change_impact(history: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The units whose address a run changes, because they or an ancestor are new or updated."""
-    action = F.col("action")
-    units = match(history, delivered).where(action.isin(*ADDING, CONFIRM))
-    distance = (F.array_position("changed", True) - 1).cast("int")
-    return (
-        chains(units, {"changed": action != CONFIRM})
-        .where(F.array_contains("changed", True))
-        .select(
-            "osm_id",
-            F.get("ids", distance).alias("nearest_changed_id"),
-            distance.alias("distance"),
-            F.array_size(F.array_remove("changed", False)).alias("n_changed"),
-        )
-    )
-
-
 def bridge(history: DataFrame) -> DataFrame:
     """Every id's ancestors, itself included, with their distance and the periods they hold in."""
     by_id = dated_chains(history).repartition("osm_id")

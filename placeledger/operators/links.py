@@ -31,6 +31,11 @@ def complete_walks(
         walks = extend(unfinished, all_walks, HotKeys.find(unfinished, ["next_id"], n_unfinished))
 
 
+def pointed_to(walks: DataFrame) -> DataFrame:
+    """The walks at whose `osm_id` some walk goes on. Leaves, most of a tree, are not among them."""
+    return walks.join(walks.select(F.col("next_id").alias("osm_id")).distinct(), "osm_id", "semi")
+
+
 def follow_to_end(links: DataFrame) -> DataFrame:
     """For links from `source` to `target`, one per source and without cycles, the final target.
 

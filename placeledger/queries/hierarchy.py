@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeledger.operators import hierarchy
+from placeledger.operators import hierarchy, tree_summaries
 from placeledger.plans.workspace import Workspace
 from placeledger.queries import sql
 from placeledger.queries.inputs import stored_history, todays_rows, todays_units
@@ -38,7 +38,7 @@ HIERARCHY_PATHS_SQL = f"""
 
 def hierarchy_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the units below every unit, at any depth."""
-    return hierarchy.subtree_sizes(todays_units(spark, data_dir))
+    return tree_summaries.subtree_sizes(todays_units(spark, data_dir))
 
 
 HIERARCHY_SUBTREE_SIZES_SQL = f"""
@@ -51,7 +51,7 @@ HIERARCHY_SUBTREE_SIZES_SQL = f"""
 
 def hierarchy_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find circular parent links, and how many units each cuts off from the top."""
-    return hierarchy.cycles(todays_units(spark, data_dir))
+    return tree_summaries.cycles(todays_units(spark, data_dir))
 
 
 HIERARCHY_CYCLES_SQL = f"""
@@ -64,7 +64,8 @@ HIERARCHY_CYCLES_SQL = f"""
 
 def hierarchy_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the units whose address today's run touches, so that consumers refresh only those."""
-    return hierarchy.change_impact(stored_history(spark, data_dir), todays_rows(spark, data_dir))
+    history = stored_history(spark, data_dir)
+    return tree_summaries.change_impact(history, todays_rows(spark, data_dir))
 
 
 HIERARCHY_CHANGE_IMPACT_SQL = f"""
