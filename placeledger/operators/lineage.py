@@ -23,10 +23,22 @@ def life_ends(history: DataFrame) -> DataFrame:
 
 
 def reissued_ids(history: DataFrame) -> DataFrame:
-    """Ids that ended on the day another began with the same name, parent and level.
+    """Each id of the `handovers` with its successor and the place's latest id.
 
-    A link is made only if exactly one id ends and one begins that way. Links are then followed to
-    each place's latest id; they cannot form a cycle, because every handover is later than the last.
+    The links cannot form a cycle, because every handover is later than the last.
+    """
+    links = materialize(handovers(life_ends(history)))
+    latest = follow_to_end(links).withColumnRenamed("target", "latest_osm_id")
+    return links.join(latest, "source").withColumnsRenamed(
+        {"source": "osm_id", "target": "next_osm_id"}
+    )
+
+
+def handovers(lives: DataFrame) -> DataFrame:
+    """From `life_ends`, each `source` that ended on the day a `target` began as the same place.
+
+    The same place has the same name, parent and level. A link is made only if exactly one id ends
+    and one begins that way.
     """
 
     def mark(version: str, day: Column) -> Column:
@@ -36,9 +48,8 @@ def reissued_ids(history: DataFrame) -> DataFrame:
     first_day, last_day, ends = F.col("first.valid_from"), F.col("last.valid_to"), F.col("ends")
     has_ended = (last_day > first_day) & (last_day != F.lit(OPEN_END))
     marks = F.array(mark("first", first_day), mark("last", F.when(has_ended, last_day)))
-    links = materialize(
-        life_ends(history)
-        .select("osm_id", F.inline(marks))
+    return (
+        lives.select("osm_id", F.inline(marks))
         .dropna(subset=["handover_date", "name"])
         .groupBy("handover_date", "name", "par_osm_id", "level")
         .agg(
@@ -49,7 +60,3 @@ def reissued_ids(history: DataFrame) -> DataFrame:
         .where("is_clear")
         .select("source", "target", "handover_date")
     )
-    latest = follow_to_end(links).withColumnRenamed("target", "latest_osm_id")
-    return links.join(latest, "source").withColumnsRenamed(
-        {"source": "osm_id", "target": "next_osm_id"}
-    )

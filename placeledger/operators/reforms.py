@@ -8,13 +8,18 @@ all unrelated moves of the day.
 
 Units without children leave no moves. Among them, an event is one unit that closes while several
 open, or several that close while one opens, on the same day and under the same parent.
+
+A unit is founded only on its very first day and closes only on its very last, so one that drops out
+of a delivery and returns is part of no reform. Neither is a place that merely gets a new id.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeledger.functions.labels import first_label
+from placeledger.model import OPEN_END
 from placeledger.operators.groups import Groups, per_key
+from placeledger.operators.lineage import handovers, life_ends
 from placeledger.operators.links import label_components
 from placeledger.operators.skew import HotKeys, lookup
 from placeledger.operators.trends import MOVES
@@ -37,11 +42,13 @@ def reorganisations(history: DataFrame) -> DataFrame:
     An event is a 'merger' if it has more predecessors than successors and a 'split' if it has
     fewer. With as many of each, it is a merger if more of them close than are founded, a split if
     fewer do, and otherwise a 'transfer'. `n_moved` counts the units that the member gave up or took
-    over; it is zero in events among units without children, which rest on weaker evidence.
+    over. The `evidence` is 'strong' if units moved and a member closed or was founded, 'medium' if
+    several moved between lasting parents, and 'weak' for a single move or for none at all.
     """
-    events = materialize(change_log(history).drop("old_name", "new_name"))
-    turnover = _turnover(events)
-    by_moves = _members_by_moves(_flows(events, turnover))
+    lives = materialize(life_ends(history))
+    reissues = materialize(handovers(lives))
+    turnover = materialize(_turnover(lives, reissues))
+    by_moves = _members_by_moves(_flows(change_log(history), turnover, reissues))
     by_place = (
         turnover.where(F.isnotnull("parent"))
         .join(by_moves.where(F.col("fate") != LASTING), list(_MEMBER), "anti")
@@ -61,11 +68,14 @@ def reorganisations(history: DataFrame) -> DataFrame:
     surplus = F.col("n_before") - F.col("n_after")
     balance = F.when(surplus != 0, surplus).otherwise(F.col("n_closed") - F.col("n_new"))
     kind = first_label({"merger": balance > 0, "split": balance < 0}, "transfer")
+    has_turnover = F.col("n_closed") + F.col("n_new") > 0
+    grades = {"strong": (F.col("n_moved") > 0) & has_turnover, "medium": F.col("n_moved") > 1}
     is_one_to_many = (F.least("n_before", "n_after") == 1) & (surplus != 0)
     return (
         per_key(members, HotKeys.find(members, ["event_id"], n_members), count_members)
         .where((F.col("n_moved") > 0) | is_one_to_many)
-        .select("event_id", "event_date", kind.alias("kind"), "role", "osm_id", "fate", "n_moved")
+        .withColumns({"kind": kind, "evidence": first_label(grades, "weak")})
+        .select("event_id", "event_date", "kind", "role", "osm_id", "fate", "n_moved", "evidence")
     )
 
 
@@ -73,23 +83,29 @@ def _identifier(*columns: str) -> Column:
     return F.sha2(F.to_json(F.struct("event_date", *columns)), 256)
 
 
-def _turnover(events: DataFrame) -> DataFrame:
-    """The units that close or open, with their parent. A unit closes on its last day."""
-    closes = F.col("event") == "vanished"
-    return events.where(F.col("event").isin("vanished", "created", "returned")).select(
-        F.date_sub("event_date", closes.cast("int")).alias("event_date"),
-        F.when(closes, PREDECESSOR).otherwise(SUCCESSOR).alias("role"),
-        "osm_id",
-        F.when(closes, CLOSED).otherwise(NEW).alias("fate"),
-        F.coalesce("old_par_osm_id", "new_par_osm_id").alias("parent"),
-    )
+def _turnover(lives: DataFrame, reissues: DataFrame) -> DataFrame:
+    """The places that close for good or are new, with their parent."""
+
+    def members(version: str, day: str, role: str, fate: str, handed: str) -> DataFrame:
+        return lives.join(reissues, F.col("osm_id") == F.col(handed), "anti").select(
+            F.col(f"{version}.{day}").alias("event_date"),
+            F.lit(role).alias("role"),
+            "osm_id",
+            F.lit(fate).alias("fate"),
+            F.col(f"{version}.par_osm_id").alias("parent"),
+        )
+
+    closures = members("last", "valid_to", PREDECESSOR, CLOSED, "source")
+    foundings = members("first", "valid_from", SUCCESSOR, NEW, "target")
+    return closures.unionByName(foundings).where(F.col("event_date") != F.lit(OPEN_END))
 
 
-def _flows(events: DataFrame, turnover: DataFrame) -> DataFrame:
-    """Per day, the number of units that went from one parent to another, and both parents' fate."""
-    day = F.col("event_date")
-    moves = events.where(F.col("event").isin(*MOVES)).dropna()
-    flows = moves.groupBy(day, "old_par_osm_id", "new_par_osm_id").count()
+def _flows(events: DataFrame, turnover: DataFrame, reissues: DataFrame) -> DataFrame:
+    """Per day, the number of units that went from one place to another, and both places' fate."""
+    day, parents = F.col("event_date"), ["old_par_osm_id", "new_par_osm_id"]
+    moves = events.where(F.col("event").isin(*MOVES)).dropna(subset=parents)
+    same_places = reissues.select("source", "target").toDF(*parents)
+    flows = moves.groupBy(day, *parents).count().join(same_places, parents, "anti")
     flows, (n_flows,) = materialize_and_measure(flows, F.count("*"))
 
     # A closing parent's last day is that of the moves, or the day before.

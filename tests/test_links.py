@@ -6,8 +6,11 @@ from collections.abc import Hashable, Iterable
 from datetime import date, timedelta
 from itertools import pairwise, product
 
+from pyspark.sql import functions as F
+
 from placeledger.model import OPEN_END
-from placeledger.operators import hierarchy
+from placeledger.operators import hierarchy, tree_summaries
+from placeledger.operators.lineage import handovers, life_ends
 from placeledger.operators.links import label_components
 from placeledger.operators.reforms import reorganisations
 from placeledger.queries.reports import reorganisation_events
@@ -58,7 +61,40 @@ def test_a_long_chain_into_a_long_cycle_is_followed_to_its_end(spark):
     parents = [*ids[1:], ids[cycle_start]]
     units = units_of(spark, *zip(ids, parents, strict=True))
     expected = (ids[cycle_start], n_units - cycle_start, "/".join(ids[cycle_start:]), cycle_start)
-    assert_same_rows(hierarchy.cycles(units), [expected])
+    assert_same_rows(tree_summaries.cycles(units), [expected])
+
+
+def test_a_cycle_of_twenty_thousand_units_with_a_tail(spark):
+    n_tail, n_units = 5_000, 25_000
+    units = spark.range(n_units).selectExpr(
+        "format_string('%05d', id) AS osm_id",
+        f"format_string('%05d', if(id = {n_units - 1}, {n_tail}, id + 1)) AS par_osm_id",
+    )
+    members = "/".join(f"{number:05}" for number in range(n_tail, n_units))
+    assert_same_rows(tree_summaries.cycles(units), [("05000", 20_000, members, n_tail)])
+
+
+def test_summaries_of_a_tangle_equal_those_of_its_walked_chains(spark, monkeypatch):
+    monkeypatch.setattr(tree_summaries, "_STRETCH_UNITS", 3)
+    draw = random.Random(5)
+    ids = list(map(str, draw.sample(range(1000), 120)))
+    parents = {ids[0]: ids[0], ids[1]: None, ids[2]: "lost"}
+    for cycle in (ids[3:5], ids[5:9], ids[9:20]):
+        parents |= dict(pairwise([*cycle, cycle[0]]))
+    parents |= {ids[n]: draw.choice(ids[:n]) for n in range(20, len(ids))}
+    marked, chains = draw.sample(ids[5:], 20), {}
+    for unit in ids:
+        chain = chains[unit] = [unit]
+        while parents[chain[-1]] in parents and parents[chain[-1]] not in chain:
+            chain.append(parents[chain[-1]])
+
+    units = units_of(spark, *parents.items())
+    below = {unit: [c.index(unit) for c in chains.values() if unit in c] for unit in ids}
+    sizes = [(unit, steps.count(1), len(steps) - 1, max(steps)) for unit, steps in below.items()]
+    assert_same_rows(tree_summaries.subtree_sizes(units), sizes)
+    hits = {unit: [member for member in chains[unit] if member in marked] for unit in ids}
+    nearest = [(u, hit[0], chains[u].index(hit[0]), len(hit)) for u, hit in hits.items() if hit]
+    assert_same_rows(tree_summaries.marked_ancestry(units, F.col("osm_id").isin(marked)), nearest)
 
 
 def test_each_way_for_a_chain_to_end(spark):
@@ -109,7 +145,29 @@ def test_a_merger_a_split_and_a_transfer_on_one_day_are_told_apart(spark):
         ("transfer", "predecessor", "e", "lasting", 1),
         ("transfer", "successor", "f", "lasting", 1),
     ]
-    assert_same_rows(events.drop("event_id", "event_date"), expected)
+    assert_same_rows(events.drop("event_id", "event_date", "evidence"), expected)
+    grades = [("merger", "strong"), ("split", "strong"), ("transfer", "weak")]
+    assert_same_rows(events.select("kind", "evidence").distinct(), grades)
+
+
+def test_gaps_and_reissued_ids_are_no_reforms_and_hide_none(spark):
+    ends, begins = {"end": "2024-01-01"}, {"start": "2024-01-01"}
+    history = [
+        # One unit drops out for a while, and one returns, on the day on which others come or go.
+        *(version("gap", "p", "Gap", **period) for period in (ends, {"start": "2024-02-01"})),
+        *(version(unit, "p", unit, **begins) for unit in ("x", "y")),
+        *(version("back", "q", "Back", **period) for period in ({"end": "2023-06-01"}, begins)),
+        *(version(unit, "q", unit, **ends) for unit in ("v", "w")),
+        # A district and its villages pass to a new id, next to a real merger.
+        version("old", "r", "District", **ends),
+        version("new", "r", "District", **begins),
+        *(version(unit, "old", unit, end="2023-12-31") for unit in ("1", "2")),
+        *(version(unit, "new", unit, **begins) for unit in ("1", "2")),
+        *(version(unit, "r", unit, **ends) for unit in ("a", "b")),
+        version("ab", "r", "ab", **begins),
+    ]
+    events = reorganisations(history_of(spark, *history)).select("kind", "osm_id", "evidence")
+    assert_same_rows(events, [("merger", unit, "weak") for unit in ("a", "b", "ab")])
 
 
 def test_units_without_children_merge_if_nothing_else_can_have_happened(spark):
@@ -127,15 +185,22 @@ def test_reform_events_equal_those_found_by_brute_force(strained_spark, awkward_
     edges = {row[end] for row in history for end in ("valid_from", "valid_to")} - {None, OPEN_END}
     states = daily_states(history, {day + timedelta(n) for day in edges for n in range(-1, 3)})
 
+    lives = defaultdict(list)
+    for unit, day in sorted(states):
+        lives[unit].append(day)
+    stored = frame(strained_spark, history, "admin_history")
+    reissues = {row["source"]: row["target"] for row in records_of(handovers(life_ends(stored)))}
+
     def turns(unit: str, day, to_present: bool) -> bool:
-        was_present, is_present = ((unit, when) in states for when in (day - ONE_DAY, day))
-        return was_present != is_present == to_present
+        if to_present:
+            return lives[unit][:1] == [day] and unit not in reissues.values()
+        return lives[unit][-1:] == [day - ONE_DAY] and unit not in reissues
 
     flows = Counter()
     for (unit, day), state in states.items():
         old = states.get((unit, day - ONE_DAY), {}).get("par_osm_id")
         new = state.get("par_osm_id")
-        if None not in (old, new) and old != new:
+        if None not in (old, new) and new not in (old, reissues.get(old)):
             closes = turns(old, day, False) or turns(old, day + ONE_DAY, False)
             giver = (day, "predecessor", old, "closed" if closes else "lasting")
             taker = (day, "successor", new, "new" if turns(new, day, True) else "lasting")
@@ -161,7 +226,7 @@ def test_reform_events_equal_those_found_by_brute_force(strained_spark, awkward_
             expected[day, parent] = dict.fromkeys(members - explained, 0)
 
     actual = defaultdict(Counter)
-    for row in records_of(reorganisations(frame(strained_spark, history, "admin_history"))):
+    for row in records_of(reorganisations(stored)):
         member = (row["event_date"], row["role"], row["osm_id"], row["fate"])
         actual[row["event_id"]][member] += row["n_moved"]
     assert structural and expected.keys() & neighbours.keys()
