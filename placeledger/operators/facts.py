@@ -2,16 +2,17 @@
 
 Registrations far outnumber versions. They are shuffled by id once, which serves both to drop
 resent copies and to meet the history. One town may hold a large share of them, so those of a
-crowded id meet the history as one row per day.
+crowded id are salted or, where only totals are wanted, meet the history as one row per day.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeledger.functions.dates import covers
-from placeledger.functions.labels import first_label
+from placeledger.functions.labels import all_of, first_label
 from placeledger.functions.text import name_key
 from placeledger.operators.groups import per_key
 from placeledger.operators.hierarchy import dated_chains
@@ -26,29 +27,24 @@ _MEASURES = ("n_registrations", "persons")
 def attach_versions(registrations: DataFrame, history: DataFrame) -> DataFrame:
     """Each registration with its unit's version on its date, or a `status` that tells why not."""
     facts = registrations.select("registration_id", *_PLACE_AND_DAY)
-    states = timeline(history)
-    version = F.struct("par_osm_id", "name", "level", F.col("version_from").alias("valid_from"))
     hot = HotKeys.find(facts, ["osm_id"])
-
-    def look_up(rows: DataFrame) -> DataFrame:
-        return _join_nearest(rows.repartition("osm_id").distinct(), states).select(
-            *rows.columns,
-            F.isnotnull("valid_from").alias("is_known"),
-            F.when(covers(F.col("event_date")), version).alias("version"),
-        )
-
-    def look_up_by_day(rows: DataFrame) -> DataFrame:
-        answers = look_up(rows.select(*_PLACE_AND_DAY).distinct())
-        busy_days = HotKeys.find(rows, _PLACE_AND_DAY)
-        return lookup(rows.distinct(), answers, _PLACE_AND_DAY, hot=busy_days)
-
+    periods, keys = _with_reach(timeline(history)), ["osm_id"]
+    spread = hot.route(facts, crowded=DataFrame.distinct)
+    if hot:
+        spread, periods = hot.scatter(spread, "salt"), hot.replicate(periods, "salt")
+        keys.append("salt")
+    is_covered = covers(F.col("event_date"))
+    version = F.struct("par_osm_id", "name", "level", F.col("version_from").alias("valid_from"))
     statuses = {
         "no_key": F.isnull("osm_id") | F.isnull("event_date"),
-        "unknown_id": ~F.col("is_known"),
-        "not_valid": F.isnull("version"),
+        "unknown_id": F.isnull("valid_from"),
+        "matched": is_covered,
     }
-    return hot.route(facts, ordinary=look_up, crowded=look_up_by_day).select(
-        *facts.columns, first_label(statuses, "matched").alias("status"), "version.*"
+    status = first_label(statuses, "not_valid").alias("status")
+    return (
+        _join_periods(spread.repartition(*keys).distinct(), periods, _is_nearest(), keys)
+        .select(*facts.columns, status, F.when(is_covered, version).alias("version"))
+        .select(*facts.columns, "status", "version.*")
     )
 
 
@@ -62,8 +58,9 @@ def restate(registrations: DataFrame, history: DataFrame, today: date) -> DataFr
         for prefix, measure in zip(("n", "persons"), _MEASURES, strict=True)
         for view in views
     ]
+    periods = _with_reach(timeline(history).withColumn("now", parent_today))
     return (
-        _join_nearest(_tallies(registrations), timeline(history).withColumn("now", parent_today))
+        _join_periods(_tallies(registrations), periods, _is_nearest())
         .withColumn("then", F.when(covers(F.col("event_date")), parent))
         .unpivot(["event_date", *_MEASURES], views, "view", "par_osm_id")
         .groupBy(F.year("event_date").alias("year"), "par_osm_id")
@@ -124,25 +121,30 @@ def _tallies(registrations: DataFrame) -> DataFrame:
     return thinned.repartition("osm_id").distinct().drop("registration_id")
 
 
-def _join_periods(facts: DataFrame, periods: DataFrame, applies: Column) -> DataFrame:
-    """Left join on the id. Neither side may have a crowded id."""
-    periods = periods.withColumnRenamed("osm_id", "period_id")
-    same_id = F.col("osm_id") == F.col("period_id")
-    return facts.join(periods, same_id & applies, "left").drop("period_id")
+def _join_periods(
+    facts: DataFrame, periods: DataFrame, applies: Column, keys: Sequence[str] = ("osm_id",)
+) -> DataFrame:
+    """Left join on the `keys`, of which neither side may have a crowded value."""
+    renamed = {key: f"period_{key}" for key in keys}
+    same_keys = all_of(F.col(key) == F.col(period_key) for key, period_key in renamed.items())
+    joined = facts.join(periods.withColumnsRenamed(renamed), same_keys & applies, "left")
+    return joined.drop(*renamed.values())
 
 
-def _join_nearest(facts: DataFrame, states: DataFrame) -> DataFrame:
-    """Give each dated fact of a known id one period: the last begun by its day, or the first."""
+def _with_reach(states: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("osm_id").orderBy("valid_from")
-    reaching = states.select(
+    return states.select(
         "*",
         (F.row_number().over(in_order) == 1).alias("is_first"),
         F.lead("valid_from").over(in_order).alias("next_start"),
     )
+
+
+def _is_nearest() -> Column:
+    """Picks one period of `_with_reach` per dated fact: the last begun by its day, or the first."""
     day = F.col("event_date")
     has_begun = F.col("is_first") | (day >= F.col("valid_from"))
-    is_latest = F.isnull("next_start") | (day < F.col("next_start"))
-    return _join_periods(facts, reaching, has_begun & is_latest)
+    return has_begun & (F.isnull("next_start") | (day < F.col("next_start")))
 
 
 def resolve_names(registrations: DataFrame, history: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from placeledger.operators.skew import HOT_KEY_ROWS_SETTING
 from placeledger.queries import deliveries, merges, registrations, reports, series, upkeep
 from tests.support import plan_of
 
@@ -41,6 +42,16 @@ def test_no_job_shuffles_more_than_it_must(plan, job, n_shuffles):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", text)
 
 
+def test_a_crowded_town_costs_a_lookup_one_more_scan_and_two_more_shuffles(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "1000")
+    text = plan_of(registrations.registrations_as_of(session, sample_dir))
+    assert "salt" in text and text.count("Exchange ") == 4
+    assert len(re.findall(r"FileScan parquet \[registration_id", text)) == 2
+    assert text.count("FileScan") == 3
+
+
 def test_a_merge_shuffles_only_open_rows(plan):
     text = plan(merges.scd2_custom_keys)
     shuffled, carried = re.findall(r"admin_history.*PushedFilters: (.*)", text)
