@@ -77,3 +77,21 @@ def test_without_both_labels_every_score_is_one_half(spark, awkward_dir, tmp_pat
     pairs = read_table(spark, awkward_dir, "successor_pairs").withColumn("same_place", F.lit(1))
     scored = successors.learn(pairs, stored_history(spark, awkward_dir), str(tmp_path))
     assert set(column_by_id(scored, "score").values()) == {0.5}
+
+
+def test_held_out_reviews_change_no_score_of_an_edit(spark, sample_dir, tmp_path):
+    feed, history = read_table(spark, sample_dir, "unit_changes"), stored_history(spark, sample_dir)
+    labels = read_table(spark, sample_dir, "change_reviews")
+    misled = labels.withColumn("harmful", F.expr("if(change_id % 4 = 0, 1 - harmful, harmful)"))
+    honest, other = (
+        column_by_id(harmful_edits.learn(feed, given, history, str(tmp_path)), "score")
+        for given in (labels, misled)
+    )
+    assert len(set(honest.values())) > 100 and other == pytest.approx(honest, abs=1e-6)
+
+
+def test_training_edits_of_one_label_give_every_edit_one_half(spark, awkward_dir, tmp_path):
+    feed, history = read_table(spark, awkward_dir, "unit_changes"), stored_history(spark, awkward_dir)
+    labels = feed.selectExpr("change_id", "int(change_id % 4 = 0) AS harmful").distinct()
+    scored = harmful_edits.learn(feed, labels, history, str(tmp_path))
+    assert set(column_by_id(scored, "score").values()) == {0.5}
