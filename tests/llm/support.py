@@ -15,7 +15,7 @@ from placeledger.llm.tables import SCHEMAS
 
 DOC_SCHEMA = "doc_id bigint, text string"
 LABEL_SCHEMA = "doc_id bigint, label int"
-ODD_TEXTS = [None, "", " \t\r\n", "x", "\x00", "İstanbul ΟΔΟΣ é", "𝔘𝔫𝔦 😀 梦", "a\nb  c "]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "\x00", "İstanbul ΟΔΟΣ e\u0301", "𝔘𝔫𝔦 😀\u00a0梦", "a\nb  c "]
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprst" for vowel in "aeiou"]
 _FUNCTION_WORDS = ["the", "of", "and", "a", "to", "in", "is"]

@@ -86,15 +86,15 @@ def test_odd_rows_and_sources(spark):
 
 
 def test_weights_are_dealt_by_code_point_with_null_last(spark):
-    sources = ["src10", "src2", "src2", None, "￿", "😀", "Z"]
+    sources = ["src10", "src2", "src2", None, "\uffff", "😀", "Z"]
     docs = frame(spark, [(0, source) for source in sources], SIZED)
-    expected = [("Z", 5), ("src10", 2), ("src2", 1), ("￿", 5), ("😀", 2), (None, 1)]
+    expected = [("Z", 5), ("src10", 2), ("src2", 1), ("\uffff", 5), ("😀", 2), (None, 1)]
     assert_same_rows(cyclic_weights(docs, (5, 2, 1)), expected)
 
 
 def test_words_are_counted_between_ascii_white_space_only(spark):
-    texts = [*ODD_TEXTS, "a b\x0bc", "word " * 500_000]
-    assert evaluate(spark, word_count("text"), texts) == [0, 0, 0, 1, 1, 3, 3, 3, 2, 500_000]
+    texts = [*ODD_TEXTS, "a\u00a0b\x0bc", "word " * 500_000]
+    assert evaluate(spark, word_count("text"), texts) == [0, 0, 0, 1, 1, 3, 2, 3, 2, 500_000]
 
 
 def test_a_running_total_spreads_a_large_group_over_tasks(strained_spark):

@@ -21,7 +21,7 @@ from placeledger.llm.tokenizing import Encoder
 from tests.llm.support import ODD_TEXTS, frame, prose, read_rows, with_clutter
 from tests.support import records_of
 
-FRAGMENTS = [*"aZéßİΣ'.,!<|>1 \n\t\x0b\x1c\x85 ́梦", "'s", "'LL", "<|endoftext|>", "Word"]
+FRAGMENTS = [*"aZéßİΣ'.,!<|>1 \n\t\x0b\x1c\x85\u00a0\u0301梦", "'s", "'LL", "<|endoftext|>", "Word"]
 
 
 @pytest.fixture(scope="module")
