@@ -6,12 +6,15 @@ given. The operators' docstrings say what happens to nulls, repeated rows and em
 table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from placeledger.llm import recipe
 from placeledger.llm.jaccard import Similarity, drop_near_duplicates
 from placeledger.llm.tables import read_table
 from placeledger.scratch import materialize
+from placeledger.session import build_session
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder named on the command line and write the pieces."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of the Parquet tables `documents` and `labels`")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

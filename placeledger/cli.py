@@ -268,7 +268,7 @@ def _add_level_options(options: argparse.ArgumentParser) -> None:
 
 def _add_refresh_options(refresh: argparse.ArgumentParser) -> None:
     where = refresh.add_mutually_exclusive_group()
-    where.add_argument("--store", choices=("parquet", "csv", "jdbc"), help="by default, the one in use")
+    where.add_argument("--store", choices=("parquet", "csv", "jdbc"), help="found out by default")
     where.add_argument("--csv-history", metavar="PATH", help="a delimited history kept elsewhere")
 
     today = datetime.now(UTC).date()

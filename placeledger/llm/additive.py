@@ -118,7 +118,8 @@ def _interval_tree(gradients: np.ndarray, curvatures: np.ndarray, depth: int = 2
         if gains.max() > gains[-1]:
             cut = gains.argmax() + 1
             sides = (slice(cut), slice(cut, None))
-            return np.hstack([_interval_tree(gradients[s], curvatures[s], depth - 1) for s in sides])
+            subtrees = [_interval_tree(gradients[s], curvatures[s], depth - 1) for s in sides]
+            return np.concatenate(subtrees)
     return _leaf(gradients, curvatures)
 
 

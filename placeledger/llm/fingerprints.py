@@ -5,7 +5,8 @@ time, and the longest common extension of two positions takes a binary search. T
 give 96-bit hashes, which is ample against chance but no defence against a crafted collision.
 
 Positions and lengths count code points from 0. A null text is the empty text, a null position or
-length is 0, and a span is clipped to its text. Every function works row by row, without a shuffle.
+length is 0, and a span is clipped to its text. Every function works row by row on whole texts,
+without a shuffle, so repeated rows, other columns and empty tables need no care.
 """
 
 from collections.abc import Callable

@@ -129,7 +129,8 @@ def nearest_codes(
     Returns `query_id`, `rank` from 1, `neighbour_id` and the Hamming `distance`. Ties go to the
     least id, a query that is also a row finds itself, and fewer than `k` rows are all returned.
     On either side, a null id or code is left out, and a repeated id counts once, with its least
-    code. Shorter codes are padded with zero bits. Other columns are ignored.
+    code. Codes may have any length; shorter ones, empty ones too, are padded with zero bits. An
+    empty side gives no rows. Other columns are ignored.
     """
     if min(k, shard_rows, block_queries) < 1:
         raise ValueError("k, shard_rows and block_queries must be positive")
@@ -197,7 +198,8 @@ def _search_wave(
     n_tasks = min(n_visits, 16 * rows.sparkSession.sparkContext.defaultParallelism)
     visits = shards.repartition(n_tasks, *visit).join(blocks.repartition(n_tasks, *visit), visit)
     query_type, row_type = (side.schema["id"].dataType.simpleString() for side in (queries, rows))
-    return visits.mapInArrow(search, f"query_id {query_type}, neighbour_id {row_type}, distance int")
+    columns = f"query_id {query_type}, neighbour_id {row_type}, distance int"
+    return visits.mapInArrow(search, columns)
 
 
 def _search_shard(rows: pa.StructArray, queries: pa.StructArray, k: int) -> pa.RecordBatch:

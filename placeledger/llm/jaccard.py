@@ -80,8 +80,9 @@ def near_duplicate_groups(
 
     The component is the least id reachable through links, the row's own included, and `n_links`
     counts the other rows that it links with directly. Rows with equal or null ids are separate
-    documents; a component is null only if all its ids are. Other columns are ignored. A task holds
-    two blocks of about `block_tokens` n-grams at a time.
+    documents; a component is null only if all its ids are. Texts count whole, however long; an empty
+    table gives no rows, and other columns are ignored. A task holds two blocks of about
+    `block_tokens` n-grams at a time.
     """
     groups = _grouped_rows(docs, similarity, block_tokens)
     return groups.select(
@@ -95,7 +96,7 @@ def drop_near_duplicates(
     """Keep, with all its columns, one row of each of the `near_duplicate_groups`.
 
     It is a row with the least id, null last. Of rows that agree in both id and text only one stays,
-    even if they have no words.
+    even if they have no words. No column name clashes, and an empty table stays empty.
     """
     exceptions, (n_exceptions, n_repeated) = materialize_and_measure(
         _grouped_rows(docs, similarity, block_tokens)
@@ -229,7 +230,7 @@ def _meetings(ordered: DataFrame, similarity: Similarity, block_tokens: int) ->
 
 
 def _join_in_tries(meetings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per meeting and linked `node`: its `n_links` there, and the least node it reaches, its `hub`."""
+    """Per meeting and linked `node`: its `n_links` there, and the least node reached, its `hub`."""
 
     def attendees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:

@@ -40,6 +40,7 @@ _BSD_3 = f"""{_BSD_2}
 Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
 promote products derived from this software without specific prior written permission.
 """
+_APACHE_NOTICE = "Licensed under the Apache License, Version 2.0"
 _APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -83,7 +84,7 @@ TEMPLATES = (
     Template("BSD-3-Clause", "permissive", _BSD_3),
     Template("BSD-3-Clause", "permissive", "Released under the BSD 3-Clause License", "BSD 3"),
     Template("Apache-2.0", "permissive", _APACHE_HEADER, "Apache 2"),
-    Template("Apache-2.0", "permissive", "Licensed under the Apache License, Version 2.0", "Apache 2"),
+    Template("Apache-2.0", "permissive", _APACHE_NOTICE, "Apache 2"),
     Template("MPL-2.0", "copyleft", _MOZILLA_HEADER, "Mozilla 2"),
     Template("MPL-2.0", "copyleft", "Licensed under the Mozilla Public License 2.0", "Mozilla 2"),
     *(

@@ -106,7 +106,8 @@ class LicenseScanner:
 
         Each is a struct of the `license`, its `family`, the `coverage` of the template's words, and
         the `start` (from 0) and `length` in code points. Where matches overlap, the one with most
-        aligned words less missing ones stays, then the shortest, then the least identifier.
+        aligned words less missing ones stays, then the shortest, then the least identifier. Rows
+        are scanned one by one, so repeated rows, other columns and empty tables need no care.
         """
         return map_texts(self.scan_all, f"array<{_MATCH_TYPE}>", text)
 

@@ -72,7 +72,7 @@ def mix_sources(
     no size is left out. A null or negative size counts as 0; such a document moves through its
     queue at no cost. Rows with equal or null ids are separate documents. The order depends only on
     ids, sizes and `seed`, and equal finish times go by source. The `columns` are carried in a
-    struct, so their names clash with nothing.
+    struct, so their names clash with nothing. An empty table gives an empty mix.
     """
     if max_epochs < 1 or budget_share < 0:
         raise ValueError("max_epochs must be at least 1, and budget_share must not be negative")

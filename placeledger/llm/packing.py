@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeledger.llm.ragged import Ragged, portions
+from placeledger.llm.running_totals import with_running_total
 from placeledger.llm.tokenizing import Encoder
+from placeledger.operators.skew import join_narrow
 from placeledger.scratch import materialize_and_measure
 
 # The customary BM25 parameters: saturation of term counts, and weight of document length.
@@ -66,21 +68,22 @@ def pack_documents(
 ) -> DataFrame:
     """Cut `docs` (`doc_id`, `text`) into pieces that fill sequences of at most `window` tokens.
 
-    Returns a row per piece: `doc_id`, `doc_row` (a number that tells rows with one id apart),
+    Returns a row per piece: `doc_id`, `copy` (which numbers the rows of one id from 0),
     `doc_tokens`, the `sequence_id` and the `offset` there, the `start` and `length` within the
     document, and `token_ids` as little-endian unsigned 32-bit integers.
 
     Every token lies in exactly one piece, however long its document. A null or empty text is just
-    the end id. Rows with equal or null ids are separate documents. Of equally related documents the
-    least id comes first, and identical texts share a window only when nothing else is left. Other
-    columns are ignored. Larger shards offer closer neighbours; they take about 30 bytes a token.
+    the end id, and an empty table has no pieces. Rows with equal or null ids are separate
+    documents. Of equally related documents the least id comes first, and identical texts share a
+    window only when nothing else is left. Other columns are ignored, and so is the order of the
+    rows. Larger shards offer closer neighbours; they take about 30 bytes a token.
     """
     if min(window, shard_tokens, query_terms) < 1:
         raise ValueError("window, shard_tokens and query_terms must be positive")
     dtype = encoder.dtype
     tokenized, (n_docs, n_bytes) = materialize_and_measure(
-        docs.select("doc_id", encoder.token_ids("text").alias("ids")).withColumn(
-            "doc_row", F.monotonically_increasing_id()
+        docs.select("doc_id", encoder.token_ids("text").alias("ids")).withColumns(
+            {"row": F.monotonically_increasing_id(), "content": F.xxhash64("ids")}
         ),
         F.count("*"),
         F.zeroifnull(F.sum(F.length("ids"))),
@@ -91,7 +94,7 @@ def pack_documents(
     statistics = CorpusStatistics(idf, n_tokens / max(n_docs, 1))
 
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("doc_row", "ascending")])
+        shard = shard.sort_by([("doc_id", "ascending"), ("copy", "ascending")])
         encoded = shard["ids"].to_pylist()
         tokens = _as_ragged(encoded, dtype)
         filler = _WindowFiller(Bm25Index(tokens, statistics, query_terms), encoded)
@@ -101,7 +104,7 @@ def pack_documents(
         return pa.table(
             {
                 "doc_id": shard["doc_id"].take(rows),
-                "doc_row": shard["doc_row"].take(rows),
+                "copy": shard["copy"].take(rows),
                 "doc_tokens": tokens.lengths[rows],
                 **dict(zip(_PIECE_FIELDS, [(key[0].as_py() << 32) + sequences, *places])),
                 "token_ids": cut,
@@ -109,15 +112,30 @@ def pack_documents(
         )
 
     n_shards = max(1, ceil((n_tokens + _TOKENS_PER_ROW * n_docs) / shard_tokens))
-    numbers = ", ".join(f"{name} bigint" for name in ("doc_row", "doc_tokens", *_PIECE_FIELDS))
+    numbers = ", ".join(f"{name} bigint" for name in ("copy", "doc_tokens", *_PIECE_FIELDS))
     id_type = tokenized.schema["doc_id"].dataType.simpleString()
     return (
-        tokenized.withColumn("shard", F.pmod(F.xxhash64("doc_row"), n_shards))
+        _with_copy_numbers(tokenized)
+        .select("doc_id", "copy", "ids")
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "copy"), n_shards))
         .groupBy("shard")
         .applyInArrow(pack_shard, f"doc_id {id_type}, {numbers}, token_ids binary")
     )
 
 
+def _with_copy_numbers(tokenized: DataFrame) -> DataFrame:
+    """Number the rows of each id by their content. Unless ids repeat, no tokens are moved."""
+    keys = tokenized.select(F.struct("doc_id").alias("key"), "content", "row")
+    repeated = keys.groupBy("key").count().where("count > 1")
+    repeated, (n_ids, n_rows) = materialize_and_measure(repeated, F.count("*"), F.sum("count"))
+    if not n_ids:
+        return tokenized.withColumn("copy", F.lit(0).cast("bigint"))
+    repeats = join_narrow(keys, repeated, n_ids, "key", "semi")
+    numbered = with_running_total(repeats, "nth", F.lit(1), ["content", "row"], within=["key"])
+    later = numbered.where("nth > 1").selectExpr("row", "nth - 1 AS copy")
+    return join_narrow(tokenized, later, n_rows - n_ids, "row", "left").fillna({"copy": 0})
+
+
 class _WindowFiller:
     """Tracks which documents of a shard are unused, and which of those may join the open window."""
 
@@ -164,7 +182,7 @@ class _WindowFiller:
 
 
 def _highest(values: np.ndarray, n: int) -> np.ndarray:
-    """The positions of the `n` highest values, highest first and earlier ones first among equals."""
+    """The positions of the `n` highest values, highest first, and earlier first among equals."""
     n = min(n, len(values))
     contenders = np.flatnonzero(values >= np.partition(values, -n)[-n])
     return contenders[np.argsort(-values[contenders], kind="stable")[:n]]

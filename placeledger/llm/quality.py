@@ -62,7 +62,9 @@ class QualityModel:
         """A struct of the `score` and the `weakest` table, the one that lowers the score most.
 
         The score estimates the probability that the text is good. A null text scores like the
-        empty one, whose features are all 0. A model without examples scores every text 0.5.
+        empty one, whose features are all 0. A model without examples scores every text 0.5. A text
+        counts whole, however long, equal texts get equal results, and a tie for the weakest table
+        goes to the first.
         """
         return map_texts(self._assess, "score double, weakest string", text)
 
@@ -88,7 +90,7 @@ def fit_quality(
     """Learn from `docs` (`doc_id`, `text`) and `labels` (`doc_id`, `label`), where 1 is good.
 
     Only the features of at most `max_examples` documents are collected. `labelled_sample` says
-    how odd labels and ids are treated.
+    how odd labels and ids are treated. Other columns are ignored, and either table may be empty.
     """
     examples = labelled_sample(docs, labels, max_examples)
     measured = examples.select("doc_id", "label", text_features("text").alias("features"))

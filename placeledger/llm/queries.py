@@ -20,7 +20,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good prose, with the measure that speaks most against."""
+    """Each document's probability of being good prose, with the measure that lowers it most."""
     docs = read_table(spark, data_dir, "documents")
     model = recipe.quality_model(docs, read_table(spark, data_dir, "labels"))
     return _predictions(docs, recipe.QUALITY_HOLDOUT, model.assess(), "weakest")
@@ -136,4 +136,4 @@ def packing_layout(
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     docs = read_table(spark, data_dir, "documents")
-    return recipe.packed_pieces(docs, tokenizer_dir).drop("doc_row", "token_ids")
+    return recipe.packed_pieces(docs, tokenizer_dir).drop("copy", "token_ids")

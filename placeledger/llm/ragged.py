@@ -1,4 +1,4 @@
-"""Rows of unequal length in one flat array, so that a task handles many documents per NumPy call."""
+"""Rows of unequal length in one flat array, so that one NumPy call handles many documents."""
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise

@@ -60,5 +60,5 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     encoder = Encoder(tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT_ID)
     return pack_documents(docs, encoder, window=SEQUENCE_TOKENS).select(
         *("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens"),
-        *("sequence_id", "offset", "doc_row", "token_ids"),
+        *("sequence_id", "offset", "copy", "token_ids"),
     )

@@ -45,34 +45,35 @@ def format_reply_trees(
         "node", "n_turns", (F.col("total") / F.col("n_turns")).alias("score")
     )
     members = _path_members(_ranked_leaves(leaves, branches), jumps)
-    turns = lookup(members, nodes.select("node", "role", "text"), ["node"], "inner")
+    turns = lookup(members, _unique_messages(messages, "role", "text"), ["node"], "inner")
     return _format_paths(turns, loss_roles)
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Read linear conversations (`conv_id`, `turn`, `role`, `text`) as trees of one branch.
 
-    Every row is kept and replies to the one before it, by turn, then role, then text, nulls last.
+    Every row is kept and replies to the one before it, by turn, then role, nulls last. Further ties
+    go by the MD5 of the text, so that linking the rows does not have to move their texts.
     """
-    order = [F.asc_nulls_last(column) for column in ("turn", "role", "text")]
+    order = [F.asc_nulls_last(column) for column in ("turn", "role", F.md5("text"))]
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
     return turns.select(
         F.col("conv_id").alias("tree_id"), place.alias("message_id"), "role", "text"
     ).withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)})
 
 
-def _unique_messages(messages: DataFrame) -> DataFrame:
-    """One row per `node`, a struct of tree and id, with its `parent` in the same form."""
+def _unique_messages(messages: DataFrame, *carried: str) -> DataFrame:
+    """One row per `node`, a struct of tree and id, with its `parent` in that form and `score`."""
     parent_id = F.col("parent_id").cast(messages.schema["message_id"].dataType)
     parent = F.when(parent_id.isNotNull(), F.struct("tree_id", parent_id.alias("message_id")))
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    content = F.struct(-score, parent.alias("parent"), "role", "text", score.alias("score"))
+    content = F.struct(-score, parent.alias("parent"), score.alias("score"), *carried)
     return (
         messages.where(F.isnotnull("message_id"))
         .select(F.struct("tree_id", "message_id").alias("node"), content.alias("content"))
         .groupBy("node")
         .agg(F.min("content").alias("kept"))
-        .select("node", "kept.parent", "kept.role", "kept.text", "kept.score")
+        .select("node", *[f"kept.{column}" for column in ("parent", "score", *carried)])
     )
 
 

@@ -109,7 +109,8 @@ class SetTrie:
             ahead = self._path_lengths[first:end].max() - depth
             if ahead and depth:
                 ahead = np.minimum(ahead, probes.tokens_after(live, path[depth - 1]))
-            hopeful = self._suffices(overlap + ahead, sizes[live], self._path_sizes[first:end].min())
+            smallest = self._path_sizes[first:end].min()
+            hopeful = self._suffices(overlap + ahead, sizes[live], smallest)
             live, overlap = live[hopeful], overlap[hopeful]
             if live.size and not forks.size:
                 yield self._order[first], rows[live]

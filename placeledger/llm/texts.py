@@ -4,7 +4,9 @@ A function sees a few hundred kilobytes of texts at a time, so a task's memory d
 longest text and not on the size of its partition. No text is ever cut short.
 """
 
+import weakref
 from collections.abc import Callable
+from types import MethodType
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,7 @@ from placeledger.llm.ragged import Ragged, portions
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 1 << 18
+MEMO_ENTRIES = 650_000
 
 
 def text_or_empty(text: Column | str) -> Column:
@@ -131,14 +134,19 @@ def shingle_hashes(words: Ragged, width: int) -> Ragged:
 
 
 class Memo(dict):
-    """The remembered results of a function. All are forgotten whenever `capacity` is reached."""
+    """The remembered results of a method. All are forgotten whenever `MEMO_ENTRIES` is reached.
 
-    def __init__(self, compute: Callable, capacity: int = 650_000):
-        self._compute = compute
-        self._capacity = capacity
+    The method's object is held weakly, so that both are freed as soon as their task ends.
+    """
+
+    def __init__(self, method: MethodType):
+        self._function, self._owner = method.__func__, weakref.ref(method.__self__)
 
     def __missing__(self, key):
-        if len(self) >= self._capacity:
+        if len(self) >= MEMO_ENTRIES:
             self.clear()
-        result = self[key] = self._compute(key)
+        result = self[key] = self._function(self._owner(), key)
         return result
+
+    def __reduce__(self) -> tuple:
+        return type(self), (MethodType(self._function, self._owner()),)

@@ -74,7 +74,10 @@ class UnigramCounter:
         )
 
     def token_count(self, text: Column | str = "text") -> Column:
-        """The number of pieces in the whole text, without special tokens; 0 if null or empty."""
+        """The number of pieces in the whole text, without special tokens; 0 if null or empty.
+
+        Rows are counted one by one, so repeated rows, other columns and empty tables need no care.
+        """
         return map_texts(self.count_all, "bigint", text, chunk_bytes=_CHUNK_BYTES)
 
     def count_all(self, texts: pa.StringArray) -> pa.Int64Array:
@@ -90,7 +93,7 @@ class UnigramCounter:
         return pa.array(stretches.sums(counts[stretches.values]))
 
     def _safe_cuts(self, points: Ragged) -> np.ndarray:
-        """The ends of the texts, and the positions that neither a piece nor an unknown run spans."""
+        """The ends of the texts, and the positions that no piece or unknown run can span."""
         values = points.values
         is_cut = np.ones(len(values) + 1, bool)
         is_cut[1:-1] = ~self._inside_piece.take(_pair_slots(values[:-1], values[1:]))

@@ -46,7 +46,7 @@ def _term_counts(texts: pa.StringArray) -> tuple[Ragged, np.ndarray]:
 
 
 def _dimension_counts(vocabulary: np.ndarray, texts: pa.StringArray) -> tuple[Ragged, np.ndarray]:
-    """Each text's dimensions and their counts. The last stands for all terms not in `vocabulary`."""
+    """Each text's dimensions and their counts. The last is for all terms not in `vocabulary`."""
     terms, counts = _term_counts(texts)
     rest = len(vocabulary)
     dimensions = np.searchsorted(vocabulary, terms.values)
@@ -98,7 +98,8 @@ class ToxicityModel:
         The vote is the toxic share of the neighbours, each weighted by the inverse square of its
         cosine distance. The score estimates the probability that the text is toxic. Evidence lists
         the nearest example first, and of equally near ones the least id. A null or wordless text
-        has no neighbours and the vote 0. A model without examples scores every text 0.
+        has no neighbours and the vote 0. A model without examples scores every text 0. A text
+        counts whole, however long, and equal texts get equal results.
         """
         evidence = f"array<struct<doc_id {self.id_type}, label int, cosine double>>"
         return map_texts(self._assess, f"score double, vote double, evidence {evidence}", text)
@@ -160,7 +161,8 @@ def fit_toxicity(
     The model holds at most `max_examples` vectors of at most `max_terms` + 1 dimensions, which is
     all that is collected and sent to the executors. Document frequencies are counted over all of
     `docs`. Copies of an example count once, and so do most near copies. `labelled_sample` says how
-    odd labels and ids are treated. Scores are calibrated on leave-one-out votes.
+    odd labels and ids are treated. Other columns are ignored, and either table may be empty.
+    Scores are calibrated on leave-one-out votes.
     """
     examples, (n_examples,) = materialize_and_measure(
         labelled_sample(docs, labels, max_examples)

@@ -86,7 +86,7 @@ class MergeRules:
 
     @property
     def is_custom(self) -> bool:
-        """Whether these differ from the default rules beyond extra tracked columns and `closable`."""
+        """Whether these differ from the defaults beyond extra tracked columns and `closable`."""
         usual = MergeRules(tracked=(*TRACKED_COLUMNS, *self.extra_columns))
         if set(self.tracked) != set(usual.tracked):
             return True

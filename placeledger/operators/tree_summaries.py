@@ -115,7 +115,8 @@ def cycle_members(links: DataFrame) -> DataFrame:
     while True:
         reached = pointed_to(walks)
         onward = reached.select(F.col("osm_id").alias("next_id"), F.struct("*").alias("onward"))
-        beyond = F.col("onward.least").withField("distance", F.col("onward.least.distance") + stride)
+        beyond = F.col("onward.least")
+        beyond = beyond.withField("distance", beyond["distance"] + stride)
         hot = HotKeys.find(walks, ["next_id"], n_walks)
         doubled = lookup(reached, onward, hot.keys, "inner", hot=hot).select(
             "osm_id", "onward.next_id", F.least("least", beyond).alias("least")
@@ -152,7 +153,8 @@ def _hanging_below(links: DataFrame, members: DataFrame) -> DataFrame:
         onward = rising.selectExpr("osm_id AS next_id", "next_id AS further")
         hot = HotKeys.find(rising, ["next_id"], n_rising)
         jumps = lookup(rising, onward, hot.keys, "inner", hot=hot).select("osm_id", "further")
-        handed = rising.selectExpr("next_id AS osm_id", "n_descendants", f"height + {stride} height")
+        higher = (F.col("height") + stride).alias("height")
+        handed = rising.select(F.col("next_id").alias("osm_id"), "n_descendants", higher)
         parents = (
             parents.unionByName(handed, allowMissingColumns=True)
             .unionByName(jumps, allowMissingColumns=True)

@@ -90,7 +90,9 @@ def apply_feed(store: SnapshotHistory, journal: Journal, feed: DataFrame) -> Non
     store.advance(merge_feed(stored, feed), base, as_of, "feed merge")
 
 
-def _continuable_rows(store: SnapshotHistory, base: Snapshot | None, offered: list[str]) -> DataFrame:
+def _continuable_rows(
+    store: SnapshotHistory, base: Snapshot | None, offered: list[str]
+) -> DataFrame:
     """The unsettled rows, unless going on without the history's rules or columns would harm it."""
     if base and run_of(base).custom_rules:
         raise InputError(f"{store.location} is kept by custom rules; use one refresh per delivery")

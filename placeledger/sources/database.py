@@ -173,7 +173,7 @@ class Database:
         return rows.toDF(*map(str.lower, rows.columns))
 
     def create(self, table: str, rows: DataFrame, searched: Sequence[str] = ()) -> None:
-        """Write `rows` to a new table. Text has no length limit except in the `searched` columns."""
+        """Write `rows` to a new table. Only the `searched` text columns have a length limit."""
         writer = rows.write.option("numPartitions", self._settings.connections)
         if texts := [name for name, kind in rows.dtypes if name in searched and kind == "string"]:
             types = ", ".join(f"{name} {_SEARCHABLE_TEXT}" for name in texts)
@@ -240,11 +240,12 @@ class Database:
 
     def _find_jdbc_class(self) -> str:
         java = self._spark._jvm.java
-        offered = java.util.ServiceLoader.load(java.lang.Class.forName("java.sql.Driver")).iterator()
+        service = java.lang.Class.forName("java.sql.Driver")
+        offered = java.util.ServiceLoader.load(service).iterator()
         for candidate in offered:
             if candidate.acceptsURL(self._settings.url):
                 return candidate.getClass().getName()
-        raise InputError(f"no jar serves {SETTING_PREFIX}url; add one, or set {SETTING_PREFIX}driver")
+        raise InputError(f"no jar serves {SETTING_PREFIX}url; add one with --jars")
 
 
 def _sql_state(error: Py4JJavaError) -> str:

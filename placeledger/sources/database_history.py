@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,7 +106,8 @@ class DatabaseHistory:
             wanted = written.where(F.isnull("reason")).drop("reason")
             left_out = written.where(F.isnotnull("reason"))
             old = wanted.where("false") if stored is None else stored
-            return Staged(wanted, left_out, lambda: self._apply(entry, scope, old, wanted, n_carried))
+            publish = partial(self._apply, entry, scope, old, wanted, n_carried)
+            return Staged(wanted, left_out, publish)
 
         if not self._storage.exists(f"{base}/before"):
             return Revision(empty_table(self.spark, HISTORY_SCHEMA), True, stage)

@@ -124,7 +124,9 @@ class SnapshotHistory:
             yield run_of(snapshot), snapshot
             snapshot = self.table.snapshot(snapshot.number - 1) if snapshot.number > 1 else None
 
-    def _stage(self, rows: DataFrame, section: Column, after: Snapshot | None, run: Run) -> Snapshot:
+    def _stage(
+        self, rows: DataFrame, section: Column, after: Snapshot | None, run: Run
+    ) -> Snapshot:
         tally = Observation()
         n_closed = F.count_if(section.startswith(CLOSED_SECTION_PREFIX)).alias("closed_rows")
         counted = rows.observe(tally, n_closed)

@@ -107,7 +107,7 @@ class SnapshotTable:
     def require_kept(self, snapshot: Snapshot) -> Snapshot:
         """The same snapshot; it is an error if it has expired."""
         if snapshot.number <= self._last_expired():
-            raise ExpiredSnapshotError(f"the snapshot of {snapshot.as_of} in {self.root} has expired")
+            raise ExpiredSnapshotError(f"the snapshot of {snapshot.as_of} in {self.root} expired")
         return snapshot
 
     def require_latest(self) -> Snapshot:

@@ -84,7 +84,7 @@ class PerUnitFeedJob(LoggedFeedJob):
     """
 
     def __init__(self, spark: SparkSession, root: str, first_week: Column, last_week: Column):
-        """A row of the result stems from `first_week`, and no change after `last_week` alters it."""
+        """A row of the result stems from `first_week`; no change after `last_week` alters it."""
         super().__init__(spark, root)
         self.table = RevisedTable(spark, f"{self.root}/result", horizon=last_week)
         self._reaches_into_since = (first_week < F.col("since")) & (last_week >= F.col("since"))
@@ -161,7 +161,8 @@ class DailyEditCounts(LoggedFeedJob):
         logged, changes, weeks = self._log_batch(batch, batch_id)
         seen = None
         if parts := sorted(set(logged.parts_in(weeks.__contains__)) - set(logged.own_parts)):
-            ids, (n_ids,) = materialize_and_measure(changes.select("osm_id").distinct(), F.count("*"))
+            ids = changes.select("osm_id").distinct()
+            ids, (n_ids,) = materialize_and_measure(ids, F.count("*"))
             seen = join_narrow(self.log.read_parts(parts, logged.schema), ids, n_ids, "osm_id")
         self.table.upsert(feed.daily_counts(changes, self._late_after_seconds, seen), batch_id)
 

@@ -56,7 +56,8 @@ def test_spans_are_clipped_and_compare_across_texts(spark):
     docs = frame(spark, rows, "text string, spans array<struct<start int, length int>>")
     found = dict(docs.select("text", span_fingerprints("text", F.col("spans"))).collect())
     expected = ["abc", "abc", "a", "bc", "", "", "", ""]
-    assert found == {"abc abc": list(map(by_definition, expected)), None: [by_definition("")], "abc": []}
+    assert found["abc abc"] == list(map(by_definition, expected))
+    assert (found[None], found["abc"]) == ([by_definition("")], [])
 
 
 def test_extensions_and_comparisons_equal_direct_ones(spark):
@@ -68,7 +69,8 @@ def test_extensions_and_comparisons_equal_direct_ones(spark):
     pairs = with_clutter(frame(spark, rows, PAIRS), "fingerprint", "likeness")
     extension = common_extension("text", F.col("start"), "other", F.col("other_start"))
 
-    for row in records_of(pairs.withColumns({"n": extension, "found": compare("text", to="other")})):
+    results = pairs.withColumns({"n": extension, "found": compare("text", to="other")})
+    for row in records_of(results):
         one, other = row["text"] or "", row["other"] or ""
         tails = [one[max(row["start"] or 0, 0) :], other[row["other_start"] :]]
         prefix = len(commonprefix([one, other]))

@@ -25,7 +25,8 @@ def brute_force(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
     return [
         (query_id, rank, row_id, bits)
         for query_id, query in queries
-        for rank, (bits, row_id) in enumerate(sorted((distance(query, c), n) for n, c in rows)[:k], 1)
+        for nearest in [sorted((distance(query, code), row_id) for row_id, code in rows)]
+        for rank, (bits, row_id) in enumerate(nearest[:k], 1)
     ]
 
 
@@ -36,7 +37,8 @@ def test_the_index_equals_brute_force_within_any_limit(width, n_rows, k, limit,
     rows, queries = codes[:n_rows].astype(np.uint8), codes[-5:].astype(np.uint8)
     found = MultiIndex(rows).search(queries, np.full(len(queries), limit), k)
     ranked = brute_force(*(list(enumerate(map(bytes, side))) for side in (rows, queries)), k)
-    assert list(zip(*found)) == [(query, row, bits) for query, _, row, bits in ranked if bits <= limit]
+    expected = [(query, row, bits) for query, _, row, bits in ranked if bits <= limit]
+    assert list(zip(*found)) == expected
 
 
 def test_the_search_stops_as_soon_as_the_kth_distance_is_covered(monkeypatch):
@@ -79,7 +81,8 @@ def test_sign_codes_of_odd_vectors(spark):
 
 
 def test_the_sample_has_the_neighbours_that_its_sql_states(spark, sample_dir):
-    assert_same_rows(hamming_neighbours(spark, sample_dir), run_sql(HAMMING_NEIGHBOURS_SQL, sample_dir))
+    expected = run_sql(HAMMING_NEIGHBOURS_SQL, sample_dir)
+    assert_same_rows(hamming_neighbours(spark, sample_dir), expected)
 
 
 def test_a_search_for_no_neighbours_is_refused(spark):

@@ -128,7 +128,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rng = random.Random(7)
     first, second, third = (" ".join(words(rng, 80)) for _ in range(3))
     kept = [(1, first), (1, second), (None, third), (5, None), (6, None), (7, "")]
-    dropped = [(1, first), (2, first), (3, f"{first} more"), (None, second), (None, third), (5, None)]
+    repeated = [(1, first), (None, third), (5, None)]
+    dropped = [*repeated, (2, first), (3, f"{first} more"), (None, second)]
     docs = with_clutter(frame(spark, dropped + kept), "key", "row")
     survivors = drop_near_duplicates(docs)
     assert survivors.columns == docs.columns
@@ -136,7 +137,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 
 def test_the_sample_has_the_components_that_its_sql_states(spark, sample_dir):
-    assert_same_rows(trigram_components(spark, sample_dir), run_sql(TRIGRAM_COMPONENTS_SQL, sample_dir))
+    expected = run_sql(TRIGRAM_COMPONENTS_SQL, sample_dir)
+    assert_same_rows(trigram_components(spark, sample_dir), expected)
 
 
 @pytest.mark.parametrize("arguments", [(0, 0.8), (3, 0), (3, 1.1)])

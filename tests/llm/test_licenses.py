@@ -97,16 +97,19 @@ def test_own_templates_and_faulty_ones():
 
 def test_odd_and_very_long_texts_in_spark(spark):
     long_text = prose(random.Random(13), 300_000)
-    *odd, found = evaluate(spark, SCANNER.matches(), [*ODD_TEXTS, f"{long_text} All rights reserved"])
-    assert odd == [[]] * len(ODD_TEXTS) and [match["start"] for match in found] == [len(long_text) + 1]
+    texts = [*ODD_TEXTS, f"{long_text} All rights reserved"]
+    *odd, (match,) = evaluate(spark, SCANNER.matches(), texts)
+    assert odd == [[]] * len(ODD_TEXTS) and match["start"] == len(long_text) + 1
     assert evaluate(spark, SCANNER.matches(), []) == []
     repeated = with_clutter(frame(spark, [(None, "All rights reserved")] * 2), "matches", "license")
     assert_same_rows(repeated.select(SCANNER.matches()[0]["length"]), [(19,), (19,)])
 
 
 def test_the_sample_has_the_licenses_whose_notices_it_holds(spark, sample_dir):
-    found = {row["doc_id"]: set(row["licenses"]) for row in records_of(license_scan(spark, sample_dir))}
+    scanned = records_of(license_scan(spark, sample_dir))
+    found = {row["doc_id"]: set(row["licenses"]) for row in scanned}
     for doc in read_rows(sample_dir, "documents"):
-        assert found[doc["doc_id"]] >= {name for line, name in NOTICES.items() if line in doc["text"]}
+        verbatim = {name for line, name in NOTICES.items() if line in doc["text"]}
+        assert found[doc["doc_id"]] >= verbatim
         assert not found[doc["doc_id"]] or re.search("licen|reserved|CC BY", doc["text"], re.I)
     assert set().union(*found.values()) == set(NOTICES.values())

@@ -23,7 +23,8 @@ def fair_targets(sizes: dict, weights: dict, budget: float, max_epochs: int) ->
     full = {}
     while True:
         rest = {source: weights[source] for source in sizes if source not in full}
-        shares = {s: (budget - sum(full.values())) * w / sum(rest.values()) for s, w in rest.items()}
+        left = budget - sum(full.values())
+        shares = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
         above = {s: max_epochs * sizes[s] for s in shares if shares[s] > max_epochs * sizes[s]}
         if not above:
             return shares | full
@@ -80,7 +81,8 @@ def test_odd_rows_and_sources(spark):
     docs = with_clutter(frame(spark, rows, SIZED), "size", "row", "number", "epoch", "target")
     mix = mix_sources(docs, weights, F.col("tokens"), budget_share=5, max_epochs=2)
 
-    expected = [(1, 8, 2), (1, 8, 2), (None, 4, 2), (2, 0, 2), (3, 0, 2), (4, 0, 0), (5, 0, 0), (6, 0, 0)]
+    expected = [(1, 8, 2), (1, 8, 2), (None, 4, 2), (2, 0, 2), (3, 0, 2)]
+    expected += [(4, 0, 0), (5, 0, 0), (6, 0, 0)]
     assert_same_rows(mix.usage().select("row.doc_id", "taken", "epochs"), expected)
     assert mix.documents().select("row.*").columns == docs.columns
 

@@ -4,7 +4,9 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from itertools import accumulate
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from placeledger.llm.ragged import Ragged
 from placeledger.llm.recipe import PACKING_TOKENIZER, tokenizer_path
 from placeledger.llm.tokenizing import Encoder
 from tests.llm.support import ODD_TEXTS, frame, prose, read_rows, with_clutter
-from tests.support import records_of
+from tests.support import assert_same_rows, records_of
 
 FRAGMENTS = [*"aZéßİΣ'.,!<|>1 \n\t\x0b\x1c\x85\u00a0\u0301梦", "'s", "'LL", "<|endoftext|>", "Word"]
 
@@ -36,23 +38,28 @@ def ids_of():
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
-def grouped(pieces: list[dict], key: str, place: str) -> list[list[dict]]:
+def grouped(pieces: list[dict], key: Callable, place: str) -> list[list[dict]]:
     """The pieces of each document or sequence, checked to follow each other without gaps."""
     groups = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece[place]):
-        groups[piece[key]].append(piece)
+        groups[key(piece)].append(piece)
     for group in groups.values():
         ends = list(accumulate(piece["length"] for piece in group))
         assert [piece[place] for piece in group] == [0, *ends[:-1]]
     return list(groups.values())
 
 
+def sequences(pieces: list[dict]) -> list[list[dict]]:
+    return grouped(pieces, itemgetter("sequence_id"), "offset")
+
+
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=3))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of, texts):
     encoded = encoder.encode_all(pa.array(["skipped", *texts])[1:]).to_pylist()
     assert encoder.by_word
-    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoded] == list(map(ids_of, texts))
+    for ids, text in zip(encoded, texts, strict=True):
+        assert np.frombuffer(ids, encoder.dtype).tolist() == ids_of(text)
 
 
 def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
@@ -79,25 +86,29 @@ def test_every_token_of_every_row_lies_in_exactly_one_piece(any_spark, encoder,
     rng = random.Random(14)
     texts = [*ODD_TEXTS, prose(rng, 30_000), *(prose(rng, rng.randint(10, 300)) for _ in range(80))]
     rows = [*enumerate(texts), *[(500, texts[-1])] * 40, (None, "no id"), (3, "id taken twice")]
-    docs = with_clutter(frame(any_spark, rows), "ids", "shard", "doc_row", "length")
+    docs = with_clutter(frame(any_spark, rows), "ids", "shard", "row", "copy", "length")
     pieces = records_of(pack_documents(docs, encoder, window=256, shard_tokens=20_000))
 
     restored = [
-        (group[0]["doc_id"], *np.frombuffer(b"".join(p["token_ids"] for p in group), "<u4").tolist())
-        for group in grouped(pieces, "doc_row", "start")
+        (group[0]["doc_id"], *(n for p in group for n in np.frombuffer(p["token_ids"], "<u4")))
+        for group in grouped(pieces, itemgetter("doc_id", "copy"), "start")
     ]
     assert Counter(restored) == Counter((doc_id, *ids_of(text)) for doc_id, text in rows)
-    sizes = [sum(p["length"] for p in group) for group in grouped(pieces, "sequence_id", "offset")]
+    sizes = [sum(p["length"] for p in group) for group in sequences(pieces)]
     n_shards = len({piece["sequence_id"] >> 32 for piece in pieces})
     assert max(sizes) == 256 and sum(size < 256 for size in sizes) <= n_shards > 3
 
+    reordered = frame(any_spark, reversed(rows)).repartition(2)
+    again = pack_documents(reordered, encoder, window=256, shard_tokens=20_000)
+    assert_same_rows(again, [tuple(piece.values()) for piece in pieces])
+
 
 def test_windows_hold_one_topic_and_no_text_twice(spark, encoder):
     rng = random.Random(15)
     topics = ["cat dog horse cow pig", "red blue green pink gold", "sun moon star sky rain"]
     rows = [(n, " ".join(rng.choices(topics[n % 3].split(), k=15))) for n in range(48)]
     pieces = records_of(pack_documents(frame(spark, rows + rows[:12]), encoder, window=64))
-    for group in grouped(pieces, "sequence_id", "offset"):
+    for group in sequences(pieces):
         ids = {piece["doc_id"] for piece in group}
         assert len(ids) == 4 and len({doc_id % 3 for doc_id in ids}) == 1
 
@@ -110,6 +121,6 @@ def test_the_sample_is_packed_with_right_checksums_and_one_padded_window(spark,
         assert piece["doc_tokens"] == len(own)
         assert piece["ids_crc32"] == zlib.crc32(own[piece["start"] :][: piece["length"]])
     n_tokens = sum(map(len, ids.values()))
-    assert len(grouped(pieces, "doc_id", "start")) == len(ids)
+    assert len(grouped(pieces, itemgetter("doc_id"), "start")) == len(ids)
     assert sum(piece["length"] for piece in pieces) == n_tokens
-    assert len(grouped(pieces, "sequence_id", "offset")) == math.ceil(n_tokens / 4096)
+    assert len(sequences(pieces)) == math.ceil(n_tokens / 4096)

@@ -11,7 +11,8 @@ from placeledger.scratch import materialize
 from tests.llm.support import prose, with_clutter, write_tables
 from tests.support import records_of
 
-CLEAN, JUNK, TOXIC, COPIES = (set(range(*ends)) for ends in ((200,), (200, 240), (240, 280), (280, 300)))
+CLEAN, JUNK = set(range(200)), set(range(200, 240))
+TOXIC, COPIES = set(range(240, 280)), set(range(280, 300))
 ODD = {300: None, 301: "", None: "A row without an id."}
 
 
@@ -25,7 +26,7 @@ def planted_tables() -> dict[str, list[tuple]]:
     sources = ["web", "web", "books", None]
     return {
         "documents": [(n, text, None, rng.choice(sources)) for n, text in (texts | ODD).items()],
-        "labels": [(n, int(n not in JUNK), int(n in TOXIC)) for n in texts | ODD] + [(1, None, None)],
+        "labels": [(1, None, None), *((n, int(n not in JUNK), int(n in TOXIC)) for n in texts)],
     }
 
 

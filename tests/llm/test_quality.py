@@ -33,7 +33,8 @@ def corpus() -> tuple[list[tuple], list[tuple]]:
 
 
 def test_the_features_of_a_text_worked_out_by_hand(spark):
-    found, of_null, of_empty = evaluate(spark, text_features("text"), ["Öl öl öl.\n# 42\n# 42", None, ""])
+    texts = ["Öl öl öl.\n# 42\n# 42", None, ""]
+    found, of_null, of_empty = evaluate(spark, text_features("text"), texts)
     expected = {
         "n_chars": 19,
         "letter_share": 6 / 19,
@@ -64,10 +65,12 @@ def test_only_a_pair_table_can_learn_an_exclusive_or():
     labels = ((rows[:, 1] > 0) ^ (rows[:, 3] > 0)).astype(int)
 
     def fitted(n_pairs: int):
-        return fit_additive(rows[:3000], labels[:3000], n_pairs=n_pairs, cycles=30, learning_rate=0.1)
+        settings = {"n_pairs": n_pairs, "cycles": 30, "learning_rate": 0.1}
+        return fit_additive(rows[:3000], labels[:3000], **settings)
 
     def accuracy(model) -> float:
-        return np.mean((model.probabilities(model.contributions(rows[3000:])) >= 0.5) == labels[3000:])
+        scores = model.probabilities(model.contributions(rows[3000:]))
+        return np.mean((scores >= 0.5) == labels[3000:])
 
     paired = fitted(1)
     assert paired.tables[-1].features == (1, 3)
@@ -107,7 +110,8 @@ def test_a_model_of_an_empty_table_scores_one_half(spark):
 def test_held_out_documents_of_the_sample_are_classified_rightly(spark, sample_dir):
     truth = {row["doc_id"]: row["quality"] for row in read_rows(sample_dir, "labels")}
     rows = records_of(quality_scores(spark, sample_dir))
-    hits = [r["predicted"] == truth[r["doc_id"]] for r in rows if r["held_out"] and r["doc_id"] in truth]
+    held_out = [row for row in rows if row["held_out"] and row["doc_id"] in truth]
+    hits = [row["predicted"] == truth[row["doc_id"]] for row in held_out]
     assert len(hits) > 50 and np.mean(hits) > 0.97
 
 

@@ -37,7 +37,9 @@ def count_by_library():
 
 @settings(max_examples=500, deadline=None)
 @given(
-    st.dictionaries(st.text("abé", min_size=1, max_size=4), st.integers(-4, -1).map(float), min_size=1),
+    st.dictionaries(
+        st.text("abé", min_size=1, max_size=4), st.integers(-4, -1).map(float), min_size=1
+    ),
     st.lists(st.text("aabbé梦", max_size=25), min_size=1, max_size=4),
     st.booleans(),
 )

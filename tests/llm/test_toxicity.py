@@ -38,7 +38,8 @@ def corpus() -> tuple[list[tuple], list[tuple]]:
     rng = random.Random(1)
     labels = [(n, int(n % 5 == 0)) for n in range(N_DOCS)]
     abuse = ("! ".join(rng.choices(INSULTS, k=3 * label)) for _, label in labels)
-    return [(n, f"{prose(rng, 60)} {words} {prose(rng, 40)}") for n, words in enumerate(abuse)], labels
+    texts = [f"{prose(rng, 60)} {words} {prose(rng, 40)}" for words in abuse]
+    return list(enumerate(texts)), labels
 
 
 @pytest.fixture(scope="module")
@@ -98,7 +99,8 @@ def test_the_evidence_is_the_nearest_examples_by_plain_tf_idf_cosine(spark, mode
     for cosines, result in zip(vectors @ vectors.T, assessed):
         evidence = result["evidence"]
         nearest = pytest.approx(sorted(cosines[examples], reverse=True)[:5])
-        assert [e["cosine"] for e in evidence] == nearest == [cosines[e["doc_id"]] for e in evidence]
+        assert [e["cosine"] for e in evidence] == nearest
+        assert [cosines[e["doc_id"]] for e in evidence] == nearest
         assert all((e["doc_id"], e["label"]) in labels[:300] for e in evidence)
         weights = [(1.05 - e["cosine"]) ** -2 for e in evidence]
         vote = np.average([e["label"] for e in evidence], weights=weights)

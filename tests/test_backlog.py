@@ -110,7 +110,8 @@ def test_catching_up_ends_a_placeholder_only_when_its_unit_comes(spark, work):
     work.history.load(history_of(spark))
     facts = frame(spark, [{"osm_id": key} for key in "xy"], "registrations")
     maintenance.add_placeholders(work.history, facts, date(2023, 1, 1))
-    rows = [{"osm_id": key, "level": 8, "extract_date": date(2024, 7, day)} for key, day in (("a", 1), ("y", 15))]
+    days = {"a": date(2024, 7, 1), "y": date(2024, 7, 15)}
+    rows = [{"osm_id": key, "level": 8, "extract_date": day} for key, day in days.items()]
     backlog.catch_up(work.history, work.journal, frame(spark, rows, "extract_series"))
     expected = [
         (*version("a", None, None, 8, "2024-07-01", "2024-07-15"), False),

@@ -129,7 +129,9 @@ def test_a_feed_is_applied_once_and_its_faulty_rows_are_quarantined(command, wor
     assert not work.history.read().isEmpty()
 
 
-def test_the_history_that_is_there_is_continued_and_no_second_one_starts(command, spark, work, awkward_dir, caplog):
+def test_the_history_that_is_there_is_continued_and_no_second_one_starts(
+    command, spark, work, awkward_dir, caplog
+):
     deliver(work.root, {8: "1;New\n"})
     Path(work.path("res.csv")).write_text(f"{HISTORY_HEADER}\n1;;Old;8;2020-01-01;31-12-9999\n")
     assert command("refresh", "--run-date", "2024-06-15") == 0
@@ -143,24 +145,32 @@ def test_the_history_that_is_there_is_continued_and_no_second_one_starts(command
     assert command("refresh", "--store", "parquet") == 0
 
 
-def test_catching_up_tracks_extra_columns_and_a_feed_without_them_is_refused(command, work, tmp_path, caplog):
+def test_catching_up_tracks_extra_columns_and_a_feed_without_them_is_refused(
+    command, work, tmp_path, caplog
+):
     Path(work.root).mkdir()
     header = header_line(["name_en", *DELIVERY_COLUMNS])
     Path(work.path("admin_lev8.txt")).write_text(f"{header}One;1;A\nTwo;2;B\n")
     assert command("refresh", "--levels", 8, "--track", "name_en", "--run-date", "2024-06-15") == 0
-    later = [{"osm_id": "1", "name": "A", "name_en": "Uno"}, {"osm_id": "2", "name": "C", "name_en": "Two"}]
-    write_tables(tmp_path, {"extract_series": [row | {"level": 8, "extract_date": date(2024, 7, 1)} for row in later]})
+    shared = {"level": 8, "extract_date": date(2024, 7, 1)}
+    later = [
+        {"osm_id": "1", "name": "A", "name_en": "Uno", **shared},
+        {"osm_id": "2", "name": "C", "name_en": "Two", **shared},
+    ]
+    write_tables(tmp_path, {"extract_series": later})
 
     assert command("catch-up", tmp_path / "extract_series.parquet") == 0
     expected = [("A", "One", False), ("A", "Uno", True), ("B", "Two", False), ("C", "Two", True)]
-    assert_same_rows(work.history.read().selectExpr("name", "name_en", "year(valid_to) = 9999"), expected)
+    found = work.history.read().selectExpr("name", "name_en", "year(valid_to) = 9999")
+    assert_same_rows(found, expected)
     assert command("apply-feed", tmp_path / "unit_changes.parquet") == 1
     assert "the history tracks name_en" in caplog.text
 
 
 def test_catching_up_refuses_a_history_under_other_rules(command, work, awkward_dir, caplog):
     deliver(work.root, {8: "1;Town\n"})
-    assert command("refresh", "--ignore-cosmetic", "--run-date", "2024-06-15") == command("compact") == 0
+    assert command("refresh", "--ignore-cosmetic", "--run-date", "2024-06-15") == 0
+    assert command("compact") == 0
     assert command("catch-up", f"{awkward_dir}/extract_series.parquet") == 1
     assert "custom rules" in caplog.text
 

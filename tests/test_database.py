@@ -151,13 +151,15 @@ def test_a_refresh_reads_and_deletes_only_what_it_must(spark, settings, work):
 
 def test_a_copy_is_repaired_by_exact_ids_and_only_once(spark, settings, work):
     sound = [version("7", None, "A"), version("8", None, ""), *[version("9", None, "Twice")] * 2]
-    master = history_of(spark, *sound, version("7 ", None, "B"), version(None, None, "C"), version("5", None, "D"))
+    right = [version("7 ", None, "B"), version(None, None, "C"), version("5", None, "D")]
+    master = history_of(spark, *sound, *right)
     faulty = [version("7 ", None, "B "), *[version(None, None, "C")] * 2, version("6", None, "E")]
     copy = work.database_history(settings)
     copy.load(to_text(history_of(spark, *sound, *faulty)))
     deleted = watch_deletions(spark, settings)
 
-    assert_same_rows(sync_copy(master, copy).select("key.osm_id"), [("7 ",), (None,), ("5",), ("6",)])
+    stale = sync_copy(master, copy).select("key.osm_id")
+    assert_same_rows(stale, [("7 ",), (None,), ("5",), ("6",)])
     assert sync_copy(master, copy).isEmpty()
     assert_same_rows(copy.read(), to_text(master))
     assert_same_rows(deleted, [("7 ",), (None,), (None,), ("6",)])
@@ -167,7 +169,8 @@ def test_a_copy_is_repaired_by_exact_ids_and_only_once(spark, settings, work):
 def test_a_jdbc_class_that_comes_only_with_the_launch_is_found(spark, tmp_path):
     (tmp_path / "Wrapper.java").write_text(WRAPPER_SOURCE)
     class_path = spark._jvm.System.getProperty("java.class.path")
-    subprocess.run(["javac", "-proc:none", "-cp", class_path, tmp_path / "Wrapper.java"], check=True)
+    compiler = ["javac", "-proc:none", "-cp", class_path]
+    subprocess.run([*compiler, tmp_path / "Wrapper.java"], check=True)
     with ZipFile(tmp_path / "wrapper.jar", "w") as jar:
         jar.write(tmp_path / "Wrapper.class", "Wrapper.class")
         jar.writestr("META-INF/services/java.sql.Driver", "Wrapper\n")
@@ -178,7 +181,12 @@ def test_a_jdbc_class_that_comes_only_with_the_launch_is_found(spark, tmp_path):
         *("--conf", f"{SETTING_PREFIX}url=jdbc:derby-wrapped:memory:units;create=true"),
         *("--conf", "spark.sql.shuffle.partitions=2", "pyspark-shell"),
     ]
-    environment = {"PYSPARK_SUBMIT_ARGS": shlex.join(map(str, launch)), "PYTHONPATH": os.pathsep.join(sys.path)}
-    refresh = [sys.executable, "-m", "placeledger", "refresh", tmp_path, "--store", "jdbc", "--levels", "8"]
-    finished = subprocess.run(refresh, env=os.environ | environment, cwd=tmp_path, capture_output=True, text=True)
+    environment = os.environ | {
+        "PYSPARK_SUBMIT_ARGS": shlex.join(map(str, launch)),
+        "PYTHONPATH": os.pathsep.join(sys.path),
+    }
+    refresh = [sys.executable, "-m", "placeledger", "refresh", tmp_path, "--store", "jdbc"]
+    finished = subprocess.run(
+        [*refresh, "--levels", "8"], env=environment, cwd=tmp_path, capture_output=True, text=True
+    )
     assert "published=True, history_rows=1" in finished.stderr, finished.stderr[-3000:]

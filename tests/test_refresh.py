@@ -215,7 +215,8 @@ def test_placeholders_stay_open_until_their_unit_is_delivered(spark, work, named
     work.history.load(history_of(spark, version("a", None, "A")))
     facts = frame(spark, [{"osm_id": key} for key in "xy"], "registrations")
     maintenance.add_placeholders(work.history, facts, date(2023, 1, 1))
-    report = Refresh(work.history, work.journal, max_vanished_share=0).run(named(a="A", y=None), MONDAY)
+    refresh = Refresh(work.history, work.journal, max_vanished_share=0)
+    report = refresh.run(named(a="A", y=None), MONDAY)
 
     expected = [
         (*version("a", None, "A"), False),
@@ -256,7 +257,8 @@ def test_a_rival_at_any_file_operation_of_a_text_publication_doubles_nothing(spa
 
     def race(path: str, moment: int) -> tuple[list[str], bool]:
         """The runs that published, and whether the rival got to run."""
-        runs, winners, calls = {name: staged(path, name) for name in ("first", "rival")}, [], count()
+        runs = {name: staged(path, name) for name in ("first", "rival")}
+        winners, calls = [], count()
 
         def publish(name: str) -> None:
             with suppress(ConcurrentRunError):

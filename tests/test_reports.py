@@ -108,7 +108,8 @@ def test_only_unambiguous_handovers_link_ids(run):
 
 def test_churn_goes_to_the_new_region_unless_the_unit_vanished(run):
     first = [unit("same", l4="r"), unit("gone", l4="r"), unit("moves", l4="r"), unit("skipped", 7)]
-    second = [unit("same", 9, on=SECOND, l4="r"), unit("moves", on=SECOND, l4="s"), unit("new", on=SECOND)]
+    second = [unit("same", 9, l4="r"), unit("moves", l4="s"), unit("new")]
+    second = [row | {"extract_date": SECOND} for row in second]
     expected = [(SECOND, "r", 0, 1, 0, 1), (SECOND, "s", 0, 0, 1, 0), (SECOND, None, 1, 0, 0, 0)]
     assert_same_rows(run(series.region_churn, extract_series=first + second), expected)
 
@@ -144,7 +145,8 @@ def test_rows_below_a_unit_outvote_it_and_a_tie_goes_to_the_least_id(run):
 
 def test_siblings_clash_despite_case_and_spaces_but_not_despite_accents(run):
     names = {"9": " НОВЫЙ  Ям", "10": "новый ям", "11": "новый\u00a0ям", "12": "Cafe", "13": "Café"}
-    rows = [unit(osm_id, name=name, l4="p") for osm_id, name in (names | {"14": " ", "15": ""}).items()]
+    names |= {"14": " ", "15": ""}
+    rows = [unit(osm_id, name=name, l4="p") for osm_id, name in names.items()]
     rows += [unit("16", name="Cafe", l4="q"), unit("17", name="Cafe"), unit("18", name="Cafe")]
     found = run(deliveries.sibling_name_clashes, admin_extract=rows + rows)
     assert_same_rows(found, [("p", "новый ям", 2, "10", "9")])
@@ -172,8 +174,10 @@ def test_a_gap_of_31_days_is_closed_but_not_one_of_32_or_one_with_a_change(run):
 
 def test_drift_compares_each_delivery_with_the_edits_made_by_its_day(run):
     history = [version(osm_id, None, "A") for osm_id in ("same", "edited", "missing")]
-    edit = {"osm_id": "edited", "op": "upsert", "name": "B", "changed_at": datetime(2024, 7, 9, tzinfo=UTC)}
+    between = datetime(2024, 7, 9, tzinfo=UTC)
+    edit = {"osm_id": "edited", "op": "upsert", "name": "B", "changed_at": between}
     delivered = {"same": "A", "edited": "B", "extra": "A"}
     rows = [unit(key, 8, name, on) for key, name in delivered.items() for on in (FIRST, SECOND)]
-    found = run(series.feed_delivery_drift, admin_history=history, unit_changes=[edit], extract_series=rows)
+    tables = {"admin_history": history, "unit_changes": [edit], "extract_series": rows}
+    found = run(series.feed_delivery_drift, **tables)
     assert_same_rows(found, [(FIRST, 1, 1, 1, 1), (SECOND, 2, 0, 1, 1)])

@@ -175,7 +175,9 @@ def last_written(table: BatchTable) -> DataFrame:
         (DeliveryHistory, "extract_series", "extract_date", "osm_id"),
     ],
 )
-def test_one_row_from_the_first_day_writes_only_its_own_key(spark, tmp_path, sample_dir, kind, source, time, key):
+def test_one_row_from_the_first_day_writes_only_its_own_key(
+    spark, tmp_path, sample_dir, kind, source, time, key
+):
     rows = read_table(spark, sample_dir, source)
     oldest = rows.dropna(subset=["osm_id", "name", time]).orderBy(time, "osm_id").first().asDict()
     late = frame(spark, [oldest | {"name": "Late", "change_id": -1, "level": 9}], source)
@@ -193,7 +195,9 @@ def test_one_row_from_the_first_day_writes_only_its_own_key(spark, tmp_path, sam
     ],
     ids=["versions", "bursts", "deliveries"],
 )
-def test_rows_in_any_order_give_the_same_result_across_folds(spark, tmp_path, awkward_dir, monkeypatch, kind, source, statement):
+def test_rows_in_any_order_give_the_same_result_across_folds(
+    spark, tmp_path, awkward_dir, monkeypatch, kind, source, statement
+):
     monkeypatch.setattr(tables, "_FOLD_SHARE", 100)
     monkeypatch.setattr(tables, "_MAX_PENDING_BATCHES", 2)
     rows = read_table(spark, awkward_dir, source)
@@ -205,7 +209,8 @@ def test_a_log_keeps_a_short_manifest_and_frees_merged_folders(spark, tmp_path,
     monkeypatch.setattr(tables, "_KEPT_SNAPSHOTS", 3)
     log = LogTable(spark, str(tmp_path))
     for batch_id in range(24):
-        logged = log.append(spark.range(2 * batch_id, 2 * batch_id + 2, 1, 1), batch_id, F.col("id") % 2)
+        two_rows = spark.range(2 * batch_id, 2 * batch_id + 2, numPartitions=1)
+        logged = log.append(two_rows, batch_id, F.col("id") % 2)
         assert len(logged.own_parts) == 2 and len(logged.parts) <= 16
     assert_same_rows(log.read_section("1"), [(n,) for n in range(1, 48, 2)])
     assert len(list(tmp_path.glob("data/*/section=1"))) < 16
