@@ -5,17 +5,14 @@
    of the hash range proves that for most sets, and only the others go on.
 3. Their n-grams are put in one global order, rarest first. Two similar sets then share a token
    within a short prefix of each.
-4. Each prefix token is assigned to the least set that has it, its anchor, and every set travels to
-   the anchors of its prefix. A large gathering is cut into blocks that meet pairwise.
-5. Each meeting is joined in a `SetTrie` and returns one row per set, not one per pair.
+4. `Gatherings` brings the sets that share such a token together and joins them in prefix trees.
 
 No step loses a link. N-grams are compared by 56-bit hashes and whole sets by 128-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from placeledger.llm.gatherings import Gatherings
 from placeledger.llm.ragged import Ragged
-from placeledger.llm.set_trie import SetTrie
 from placeledger.llm.texts import code_points, map_texts, record, shingle_hashes, spaced_words
-from placeledger.operators.links import label_components
 from placeledger.operators.skew import join_narrow, lookup
 from placeledger.scratch import materialize, materialize_and_measure
 
@@ -36,9 +32,6 @@ _HASH_BITS = 56
 _CLASSES_PER_DOUBLING = 3
 # By how much the counted part of the hash range exceeds the share in which linked sets may differ.
 _WITNESS_MARGIN = 0.1
-# What a set adds to its block's load beside its tokens; it bounds the sets in a block.
-_TOKENS_PER_SET = 256
-_LINK_FIELDS = ("node", "hub", "n_links")
 
 
 @dataclass(frozen=True)
@@ -80,13 +73,15 @@ def near_duplicate_groups(
 
     The component is the least id reachable through links, the row's own included, and `n_links`
     counts the other rows that it links with directly. Rows with equal or null ids are separate
-    documents; a component is null only if all its ids are. Texts count whole, however long; an empty
-    table gives no rows, and other columns are ignored. A task holds two blocks of about
+    documents; a component is null only if all its ids are. Texts count whole, however long; an
+    empty table gives no rows, and other columns are ignored. A task holds two blocks of about
     `block_tokens` n-grams at a time.
     """
-    groups = _grouped_rows(docs, similarity, block_tokens)
-    return groups.select(
-        "key.doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"), "n_links"
+    return _grouped_rows(docs, similarity, block_tokens, Gatherings.counted_components).select(
+        "key.doc_id",
+        "n_shingles",
+        F.col("keeper.doc_id").alias("component_id"),
+        (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
     )
 
 
@@ -96,10 +91,11 @@ def drop_near_duplicates(
     """Keep, with all its columns, one row of each of the `near_duplicate_groups`.
 
     It is a row with the least id, null last. Of rows that agree in both id and text only one stays,
-    even if they have no words. No column name clashes, and an empty table stays empty.
+    even if they have no words. No column name clashes, and an empty table stays empty. Links are
+    not counted, so sets that are known to be connected are not compared.
     """
     exceptions, (n_exceptions, n_repeated) = materialize_and_measure(
-        _grouped_rows(docs, similarity, block_tokens)
+        _grouped_rows(docs, similarity, block_tokens, Gatherings.components)
         .groupBy("key", (F.col("key") == F.col("keeper")).alias("stays"))
         .count()
         .where("count > 1 OR NOT stays"),
@@ -120,8 +116,18 @@ def _row_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("hash"))
 
 
-def _grouped_rows(docs: DataFrame, similarity: Similarity, block_tokens: int) -> DataFrame:
-    """Each row's `key`, `n_shingles`, `n_links`, and `keeper`, the least key of its component."""
+def _grouped_rows(
+    docs: DataFrame,
+    similarity: Similarity,
+    block_tokens: int,
+    connect: Callable[[Gatherings], DataFrame],
+) -> DataFrame:
+    """Each row's `key`, `n_shingles` and `keeper`, the least key of its component.
+
+    Its class adds `copies` and the columns of `connect`, which may be null if it has no links.
+    """
+    if block_tokens < 1:
+        raise ValueError("block_tokens must be positive")
 
     def summarize(texts: pa.StringArray) -> pa.Array:
         sets = similarity.sets(texts)
@@ -140,14 +146,9 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, block_tokens: int) ->
     )
     representatives = join_narrow(texts, classes.select("key", "node"), n_classes, "key")
     ordered = _ordered_sets(representatives, classes, similarity)
-    links = _join_in_tries(_meetings(ordered, similarity, block_tokens), similarity.ratio)
-    found = lookup(members, _class_components(classes, links), ["digest"])
-    return found.select(
-        "key",
-        "n_shingles",
-        F.coalesce("keeper", "key").alias("keeper"),
-        F.zeroifnull("n_links").alias("n_links"),
-    )
+    linked = connect(Gatherings(ordered, similarity.ratio, block_tokens))
+    found = lookup(members, _with_keepers(classes.drop("n_shingles"), linked), ["digest"])
+    return found.withColumn("keeper", F.coalesce("keeper", "key"))
 
 
 def _isolated_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -191,94 +192,15 @@ def _ordered_sets(texts: DataFrame, classes: DataFrame, similarity: Similarity)
         .groupBy("node")
         .agg(F.sort_array(F.collect_set(token)).alias("tokens"))
         .join(classes.select("node", "n_shingles", "copies"), "node")
-        .where(F.size("tokens") >= similarity.least_overlap())
+        .withColumn("prefix_length", F.size("tokens") - similarity.least_overlap() + 1)
+        .where("prefix_length > 0")
     )
 
 
-def _meetings(ordered: DataFrame, similarity: Similarity, block_tokens: int) -> DataFrame:
-    """A copy of each set for each meeting that it attends, with the `entries` that lead it there.
-
-    A meeting is an `anchor` and two of its blocks, `low` and `high`, which may be the same.
-    """
-    prefix = F.slice("tokens", 1, (F.size("tokens") - similarity.least_overlap() + 1).cast("int"))
-    load = F.size("tokens") + _TOKENS_PER_SET
-    prefixes = ordered.select("node", load.alias("load"), prefix.alias("prefix")).select(
-        "node", "load", F.explode("prefix").alias("token")
-    )
-    anchors = prefixes.groupBy("token").agg(F.min("node").alias("anchor"), F.count("*").alias("n"))
-    seats = materialize(
-        lookup(prefixes, anchors.where("n > 1").drop("n"), ["token"], "inner")
-        .groupBy("anchor", "node", "load")
-        .agg(F.collect_list("token").alias("entries"))
-    )
-    n_blocks = F.least(F.count("*"), F.ceil(F.sum("load") / block_tokens))
-    large = seats.groupBy("anchor").agg(n_blocks.alias("n_blocks")).where("n_blocks > 1")
-    block = F.pmod(F.xxhash64("node"), "n_blocks")
-    return (
-        lookup(seats, large, ["anchor"])
-        .fillna({"n_blocks": 1})
-        .join(ordered, "node")
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .select(
-            "anchor",
-            F.least(block, "other_block").alias("low"),
-            F.greatest(block, "other_block").alias("high"),
-            (block > F.col("other_block")).alias("is_probe"),
-            *("node", "n_shingles", "copies", "tokens", "entries"),
-        )
-    )
-
-
-def _join_in_tries(meetings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per meeting and linked `node`: its `n_links` there, and the least node reached, its `hub`."""
-
-    def attendees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            *numbers, tokens, entries = batch.columns
-            lists = map(Ragged.from_arrow, (tokens, entries))
-            yield from zip(*(column.to_pylist() for column in numbers), *lists)
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, low, high), rows in groupby(attendees(batches), key=lambda row: row[:3]):
-            is_probe, nodes, sizes, copies, tokens, entries = list(zip(*rows))[3:]
-            n_stored = is_probe.count(False)
-            if low == high or 0 < n_stored < len(nodes):
-                sets, entries = Ragged.of_rows(tokens), np.concatenate(entries)
-                trie = SetTrie(sets, np.array(sizes), n_stored, entries, threshold)
-                yield _summarize_links(trie, np.array(nodes), np.array(copies))
-
-    place = ("anchor", "low", "high")
-    seated = meetings.repartition(*place).sortWithinPartitions(*place, "is_probe")
-    return seated.mapInArrow(join, ", ".join(f"{name} bigint" for name in _LINK_FIELDS))
-
-
-def _summarize_links(trie: SetTrie, nodes: np.ndarray, copies: np.ndarray) -> pa.RecordBatch:
-    hubs, n_links = nodes.copy(), np.zeros_like(copies)
-    for row, partners in trie.similar_pairs():
-        n_links[row] += copies[partners].sum()
-        n_links[partners] += copies[row]
-        apart = hubs[partners][hubs[partners] != hubs[row]]
-        if apart.size:
-            joined = np.append(apart, hubs[row])
-            hubs[np.isin(hubs, joined)] = joined.min()
-    return pa.record_batch([part[n_links > 0] for part in (nodes, hubs, n_links)], _LINK_FIELDS)
-
-
-def _class_components(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each class's `digest`, the `keeper` of its component, and `n_links` for each of its rows."""
-    edges = links.groupBy("node", "hub").agg(F.sum("n_links").alias("n_links"))
-    linked = (
-        label_components(edges.withColumn("start", F.col("node")), "start", "hub")
-        .groupBy("node")
-        .agg(F.min("component").alias("component"), F.sum("n_links").alias("n_links"))
-    )
+def _with_keepers(classes: DataFrame, linked: DataFrame) -> DataFrame:
+    """Replace each class's own `key` by the `keeper` of its component."""
     labelled = materialize(
-        classes.join(linked, "node", "left").select(
-            "digest",
-            "key",
-            F.coalesce("component", "node").alias("component"),
-            (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-        )
+        classes.join(linked, "node", "left").withColumn("component", F.nvl("component", "node"))
     )
     keepers = labelled.groupBy("component").agg(F.min("key").alias("keeper"))
-    return lookup(labelled, keepers, ["component"], "inner").select("digest", "keeper", "n_links")
+    return lookup(labelled.drop("key"), keepers, ["component"], "inner")

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from placeledger.llm import set_trie
+from placeledger.llm import gatherings, set_trie
 from placeledger.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups
 from placeledger.llm.queries import TRIGRAM_COMPONENTS_SQL, trigram_components
 from placeledger.llm.ragged import Ragged
@@ -136,6 +136,31 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows(survivors, [(*row, *["clutter"] * 3) for row in kept])
 
 
+def test_skipping_connected_sets_loses_no_link(spark):
+    rows, similarity = list(enumerate(text for _, text in tangled_corpus())), Similarity(5, 0.8)
+    survivors = drop_near_duplicates(frame(spark, rows), similarity, block_tokens=700)
+    keepers = {component for _, _, component, _ in brute_force(rows, similarity)}
+    assert_same_rows(survivors, [rows[keeper] for keeper in keepers])
+
+
+def test_a_close_family_is_connected_without_all_its_blocks_meeting(spark, monkeypatch):
+    n_sets, join, sent = 600, gatherings._join_in_tries, []
+
+    def counting(attendees, threshold):
+        sent.append(attendees.count())
+        return join(attendees, threshold)
+
+    monkeypatch.setattr(gatherings, "_join_in_tries", counting)
+    rng = random.Random(19)
+    family = [(n, [0, *sorted(rng.sample(range(1, 103), 100))]) for n in range(n_sets)]
+    sets = frame(spark, family, "node bigint, tokens array<bigint>").selectExpr(
+        "*", "1 AS prefix_length", "size(tokens) AS n_shingles", "1L AS copies"
+    )
+    found = gatherings.Gatherings(sets, Fraction(4, 5), block_tokens=5_000).components()
+    assert_same_rows(found, [(n, 0) for n in range(n_sets)])
+    assert sum(sent) < 6 * n_sets
+
+
 def test_the_sample_has_the_components_that_its_sql_states(spark, sample_dir):
     expected = run_sql(TRIGRAM_COMPONENTS_SQL, sample_dir)
     assert_same_rows(trigram_components(spark, sample_dir), expected)
