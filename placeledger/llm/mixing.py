@@ -16,13 +16,15 @@ from placeledger.llm.running_totals import with_running_total
 from placeledger.operators.skew import join_narrow
 from placeledger.scratch import materialize, materialize_and_measure
 
+_QUEUE_ORDER = ("epoch", "lot", "size", "number")
+
 
 @dataclass(frozen=True)
 class Mix:
     """A planned mix.
 
-    `numbered` holds each input `row` with its `number`, `queue` and `size`. `targets` has a row for
-    each of `n_sources` queues, and `schedule` one for each time that a document is taken.
+    `numbered` holds each input `row` with its `number`, `queue`, `lot` and `size`. `targets` has a
+    row for each of `n_sources` queues, and `schedule` one for each time that a document is taken.
     """
 
     numbered: DataFrame
@@ -38,17 +40,26 @@ class Mix:
         taken = self.numbered.select("number", "row").join(self.schedule, "number")
         return taken.select("position", "finish_time", "epoch", "row")
 
+    def rows(self) -> DataFrame:
+        """The rows of `documents` with their own columns, in no order, which saves moving them."""
+        epochs = F.explode(F.array_repeat(F.lit(True), F.col("epochs").cast("int")))
+        return self.usage().select("row", epochs).select("row.*")
+
     def usage(self) -> DataFrame:
         """Each input `row` with its `size`, its `source_size` and `target`, and what is `taken`."""
-        epochs = self.schedule.groupBy("number").agg(F.count("*").alias("epochs"))
-        sized = join_narrow(self.numbered, self.targets, self.n_sources, "queue")
-        return sized.join(epochs, "number", "left").select(
+        # The mix takes the head of every queue, so a queue's last taken place decides all its rows.
+        ends = self.schedule.groupBy("queue").agg(F.max(F.struct(*_QUEUE_ORDER)).alias("end"))
+        queues = self.targets.join(ends, "queue", "left")
+        last_epoch = F.col("end.epoch")
+        place = F.struct(last_epoch, _lot_in(last_epoch).alias("lot"), "size", "number")
+        epochs = F.zeroifnull(last_epoch + (place <= F.col("end")).cast("bigint"))
+        return join_narrow(self.numbered, queues, self.n_sources, "queue").select(
             "row",
             "size",
             "source_size",
             "target",
-            (F.zeroifnull("epochs") * F.col("size")).alias("taken"),
-            F.zeroifnull("epochs").alias("epochs"),
+            (epochs * F.col("size")).alias("taken"),
+            epochs.alias("epochs"),
         )
 
 
@@ -91,17 +102,16 @@ def mix_sources(
     queued = (
         numbered.drop("row")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumn("lot", F.xxhash64("lot", "epoch"))
+        .withColumn("lot", _lot_in(F.col("epoch")))
     )
-    shuffled = ("epoch", "lot", "size", "number")
-    queued = with_running_total(queued, "sent", F.col("size"), shuffled, within=["queue"])
+    queued = with_running_total(queued, "sent", F.col("size"), _QUEUE_ORDER, within=["queue"])
     timed = join_narrow(queued, targets.where("target > 0"), n_sources, "queue").select(
-        (F.col("sent") / F.col("target")).alias("finish_time"), "queue", *shuffled
+        (F.col("sent") / F.col("target")).alias("finish_time"), "queue", *_QUEUE_ORDER
     )
     schedule = (
         with_running_total(timed, "mixed", F.col("size"), timed.columns)
         .where(F.col("mixed") - F.col("size") / 2 <= budget)
-        .selectExpr("number", "epoch", "finish_time", "mixed - size AS position")
+        .selectExpr(*timed.columns, "mixed - size AS position")
     )
     return Mix(numbered, targets, n_sources, schedule)
 
@@ -119,6 +129,11 @@ def _queue() -> Column:
     return F.struct("source")
 
 
+def _lot_in(epoch: Column) -> Column:
+    """What shuffles a queue anew in each epoch."""
+    return F.xxhash64("lot", epoch)
+
+
 def _share_budget(
     numbered: DataFrame, weights: DataFrame, budget: float, max_epochs: int
 ) -> tuple[DataFrame, int]:

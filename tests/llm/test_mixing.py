@@ -59,6 +59,7 @@ def test_every_prefix_of_the_mix_is_fair_and_the_whole_meets_the_budget(any_spar
     times = Counter(entry["row"]["doc_id"] for entry in taken)
     assert all(row["taken"] == row["size"] * times[row["row"]["doc_id"]] for row in usage)
     assert max(times.values()) == 3 and len(usage) == len(rows)
+    assert_same_rows(mix.rows(), [tuple(entry["row"].values()) for entry in taken])
 
 
 def test_the_order_follows_the_seed_and_not_the_partitioning(spark):
@@ -84,7 +85,7 @@ def test_odd_rows_and_sources(spark):
     expected = [(1, 8, 2), (1, 8, 2), (None, 4, 2), (2, 0, 2), (3, 0, 2)]
     expected += [(4, 0, 0), (5, 0, 0), (6, 0, 0)]
     assert_same_rows(mix.usage().select("row.doc_id", "taken", "epochs"), expected)
-    assert mix.documents().select("row.*").columns == docs.columns
+    assert mix.documents().select("row.*").columns == mix.rows().columns == docs.columns
 
 
 def test_weights_are_dealt_by_code_point_with_null_last(spark):
