@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Numbers have their widest type, as which Parquet files of any narrower one can be read too.
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "embeddings": "vec_id bigint, embedding array<double>, label bigint",
 }
 
 
