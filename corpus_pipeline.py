@@ -2,45 +2,66 @@
 
 Each stage takes the session, all documents that the stage before it kept, and the folder of the
 tables, where the classifiers find their labels. All but the last return the columns they were
-given. The operators' docstrings say what happens to nulls, repeated rows and empty texts; an empty
-table passes through every stage as an empty table.
+given, whatever their names. Every stage reads whole texts, however long, treats a null text as the
+empty one, and turns an empty table into an empty table.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placeledger.llm import recipe
 from placeledger.llm.jaccard import Similarity, drop_near_duplicates
+from placeledger.llm.stages import run_stages
 from placeledger.llm.tables import read_table
-from placeledger.scratch import materialize
 from placeledger.session import build_session
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality model rejects. Without labels, all stay."""
+    """Drop the documents that the quality model rejects.
+
+    Only the text decides, so repeated rows share their fate and a null id does no harm. A score
+    exactly on the threshold stays, and so does everything if there are no labels.
+    """
     model = recipe.quality_model(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.score() >= recipe.DECISION_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest examples vote toxic. Without labels, all stay."""
+    """Drop the documents that their nearest examples vote toxic.
+
+    Only the text decides, so repeated rows share their fate and a null id does no harm. A score
+    exactly on the threshold goes. Without labels, everything stays.
+    """
     model = recipe.toxicity_model(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.score() < recipe.DECISION_SCORE)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by a Jaccard similarity of 0.8 on word 5-grams."""
+    """Keep the least id of each group linked by a Jaccard similarity of 0.8 on word 5-grams.
+
+    A null id comes last. Texts without words link with nothing and stay, but of rows that agree in
+    both id and text only one does.
+    """
     return drop_near_duplicates(docs, Similarity(width=5, threshold=0.8))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the weighted mix takes it: never, once or twice."""
+    """Return each document as often as the weighted mix takes it: never, once or twice.
+
+    Null is a source like any other, rows with equal or null ids are separate documents, and equal
+    finish times go by source. A wordless text costs nothing; a source of only such is left out.
+    """
     return recipe.word_mix(docs, ["*"]).documents().select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row, repeats included, into the pieces of training sequences, with their ids."""
+    """Cut every row into the pieces of training sequences, with their token ids.
+
+    The column `copy` tells apart rows with equal or null ids. An empty text is just the end id, and
+    of equally related documents the least id joins a window first.
+    """
     return recipe.packed_pieces(docs)
 
 
@@ -53,21 +74,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, writing each result as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`, writing each result as Parquet for the next to read.
+
+    Given a `work_dir`, the results are kept there, and a run that stopped can be resumed.
+    """
+    return run_stages(spark, STAGES, sf_dir, work_dir)
 
 
 def main() -> None:
-    """Run the pipeline on the folder named on the command line and write the pieces."""
+    """Run or resume the pipeline on the folders named on the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder of the Parquet tables `documents` and `labels`")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("work", help="folder for each stage's result; `packing` gets the pieces")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("placeledger").setLevel(logging.INFO)
+    run(build_session(), arguments.tables, arguments.work)
 
 
 if __name__ == "__main__":

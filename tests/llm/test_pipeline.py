@@ -4,12 +4,16 @@ import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
 import corpus_pipeline
+from placeledger.errors import InputError
 from placeledger.llm import queries
+from placeledger.llm.stages import run_stages
 from placeledger.llm.tables import read_table
 from placeledger.scratch import materialize
 from tests.llm.support import prose, with_clutter, write_tables
-from tests.support import records_of
+from tests.support import assert_same_rows, records_of
 
 CLEAN, JUNK = set(range(200)), set(range(200, 240))
 TOXIC, COPIES = set(range(240, 280)), set(range(280, 300))
@@ -49,6 +53,48 @@ def test_each_stage_does_its_part_and_passes_its_columns_on(spark, tmp_path):
     assert Counter(piece["doc_id"] for piece in pieces if piece["start"] == 0) == ids["mixing"]
 
 
+def test_every_stage_gives_odd_rows_their_stated_fate(spark, tmp_path):
+    long_text = "word " * 100_000
+    repeated, blank = (1, long_text, "en", "web", 5), (None,) * 5
+    wordless = [(3, "", "en", "web", 0), (4, None, None, "web", None)]
+    rows = [repeated, repeated, (2, long_text, None, "web", None), *wordless, blank]
+    folder = write_tables(tmp_path, documents=rows)
+    docs = read_table(spark, folder, "documents")
+    with ThreadPoolExecutor(3) as pool:
+        results = pool.map(lambda s: s[1](spark, docs, folder).toArrow(), corpus_pipeline.STAGES)
+    good, clean, unique, mixed, pieces = results
+
+    assert_same_rows(good, rows)
+    assert_same_rows(clean, rows)
+    assert_same_rows(unique, [repeated, *wordless, blank])
+    assert mixed["text"].to_pylist().count(long_text) == 5
+    assert set(mixed["source"].to_pylist()) == {"web"}
+    tokens = pieces.group_by(["doc_id", "copy"]).aggregate([("length", "sum")])
+    whole = [(1, 0, 100_001), (1, 1, 100_001), (2, 0, 100_001)]
+    assert_same_rows(tokens, [*whole, (3, 0, 1), (4, 0, 1), (None, 0, 1)])
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path):
+    folder = write_tables(tmp_path, documents=[(n, "text") for n in range(6)])
+    work_dir, begun = str(tmp_path / "work"), []
+
+    def keeping(condition: str):
+        def stage(_session, docs, _folder):
+            begun.append(condition)
+            return materialize(docs).where(condition)
+
+        return stage
+
+    even, failing = ("even", keeping("doc_id % 2 = 0")), "assert_true(doc_id < 4) IS NULL"
+    with pytest.raises(Exception, match="is not true"):
+        run_stages(spark, [even, ("positive", keeping(failing))], folder, work_dir)
+    stages = [even, ("positive", keeping("doc_id > 0"))]
+    assert_same_rows(run_stages(spark, stages, folder, work_dir).select("doc_id"), [(2,), (4,)])
+    assert begun == ["doc_id % 2 = 0", failing, "doc_id > 0"]
+    with pytest.raises(InputError, match="name a new folder"):
+        run_stages(spark, stages, f"{folder}/other", work_dir)
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = write_tables(tmp_path)
     jobs = [
