@@ -84,8 +84,8 @@ def test_held_out_reviews_change_no_score_of_an_edit(spark, sample_dir, tmp_path
     labels = read_table(spark, sample_dir, "change_reviews")
     misled = labels.withColumn("harmful", F.expr("if(change_id % 4 = 0, 1 - harmful, harmful)"))
     honest, other = (
-        column_by_id(harmful_edits.learn(feed, given, history, str(tmp_path)), "score")
-        for given in (labels, misled)
+        column_by_id(harmful_edits.learn(feed, given, history, str(tmp_path / name)), "score")
+        for name, given in (("honest", labels), ("misled", misled))
     )
     assert len(set(honest.values())) > 100 and other == pytest.approx(honest, abs=1e-6)
 
