@@ -53,7 +53,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null is a source like any other, rows with equal or null ids are separate documents, and equal
     finish times go by source. A wordless text costs nothing; a source of only such is left out.
     """
-    return recipe.word_mix(docs, ["*"]).documents().select("row.*")
+    return recipe.word_mix(docs, ["*"]).rows()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
