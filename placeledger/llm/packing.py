@@ -20,6 +20,7 @@ from placeledger.llm.running_totals import with_running_total
 from placeledger.llm.tokenizing import Encoder
 from placeledger.operators.skew import join_narrow
 from placeledger.scratch import materialize_and_measure
+from placeledger.session import shuffle_partitions
 
 # The customary BM25 parameters: saturation of term counts, and weight of document length.
 _K1, _B = 1.2, 0.75
@@ -117,7 +118,9 @@ def pack_documents(
     return (
         _with_copy_numbers(tokenized)
         .select("doc_id", "copy", "ids")
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "copy"), n_shards))
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "copy"), n_shards).cast("int"))
+        # Hashing the shard numbers would give some tasks several shards and others none.
+        .repartitionById(min(n_shards, shuffle_partitions(docs.sparkSession)), "shard")
         .groupBy("shard")
         .applyInArrow(pack_shard, f"doc_id {id_type}, {numbers}, token_ids binary")
     )

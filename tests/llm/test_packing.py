@@ -21,7 +21,7 @@ from placeledger.llm.ragged import Ragged
 from placeledger.llm.recipe import PACKING_TOKENIZER, tokenizer_path
 from placeledger.llm.tokenizing import Encoder
 from tests.llm.support import ODD_TEXTS, frame, prose, read_rows, with_clutter
-from tests.support import assert_same_rows, records_of
+from tests.support import assert_same_rows, plan_of, records_of, rows_of
 
 FRAGMENTS = [*"aZéßİΣ'.,!<|>1 \n\t\x0b\x1c\x85\u00a0\u0301梦", "'s", "'LL", "<|endoftext|>", "Word"]
 
@@ -103,6 +103,14 @@ def test_every_token_of_every_row_lies_in_exactly_one_piece(any_spark, encoder,
     assert_same_rows(again, [tuple(piece.values()) for piece in pieces])
 
 
+def test_one_shuffle_deals_the_shards_to_the_tasks_in_turn(spark, encoder):
+    docs = frame(spark, [(n, "one two three") for n in range(800)])
+    pieces = pack_documents(docs, encoder, window=64, shard_tokens=1_000)
+    placed = pieces.selectExpr("spark_partition_id() AS task", "sequence_id >> 32 AS shard")
+    assert plan_of(pieces).count("Exchange") == 1
+    assert Counter(task for task, _ in rows_of(placed)) == dict.fromkeys(range(8), 2)
+
+
 def test_windows_hold_one_topic_and_no_text_twice(spark, encoder):
     rng = random.Random(15)
     topics = ["cat dog horse cow pig", "red blue green pink gold", "sun moon star sky rain"]
