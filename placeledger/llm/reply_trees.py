@@ -34,7 +34,8 @@ def format_reply_trees(
     Null is a tree like any other. A null or NaN score counts as 0, and a null role or text as
     empty. A message whose parent is null or missing is a root. Messages without an id, on a cycle
     or below one are on no path. Of rows with one id the best scored stays, then the least by
-    parent, role and text. Other columns are ignored.
+    parent, role and text. Texts are kept whole, however long, an empty table has no paths, and
+    other columns are ignored.
     """
     if branches is not None and branches < 1:
         raise ValueError("branches must be positive or None")
