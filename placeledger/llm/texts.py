@@ -46,6 +46,9 @@ def map_texts(
 
     @F.arrow_udf(result_type)
     def in_chunks(*columns: pa.Array) -> pa.Array:
+        # A worker outlives its tasks, and its allocators would keep the peak of each one.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         sizes = sum(pc.binary_length(column).to_numpy() for column in columns[:n_texts])
         chunks = portions(sizes, chunk_bytes)
         return pa.concat_arrays([compute(*(part[rows] for part in columns)) for rows in chunks])
