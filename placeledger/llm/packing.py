@@ -1,62 +1,39 @@
 """Packing documents into training sequences so that lexically related ones share a window.
 
-Documents are dealt evenly into shards of bounded size, and each shard gets a BM25 inverted index
-over token ids, weighted by the statistics of the whole corpus. A window starts with a seed document
-and is filled with the unused documents that the index ranks highest for it. The document that
-overflows is cut, and its rest seeds the next window, so only a shard's last window has padding.
+A window starts with a seed document and is filled with the unused documents of the whole corpus
+that BM25 ranks highest for it. The document that overflows is cut. Its rest stays unused and is
+first in line to seed a window, so only the last window has padding.
+
+Seeds search in blocks. A window that runs out of hits stays open and searches again with the next
+block, so it never settles for a document while a better one is unused.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import islice
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeledger.llm.ragged import Ragged, portions
+from placeledger.llm.bm25 import (
+    TOKENS_PER_ROW,
+    CorpusSearch,
+    CorpusStatistics,
+    as_ragged,
+    document_frequencies,
+)
 from placeledger.llm.running_totals import with_running_total
 from placeledger.llm.tokenizing import Encoder
 from placeledger.operators.skew import join_narrow
-from placeledger.scratch import materialize_and_measure
+from placeledger.scratch import interim_scope, materialize, materialize_and_measure, new_folder
 from placeledger.session import shuffle_partitions
+from placeledger.sources.storage import Storage
 
-# The customary BM25 parameters: saturation of term counts, and weight of document length.
-_K1, _B = 1.2, 0.75
-# What a document adds to its shard's load beside its tokens; it bounds the rows of a shard.
-_TOKENS_PER_ROW = 16
-_PIECE_FIELDS = ("sequence_id", "offset", "start", "length")
-
-
-@dataclass(frozen=True)
-class CorpusStatistics:
-    """The inverse document frequency of each token id, and the mean tokens per document."""
-
-    idf: np.ndarray
-    mean_length: float
-
-
-class Bm25Index:
-    """An inverted index over the token ids of one shard's documents."""
-
-    def __init__(self, docs: Ragged, statistics: CorpusStatistics, query_terms: int):
-        self._query_terms = query_terms
-        self._terms, counts = docs.tally()
-        damping = self._terms.spread(_K1 * (1 - _B + _B * docs.lengths / statistics.mean_length))
-        impacts = statistics.idf[self._terms.values] * (_K1 + 1) * counts / (counts + damping)
-        self._impacts = self._terms.holding(impacts.astype(np.float32))
-        by_term = np.argsort(self._terms.values, kind="stable")
-        docs_per_term = np.bincount(self._terms.values, minlength=len(statistics.idf))
-        self._postings = Ragged.of_lengths(self._terms.owners[by_term], docs_per_term)
-        self._posting_impacts = self._impacts.values[by_term]
-
-    def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for a query of the seed's most distinctive terms."""
-        query = self._terms[seed][_highest(self._impacts[seed], self._query_terms)]
-        hits = self._postings.positions(query).values
-        impacts = self._posting_impacts[hits]
-        return np.bincount(self._postings.values[hits], impacts, len(self._terms))
+_PIECE_FIELDS = ("slot", "sequence", "offset", "start", "length")
+_PIECES_PER_WRITE = 200_000
 
 
 def pack_documents(
@@ -66,6 +43,8 @@ def pack_documents(
     window: int = 4096,
     shard_tokens: int = 4_000_000,
     query_terms: int = 32,
+    block_seeds: int = 4096,
+    block_hits: int = 1 << 21,
 ) -> DataFrame:
     """Cut `docs` (`doc_id`, `text`) into pieces that fill sequences of at most `window` tokens.
 
@@ -75,54 +54,68 @@ def pack_documents(
 
     Every token lies in exactly one piece, however long its document. A null or empty text is just
     the end id, and an empty table has no pieces. Rows with equal or null ids are separate
-    documents. Of equally related documents the least id comes first, and identical texts share a
-    window only when nothing else is left. Other columns are ignored, and so is the order of the
-    rows. Larger shards offer closer neighbours; they take about 30 bytes a token.
+    documents. Of equally related texts the one with the least id comes first, and identical texts
+    share a window only when nothing else is left. Other columns are ignored, and so is the order of
+    the rows.
+
+    A task indexes or returns `shard_tokens` at a time, which does not affect what shares a window.
+    One search brings about `block_hits` hits in all for at most `block_seeds` seeds. Every seed is
+    compared with every unused text, so the time grows with the square of the corpus.
     """
-    if min(window, shard_tokens, query_terms) < 1:
-        raise ValueError("window, shard_tokens and query_terms must be positive")
-    dtype = encoder.dtype
-    tokenized, (n_docs, n_bytes) = materialize_and_measure(
+    if min(window, shard_tokens, query_terms, block_seeds, block_hits) < 1:
+        raise ValueError("window, shard_tokens, query_terms and the block sizes must be positive")
+    spark, dtype = docs.sparkSession, encoder.dtype
+    tokenized, (n_docs, n_tokens) = materialize_and_measure(
         docs.select("doc_id", encoder.token_ids("text").alias("ids")).withColumns(
-            {"row": F.monotonically_increasing_id(), "content": F.xxhash64("ids")}
+            {
+                "row": F.monotonically_increasing_id(),
+                "content": F.xxhash64("ids"),
+                "doc_tokens": F.expr(f"length(ids) DIV {dtype.itemsize}"),
+            }
         ),
         F.count("*"),
-        F.zeroifnull(F.sum(F.length("ids"))),
+        F.zeroifnull(F.sum("doc_tokens")),
     )
-    n_tokens = n_bytes // dtype.itemsize
-    frequencies = _document_frequencies(tokenized, dtype, encoder.n_ids)
+    frequencies = document_frequencies(tokenized, dtype, encoder.n_ids)
     idf = np.log1p((n_docs - frequencies + 0.5) / (frequencies + 0.5))
     statistics = CorpusStatistics(idf, n_tokens / max(n_docs, 1))
 
-    def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("copy", "ascending")])
-        encoded = shard["ids"].to_pylist()
-        tokens = _as_ragged(encoded, dtype)
-        filler = _WindowFiller(Bm25Index(tokens, statistics, query_terms), encoded)
-        rows, sequences, *places = np.array(list(filler.pieces(tokens.lengths, window))).T
-        spans = zip(rows, *places[1:])
-        cut = [tokens[row][start : start + n].astype("<u4").tobytes() for row, start, n in spans]
-        return pa.table(
-            {
-                "doc_id": shard["doc_id"].take(rows),
-                "copy": shard["copy"].take(rows),
-                "doc_tokens": tokens.lengths[rows],
-                **dict(zip(_PIECE_FIELDS, [(key[0].as_py() << 32) + sequences, *places])),
-                "token_ids": cut,
-            }
+    slots = materialize(_slots(tokenized, n_docs))
+    texts = slots.where("copies > 0")
+    with interim_scope(spark):
+        distinct = join_narrow(tokenized, texts.select("row", "slot"), n_docs, "row")
+        search = CorpusSearch(distinct, dtype, statistics, shard_tokens, query_terms)
+        sizes = texts.select("slot", "doc_tokens", "copies")
+        filler = _WindowFiller(sizes.toArrow(), n_docs, window)
+        layout = _store(spark, filler.pieces(search, block_seeds, block_hits))
+
+    place = F.struct(*_PIECE_FIELDS[1:])
+    places = layout.groupBy("slot").agg(F.collect_list(place).alias("places"))
+    places = slots.join(places, "slot").select("row", "copy", "places")
+    n_shards = max(1, ceil((n_tokens + TOKENS_PER_ROW * n_docs) / shard_tokens))
+    pieces = materialize(
+        join_narrow(tokenized, places, n_docs, "row")
+        .select("doc_id", "copy", "doc_tokens", "ids", F.inline("places"))
+        .selectExpr(
+            *("doc_id", "copy", "doc_tokens"),
+            f"shiftleft(sequence % {n_shards}, 32) + sequence DIV {n_shards} AS sequence_id",
+            *("offset", "start", "length"),
+            f"substring(ids, 1 + start * {dtype.itemsize}, length * {dtype.itemsize}) AS token_ids",
         )
+    )
+
+    def finish_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        tokens = as_ragged(shard["token_ids"].to_pylist(), dtype)
+        widened = pa.array([ids.astype("<u4").tobytes() for ids in tokens])
+        return shard.drop_columns(["shard", "token_ids"]).append_column("token_ids", widened)
 
-    n_shards = max(1, ceil((n_tokens + _TOKENS_PER_ROW * n_docs) / shard_tokens))
-    numbers = ", ".join(f"{name} bigint" for name in ("copy", "doc_tokens", *_PIECE_FIELDS))
-    id_type = tokenized.schema["doc_id"].dataType.simpleString()
     return (
-        _with_copy_numbers(tokenized)
-        .select("doc_id", "copy", "ids")
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "copy"), n_shards).cast("int"))
+        pieces.withColumn("shard", F.shiftright("sequence_id", 32).cast("int"))
         # Hashing the shard numbers would give some tasks several shards and others none.
-        .repartitionById(min(n_shards, shuffle_partitions(docs.sparkSession)), "shard")
+        .repartitionById(min(n_shards, shuffle_partitions(spark)), "shard")
         .groupBy("shard")
-        .applyInArrow(pack_shard, f"doc_id {id_type}, {numbers}, token_ids binary")
+        .applyInArrow(finish_shard, pieces.schema)
     )
 
 
@@ -139,75 +132,128 @@ def _with_copy_numbers(tokenized: DataFrame) -> DataFrame:
     return join_narrow(tokenized, later, n_rows - n_ids, "row", "left").fillna({"copy": 0})
 
 
+def _slots(tokenized: DataFrame, n_docs: int) -> DataFrame:
+    """Give each row a `slot` from 0: texts go by their least id, and their copies follow them.
+
+    The first row of a text has the number of its `copies`, and the others have 0.
+    """
+    keys = _with_copy_numbers(tokenized).select(
+        *("row", "copy", "doc_tokens"),
+        F.struct("doc_id", "copy").alias("name"),
+        F.struct("content", "doc_tokens").alias("text"),
+    )
+    texts = keys.groupBy("text").agg(F.min("name").alias("least"), F.count("*").alias("copies"))
+    named = materialize(join_narrow(keys, texts, n_docs, "text"))
+    return with_running_total(named, "nth", F.lit(1), ["least", "name"]).selectExpr(
+        "row", "copy", "doc_tokens", "nth - 1 AS slot", "if(name = least, copies, 0) AS copies"
+    )
+
+
+def _store(spark: SparkSession, pieces: Iterator[tuple[int, ...]]) -> DataFrame:
+    """Write the pieces, as they come, to a table that lasts until the application ends."""
+    folder, n_written = new_folder(spark, "layout"), _PIECES_PER_WRITE
+    while n_written == _PIECES_PER_WRITE:
+        rows = np.fromiter(islice(pieces, _PIECES_PER_WRITE), (np.int64, len(_PIECE_FIELDS)))
+        spark.createDataFrame(pa.table(list(rows.T), _PIECE_FIELDS)).write.parquet(folder, "append")
+        n_written = len(rows)
+    Storage(spark, folder).discard_at_exit(folder)
+    return spark.read.parquet(folder)
+
+
+@dataclass
+class _Window:
+    sequence: int
+    seed: int
+    size: int
+    offset: int = 0
+    texts: set[int] = field(default_factory=set)
+
+
 class _WindowFiller:
-    """Tracks which documents of a shard are unused, and which of those may join the open window."""
-
-    def __init__(self, index: Bm25Index, encoded: list[bytes]):
-        self._index = index
-        self._unused = np.ones(len(encoded), bool)
-        self._eligible = self._unused.copy()
-        self._next_copy, last_copy = {}, {}
-        for doc, ids in enumerate(encoded):
-            if ids in last_copy:
-                self._next_copy[last_copy[ids]] = doc
-                self._eligible[doc] = False
-            last_copy[ids] = doc
-
-    def pieces(self, lengths: np.ndarray, window: int) -> Iterator[tuple[int, ...]]:
-        """Yield each piece as its document followed by the `_PIECE_FIELDS`."""
-        sequence, offset, finished, neighbours = 0, 0, [], None
-        for _ in range(len(lengths)):
-            doc = next(neighbours) if offset else int(self._unused.argmax())
-            self._unused[doc] = False
-            start, end = 0, int(lengths[doc])
-            while start < end:
-                if not offset:
-                    neighbours = self._neighbours(doc)
-                length = min(end - start, window - offset)
-                yield doc, sequence, offset, start, length
-                start, offset = start + length, offset + length
-                if start == end and doc in self._next_copy:
-                    finished.append(doc)
-                if offset == window:
-                    self._eligible[[self._next_copy[done] for done in finished]] = True
-                    sequence, offset, finished = sequence + 1, 0, []
-
-    def _neighbours(self, seed: int) -> Iterator[int]:
-        """The eligible unused documents, best first and ranked only as far as they are needed."""
-        candidates = np.flatnonzero(self._unused & self._eligible)
-        scores = self._index.scores(seed)[candidates]
-        n_given = 0
-        while n_given < len(candidates):
-            best = _highest(scores, 8 * (n_given + 2))
-            yield from candidates[best[n_given:]].tolist()
-            n_given = len(best)
-        yield from np.flatnonzero(self._unused).tolist()
-
-
-def _highest(values: np.ndarray, n: int) -> np.ndarray:
-    """The positions of the `n` highest values, highest first, and earlier first among equals."""
-    n = min(n, len(values))
-    contenders = np.flatnonzero(values >= np.partition(values, -n)[-n])
-    return contenders[np.argsort(-values[contenders], kind="stable")[:n]]
-
-
-def _as_ragged(encoded: list[bytes], dtype: np.dtype) -> Ragged:
-    lengths = [len(ids) // dtype.itemsize for ids in encoded]
-    return Ragged.of_lengths(np.frombuffer(b"".join(encoded), dtype), lengths)
-
-
-def _document_frequencies(tokenized: DataFrame, dtype: np.dtype, n_ids: int) -> np.ndarray:
-    """For each token id, the number of documents that hold it. A task sends one count per id."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_ids, np.int64)
-        for batch in batches:
-            encoded = batch["ids"].to_pylist()
-            for rows in portions(np.array([len(ids) for ids in encoded]), 1 << 20):
-                terms, _ = _as_ragged(encoded[rows], dtype).tally()
-                counts += np.bincount(terms.values, minlength=n_ids)
-        yield pa.record_batch({"id": np.flatnonzero(counts), "n_docs": counts[counts > 0]})
-
-    partial_counts = tokenized.select("ids").mapInArrow(count, "id bigint, n_docs bigint")
-    totals = partial_counts.groupBy("id").agg(F.sum("n_docs").alias("n_docs")).toArrow()
-    return np.bincount(totals["id"].to_numpy(), totals["n_docs"].to_numpy(), n_ids)
+    """Tracks the unused tokens of each text, known by its first slot, and the open windows."""
+
+    def __init__(self, texts: pa.Table, n_docs: int, window: int):
+        slots, lengths, copies = (column.to_numpy() for column in texts.columns)
+        self._lengths, self._copies, self._n_used, self._starts = np.zeros((4, n_docs), np.uint32)
+        self._lengths[slots], self._copies[slots] = lengths, copies
+        self._unused = self._copies > 0
+        self._window, self._n_windows = window, 0
+        # The tokens for which no window has been opened yet.
+        self._n_spare = int(lengths @ copies)
+        self._open: list[_Window] = []
+
+    def pieces(
+        self, search: CorpusSearch, block_seeds: int, block_hits: int
+    ) -> Iterator[tuple[int, ...]]:
+        """Yield the `_PIECE_FIELDS` of each piece."""
+        n_seeds = block_seeds
+        while n_unused := int(np.count_nonzero(self._unused)):
+            seeds = self._next_seeds(n_seeds)
+            # The oldest open window must get more than further copies of the texts that it holds.
+            n_held = len(self._open[0].texts) if self._open else 1
+            depth = min(n_unused, ceil(block_hits / len(seeds)) + n_held)
+            hits, is_all = search.nearest(seeds, self._unused, depth), depth == n_unused
+            waiting, self._open = self._open, []
+            for window in waiting:
+                yield from self._fill_chain(window, hits, is_all)
+            for seed in seeds:
+                while self._n_spare and self._unused[seed] and self._unused[hits[seed]].any():
+                    n_open = len(self._open)
+                    yield from self._fill_chain(self._new_window(seed), hits, is_all)
+                    if len(self._open) > n_open:
+                        break
+            # Where seeds compete for the same documents, fewer of them get more hits each.
+            unserved = {window.seed for window in self._open}
+            n_served = sum(not self._unused[seed] and seed not in unserved for seed in seeds)
+            n_seeds = min(block_seeds, max(ceil(n_seeds / 2), 2 * n_served))
+
+    def _next_seeds(self, n: int) -> list[int]:
+        """The seeds of the open windows, then the texts that were cut, then the least unused."""
+        waiting = [window.seed for window in self._open]
+        cut, unused = (np.flatnonzero(marks)[:n].tolist() for marks in (self._starts, self._unused))
+        return list(dict.fromkeys(waiting + cut + unused if self._n_spare else waiting))[:n]
+
+    def _new_window(self, seed: int) -> _Window:
+        window = _Window(self._n_windows, seed, min(self._window, self._n_spare))
+        self._n_windows += 1
+        self._n_spare -= window.size
+        return window
+
+    def _fill_chain(
+        self, window: _Window, hits: dict[int, np.ndarray], is_all: bool
+    ) -> Iterator[tuple[int, ...]]:
+        """Fill a window, and those that the rests of cut documents seed, as far as the hits go."""
+        while True:
+            for text in self._candidates(window, hits.get(window.seed), is_all):
+                yield self._take(text, window)
+                if window.offset == window.size:
+                    break
+            else:
+                self._open.append(window)
+                return
+            fills_alone = self._lengths[text] - self._starts[text] >= self._window
+            if not (self._n_spare and self._starts[text] and (fills_alone or text in hits)):
+                return
+            window = self._new_window(text)
+
+    def _candidates(self, window: _Window, hits: np.ndarray | None, is_all: bool) -> Iterator[int]:
+        """The seed and its unused hits; if those are all texts, then also their further copies."""
+        if not window.offset:
+            yield window.seed
+        if hits is None:
+            return
+        yield from (text for text in map(int, hits[self._unused[hits]]) if text not in window.texts)
+        while is_all and len(hits := hits[self._unused[hits]]):
+            yield from hits.tolist()
+
+    def _take(self, text: int, window: _Window) -> tuple[int, ...]:
+        """Move as much of a text's next copy into the window as fits."""
+        start, end = int(self._starts[text]), int(self._lengths[text])
+        length = min(end - start, window.size - window.offset)
+        piece = text + int(self._n_used[text]), window.sequence, window.offset, start, length
+        window.offset += length
+        window.texts.add(text)
+        self._starts[text] = (start + length) % end
+        self._n_used[text] += start + length == end
+        self._unused[text] = self._n_used[text] < self._copies[text]
+        return piece

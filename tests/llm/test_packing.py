@@ -15,7 +15,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from placeledger.llm.packing import Bm25Index, CorpusStatistics, pack_documents
+from placeledger.llm.bm25 import Bm25Index, CorpusStatistics
+from placeledger.llm.packing import pack_documents
 from placeledger.llm.queries import packing_layout
 from placeledger.llm.ragged import Ragged
 from placeledger.llm.recipe import PACKING_TOKENIZER, tokenizer_path
@@ -73,13 +74,23 @@ def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
 def test_the_index_scores_by_the_bm25_formula():
     rng = np.random.default_rng(2)
     docs, idf = [rng.integers(12, size=rng.integers(1, 30)) for _ in range(20)], rng.random(12)
-    index = Bm25Index(Ragged.of_rows(docs), CorpusStatistics(idf, 10.0), query_terms=12)
+    terms, impacts = CorpusStatistics(idf, 10.0).impacts(Ragged.of_rows(docs))
+    index = Bm25Index(terms, impacts, 12)
 
     def score(doc: np.ndarray) -> float:
         counts, damping = Counter(doc), 1.2 * (0.25 + 0.75 * len(doc) / 10)
         return sum(idf[t] * counts[t] * 2.2 / (counts[t] + damping) for t in set(docs[3]))
 
-    assert index.scores(3) == pytest.approx(list(map(score, docs)), rel=1e-5)
+    assert index.scores(terms)[3] == pytest.approx(list(map(score, docs)), rel=1e-5)
+
+
+def test_rare_and_common_terms_add_up_without_rounding():
+    rng = np.random.default_rng(3)
+    docs = Ragged.of_rows([rng.zipf(1.3, size=60) % 500 for _ in range(200)])
+    terms, impacts = CorpusStatistics(rng.random(500), 60.0).impacts(docs)
+    matrix = np.zeros((200, 500))
+    matrix[terms.owners, terms.values] = impacts
+    assert (Bm25Index(terms, impacts, 500).scores(terms) == (matrix > 0) @ matrix.T).all()
 
 
 def test_every_token_of_every_row_lies_in_exactly_one_piece(any_spark, encoder, ids_of):
@@ -121,6 +132,21 @@ def test_windows_hold_one_topic_and_no_text_twice(spark, encoder):
         assert len(ids) == 4 and len({doc_id % 3 for doc_id in ids}) == 1
 
 
+def test_related_documents_meet_however_many_shards_there_are(spark, encoder):
+    rng = random.Random(16)
+    topics = ["cat dog", "horse cow", "red blue", "green pink", "sun moon", "star sky"]
+    rows = [(n, " ".join(rng.choices(topics[n % 6].split(), k=15))) for n in range(24)]
+
+    def windows(**sizes: int) -> list[list[int]]:
+        pieces = records_of(pack_documents(frame(spark, rows), encoder, window=64, **sizes))
+        return sorted([piece["doc_id"] for piece in group] for group in sequences(pieces))
+
+    sharded = windows(shard_tokens=100)
+    assert [sorted(ids) for ids in sharded] == [list(range(topic, 24, 6)) for topic in range(6)]
+    assert sharded == windows()
+    assert sharded == windows(shard_tokens=100, block_seeds=1, block_hits=2)
+
+
 def test_the_sample_is_packed_with_right_checksums_and_one_padded_window(spark, sample_dir, ids_of):
     ids = {doc["doc_id"]: ids_of(doc["text"]) for doc in read_rows(sample_dir, "documents")}
     pieces = records_of(packing_layout(spark, sample_dir))
