@@ -88,12 +88,7 @@ class CorpusSearch:
     """Finds neighbours among `docs`, each of which has a unique `slot` and its token `ids`."""
 
     def __init__(
-        self,
-        docs: DataFrame,
-        dtype: np.dtype,
-        statistics: CorpusStatistics,
-        shard_tokens: int,
-        query_terms: int,
+        self, docs: DataFrame, dtype: np.dtype, statistics: CorpusStatistics, shard_tokens: int
     ):
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -113,12 +108,11 @@ class CorpusSearch:
         schema = "slot bigint, load bigint, terms binary, impacts binary"
         self._weighted = materialize(docs.select("slot", "ids").mapInArrow(weigh, schema))
         self._dtype, self._n_ids, self._shard_tokens = dtype, len(statistics.idf), shard_tokens
-        self._query_terms = query_terms
 
     def nearest(self, seeds: list[int], allowed: np.ndarray, depth: int) -> dict[int, np.ndarray]:
         """For each seed, the best `depth` of all slots marked as `allowed`.
 
-        The best comes first, and of equally good ones the least slot.
+        All terms of a seed count. The best comes first, and of equally good ones the least slot.
         """
         dtype, n_ids, shard_tokens = self._dtype, self._n_ids, self._shard_tokens
         spark, seeds = self._weighted.sparkSession, sorted(seeds)
@@ -157,11 +151,8 @@ class CorpusSearch:
 
     def _queries(self, seeds: list[int]) -> Ragged:
         rows = self._weighted.where(f"slot IN ({', '.join(map(str, seeds))})")
-        rows = rows.toArrow().sort_by("slot")
-        terms = as_ragged(rows["terms"].to_pylist(), self._dtype)
-        impacts = as_ragged(rows["impacts"].to_pylist(), np.dtype(np.float32))
-        places = (np.argsort(-row, kind="stable")[: self._query_terms] for row in impacts)
-        return Ragged.of_rows([row[best] for row, best in zip(terms, places)])
+        rows = rows.select("slot", "terms").toArrow().sort_by("slot")
+        return as_ragged(rows["terms"].to_pylist(), self._dtype)
 
 
 def _search_shard(

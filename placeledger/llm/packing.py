@@ -42,7 +42,6 @@ def pack_documents(
     *,
     window: int = 4096,
     shard_tokens: int = 4_000_000,
-    query_terms: int = 32,
     block_seeds: int = 4096,
     block_hits: int = 1 << 21,
 ) -> DataFrame:
@@ -62,8 +61,8 @@ def pack_documents(
     One search brings about `block_hits` hits in all for at most `block_seeds` seeds. Every seed is
     compared with every unused text, so the time grows with the square of the corpus.
     """
-    if min(window, shard_tokens, query_terms, block_seeds, block_hits) < 1:
-        raise ValueError("window, shard_tokens, query_terms and the block sizes must be positive")
+    if min(window, shard_tokens, block_seeds, block_hits) < 1:
+        raise ValueError("window, shard_tokens and the block sizes must be positive")
     spark, dtype = docs.sparkSession, encoder.dtype
     tokenized, (n_docs, n_tokens) = materialize_and_measure(
         docs.select("doc_id", encoder.token_ids("text").alias("ids")).withColumns(
@@ -84,7 +83,7 @@ def pack_documents(
     texts = slots.where("copies > 0")
     with interim_scope(spark):
         distinct = join_narrow(tokenized, texts.select("row", "slot"), n_docs, "row")
-        search = CorpusSearch(distinct, dtype, statistics, shard_tokens, query_terms)
+        search = CorpusSearch(distinct, dtype, statistics, shard_tokens)
         sizes = texts.select("slot", "doc_tokens", "copies")
         filler = _WindowFiller(sizes.toArrow(), n_docs, window)
         layout = _store(spark, filler.pieces(search, block_seeds, block_hits))

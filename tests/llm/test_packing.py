@@ -147,6 +147,14 @@ def test_related_documents_meet_however_many_shards_there_are(spark, encoder):
     assert sharded == windows(shard_tokens=100, block_seeds=1, block_hits=2)
 
 
+def test_even_the_weakest_term_of_a_seed_finds_a_neighbour(spark, encoder, ids_of):
+    own = prose(random.Random(17), 200)
+    rows = [(0, f"{own} {own} horse"), (1, "yellow"), (2, "horse")]
+    assert len(set(ids_of(own))) > 100
+    (window,) = sequences(records_of(pack_documents(frame(spark, rows), encoder)))
+    assert [piece["doc_id"] for piece in window] == [0, 2, 1]
+
+
 def test_the_sample_is_packed_with_right_checksums_and_one_padded_window(spark, sample_dir, ids_of):
     ids = {doc["doc_id"]: ids_of(doc["text"]) for doc in read_rows(sample_dir, "documents")}
     pieces = records_of(packing_layout(spark, sample_dir))
