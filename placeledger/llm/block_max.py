@@ -25,10 +25,13 @@ class BlockMaxIndex:
         cells_per_term = np.bincount(keys // self._n_blocks, minlength=n_terms)
         self._term_blocks = Ragged.of_lengths(keys % self._n_blocks, cells_per_term)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    def nearest(
+        self, terms: np.ndarray, weights: np.ndarray, k: int, with_ties: bool = False
+    ) -> tuple[np.ndarray, ...]:
         """The best `k` rows that share a term with the query, and their scores.
 
-        The best comes first, and of rows with equal scores the earlier one.
+        The best comes first, and of rows with equal scores the earlier one. `with_ties` adds all
+        further rows that score as much as the k-th.
         """
         by_term = self._term_blocks.positions(terms)
         cells, factors = by_term.values, by_term.spread(weights)
@@ -43,11 +46,13 @@ class BlockMaxIndex:
             chosen = is_opened[blocks]
             new_rows, new_scores = self._score(cells[chosen], factors[chosen])
             rows, scores = np.append(rows, new_rows), np.append(scores, new_scores)
-            best = np.lexsort((rows, -scores))[:k]
+            best = np.lexsort((rows, -scores))
+            best = best[scores[best] >= scores[best[:k][-1]]] if with_ties else best[:k]
             rows, scores = rows[best], scores[best]
             waiting, n_opened = waiting[n_opened:], 4 * n_opened
-            if len(rows) == k:
-                wins_tie = (bounds[waiting] == scores[-1]) & (waiting * self._block_rows < rows[-1])
+            if len(rows) >= k:
+                is_earlier = waiting * self._block_rows < rows[-1]
+                wins_tie = (bounds[waiting] == scores[-1]) & (with_ties | is_earlier)
                 waiting = waiting[(bounds[waiting] > scores[-1]) | wins_tie]
         return rows, scores
 

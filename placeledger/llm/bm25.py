@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeledger.llm.inverted_index import STEP_CELLS, InvertedIndex
 from placeledger.llm.ragged import Ragged, portions
 from placeledger.scratch import materialize
 
@@ -16,10 +17,7 @@ from placeledger.scratch import materialize
 TOKENS_PER_ROW = 16
 # The customary BM25 parameters: saturation of term counts, and weight of document length.
 _K1, _B = 1.2, 0.75
-# Following one posting takes about as long as this many steps of a matrix product.
-_POSTING_COST = 600
-# The cells of a matrix, and the tokens or postings, that are handled in one step.
-_STEP_CELLS, _STEP_TOKENS = 1 << 22, 1 << 19
+_STEP_BYTES = 1 << 19
 _LAST_SLOT = (1 << 32) - 1
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -44,46 +42,6 @@ class CorpusStatistics:
         return terms, (np.rint(impacts / unit) * unit).astype(np.float32)
 
 
-class Bm25Index:
-    """An inverted index over the token ids of one shard's documents."""
-
-    def __init__(self, terms: Ragged, impacts: np.ndarray, n_ids: int):
-        self._n_docs = len(terms)
-        by_term = np.argsort(terms.values, kind="stable")
-        docs_per_term = np.bincount(terms.values, minlength=n_ids)
-        self._postings = Ragged.of_lengths(terms.owners[by_term], docs_per_term)
-        self._impacts = impacts[by_term]
-
-    def scores(self, queries: Ragged) -> np.ndarray:
-        """A row for each query of distinct terms, with every document's BM25 score.
-
-        Terms that many queries and documents share go through a matrix product, which is faster.
-        """
-        scores = np.zeros((len(queries), self._n_docs), np.float32)
-        askers = np.bincount(queries.values, minlength=len(self._postings))
-        is_common = askers * self._postings.lengths * _POSTING_COST > scores.size
-        common = np.flatnonzero(is_common)
-        for part in portions(np.full(len(common), max(scores.shape)), _STEP_CELLS):
-            scores += self._product(queries, common[part])
-        is_rare = (~is_common & (self._postings.lengths > 0))[queries.values]
-        terms, rows = queries.values[is_rare], queries.owners[is_rare]
-        for part in portions(self._postings.lengths[terms], _STEP_TOKENS):
-            hits = self._postings.positions(terms[part])
-            cells = hits.spread(rows[part] * self._n_docs) + self._postings.values[hits.values]
-            np.add.at(scores.ravel(), cells, self._impacts[hits.values])
-        return scores
-
-    def _product(self, queries: Ragged, terms: np.ndarray) -> np.ndarray:
-        hits = self._postings.positions(terms)
-        impacts = np.zeros((len(terms), self._n_docs), np.float32)
-        impacts[hits.owners, self._postings.values[hits.values]] = self._impacts[hits.values]
-        columns = np.full(len(self._postings), len(terms))
-        columns[terms] = np.arange(len(terms))
-        asked = np.zeros((len(queries), len(terms) + 1), np.float32)
-        asked[queries.owners, columns[queries.values]] = 1
-        return asked[:, :-1] @ impacts
-
-
 class CorpusSearch:
     """Finds neighbours among `docs`, each of which has a unique `slot` and its token `ids`."""
 
@@ -93,7 +51,7 @@ class CorpusSearch:
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 encoded = batch["ids"].to_pylist()
-                for rows in portions(np.array([len(ids) for ids in encoded]), _STEP_TOKENS):
+                for rows in portions(np.array([len(ids) for ids in encoded]), _STEP_BYTES):
                     tokens = as_ragged(encoded[rows], dtype)
                     terms, impacts = statistics.impacts(tokens)
                     yield pa.record_batch(
@@ -160,9 +118,9 @@ def _search_shard(
 ) -> None:
     """Improve each query's row of `best`. A hit is a score's bits followed by the inverted slot."""
     impacts = as_ragged(shard["impacts"].to_pylist(), np.dtype(np.float32))
-    index = Bm25Index(as_ragged(shard["terms"].to_pylist(), dtype), impacts.values, n_ids)
+    index = InvertedIndex(as_ragged(shard["terms"].to_pylist(), dtype), impacts.values, n_ids)
     depth = best.shape[1]
-    for rows in portions(np.full(len(queries), len(shard)), _STEP_CELLS):
+    for rows in portions(np.full(len(queries), len(shard)), STEP_CELLS):
         scores = index.scores(queries.take(np.arange(rows.start, rows.stop)))
         hits = np.hstack((best[rows], scores.view(np.int32)))
         hits[:, depth:] <<= 32

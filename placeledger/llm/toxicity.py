@@ -3,21 +3,32 @@
 Abuse is a few words in a long text, so in the space of all words a text's nearest examples only
 share its topic. The space therefore has one dimension for each term that the labels show to be
 telling, and a single one for all other terms. Within it, TF-IDF cosines and neighbours are exact.
+Examples that are equally near there are ranked by their TF-IDF cosine over all terms.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeledger.llm.block_max import BlockMaxIndex
 from placeledger.llm.examples import DEFAULT_MAX_EXAMPLES, labelled_sample, logistic
-from placeledger.llm.ragged import Ragged
-from placeledger.llm.texts import bare_words, code_points, map_texts, record, shingle_hashes
+from placeledger.llm.inverted_index import InvertedIndex
+from placeledger.llm.ragged import Ragged, portions
+from placeledger.llm.texts import (
+    CHUNK_BYTES,
+    bare_words,
+    code_points,
+    map_texts,
+    record,
+    shingle_hashes,
+    text_or_empty,
+)
 from placeledger.scratch import materialize_and_measure
 
 # A longer word also counts as its first letters, which lets unseen inflections match.
@@ -34,6 +45,8 @@ _COUNTED_REPEATS = 3
 _REST_IDF = 0.3
 # Added to every cosine distance, so that an identical example has a finite vote.
 _DISTANCE_FLOOR = 0.05
+# The text, and the pairs of a text and an example, that are compared over all terms in one step.
+_SEARCH_BYTES, _SEARCH_PAIRS = 1 << 21, 1 << 23
 
 
 def _term_counts(texts: pa.StringArray) -> tuple[Ragged, np.ndarray]:
@@ -45,9 +58,10 @@ def _term_counts(texts: pa.StringArray) -> tuple[Ragged, np.ndarray]:
     return terms.where(wanted.ravel()).tally()
 
 
-def _dimension_counts(vocabulary: np.ndarray, texts: pa.StringArray) -> tuple[Ragged, np.ndarray]:
+def _dimension_counts(
+    vocabulary: np.ndarray, terms: Ragged, counts: np.ndarray
+) -> tuple[Ragged, np.ndarray]:
     """Each text's dimensions and their counts. The last is for all terms not in `vocabulary`."""
-    terms, counts = _term_counts(texts)
     rest = len(vocabulary)
     dimensions = np.searchsorted(vocabulary, terms.values)
     dimensions[np.append(vocabulary, 0)[dimensions] != terms.values] = rest
@@ -59,32 +73,99 @@ def _dimension_counts(vocabulary: np.ndarray, texts: pa.StringArray) -> tuple[Ra
 
 @dataclass(frozen=True)
 class TermSpace:
-    """The sorted hashes of the telling terms, and the inverse document frequency per dimension."""
+    """The sorted hashes of some terms, and the inverse document frequency per dimension."""
 
     vocabulary: np.ndarray
     idf: np.ndarray
 
-    def vectors(self, texts: pa.StringArray) -> pa.StructArray:
-        """Each text's `dimensions` and their `weights`: sqrt(count) x idf, at unit length.
+    def weigh(self, terms: Ragged, counts: np.ndarray) -> tuple[Ragged, Ragged]:
+        """Each text's dimensions and their weights: sqrt(count) x idf, at unit length.
 
         With the square root, a vector depends on the density of terms and not on the text's length.
         """
-        dimensions, counts = _dimension_counts(self.vocabulary, texts)
+        dimensions, counts = _dimension_counts(self.vocabulary, terms, counts)
         weights = np.sqrt(counts) * self.idf[dimensions.values]
         weights /= dimensions.spread(np.sqrt(dimensions.sums(weights**2)))
-        return record(dimensions=dimensions.to_arrow(), weights=dimensions.to_arrow(weights))
+        return dimensions, dimensions.holding(weights)
+
+    def vectors(self, texts: pa.StringArray) -> pa.StructArray:
+        """Each text's `dimensions` and `weights`, as `weigh` gives them."""
+        dimensions, weights = self.weigh(*_term_counts(texts))
+        return record(dimensions=dimensions.to_arrow(), weights=weights.to_arrow())
 
     def vector(self, text: Column | str) -> Column:
         """`vectors` as a column function."""
         return map_texts(self.vectors, "dimensions array<bigint>, weights array<double>", text)
 
 
+class TieBreaker:
+    """The examples in the space of all their terms.
+
+    A text's other terms change all its cosines by the same factor, so they do not affect a ranking.
+    """
+
+    def __init__(
+        self, spark: SparkSession, space: TermSpace, dimensions: Ragged, weights: np.ndarray
+    ):
+        # Sent once for all of a model's columns, and as arrays, which need no copy of this package.
+        self._arrays = spark.sparkContext.broadcast(
+            (space.vocabulary, space.idf, dimensions.values, dimensions.offsets, weights)
+        )
+
+    @property
+    def space(self) -> TermSpace:
+        return TermSpace(*self._arrays.value[:2])
+
+    @property
+    def dimensions(self) -> Ragged:
+        return Ragged(*self._arrays.value[2:4])
+
+    @property
+    def weights(self) -> np.ndarray:
+        return self._arrays.value[4]
+
+    @cached_property
+    def _index(self) -> InvertedIndex:
+        return InvertedIndex(self.dimensions, self.weights, len(self.space.idf))
+
+    def compare(self, terms: Ragged, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield each text's dimensions, its weights, and its 32-bit cosine with every example."""
+        dimensions, weights = self.space.weigh(terms, counts)
+        for part in portions(np.full(len(terms), len(self.dimensions)), _SEARCH_PAIRS):
+            texts = np.arange(part.start, part.stop)
+            queries, factors = dimensions.take(texts), weights.take(texts)
+            yield from zip(queries, factors, self._index.scores(queries, factors.values))
+
+    def best(
+        self, compared: tuple[np.ndarray, ...], rows: np.ndarray, cosines: np.ndarray, k: int
+    ) -> np.ndarray:
+        """The positions of a text's best `k` among `rows`, which end with all that tie for last."""
+        if (cosines[1:] != cosines[:-1]).all():
+            return np.arange(min(k, len(rows)))
+        dimensions, weights, rough = compared
+        k, rough = min(k, len(rows)), rough[rows]
+        is_sure, is_tied = cosines > cosines[k - 1], cosines == cosines[k - 1]
+        n_open = k - np.count_nonzero(is_sure)
+        # Rounding depends on a text's batch, so all that it could have displaced is scored anew.
+        slack = 2 * (len(dimensions) + 2) * np.finfo(np.float32).eps
+        floor = np.partition(rough[is_tied], -n_open)[-n_open] * (1 - slack)
+        is_close = is_tied & (rough >= floor) & (rough > 0)
+        is_close[:k] = True
+        close = np.flatnonzero(is_close)
+        cells = self.dimensions.positions(rows[close])
+        held = self.dimensions.values[cells.values]
+        places = np.searchsorted(dimensions[:-1], held)
+        products = weights[places] * (dimensions[places] == held) * self.weights[cells.values]
+        return close[np.lexsort((-cells.sums(products), -cosines[close]))[:k]]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Indexed examples in the order of their ids, and the curve that turns votes into scores."""
 
     space: TermSpace
     index: BlockMaxIndex
+    tie_breaker: TieBreaker
     example_ids: pa.Array
     id_type: str
     example_labels: np.ndarray
@@ -97,12 +178,13 @@ class ToxicityModel:
 
         The vote is the toxic share of the neighbours, each weighted by the inverse square of its
         cosine distance. The score estimates the probability that the text is toxic. Evidence lists
-        the nearest example first, and of equally near ones the least id. A null or wordless text
-        has no neighbours and the vote 0. A model without examples scores every text 0. A text
-        counts whole, however long, and equal texts get equal results.
+        the nearest example first; equally near ones go by their cosine over all terms, and then by
+        id. A null or wordless text has no neighbours and the vote 0. A model without examples
+        scores every text 0. A text counts whole, however long, and equal texts get equal results.
         """
         evidence = f"array<struct<doc_id {self.id_type}, label int, cosine double>>"
-        return map_texts(self._assess, f"score double, vote double, evidence {evidence}", text)
+        fields = f"score double, vote double, evidence {evidence}"
+        return map_texts(self._assess, fields, text, chunk_bytes=_SEARCH_BYTES)
 
     def score(self, text: Column | str = "text") -> Column:
         """The score of `assess` alone."""
@@ -115,7 +197,7 @@ class ToxicityModel:
             own_rows = pc.index_in(ids, self.example_ids).to_numpy()
             return pa.array(self._votes(*self._neighbours(texts, own_rows)))
 
-        return map_texts(vote, "double", text, others=(doc_id,))
+        return map_texts(vote, "double", text, others=(doc_id,), chunk_bytes=_SEARCH_BYTES)
 
     def _assess(self, texts: pa.StringArray) -> pa.StructArray:
         rows, cosines = self._neighbours(texts, np.full(len(texts), -1))
@@ -130,16 +212,20 @@ class ToxicityModel:
 
     def _neighbours(self, texts: pa.StringArray, barred: np.ndarray) -> tuple[Ragged, np.ndarray]:
         """Each text's nearest examples other than its `barred` one, and their cosines."""
-        vectors = map(Ragged.from_arrow, self.space.vectors(texts).flatten())
+        terms = _term_counts(texts)
+        vectors, comparisons = self.space.weigh(*terms), self.tie_breaker.compare(*terms)
         searched, all_rows, all_cosines = {}, [], []
-        for dimensions, weights, barred_row in zip(*vectors, barred):
+        for dimensions, weights, compared, barred_row in zip(*vectors, comparisons, barred):
             vector = dimensions.tobytes() + weights.tobytes()
             if vector not in searched:
-                searched[vector] = self.index.nearest(dimensions, weights, self.k + 1)
+                found = self.index.nearest(dimensions, weights, self.k + 1, with_ties=True)
+                searched[vector] = found
             rows, cosines = searched[vector]
             allowed = rows != barred_row
-            all_rows.append(rows[allowed][: self.k])
-            all_cosines.append(cosines[allowed][: self.k])
+            rows, cosines = rows[allowed], cosines[allowed]
+            best = self.tie_breaker.best(compared, rows, cosines, self.k)
+            all_rows.append(rows[best])
+            all_cosines.append(cosines[best])
         return Ragged.of_rows(all_rows), np.minimum(np.concatenate(all_cosines), 1.0)
 
     def _votes(self, rows: Ragged, cosines: np.ndarray) -> np.ndarray:
@@ -154,12 +240,11 @@ def fit_toxicity(
     *,
     k: int = 25,
     max_examples: int = DEFAULT_MAX_EXAMPLES,
-    max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Index labelled examples of `docs` (`doc_id`, `text`); `labels` has `doc_id` and `label`.
 
-    The model holds at most `max_examples` vectors of at most `max_terms` + 1 dimensions, which is
-    all that is collected and sent to the executors. Document frequencies are counted over all of
+    The model holds the terms of at most `max_examples` examples and their weights, which is all
+    that is collected and sent to the executors. Document frequencies are counted over all of
     `docs`. Copies of an example count once, and so do most near copies. `labelled_sample` says how
     odd labels and ids are treated. Other columns are ignored, and either table may be empty.
     Scores are calibrated on leave-one-out votes.
@@ -171,14 +256,19 @@ def fit_toxicity(
         .agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text")),
         F.count("*"),
     )
-    vocabulary = _telling_terms(examples, max_terms)
-    space = TermSpace(vocabulary, _inverse_frequencies(docs, vocabulary))
-    vectors = examples.select("doc_id", "label", space.vector("text")).toArrow().sort_by("doc_id")
-    ids, marks, vectors = (column.combine_chunks() for column in vectors.columns)
+    terms, is_telling = _example_terms(examples)
+    full_space = TermSpace(terms, _inverse_frequencies(docs, terms))
+    space = TermSpace(terms[is_telling], full_space.idf[np.append(is_telling, True)])
+    full = full_space.vector("text").cast("struct<dimensions array<int>, weights array<float>>")
+    vectors = examples.select("doc_id", "label", space.vector("text"), full.alias("full"))
+    vectors = vectors.toArrow().sort_by("doc_id")
+    ids, marks, vectors, full_vectors = (column.combine_chunks() for column in vectors.columns)
+    dimensions, weights = map(Ragged.from_arrow, full_vectors.flatten())
+    tie_breaker = TieBreaker(docs.sparkSession, full_space, dimensions, weights.values)
     dimensions, weights = map(Ragged.from_arrow, vectors.flatten())
     index = BlockMaxIndex(dimensions, weights.values, len(space.idf))
     id_type = examples.schema["doc_id"].dataType.simpleString()
-    model = ToxicityModel(space, index, ids, id_type, marks.to_numpy(), k)
+    model = ToxicityModel(space, index, tie_breaker, ids, id_type, marks.to_numpy(), k)
     if not n_examples:
         return model
     trial = examples.select(model.vote_of_others("text", F.col("doc_id")).alias("vote"), "label")
@@ -193,8 +283,8 @@ def _least_shingles(texts: pa.StringArray) -> pa.Array:
     return pa.array(shingles.reduce(np.minimum, shingles.values.view(np.int64)))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The sorted hashes of the terms that mark toxic examples most significantly."""
+def _example_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all terms, and whether each marks toxic examples significantly."""
 
     def uses(texts: pa.StringArray) -> pa.ListArray:
         terms, counts = _term_counts(texts)
@@ -212,8 +302,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         F.sum("toxic"),
         F.sum("clean"),
     )
+    terms = np.sort(per_term.select("term").dropna().toArrow()["term"].to_numpy())
     if not (n_toxic and n_clean):
-        return np.empty(0, np.int64)
+        return terms, np.zeros(len(terms), bool)
 
     def log_likelihood(*counts: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(n / sum(counts))).otherwise(0) for n in counts)
@@ -228,21 +319,30 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         per_term.where(F.col("n_toxic_examples") >= _MIN_TOXIC_EXAMPLES)
         .where(toxic / n_toxic >= _MIN_RATE_RATIO * clean / n_clean)
         .where(g_statistic >= _MIN_G_STATISTIC)
-        .orderBy(g_statistic.desc(), "term")
-        .take(max_terms)
+        .select("term")
+        .toArrow()
     )
-    return np.sort(np.array([row.term for row in telling], np.int64))
+    return terms, np.isin(terms, telling["term"].to_numpy())
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """1 + ln((1 + documents) / (1 + documents with the term)), over the whole corpus."""
-    count = partial(_dimension_counts, vocabulary)
-    dimensions = map_texts(lambda texts: count(texts)[0].to_arrow(), "array<bigint>", "text")
-    # Every document is also counted in the last slot, which saves a pass for their number.
-    slots = docs.select(F.explode_outer(F.array_append(dimensions, -1)).alias("slot"))
-    counts = np.zeros(len(vocabulary) + 2)
-    for slot, n_docs in slots.groupBy("slot").count().collect():
-        counts[slot] = n_docs
+    n_slots = len(vocabulary) + 2
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_slots, np.int64)
+        for batch in batches:
+            # Every document is also counted in the last slot, which saves a pass for their number.
+            counts[-1] += len(batch)
+            for rows in portions(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
+                dimensions, _ = _dimension_counts(vocabulary, *_term_counts(batch["text"][rows]))
+                np.add.at(counts, dimensions.values, 1)
+        yield pa.record_batch({"slot": np.flatnonzero(counts), "n_docs": counts[counts > 0]})
+
+    texts = docs.select(text_or_empty("text").alias("text"))
+    partial_counts = texts.mapInArrow(count, "slot bigint, n_docs bigint")
+    totals = partial_counts.groupBy("slot").agg(F.sum("n_docs").alias("n_docs")).toArrow()
+    counts = np.bincount(totals["slot"].to_numpy(), totals["n_docs"].to_numpy(), n_slots)
     return np.append(1 + np.log((1 + counts[-1]) / (1 + counts[:-2])), _REST_IDF)
 
 

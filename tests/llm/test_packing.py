@@ -15,7 +15,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from placeledger.llm.bm25 import Bm25Index, CorpusStatistics
+from placeledger.llm.bm25 import CorpusStatistics
+from placeledger.llm.inverted_index import InvertedIndex
 from placeledger.llm.packing import pack_documents
 from placeledger.llm.queries import packing_layout
 from placeledger.llm.ragged import Ragged
@@ -75,7 +76,7 @@ def test_the_index_scores_by_the_bm25_formula():
     rng = np.random.default_rng(2)
     docs, idf = [rng.integers(12, size=rng.integers(1, 30)) for _ in range(20)], rng.random(12)
     terms, impacts = CorpusStatistics(idf, 10.0).impacts(Ragged.of_rows(docs))
-    index = Bm25Index(terms, impacts, 12)
+    index = InvertedIndex(terms, impacts, 12)
 
     def score(doc: np.ndarray) -> float:
         counts, damping = Counter(doc), 1.2 * (0.25 + 0.75 * len(doc) / 10)
@@ -90,7 +91,7 @@ def test_rare_and_common_terms_add_up_without_rounding():
     terms, impacts = CorpusStatistics(rng.random(500), 60.0).impacts(docs)
     matrix = np.zeros((200, 500))
     matrix[terms.owners, terms.values] = impacts
-    assert (Bm25Index(terms, impacts, 500).scores(terms) == (matrix > 0) @ matrix.T).all()
+    assert (InvertedIndex(terms, impacts, 500).scores(terms) == (matrix > 0) @ matrix.T).all()
 
 
 def test_every_token_of_every_row_lies_in_exactly_one_piece(any_spark, encoder, ids_of):

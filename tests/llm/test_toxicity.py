@@ -63,6 +63,10 @@ def test_the_index_returns_what_brute_force_does_ties_included(rows, query, k, b
     ranked = sorted((-score, row) for row, score in enumerate(scores) if score)
     assert list(zip(*found)) == [(row, -score) for score, row in ranked[:k]]
 
+    tied = index.nearest(np.array(list(query), int), np.array(list(query.values())), k, True)
+    best = {score for score, _ in ranked[:k]}
+    assert list(zip(*tied)) == [(row, -score) for score, row in ranked if score in best]
+
 
 def test_blocks_that_cannot_win_are_not_read(monkeypatch):
     n_rows, score, scored = 6400, BlockMaxIndex._score, []
@@ -111,6 +115,28 @@ def test_the_evidence_is_the_nearest_examples_by_plain_tf_idf_cosine(spark, mode
     assert scores.mean() == pytest.approx(0.2, abs=0.02)
 
 
+def test_equally_near_examples_are_ranked_by_their_cosine_over_all_terms(spark):
+    rng = random.Random(3)
+    texts = [" ".join(str(rng.randrange(300)) for _ in range(40)) for _ in range(60)]
+    labels = frame(spark, [(n, 0) for n in range(50)], LABEL_SCHEMA)
+    fitted = fit_toxicity(frame(spark, enumerate(texts)), labels, k=5)
+
+    counts = np.array([[text.split().count(str(n)) for n in range(300)] for text in texts])
+    vectors = np.sqrt(counts) * (1 + np.log(61 / (1 + (counts > 0).sum(axis=0))))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assessed = evaluate(spark, fitted.assess(), texts)
+    for cosines, result in zip(vectors @ vectors[:50].T, assessed, strict=True):
+        assert [e["doc_id"] for e in result["evidence"]] == np.argsort(-cosines)[:5].tolist()
+
+
+def test_every_significant_term_gets_a_dimension(spark):
+    rng, labels = random.Random(4), [(n, n % 2) for n in range(12)]
+    words = [[f"{n:04}" for n in range(first, first + 2_100)] * 3 for first in (0, 5_000)]
+    docs = [(n, " ".join(rng.sample(words[label], 6_300))) for n, label in labels]
+    fitted = fit_toxicity(frame(spark, docs), frame(spark, labels, LABEL_SCHEMA))
+    assert len(fitted.space.vocabulary) == 2_100
+
+
 def test_odd_texts_are_clean_and_a_long_one_is_read_to_its_end(spark, model):
     long_text = prose(random.Random(2), 200_000)
     abusive = f"{long_text} {' '.join(INSULTS * 500)}"
