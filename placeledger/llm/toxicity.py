@@ -9,6 +9,7 @@ Examples that are equally near there are ranked by their TF-IDF cosine over all
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -245,14 +246,14 @@ def fit_toxicity(
 
     The model holds the terms of at most `max_examples` examples and their weights, which is all
     that is collected and sent to the executors. Document frequencies are counted over all of
-    `docs`. Copies of an example count once, and so do most near copies. `labelled_sample` says how
-    odd labels and ids are treated. Other columns are ignored, and either table may be empty.
-    Scores are calibrated on leave-one-out votes.
+    `docs`. Examples with the same label and the same set of word trigrams count once.
+    `labelled_sample` says how odd labels and ids are treated. Other columns are ignored, and either
+    table may be empty. Scores are calibrated on leave-one-out votes.
     """
     examples, (n_examples,) = materialize_and_measure(
         labelled_sample(docs, labels, max_examples)
-        .withColumn("least_shingle", map_texts(_least_shingles, "bigint", "text"))
-        .groupBy("least_shingle", "label")
+        .withColumn("shingle_digest", map_texts(_shingle_digests, "binary", "text"))
+        .groupBy("shingle_digest", "label")
         .agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text")),
         F.count("*"),
     )
@@ -277,10 +278,10 @@ def fit_toxicity(
     return replace(model, slope=slope, intercept=intercept)
 
 
-def _least_shingles(texts: pa.StringArray) -> pa.Array:
-    """A MinHash value, which two texts share about as often as they share shingles."""
+def _shingle_digests(texts: pa.StringArray) -> pa.Array:
+    """A digest of each text's whole set of word trigrams."""
     shingles = shingle_hashes(bare_words(code_points(pc.utf8_lower(texts))).hashes(), 3)
-    return pa.array(shingles.reduce(np.minimum, shingles.values.view(np.int64)))
+    return pa.array([sha256(row.tobytes()).digest() for row in shingles.tally()[0]], pa.binary())
 
 
 def _example_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:

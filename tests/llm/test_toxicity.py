@@ -45,7 +45,7 @@ def corpus() -> tuple[list[tuple], list[tuple]]:
 @pytest.fixture(scope="module")
 def model(spark):
     docs, labels = corpus()
-    cluttered = with_clutter(frame(spark, docs), "label", "score", "term", "least_shingle")
+    cluttered = with_clutter(frame(spark, docs), "label", "score", "term", "shingle_digest")
     return fit_toxicity(cluttered, frame(spark, labels[:300], LABEL_SCHEMA), k=5)
 
 
@@ -137,6 +137,17 @@ def test_every_significant_term_gets_a_dimension(spark):
     assert len(fitted.space.vocabulary) == 2_100
 
 
+def test_examples_that_share_a_passage_all_count_and_copies_count_once(spark):
+    rng = random.Random(5)
+    passage = prose(rng, 50)
+    texts = [f"{passage} {prose(rng, 50)}" for _ in range(30)]
+    passage = prose(rng, 50)
+    texts += [f"{prose(rng, 50)} {passage}" for _ in range(30)]
+    docs = list(enumerate([*texts, texts[0], texts[1].upper()]))
+    labels = frame(spark, [(n, 0) for n, _ in docs], LABEL_SCHEMA)
+    assert fit_toxicity(frame(spark, docs), labels).example_ids.to_pylist() == list(range(60))
+
+
 def test_odd_texts_are_clean_and_a_long_one_is_read_to_its_end(spark, model):
     long_text = prose(random.Random(2), 200_000)
     abusive = f"{long_text} {' '.join(INSULTS * 500)}"
