@@ -15,6 +15,7 @@ from placeledger.llm import recipe
 from placeledger.llm.jaccard import Similarity, drop_near_duplicates
 from placeledger.llm.stages import run_stages
 from placeledger.llm.tables import read_table
+from placeledger.llm.texts import limit_batches
 from placeledger.session import build_session
 
 
@@ -24,6 +25,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Only the text decides, so repeated rows share their fate and a null id does no harm. A score
     exactly on the threshold stays, and so does everything if there are no labels.
     """
+    limit_batches(spark)
     model = recipe.quality_model(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.score() >= recipe.DECISION_SCORE)
 
@@ -34,6 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Only the text decides, so repeated rows share their fate and a null id does no harm. A score
     exactly on the threshold goes. Without labels, everything stays.
     """
+    limit_batches(spark)
     model = recipe.toxicity_model(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.score() < recipe.DECISION_SCORE)
 
@@ -44,6 +47,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null id comes last. Texts without words link with nothing and stay, but of rows that agree in
     both id and text only one does.
     """
+    limit_batches(spark)
     return drop_near_duplicates(docs, Similarity(width=5, threshold=0.8))
 
 
@@ -62,6 +66,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The column `copy` tells apart rows with equal or null ids. An empty text is just the end id, and
     of equally related documents the least id joins a window first.
     """
+    limit_batches(spark)
     return recipe.packed_pieces(docs)
 
 

@@ -1,5 +1,7 @@
 """Dot products of sparse vectors through postings and a matrix of the common terms."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -21,3 +23,15 @@ def test_scores_are_the_same_however_many_terms_fit_the_matrix(monkeypatch, matr
     index, factors = InvertedIndex(terms, counts, 400), terms.holding(counts)
     found = [index.scores(terms.take(step), factors.take(step).values) for step in index.steps(100)]
     assert len(found) == 15 and (np.vstack(found) == vectors @ vectors.T).all()
+
+
+def test_building_takes_little_more_memory_than_the_postings():
+    rows = np.random.default_rng(2).integers(9_000, size=(5_000, 400))
+    terms, counts = Ragged.of_rows(rows).tally()
+    tracemalloc.start()
+    try:
+        InvertedIndex(terms, counts, 9_000)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 12 * len(counts)

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -11,6 +12,7 @@ from placeledger.errors import InputError
 from placeledger.llm import queries
 from placeledger.llm.stages import run_stages
 from placeledger.llm.tables import read_table
+from placeledger.llm.texts import BATCH_BYTES, BATCH_BYTES_SETTING, limit_batches
 from placeledger.scratch import materialize
 from tests.llm.support import prose, with_clutter, write_tables
 from tests.support import assert_same_rows, records_of
@@ -110,3 +112,18 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     ]
     with ThreadPoolExecutor(3) as pool:
         assert list(pool.map(lambda job: records_of(job(spark, folder)), jobs)) == [[]] * len(jobs)
+
+
+def test_tasks_get_long_texts_in_small_batches_unless_the_user_set_a_size(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    session = spark.newSession()
+    limit_batches(session)
+    texts = session.range(0, 200, 1, 1).selectExpr("concat(id, repeat('x', 100000)) AS text")
+    found = [row.size for row in texts.mapInArrow(sizes, "size bigint").collect()]
+    assert max(found) < 1.1 * BATCH_BYTES and sum(found) > 20_000_000
+
+    session.conf.set(BATCH_BYTES_SETTING, "9m")
+    limit_batches(session)
+    assert session.conf.get(BATCH_BYTES_SETTING) == "9m"
