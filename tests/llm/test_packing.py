@@ -16,7 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from placeledger.llm.bm25 import CorpusStatistics
+from placeledger.llm.bm25 import CorpusStatistics, _full_shards
 from placeledger.llm.inverted_index import InvertedIndex
 from placeledger.llm.packing import pack_documents
 from placeledger.llm.queries import packing_layout
@@ -134,6 +134,27 @@ def test_only_the_pieces_stay_on_disk_while_they_are_shuffled(spark, encoder):
     assert {piece["doc_id"] for piece in records_of(pieces)} == set(range(30))
 
 
+def test_stored_pieces_take_far_less_disk_than_by_the_default_codec(spark, encoder, tmp_path):
+    rng, folder = random.Random(19), Path(shared_folder(spark))
+    before = set(folder.glob("interim-*"))
+    pack_documents(frame(spark, [(n, prose(rng, 5_000)) for n in range(12)]), encoder)
+    (kept,) = set(folder.glob("interim-*")) - before
+    spark.read.parquet(str(kept)).write.parquet(str(tmp_path / "plain"))
+
+    def size(table: Path) -> int:
+        return sum(part.stat().st_size for part in table.glob("*.parquet"))
+
+    assert size(kept) < 0.8 * size(tmp_path / "plain")
+
+
+def test_thinned_batches_are_searched_as_full_shards():
+    rows = pa.record_batch({"slot": range(25), "load": [10] * 25})
+    batches = [rows[:0], *(rows[start : start + 3] for start in range(0, 25, 3)), rows[:0]]
+    shards = [shard["slot"].to_pylist() for shard in _full_shards(iter(batches), 100)]
+    assert shards == [list(range(10)), list(range(10, 20)), list(range(20, 25))]
+    assert not list(_full_shards(iter(batches[:1]), 100))
+
+
 def test_windows_hold_one_topic_and_no_text_twice(spark, encoder):
     rng = random.Random(15)
     topics = ["cat dog horse cow pig", "red blue green pink gold", "sun moon star sky rain"]
