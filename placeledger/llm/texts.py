@@ -109,12 +109,16 @@ class Runs(NamedTuple):
 
     def hashes(self, max_length: int | None = None) -> Ragged:
         """For each text, a 64-bit hash of each run or of its first `max_length` characters."""
-        factors = scramble(np.arange(self.spellings.lengths.max(initial=0), dtype=np.uint64))
-        if max_length is not None:
-            factors[max_length:] = 0
-        products = factors.take(self.spellings.places)
-        products *= self.spellings.values + 1
-        return self.starts.holding(scramble(self.spellings.sums(products)))
+        letters, lengths = self.spellings.values + 1, self.spellings.lengths
+        factors = scramble(np.arange(lengths.max(initial=0), dtype=np.uint64))
+        if max_length is None:
+            products = factors.take(self.spellings.places)
+            products *= letters
+            return self.starts.holding(scramble(self.spellings.sums(products)))
+        sums, firsts = np.zeros(len(lengths), np.uint64), self.spellings.offsets[:-1]
+        for place, factor in enumerate(factors[:max_length]):
+            sums += factor * (letters[place:].take(firsts, mode="clip") * (lengths > place))
+        return self.starts.holding(scramble(sums))
 
 
 def find_runs(points: Ragged, inside: np.ndarray) -> Runs:

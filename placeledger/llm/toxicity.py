@@ -16,6 +16,7 @@ from hashlib import sha256
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,6 +56,8 @@ _DISTANCE_FLOOR = 0.05
 _SEARCH_BYTES = 1 << 19
 # A larger group is a crowd, whose members are ranked through an index instead of one by one.
 _CROWD_SIZE = 32
+# The pairs of a text and an example that are ranked, and the terms that are unpacked, in one step.
+_STEP_PAIRS, _STEP_TERMS = 1 << 21, 1 << 15
 
 
 def _term_counts(texts: pa.StringArray) -> tuple[Ragged, np.ndarray]:
@@ -66,21 +69,6 @@ def _term_counts(texts: pa.StringArray) -> tuple[Ragged, np.ndarray]:
     return terms.where(wanted.ravel()).tally()
 
 
-def _dimension_counts(
-    vocabulary: np.ndarray, terms: Ragged, counts: np.ndarray
-) -> tuple[Ragged, np.ndarray]:
-    """Dimensions and counts for `_term_counts`. The last is for all terms not in `vocabulary`."""
-    rest = len(vocabulary)
-    places = np.searchsorted(vocabulary, terms.values)
-    is_known = places < rest
-    is_known[is_known] = vocabulary[places[is_known]] == terms.values[is_known]
-    known, n_others = terms.holding(places).where(is_known), terms.sums(counts * ~is_known)
-    has_others = n_others > 0
-    ends = known.offsets[1:][has_others]
-    dimensions = Ragged.of_lengths(np.insert(known.values, ends, rest), known.lengths + has_others)
-    return dimensions, np.insert(counts[is_known], ends, n_others[has_others])
-
-
 @dataclass(frozen=True)
 class TermSpace:
     """The sorted hashes of some terms, and the inverse document frequency per dimension."""
@@ -93,10 +81,7 @@ class TermSpace:
 
         With the square root, a vector depends on the density of terms and not on the text's length.
         """
-        dimensions, counts = _dimension_counts(self.vocabulary, terms, counts)
-        weights = np.sqrt(counts) * self.idf[dimensions.values]
-        weights /= dimensions.spread(np.sqrt(dimensions.sums(weights**2)))
-        return dimensions, dimensions.holding(weights)
+        return self._unit_vectors(*self._dimension_counts(terms, counts))
 
     def vectors(self, texts: pa.StringArray) -> pa.StructArray:
         """Each text's `dimensions` and `weights`, as `weigh` gives them."""
@@ -107,6 +92,41 @@ class TermSpace:
         """`vectors` as a column function."""
         return map_texts(self.vectors, "dimensions array<bigint>, weights array<double>", text)
 
+    def packed(self, text: Column | str) -> Column:
+        """A text's vector as one integer per dimension, which names it and its count."""
+
+        def pack(texts: pa.StringArray) -> pa.ListArray:
+            dimensions, counts = self._dimension_counts(*_term_counts(texts))
+            return dimensions.to_arrow(counts * len(self.idf) + dimensions.values)
+
+        return map_texts(pack, "array<bigint>", text)
+
+    def unpack(self, packed: Ragged) -> tuple[Ragged, np.ndarray]:
+        """The dimensions of `packed` vectors, and their weights as 32-bit floats."""
+        values = packed.values.astype(np.int64)
+        counts = values // len(self.idf)
+        dimensions = packed.holding(values - counts * len(self.idf))
+        return dimensions, self._unit_vectors(dimensions, counts)[1].values.astype(np.float32)
+
+    @cached_property
+    def _places(self) -> pd.Index:
+        return pd.Index(self.vocabulary)
+
+    def _dimension_counts(self, terms: Ragged, counts: np.ndarray) -> tuple[Ragged, np.ndarray]:
+        """Dimensions and counts for `_term_counts`. The last is for all unknown terms."""
+        places, rest = self._places.get_indexer(terms.values), len(self.vocabulary)
+        is_known = places >= 0
+        known, n_others = terms.holding(places).where(is_known), terms.sums(counts * ~is_known)
+        has_others = n_others > 0
+        ends, lengths = known.offsets[1:][has_others], known.lengths + has_others
+        dimensions = Ragged.of_lengths(np.insert(known.values, ends, rest), lengths)
+        return dimensions, np.insert(counts[is_known], ends, n_others[has_others])
+
+    def _unit_vectors(self, dimensions: Ragged, counts: np.ndarray) -> tuple[Ragged, Ragged]:
+        weights = np.sqrt(counts) * self.idf[dimensions.values]
+        weights /= dimensions.spread(np.sqrt(dimensions.sums(weights**2)))
+        return dimensions, dimensions.holding(weights)
+
 
 class _Hits(NamedTuple):
     """A text's nearest groups, their cosines, and whether their members have to be ranked."""
@@ -122,71 +142,60 @@ class TieBreaker:
     A text's other terms change all its cosines by the same factor, so they do not affect a ranking.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        space: TermSpace,
-        dimensions: Ragged,
-        weights: np.ndarray,
-        members: Ragged,
-    ):
+    def __init__(self, spark: SparkSession, space: TermSpace, packed: Ragged, members: Ragged):
         # Sent once for all of a model's columns, and as arrays, which need no copy of this package.
         self._arrays = spark.sparkContext.broadcast(
-            (space.vocabulary, space.idf, dimensions.values, dimensions.offsets, weights)
+            (space.vocabulary, space.idf, packed.values, packed.offsets)
         )
         self.members = members
         self._is_crowd = members.lengths > _CROWD_SIZE
         self._crowds = members.where(members.spread(self._is_crowd))
 
-    @property
-    def space(self) -> TermSpace:
+    @cached_property
+    def _space(self) -> TermSpace:
         return TermSpace(*self._arrays.value[:2])
 
     @property
-    def dimensions(self) -> Ragged:
-        return Ragged(*self._arrays.value[2:4])
-
-    @property
-    def weights(self) -> Ragged:
-        return self.dimensions.holding(self._arrays.value[4])
+    def _packed(self) -> Ragged:
+        return Ragged(*self._arrays.value[2:])
 
     @cached_property
     def _index(self) -> InvertedIndex:
-        dimensions, weights = (
-            Ragged.of_rows([part[row] for row in self._crowds.values])
-            for part in (self.dimensions, self.weights)
-        )
-        return InvertedIndex(dimensions, weights.values, len(self.space.idf))
+        lengths = self._packed.lengths[self._crowds.values]
+        dimensions = Ragged.of_lengths(np.empty(lengths.sum(), np.int32), lengths)
+        weights = np.empty(lengths.sum(), np.float32)
+        for step, held, factors in self._vectors(self._crowds.values):
+            own = slice(dimensions.offsets[step.start], dimensions.offsets[step.stop])
+            dimensions.values[own], weights[own] = held.values, factors
+        return InvertedIndex(dimensions, weights, len(self._space.idf))
 
     def best(
         self, terms: Ragged, counts: np.ndarray, found: list[_Hits], n: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield each text's best `n` examples among the groups `found`, and their cosines."""
-        ranked = np.flatnonzero([hits.is_ranked.any() for hits in found])
-        in_crowd = [self._is_crowd[found[i].groups[found[i].is_ranked]].any() for i in ranked]
-        compared = self._compare(terms.take(ranked), terms.holding(counts).take(ranked), in_crowd)
-        for hits in found:
-            if hits.is_ranked.any():
-                yield self._rank(hits, n, *next(compared))
-            else:
-                rows = self._first_members(hits.groups, n)
-                cosines = rows.spread(hits.cosines)
-                order = np.lexsort((rows.values, -cosines))[:n]
-                yield rows.values[order], cosines[order]
-
-    def _compare(self, terms: Ragged, counts: Ragged, in_crowd: list[bool]) -> Iterator[tuple]:
-        """Yield each text's dimensions, weights and, if marked, 32-bit cosines with the crowds."""
-        dimensions, weights = self.space.weigh(terms, counts.values)
-        rough = self._rough_cosines(dimensions, weights, np.flatnonzero(in_crowd))
-        for *vector, is_wanted in zip(dimensions, weights, in_crowd):
-            yield *vector, next(rough) if is_wanted else None
-
-    def _rough_cosines(
-        self, dimensions: Ragged, weights: Ragged, texts: np.ndarray
-    ) -> Iterator[np.ndarray]:
-        for step in self._index.steps(len(texts)):
-            queries, factors = dimensions.take(texts[step]), weights.take(texts[step])
-            yield from self._index.scores(queries, factors.values)
+        sizes = self.members.lengths
+        for step in portions(np.array([sizes[hits.groups].sum() for hits in found]), _STEP_PAIRS):
+            texts = np.arange(step.start, step.stop)
+            own = terms.take(texts), terms.holding(counts).take(texts)
+            rows, cosines = self._best_of_step(*own, found[step], n)
+            yield from zip(rows, rows.holding(cosines))
+
+    def _best_of_step(
+        self, terms: Ragged, counts: Ragged, found: list[_Hits], n: int
+    ) -> tuple[Ragged, np.ndarray]:
+        texts = np.repeat(np.arange(len(found)), [len(hits.groups) for hits in found])
+        hits = _Hits(*map(np.concatenate, zip(*found)))
+        if hits.is_ranked.any():
+            is_needed = terms.spread(np.isin(np.arange(len(found)), texts[hits.is_ranked]))
+            vectors = self._space.weigh(terms.where(is_needed), counts.values[is_needed])
+            sources, rows = self._rank(texts, hits, n, *vectors)
+        else:
+            first = self._first_members(hits.groups, n)
+            order = np.lexsort((first.values, first.spread(-hits.cosines), first.spread(texts)))
+            sources, rows = first.owners[order], first.values[order]
+        ranked = Ragged.of_lengths(rows, np.bincount(texts[sources], minlength=len(found)))
+        is_best = ranked.places < n
+        return ranked.where(is_best), hits.cosines[sources[is_best]]
 
     def _first_members(self, groups: np.ndarray, n: int) -> Ragged:
         starts = self.members.offsets[groups]
@@ -194,56 +203,88 @@ class TieBreaker:
         return rows.holding(self.members.values[rows.spread(starts) + rows.places])
 
     def _rank(
-        self, hits: _Hits, n: int, dimensions: np.ndarray, weights: np.ndarray, rough: np.ndarray
+        self, texts: np.ndarray, hits: _Hits, n: int, dimensions: Ragged, weights: Ragged
     ) -> tuple[np.ndarray, np.ndarray]:
+        """The hit and the example of each candidate, by text and then from best to worst."""
         # Rounding depends on a text's batch, so all that it could have displaced is scored anew.
-        margin = 1 - 2 * (len(dimensions) + 2) * float(np.finfo(np.float32).eps)
-        candidates = self._candidates(hits, n, rough, margin)
-        rows, cosines, overall = map(np.concatenate, zip(*candidates))
-        is_settled = overall == 0
+        # Each term can move either of two cosines by half an epsilon.
+        margins = 1 - (dimensions.lengths + 4) * float(np.finfo(np.float32).eps)
+        candidates = self._candidates(texts, hits, n, dimensions, weights, margins)
+        sources, rows, overall = map(np.concatenate, zip(*candidates))
+        texts, cosines, is_settled = texts[sources], hits.cosines[sources], overall == 0
         while True:
-            order = np.lexsort((rows, -overall, -cosines))
+            order = np.lexsort((rows, -overall, -cosines, texts))
             ahead, behind = order[:-1], order[1:]
-            is_tied = cosines[ahead] == cosines[behind]
-            is_close = is_tied & ~(overall[behind] < overall[ahead] * margin)
-            close = {*ahead[is_close].tolist(), *behind[is_close].tolist()}
-            if not (unsettled := [place for place in close if not is_settled[place]]):
-                return rows[order[:n]], cosines[order[:n]]
-            overall[unsettled] = self._exact_cosines(dimensions, weights, rows[unsettled])
-            is_settled[unsettled] = True
-
-    def _candidates(self, hits: _Hits, n: int, rough: np.ndarray, margin: float) -> Iterator[tuple]:
-        """Yield examples that may be among the best `n`, with their cosines in both spaces.
-
-        The cosine over all terms is NaN where it is unknown, and 0 where it does not matter.
+            is_tied = (texts[ahead] == texts[behind]) & (cosines[ahead] == cosines[behind])
+            is_close = is_tied & ~(overall[behind] < overall[ahead] * margins[texts[ahead]])
+            close = np.union1d(ahead[is_close], behind[is_close])
+            if not len(close := close[~is_settled[close]]):
+                return sources[order], rows[order]
+            overall[close] = self._exact_cosines(dimensions, weights, texts[close], rows[close])
+            is_settled[close] = True
+
+    def _candidates(
+        self,
+        texts: np.ndarray,
+        hits: _Hits,
+        n: int,
+        dimensions: Ragged,
+        weights: Ragged,
+        margins: np.ndarray,
+    ) -> Iterator[tuple]:
+        """Yield hits, their examples that may be among the best `n`, and cosines over all terms.
+
+        Such a cosine has 32 bits. It is NaN where it is unknown, and 0 where it does not matter.
         """
         is_indexed = hits.is_ranked & self._is_crowd[hits.groups]
-        for group, cosine in zip(hits.groups[is_indexed], hits.cosines[is_indexed]):
-            own = self._crowds.holding(rough)[group]
-            best = _contenders(own, n, margin)
-            yield self._crowds[group][best], np.full(len(best), cosine), own[best].astype(float)
-        if not is_indexed.all():
-            groups, cosines, is_ranked = (part[~is_indexed] for part in hits)
-            rows = self._first_members(groups, max(n, _CROWD_SIZE))
-            yield rows.values, rows.spread(cosines), rows.spread(np.where(is_ranked, np.nan, 0))
+        listed, indexed = np.flatnonzero(~is_indexed), np.flatnonzero(is_indexed)
+        rows = self._first_members(hits.groups[listed], max(n, _CROWD_SIZE))
+        sources = rows.spread(listed)
+        yield sources, rows.values, np.where(hits.is_ranked[sources], np.nan, 0)
+        if not len(asking := np.unique(texts[indexed])):
+            return
+        for step in self._index.steps(len(asking)):
+            asked = asking[step]
+            rough = self._index.scores(dimensions.take(asked), weights.take(asked).values)
+            served = indexed[np.isin(texts[indexed], asked)]
+            for group in np.unique(hits.groups[served]):
+                own = served[hits.groups[served] == group]
+                start, end = self._crowds.offsets[group : group + 2]
+                scores = rough[:, start:end]
+                if len(own) < len(asked):
+                    scores = scores[np.searchsorted(asked, texts[own])]
+                lines, places = _contenders(scores, n, margins[texts[own]])
+                yield own[lines], self._crowds[group][places], scores[lines, places]
 
     def _exact_cosines(
-        self, dimensions: np.ndarray, weights: np.ndarray, rows: np.ndarray
-    ) -> np.ndarray:
-        cells = self.dimensions.positions(rows)
-        held, factors = self.dimensions.values[cells.values], self.weights.values[cells.values]
-        places = np.searchsorted(dimensions[:-1], held)
-        return cells.sums(weights[places] * (dimensions[places] == held) * factors)
-
-
-def _contenders(scores: np.ndarray, n: int, margin: float) -> np.ndarray:
-    """Positions that include all within `margin` of the best `n`. Of zeros, the first count."""
-    # The n-th highest of some runs' peaks is quick to find and never above the n-th highest score.
-    peaks = np.maximum.reduceat(scores, np.arange(0, len(scores), max(1, len(scores) // (8 * n))))
-    floor = np.sort(peaks)[-n:][0] * margin
-    if floor > 0:
-        return np.flatnonzero(scores >= floor)
-    return np.flatnonzero((scores > 0) | (np.arange(len(scores)) < n))
+        self, dimensions: Ragged, weights: Ragged, texts: np.ndarray, rows: np.ndarray
+    ) -> list[float]:
+        cosines, dense = [], np.zeros(len(self._space.idf))
+        for step, held, factors in self._vectors(rows):
+            shared = []
+            for text, own in zip(texts[step], held):
+                dense[dimensions[text]] = weights[text]
+                shared.append(dense[own])
+                dense[dimensions[text]] = 0
+            cosines.extend(held.sums(np.concatenate(shared) * factors))
+        return cosines
+
+    def _vectors(self, rows: np.ndarray) -> Iterator[tuple[slice, Ragged, np.ndarray]]:
+        """Yield runs of the examples `rows`, each with its dimensions and weights."""
+        for step in portions(self._packed.lengths[rows], _STEP_TERMS):
+            yield step, *self._space.unpack(self._packed.take(rows[step]))
+
+
+def _contenders(scores: np.ndarray, n: int, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cells that include all within a row's margin of its best `n`. Of zeros, the first count."""
+    # The n-th highest of some subsets' peaks is quick to find and never above the n-th highest.
+    n_rows, width = scores.shape
+    n_peaks = min(width, 16 * n)
+    peaks = scores[:, : width - width % n_peaks].reshape(n_rows, -1, n_peaks).max(axis=1)
+    floors = (np.sort(peaks)[:, -n:][:, 0] * margins).astype(np.float32)
+    is_contender = scores >= np.maximum(floors, np.finfo(np.float32).tiny)[:, None]
+    is_contender[floors <= 0, :n] = True
+    return np.divmod(np.flatnonzero(is_contender), width)
 
 
 @dataclass(frozen=True)
@@ -382,21 +423,34 @@ def fit_toxicity(
 
 def _indexed(examples: DataFrame, space: TermSpace, full_space: TermSpace, k: int) -> ToxicityModel:
     """The model of these examples, before it is calibrated."""
-    full = full_space.vector("text").cast("struct<dimensions array<int>, weights array<float>>")
-    vectors = examples.select("doc_id", "label", space.vector("text"), full.alias("full"))
-    vectors = vectors.toArrow().combine_chunks().sort_by("doc_id")
-    ids, marks, vectors, full_vectors = (column.combine_chunks() for column in vectors.columns)
+    full = full_space.packed("text").alias("full")
+    found = examples.select("doc_id", "label", space.vector("text"), full).toArrow()
+    by_id = pc.sort_indices(found["doc_id"])
+    ids, marks, vectors = (column.take(by_id).combine_chunks() for column in found.columns[:-1])
     dimensions, weights = map(Ragged.from_arrow, vectors.flatten())
     members = _groups(dimensions, weights)
     firsts = members.values[members.offsets[:-1]]
     index = BlockMaxIndex(dimensions.take(firsts), weights.take(firsts).values, len(space.idf))
-    dimensions, weights = map(Ragged.from_arrow, full_vectors.flatten())
+    packed = _narrowed(found["full"], by_id.to_numpy())
+    del found
     release_memory()
-    tie_breaker = TieBreaker(examples.sparkSession, full_space, dimensions, weights.values, members)
+    tie_breaker = TieBreaker(examples.sparkSession, full_space, packed, members)
     id_type = examples.schema["doc_id"].dataType.simpleString()
     return ToxicityModel(space, index, tie_breaker, ids, id_type, marks.to_numpy(), k)
 
 
+def _narrowed(lists: pa.ChunkedArray, order: np.ndarray) -> Ragged:
+    """Lists of natural numbers in this order, copied once, into the least type that holds them."""
+    chunks = list(map(Ragged.from_arrow, lists.chunks))
+    dtype = np.min_scalar_type(max((chunk.values.max(initial=0) for chunk in chunks), default=0))
+    rows = [row for chunk in chunks for row in chunk]
+    lengths = [len(rows[row]) for row in order]
+    narrow = Ragged.of_lengths(np.empty(sum(lengths), dtype), lengths)
+    for target, row in zip(narrow, order):
+        target[:] = rows[row]
+    return narrow
+
+
 def _groups(dimensions: Ragged, weights: Ragged) -> Ragged:
     """The rows of each distinct vector, in ascending order.
 
@@ -462,23 +516,23 @@ def _example_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """1 + ln((1 + documents) / (1 + documents with the term)), over the whole corpus."""
-    n_slots = len(vocabulary) + 2
+    n_slots = len(vocabulary) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_slots, np.int64)
+        counts, known = np.zeros(n_slots, np.int64), pd.Index(vocabulary)
         for batch in batches:
             # Every document is also counted in the last slot, which saves a pass for their number.
             counts[-1] += len(batch)
             for rows in portions(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
-                dimensions, _ = _dimension_counts(vocabulary, *_term_counts(batch["text"][rows]))
-                np.add.at(counts, dimensions.values, 1)
+                slots = known.get_indexer(_term_counts(batch["text"][rows])[0].values)
+                np.add.at(counts, slots[slots >= 0], 1)
         yield pa.record_batch({"slot": np.flatnonzero(counts), "n_docs": counts[counts > 0]})
 
     texts = docs.select(text_or_empty("text").alias("text"))
     partial_counts = texts.mapInArrow(count, "slot bigint, n_docs bigint")
     totals = partial_counts.groupBy("slot").agg(F.sum("n_docs").alias("n_docs")).toArrow()
     counts = np.bincount(totals["slot"].to_numpy(), totals["n_docs"].to_numpy(), n_slots)
-    return np.append(1 + np.log((1 + counts[-1]) / (1 + counts[:-2])), _REST_IDF)
+    return np.append(1 + np.log((1 + counts[-1]) / (1 + counts[:-1])), _REST_IDF)
 
 
 def _log_odds(votes: np.ndarray) -> np.ndarray:

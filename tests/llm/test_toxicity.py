@@ -5,6 +5,8 @@ import random
 import re
 import zlib
 from collections import Counter
+from copy import copy
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from placeledger.llm import toxicity
 from placeledger.llm.block_max import BlockMaxIndex
 from placeledger.llm.examples import labelled_sample
 from placeledger.llm.queries import toxicity_scores
@@ -135,6 +138,30 @@ def test_examples_with_the_same_vector_are_indexed_once(model):
     assert model.tie_breaker.members[group].tolist() == [n for n in range(300) if n % 5]
 
 
+def test_an_example_is_sent_with_at_most_four_bytes_a_term(model):
+    vocabulary, idf, *vectors = model.tie_breaker._arrays.value
+    terms, _ = toxicity._term_counts(pa.array([text for _, text in corpus()[0][:300]]))
+    assert len(idf) == len(vocabulary) + 1
+    assert sum(part.nbytes for part in vectors) <= 4 * len(terms.values) + terms.offsets.nbytes
+
+
+def test_texts_are_ranked_together_with_the_results_that_each_has_alone(model, monkeypatch):
+    model = replace(model, tie_breaker=copy(model.tie_breaker))
+    texts = pa.array(["", "unheard", *(text for _, text in corpus()[0][250:350])])
+    alone = [model._assess(texts[n : n + 1])[0].as_py() for n in range(len(texts))]
+    rank, calls = toxicity.TieBreaker._rank, []
+
+    def counting(*arguments):
+        calls.append(arguments)
+        return rank(*arguments)
+
+    monkeypatch.setattr(toxicity.TieBreaker, "_rank", counting)
+    assert model._assess(texts).to_pylist() == alone and len(calls) == 1
+    monkeypatch.setattr(toxicity, "_STEP_PAIRS", 1_000)
+    monkeypatch.setattr(toxicity, "_STEP_TERMS", 100)
+    assert model._assess(texts).to_pylist() == alone
+
+
 def test_a_score_loads_no_full_vectors_where_tied_examples_agree(spark, model, monkeypatch):
     texts = [*ODD_TEXTS, *(text for _, text in corpus()[0])]
     expected = [result["score"] for result in evaluate(spark, model.assess(), texts)]
