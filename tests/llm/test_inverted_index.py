@@ -25,6 +25,19 @@ def test_scores_are_the_same_however_many_terms_fit_the_matrix(monkeypatch, matr
     assert len(found) == 15 and (np.vstack(found) == vectors @ vectors.T).all()
 
 
+def test_a_block_multiplies_only_the_rows_that_it_asks_for_often():
+    rng = np.random.default_rng(3)
+    rows = [(rng.zipf(1.3, size=n % 40) + n // 200 * 200) % 400 for n in range(400)]
+    terms, counts = Ragged.of_rows(rows).tally()
+    vectors = np.array([np.bincount(row, minlength=400) for row in rows])
+
+    index, block = InvertedIndex(terms, counts, 400, np.full(400, 0.2)), np.arange(200)
+    queries, factors = terms.take(block), terms.holding(counts).take(block).values
+    assert (index.scores(queries, factors) == vectors[block] @ vectors.T).all()
+    assert (index.scores(queries) == (vectors[block] > 0) @ vectors.T).all()
+    assert 0 < len(index._shared_rows(queries)[0]) < len(index._matrix) / 2
+
+
 def test_building_takes_little_more_memory_than_the_postings():
     rows = np.random.default_rng(2).integers(9_000, size=(5_000, 400))
     terms, counts = Ragged.of_rows(rows).tally()

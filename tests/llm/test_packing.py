@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable
@@ -16,6 +17,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from placeledger.llm import tokenizing
 from placeledger.llm.bm25 import CorpusStatistics, _full_shards
 from placeledger.llm.inverted_index import InvertedIndex
 from placeledger.llm.packing import pack_documents
@@ -66,6 +68,29 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of,
         assert np.frombuffer(ids, encoder.dtype).tolist() == ids_of(text)
 
 
+def test_ids_stay_right_while_words_are_forgotten(monkeypatch, encoder, ids_of):
+    monkeypatch.setattr(tokenizing, "MEMO_ENTRIES", 60)
+    rng = random.Random(20)
+    for text in [prose(rng, 40) for _ in range(10)] * 2:
+        (ids,) = encoder.encode_all(pa.array([text])).to_pylist()
+        assert np.frombuffer(ids, encoder.dtype).tolist() == ids_of(text)
+        assert len(encoder._known) < 60 + 2 * len(text.split())
+
+
+def test_known_words_are_looked_up_without_python_objects(encoder):
+    rng = random.Random(21)
+    words = ["".join(rng.choices("abcdefgh", k=12)) for _ in range(20_000)]
+    texts = pa.array([" ".join(words)])
+    first = encoder.encode_all(texts)
+    tracemalloc.start()
+    try:
+        again = encoder.encode_all(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert again == first and peak < 32 * len(words)
+
+
 def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
     path, text = tokenizer_path("byte_bpe_50k.json"), "Two  words.\n"
     whole = Encoder(path, end_id=70_000)
