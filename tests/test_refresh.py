@@ -6,6 +6,7 @@ from datetime import date
 from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
@@ -21,12 +22,14 @@ from placeledger.errors import (
     VerificationError,
 )
 from placeledger.model import TRACKED_COLUMNS
+from placeledger.operators.audit import count_each
 from placeledger.operators.history import from_text, is_text
 from placeledger.operators.scd2 import MergeRules
 from placeledger.operators.units import check_keys
 from placeledger.plans import maintenance
 from placeledger.plans.journal import RunReport
 from placeledger.plans.refresh import Refresh
+from placeledger.queries import refreshes
 from placeledger.sources.database import DatabaseSettings
 from placeledger.sources.storage import Storage
 from placeledger.sources.stores import Run
@@ -172,6 +175,56 @@ def test_a_store_that_loses_rows_does_not_get_to_publish(work, named):
     assert work.history.table.latest() is None
 
 
+def text_history_with(spark, folder: Path, *lines: str) -> TextHistory:
+    header = "OSM_ID;PAR_OSM_ID;NAME;LEVEL;VALID_FROM;VALID_TO"
+    (folder / "old.csv").write_text("\n".join([header, *lines, ""]))
+    return TextHistory(spark, f"{folder}/old.csv")
+
+
+# Made up for the test: a repeat, a closed row, and keyless, empty, blank, short and long lines.
+ODD_LINES = [
+    *["a;;A;8;;31-12-9999"] * 2,
+    "a;;Old;8;2020-01-01;2020-12-31",
+    ";;B;8;;31-12-9999",
+    ";;;;;",
+    "",
+    "c;;C",
+    "d;;;8;;31-12-9999;surplus",
+]
+
+
+@pytest.mark.parametrize(("lines", "n_rows", "n_quarantined"), [([], 1, 0), (ODD_LINES, 4, 3)])
+def test_a_text_history_is_not_scanned_again_to_be_counted(
+    spark, work, named, tmp_path, lines, n_rows, n_quarantined
+):
+    store = text_history_with(spark, tmp_path, *lines)
+    with patch("placeledger.plans.refresh.count_each", wraps=count_each) as counting:
+        report = Refresh(store, work.journal).run(named(a="A"), MONDAY)
+    assert (report.history_rows, report.n_quarantined) == (n_rows, n_quarantined)
+    counted = {file for table in counting.call_args.args for file in table.inputFiles()}
+    assert counting.call_count == 1 and counted == set(store.read().inputFiles())
+
+
+def test_text_rows_lost_after_parsing_stop_the_publication(spark, work, named, tmp_path):
+    store = text_history_with(spark, tmp_path, *ODD_LINES)
+
+    def begin(run: Run):
+        revision = store.begin(run)
+        return replace(revision, stored=revision.stored.where("name IS DISTINCT FROM 'Old'"))
+
+    with pytest.raises(VerificationError, match="3 rows instead of 4"):
+        Refresh(SimpleNamespace(begin=begin), work.journal).run(named(a="A"), MONDAY)
+    assert store.current_path() == store.location
+
+
+def test_the_stores_of_all_directories_are_counted_together(spark, empty_dir):
+    with patch.object(refreshes, "count_each", wraps=count_each) as counting:
+        found = refreshes.refresh_detect_store(spark, empty_dir)
+    expected = [(kind, kind, True, 0) for kind in ("text", "typed")]
+    assert_same_rows(found, [*expected, ("both", "text", False, 0), ("both", "typed", False, 0)])
+    assert [len(call.args) for call in counting.call_args_list] == [4]
+
+
 def test_retried_tasks_change_neither_rows_nor_counts(spark, work, named, tmp_path):
     failures = tmp_path / "failed"
 
