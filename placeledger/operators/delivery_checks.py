ancestor_column_conflicts: count claims only for disputed ids

Symptom: Every pair of id and ancestor was shuffled twice, although nearly all ids have one ancestor per level.
Evidence: 256,266 delivered rows became 2,224,628 shuffled rows, 63 MB written and read, for 3,015 conflicts.
Fix: Shuffle each id with its ancestors as one row, drop the ids that are placed alike everywhere, and list and count claims for the rest. Crowded ids are salted and always kept; nothing is broadcast.
Effect: at 1 GB of input CPU 225 -> 213 s, shuffle 0.73 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.07 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 235 -> 109 MB; at 6 GB of input CPU 618 -> 397 s, shuffle 4.40 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.43 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 872 -> 269 MB; with hot keys, at 1 GB of input CPU 217 -> 226 s, shuffle 0.74 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.07 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 235 -> 111 MB.

@@ -1,6 +1,6 @@
 """Checks that show what is wrong with a delivery before it is merged."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,12 +9,14 @@ from placeledger.functions.labels import first_label
 from placeledger.functions.text import name_key
 from placeledger.model import ALL_LEVELS, DELIVERY_COLUMNS, TOP_LEVEL, ancestor_column
 from placeledger.operators.series import dated_rows
-from placeledger.operators.skew import lookup
+from placeledger.operators.skew import HotKeys, lookup
 from placeledger.scratch import materialize
 from placeledger.sources.delimited import SEPARATOR, field_outline
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 _SKETCH_LOG_SIZE = 14
+_ANCESTOR_COLUMNS = {ancestor_column(level): level for level in ALL_LEVELS}
+_ID_COLUMNS = (*_ANCESTOR_COLUMNS, "osm_id")
 
 
 def file_quality(
@@ -121,26 +123,23 @@ def ancestor_conflicts(delivery: DataFrame) -> DataFrame:
     """Ids that the rows place in several ancestors of one level, and the best supported one.
 
     A row mentions its own id and up to nine ancestors, and each mention claims to lie in every
-    coarser one. Ties go to the least id.
+    coarser one. Ties go to the least id. Most ids are placed alike wherever they are mentioned,
+    so single claims are listed and shuffled only for the others.
     """
-
-    def mention(unit_id: str, level: Column) -> Column:
-        return F.struct(F.col(unit_id).alias("id"), level.alias("level"))
-
-    mentions = F.array(
-        mention("osm_id", F.col("level")),
-        *[mention(ancestor_column(level), F.lit(level)) for level in ALL_LEVELS],
-    )
+    # All rows below an ancestor repeat its placement, whereas a row's own id seldom recurs.
+    cited = _placements(delivery, _ANCESTOR_COLUMNS).groupBy("placement", "unit_id").count()
+    own = _placements(delivery, ["osm_id"]).withColumn("count", F.lit(1))
+    mentioned = delivery.select(F.explode(F.array(*_ID_COLUMNS)).alias("unit_id")).dropna()
     claims = (
-        delivery.select(mentions.alias("mentions"))
-        .select("mentions", F.inline("mentions").alias("osm_id", "level"))
-        .where(F.isnotnull("osm_id"))
-        .select("osm_id", "level", F.inline("mentions").alias("ancestor_id", "ancestor_level"))
-        .where(F.isnotnull("ancestor_id") & (F.col("ancestor_level") < F.col("level")))
+        _possibly_disputed(cited.unionByName(own), HotKeys.find(mentioned, ["unit_id"]))
+        .select("unit_id", "count", "placement.*")
+        .select("unit_id", "count", _mentions(_ID_COLUMNS).alias("ancestor_id", "ancestor_level"))
+        .where(F.isnotnull("ancestor_id"))
+        .withColumnRenamed("unit_id", "osm_id")
     )
     return (
         claims.groupBy("osm_id", "ancestor_level", "ancestor_id")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy("osm_id", "ancestor_level")
         .agg(
             F.count("*").alias("n_ancestors"),
@@ -152,6 +151,46 @@ def ancestor_conflicts(delivery: DataFrame) -> DataFrame:
     )
 
 
+def _level_of(id_column: str) -> Column:
+    """The level at which a delivered row mentions the id in that column."""
+    return F.col("level") if id_column == "osm_id" else F.lit(_ANCESTOR_COLUMNS[id_column])
+
+
+def _mentions(id_columns: Iterable[str]) -> Column:
+    """One row of id and level for each of these columns."""
+    pairs = [F.struct(F.col(name).alias("id"), _level_of(name).alias("at")) for name in id_columns]
+    return F.inline(F.array(*pairs))
+
+
+def _placements(delivery: DataFrame, id_columns: Iterable[str]) -> DataFrame:
+    """Each `unit_id` in these columns with its `placement`: its row, null but for coarser ids."""
+
+    def if_coarser(name: str, level: Column) -> Column:
+        return F.when(level < F.col("unit_level"), F.col(name)).alias(name)
+
+    ids = [if_coarser(name, _level_of(name)) for name in _ID_COLUMNS]
+    return (
+        delivery.select(*_ID_COLUMNS, "level", _mentions(id_columns).alias("unit_id", "unit_level"))
+        .where(F.isnotnull("unit_id"))
+        .select(F.struct(*ids, if_coarser("level", F.col("level"))).alias("placement"), "unit_id")
+    )
+
+
+def _possibly_disputed(placements: DataFrame, hot: HotKeys) -> DataFrame:
+    """Drop the ids whose placements are all equal and name one ancestor per level.
+
+    A placement can name two if the row's own id is among them. Crowded ids are spread over many
+    tasks, none of which sees all of their placements, so they are always kept.
+    """
+    same_id = Window.partitionBy("unit_id")
+    if hot:
+        placements, same_id = hot.scatter(placements, "salt"), Window.partitionBy("unit_id", "salt")
+    differs = F.min("placement").over(same_id) != F.max("placement").over(same_id)
+    return placements.withColumn("differs", differs).where(
+        F.col("differs") | F.isnotnull("placement.osm_id") | hot.is_hot
+    )
+
+
 def sibling_clashes(units: DataFrame) -> DataFrame:
     """Names that, case and spacing aside, several units under one parent share."""
     return (

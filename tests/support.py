@@ -100,6 +100,18 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled(result: DataFrame, metric: str) -> int:
+    """Run `result`, whose session must not plan adaptively, and total a metric of its shuffles."""
+
+    def total(node) -> int:
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        children = node.children()
+        return own + sum(total(children.apply(index)) for index in range(children.size()))
+
+    result.collect()
+    return total(result._jdf.queryExecution().executedPlan())
+
+
 def daily_states(history: Iterable[dict], days: Iterable[date]) -> dict[tuple[str, date], dict]:
     """By brute force, the version that shows for each id on each of `days`."""
 

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from placeledger.operators.delivery_checks import ancestor_conflicts
 from placeledger.operators.skew import HOT_KEY_ROWS_SETTING
 from placeledger.queries import deliveries, merges, registrations, reports, series, upkeep
-from tests.support import plan_of
+from tests.support import frame, plan_of, shuffled
 
 
 @pytest.fixture(scope="module")
@@ -18,6 +19,14 @@ def plan(spark, sample_dir):
     return lambda job: plan_of(job(session, sample_dir))
 
 
+@pytest.fixture(scope="module")
+def static_spark(spark):
+    """A session that runs each plan as it was first made."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 @pytest.mark.parametrize(
     ("job", "n_shuffles"),
     [
@@ -59,6 +68,13 @@ def test_a_merge_shuffles_only_open_rows(plan):
     assert "Not(EqualTo(valid_to,9999-12-31))" in carried
 
 
+def test_an_undisputed_unit_is_shuffled_once_however_many_ancestors_it_has(static_spark):
+    above = {f"admin_l{level}d": f"at {level}" for level in (2, 4, 6, 8)}
+    rows = [{"osm_id": str(number), "level": 9, **above} for number in range(2000)]
+    conflicts = ancestor_conflicts(frame(static_spark, rows, "admin_extract"))
+    assert shuffled(conflicts, "shuffleRecordsWritten") < 1.5 * len(rows)
+
+
 def test_unused_columns_are_not_read(plan):
     assert not re.search("name_en|admin_l7d", plan(merges.scd2_classify))
     assert not re.search("place_name|persons", plan(registrations.registrations_as_of))

@@ -143,6 +143,39 @@ def test_rows_below_a_unit_outvote_it_and_a_tie_goes_to_the_least_id(run):
     assert_same_rows(run(deliveries.ancestor_column_conflicts, admin_extract=rows), expected)
 
 
+def test_ancestor_conflicts_among_repeated_crowded_and_incomplete_rows(any_spark, tmp_path):
+    rows = [
+        *[unit("twice", l2="a")] * 2,
+        unit("twice", l2="b"),
+        *[unit("crowded", l2=str(number)) for number in range(12)],
+        *[unit("agreed", l2="a")] * 12,
+        unit("partial", l2="a"),
+        unit("partial"),
+        unit("own", 6, l6="other", l9="below"),
+        unit("relevelled", 4, l2="a"),
+        unit("relevelled", 11, l2="b"),
+        unit("no level", None, l2="a"),
+        unit("no level", None, l2="b"),
+        unit("first", 1, l2="top"),
+        unit("second", 1, l2="top"),
+        unit("", l2=""),
+        unit("", l2=" "),
+        unit(None, l2="a"),
+        unit(None, l2="b"),
+        unit(None, None),
+    ]
+    expected = [
+        ("twice", 2, 2, 3, "a", 2),
+        ("crowded", 2, 12, 12, "0", 1),
+        ("below", 6, 2, 2, "other", 1),
+        ("relevelled", 2, 2, 2, "a", 1),
+        ("top", 1, 2, 2, "first", 1),
+        ("", 2, 2, 2, "", 1),
+    ]
+    data_dir = write_tables(tmp_path, {"admin_extract": rows})
+    assert_same_rows(deliveries.ancestor_column_conflicts(any_spark, data_dir), expected)
+
+
 def test_siblings_clash_despite_case_and_spaces_but_not_despite_accents(run):
     names = {"9": " НОВЫЙ  Ям", "10": "новый ям", "11": "новый\u00a0ям", "12": "Cafe", "13": "Café"}
     names |= {"14": " ", "15": ""}
