history_reconcile: shuffle a row's text columns as one line

Symptom: Comparing two copies of a history shuffled about three times the size of their Parquet files.
Evidence: The only shuffle carried 1,259,491 rows in 82 MB. Every distinct row has to move, and each of its six short texts had an offset and padding of its own.
Fix: Group by the text columns joined into one escaped line, and take apart only the rows that differ. The comparison stays exact for nulls, empty texts and separators; nothing is hashed or broadcast.
Effect: at 1 GB of input CPU 236 -> 188 s, shuffle 0.84 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 681 -> 663 s, shuffle 5.02 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 191 -> 254 s, shuffle 0.83 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -1,5 +1,6 @@
 """Checks on a stored history: broken rules, and differences between two copies."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -67,17 +68,42 @@ def _count_faults(history: DataFrame) -> DataFrame:
 
 
 def reconcile(left: DataFrame, right: DataFrame, left_count: str, right_count: str) -> DataFrame:
-    """The rows that two tables hold a different number of times, with both counts."""
+    """The rows that two tables hold a different number of times, with both counts.
+
+    Every distinct row has to be shuffled, and Spark adds 8 to 15 bytes to each text value, about
+    as much as an id or a date takes. So a row's text columns are compared as one line.
+    """
     in_left = F.col("in_left")
+    rows = left.withColumn("in_left", F.lit(True))
+    rows = rows.unionByName(right.withColumn("in_left", F.lit(False)))
+    texts = [column for column, kind in rows.dtypes if kind == "string"]
+    others = [column for column in left.columns if column not in texts]
     return (
-        left.withColumn("in_left", F.lit(True))
-        .unionByName(right.withColumn("in_left", F.lit(False)))
-        .groupBy(*left.columns)
+        rows.groupBy(*others, _line_of(texts).alias("_line"))
         .agg(F.count_if(in_left).alias(left_count), F.count_if(~in_left).alias(right_count))
         .where(F.col(left_count) != F.col(right_count))
+        .withColumns({column: _value_in("_line", index) for index, column in enumerate(texts)})
+        .select(*left.columns, left_count, right_count)
     )
 
 
+def _line_of(columns: Sequence[str]) -> Column:
+    """The text columns joined by ';', with '%' and ';' percent-encoded and a lone '%' for null."""
+
+    def field(column: str) -> Column:
+        text = F.replace(F.replace(column, F.lit("%"), F.lit("%25")), F.lit(";"), F.lit("%3B"))
+        return F.coalesce(text, F.lit("%"))
+
+    return F.concat_ws(";", *map(field, columns))
+
+
+def _value_in(line: str, index: int) -> Column:
+    """One of the values that `_line_of` joined. Unlike `split`, this keeps invalid UTF-8 as is."""
+    field = F.substring_index(F.substring_index(line, ";", index + 1), ";", -1)
+    text = F.nullif(field, F.lit("%"))
+    return F.replace(F.replace(text, F.lit("%3B"), F.lit(";")), F.lit("%25"), F.lit("%"))
+
+
 def with_id_key(history: DataFrame) -> DataFrame:
     """Add `key`, the id inside a struct, where null equals null in a join."""
     return history.withColumn("key", F.struct("osm_id"))

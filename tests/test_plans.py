@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from placeledger.operators.audit import reconcile
 from placeledger.operators.delivery_checks import ancestor_conflicts
 from placeledger.operators.skew import HOT_KEY_ROWS_SETTING
 from placeledger.queries import deliveries, merges, registrations, reports, series, upkeep
+from placeledger.sources.tables import read_table
 from tests.support import frame, plan_of, shuffled
 
 
@@ -39,6 +41,7 @@ def static_spark(spark):
         (reports.history_diff_dates, 1),
         (reports.reverted_renames, 1),
         (reports.version_surrogate_keys, 1),
+        (upkeep.history_reconcile, 1),
         (upkeep.history_violations, 1),
         (series.region_churn, 2),
         (registrations.registrations_as_of, 2),
@@ -75,6 +78,12 @@ def test_an_undisputed_unit_is_shuffled_once_however_many_ancestors_it_has(stati
     assert shuffled(conflicts, "shuffleRecordsWritten") < 1.5 * len(rows)
 
 
+def test_reconciling_shuffles_fewer_bytes_than_grouping_by_each_column(static_spark, sample_dir):
+    rows, size = read_table(static_spark, sample_dir, "csv_history"), "shuffleBytesWritten"
+    by_column = rows.union(rows).groupBy(*rows.columns).count()
+    assert shuffled(reconcile(rows, rows, "a", "b"), size) < 0.9 * shuffled(by_column, size)
+
+
 def test_unused_columns_are_not_read(plan):
     assert not re.search("name_en|admin_l7d", plan(merges.scd2_classify))
     assert not re.search("place_name|persons", plan(registrations.registrations_as_of))
